@@ -1,0 +1,81 @@
+"""A rating model of three parts: the overall mean, a user's generosity and a book's quality."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.operators.joins import lookup_join, repeated_join
+from shelfsight.operators.ratings import opinions
+from shelfsight.sources.scratch import materialize, materialize_as_table
+
+LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
+
+# Losing an executor costs at most this many iterations.
+_ITERATIONS_PER_CHECKPOINT = 3
+
+
+@dataclass(frozen=True)
+class BiasModel:
+    """``users`` and ``books`` hold the key, its ``n_ratings`` and its ``effect`` on a rating."""
+
+    mean: float
+    users: DataFrame
+    books: DataFrame
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> "BiasModel":
+        """Estimate book and user effects in turn from the ratings above 0, starting from none.
+
+        An effect is the mean of what the other two parts leave unexplained, as if there were
+        ``damping`` more ratings that they explain fully. That keeps rare keys near the mean.
+        """
+        if iterations < 1:
+            raise ValueError("at least one iteration is needed")
+        pairs = materialize(
+            opinions(ratings)
+            .groupBy("user_id", "isbn")
+            .agg(F.count("*").alias("n"), F.sum("book_rating").alias("rating_sum"))
+        )
+        mean = pairs.agg(F.sum("rating_sum") / F.sum("n")).first()[0]
+        if mean is None:
+            mean = (LOWEST_RATING + HIGHEST_RATING) / 2
+
+        def estimate(with_other_effects: DataFrame, key: str) -> DataFrame:
+            unexplained = F.sum(F.col("rating_sum") - F.col("n") * (mean + F.col("effect")))
+            return with_other_effects.groupBy(key).agg(
+                F.sum("n").alias("n_ratings"),
+                (unexplained / (F.sum("n") + damping)).alias("effect"),
+            )
+
+        with repeated_join(pairs, "user_id") as by_user, repeated_join(pairs, "isbn") as by_book:
+            books = estimate(pairs.withColumn("effect", F.lit(0.0)), "isbn")
+            for done in range(1, iterations):
+                users = estimate(by_book(books), "user_id")
+                books = estimate(by_user(users), "isbn")
+                if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
+                    books = materialize_as_table(books)
+            return cls(mean, materialize(estimate(by_book(books), "user_id")), books)
+
+    def adjusted_means(self) -> DataFrame:
+        """Each user's and book's mean rating with the other side's effects taken out."""
+
+        def side(effects: DataFrame, kind: str, key: str) -> DataFrame:
+            return effects.select(
+                F.lit(kind).alias("kind"),
+                F.col(key).alias("item"),
+                "n_ratings",
+                (self.mean + F.col("effect")).alias("adjusted_mean"),
+            )
+
+        return side(self.users, "user", "user_id").unionByName(side(self.books, "book", "isbn"))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add a ``predicted_rating`` within the scale. An unknown user or book has no effect."""
+        joined, estimate = pairs, F.lit(self.mean)
+        for effects, key in ((self.users, "user_id"), (self.books, "isbn")):
+            effect = effects.select(key, F.col("effect").alias(f"_{key}_effect"))
+            joined = lookup_join(joined, effect, key, "left", keys_like=pairs)
+            estimate += F.coalesce(f"_{key}_effect", F.lit(0.0))
+        on_scale = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+        return joined.select(*pairs.columns, on_scale.alias("predicted_rating"))

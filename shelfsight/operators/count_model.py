@@ -1,0 +1,225 @@
+"""The count classifier: multinomial Naive Bayes over word counts.
+
+With ``n`` a term's count in a class, ``N`` the class's tokens, ``V`` its distinct terms and ``a``
+the smoothing, the term's likelihood is ``(n + a) / (N + a * (V + 1))``. Each class is smoothed over
+its own vocabulary plus one slot for all unseen terms, which Spark ML's ``NaiveBayes`` cannot do.
+
+All that the model knows is in one table of counts (:data:`COUNTS_SCHEMA`). Counts of separate
+corpora add up, so a model can be extended or cross-validated without reading any text again.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfsight.functions.numbers import total
+from shelfsight.functions.text import COUNT_TOKENIZER, Tokenizer
+from shelfsight.operators.scoring import ClassScore, UntrainableError, classify
+from shelfsight.operators.tokens import beside_text
+from shelfsight.sources.corpus import CLASSES, labeled
+from shelfsight.sources.model_files import load_model, save_model
+from shelfsight.sources.scratch import materialize
+
+COUNTS_SCHEMA = "term STRING, n_0 BIGINT, n_1 BIGINT"
+COUNT_COLUMNS = ("n_0", "n_1")
+
+# Every document is counted once under the empty term, which no token can equal. That row of the
+# table holds the class sizes.
+DOCUMENTS = ""
+
+
+def counted_terms(tokenizer: Tokenizer) -> Column:
+    """A generator of ``term`` rows from ``text``: its tokens, and :data:`DOCUMENTS` once."""
+    return F.explode(F.array_append(tokenizer.tokens("text"), DOCUMENTS)).alias("term")
+
+
+def count_terms(documents: DataFrame, tokenizer: Tokenizer = COUNT_TOKENIZER) -> DataFrame:
+    """The table of counts for documents with ``label`` and ``text``."""
+    per_class = (F.count_if(F.col("label") == c).alias(COUNT_COLUMNS[c]) for c in CLASSES)
+    terms = labeled(documents).select("label", counted_terms(tokenizer))
+    return terms.groupBy("term").agg(*per_class)
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Reduce the union of several tables of counts to one."""
+    sums = (F.sum(name).alias(name) for name in counts.columns if name != "term")
+    return counts.groupBy("term").agg(*sums)
+
+
+@dataclass(frozen=True)
+class ClassTotals:
+    """The size of one class's training data."""
+
+    n_docs: int
+    n_tokens: int
+    vocab_size: int
+
+
+def class_totals(tokenizer: Tokenizer, columns: Sequence[str] = COUNT_COLUMNS) -> Column:
+    """Aggregate over a table of counts: each class's :class:`ClassTotals` under a length rule."""
+    is_kept = tokenizer.keeps("term")
+    per_class = (
+        F.struct(
+            total(name, F.col("term") == DOCUMENTS),
+            total(name, is_kept),
+            F.count_if(is_kept & (F.col(name) > 0)),
+        )
+        for name in columns
+    )
+    return F.array(*per_class)
+
+
+@dataclass(frozen=True)
+class CountModel:
+    """A trained count classifier. The vocabulary stays a DataFrame, whatever its size."""
+
+    counts: DataFrame
+    classes: Sequence[ClassTotals]
+    tokenizer: Tokenizer = COUNT_TOKENIZER
+    smoothing: float = 1.0
+    count_columns: Sequence[str] = COUNT_COLUMNS
+
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, tokenizer: Tokenizer = COUNT_TOKENIZER, smoothing: float = 1.0
+    ) -> "CountModel":
+        """Train on the documents whose ``label`` is 0 or 1, reading their ``text`` once."""
+        return cls.from_counts(materialize(count_terms(documents, tokenizer)), tokenizer, smoothing)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, tokenizer: Tokenizer = COUNT_TOKENIZER, smoothing: float = 1.0
+    ) -> "CountModel":
+        """The model of a stored table of counts."""
+        totals = counts.agg(class_totals(tokenizer)).first()[0]
+        return cls(counts, [ClassTotals(*row) for row in totals], tokenizer, smoothing)
+
+    def save(self, location: str) -> None:
+        """Publish the model, together with all that is needed to apply it."""
+        settings = {
+            "kind": "count",
+            "classes": [asdict(totals) for totals in self.classes],
+            "tokenizer": asdict(self.tokenizer),
+            "smoothing": self.smoothing,
+        }
+        counts = (self.count(label).alias(COUNT_COLUMNS[label]) for label in CLASSES)
+        save_model(self.counts.select("term", *counts), settings, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "CountModel":
+        """The model last saved at a location."""
+        counts, settings = load_model(spark, location, "count")
+        classes = [ClassTotals(**totals) for totals in settings["classes"]]
+        return cls(counts, classes, Tokenizer(**settings["tokenizer"]), settings["smoothing"])
+
+    def prior(self, label: int) -> float:
+        """The class's share of the training documents."""
+        return self.classes[label].n_docs / max(1, sum(c.n_docs for c in self.classes))
+
+    def unseen_likelihood(self, label: int) -> float:
+        """The likelihood of any term that the class never saw."""
+        return self.smoothing / self._denominator(label)
+
+    def count(self, label: int) -> Column:
+        """Over the table of counts, or an outer join to it: the term's count in a class."""
+        return F.coalesce(self.count_columns[label], F.lit(0))
+
+    def likelihood(self, label: int) -> Column:
+        """Over the table of counts, or an outer join to it: the term's likelihood in a class."""
+        return (self.count(label) + self.smoothing) / self._denominator(label)
+
+    def _denominator(self, label: int) -> float:
+        totals = self.classes[label]
+        return totals.n_tokens + self.smoothing * (totals.vocab_size + 1)
+
+    def vocabulary(self) -> DataFrame:
+        """The rows of the table of counts that stand for terms."""
+        return self.counts.where(self.tokenizer.keeps("term"))
+
+    def class_table(self) -> DataFrame:
+        """Size, prior and unseen-term likelihood of each class that has training documents."""
+        per_class = (
+            F.struct(
+                F.lit(float(label)).alias("label"),
+                self.count(label).alias("n_docs"),
+                F.lit(self.prior(label)).alias("prior"),
+                F.lit(self.classes[label].n_tokens).cast("long").alias("n_tokens"),
+                F.lit(self.classes[label].vocab_size).cast("long").alias("vocab_size"),
+                F.lit(self.unseen_likelihood(label)).alias("unseen_prob"),
+            )
+            for label in CLASSES
+        )
+        sizes = self.counts.where(F.col("term") == DOCUMENTS)
+        return sizes.select(F.inline(F.array(*per_class))).where(F.col("n_docs") > 0)
+
+    def term_table(self, **extra: Sequence[Column]) -> DataFrame:
+        """``label``, ``term``, count ``n`` and likelihood ``prob`` of each term seen in a class.
+
+        Extra columns are given as one expression over the table of counts for each class.
+        """
+        per_class = (
+            F.struct(
+                F.lit(float(label)).alias("label"),
+                "term",
+                self.count(label).alias("n"),
+                self.likelihood(label).alias("prob"),
+                *(by_class[label].alias(name) for name, by_class in extra.items()),
+            )
+            for label in CLASSES
+        )
+        return self.vocabulary().select(F.inline(F.array(*per_class))).where(F.col("n") > 0)
+
+    def require_tokens(self) -> "CountModel":
+        """Refuse a class without tokens: every term would have likelihood 1 there, and win."""
+        for label in CLASSES:
+            if self.classes[label].n_tokens == 0:
+                raise UntrainableError(
+                    f"class {label} has no training tokens in its "
+                    f"{self.classes[label].n_docs} documents, so it cannot be scored"
+                )
+        return self
+
+    def predict(self, documents: DataFrame, compat: bool = False) -> DataFrame:
+        """Replace ``text`` with ``score_0``, ``score_1`` and ``prediction``.
+
+        The other columns must tell the documents apart. A score is the log of the prior plus the
+        log-likelihoods of the kept tokens. ``compat`` gives the figures of earlier runs instead:
+        the prior is added without its logarithm, and tokens of other lengths count as unseen.
+        """
+        return predict_with_each([self], documents, compat).drop("variant")
+
+    def class_score(self, label: int, compat: bool = False) -> ClassScore:
+        """How :meth:`predict` scores one class."""
+        known = F.ln(self.likelihood(label))
+        unknown = F.ln(F.lit(self.unseen_likelihood(label)))
+        is_kept = self.tokenizer.keeps("term")
+        if compat:
+            return ClassScore(self.prior(label), F.when(is_kept, known), unknown)
+        return ClassScore(
+            math.log(self.prior(label)), F.when(is_kept, known), F.when(is_kept, unknown)
+        )
+
+
+def predict_with_each(
+    models: Sequence[CountModel], documents: DataFrame, compat: bool = False
+) -> DataFrame:
+    """Apply several models in one pass; ``variant`` is the index of the model.
+
+    The models must share one table of counts and split text alike. They may differ in length rule,
+    smoothing and count columns.
+    """
+    variants = [
+        [model.require_tokens().class_score(label, compat) for label in CLASSES] for model in models
+    ]
+    tokenizer = models[0].tokenizer
+    if compat or any(model.tokenizer != tokenizer for model in models):
+        tokenizer = tokenizer.any_length()
+    occurrences = documents.select(
+        *beside_text(documents),
+        F.explode_outer(tokenizer.tokens("text")).alias("term"),
+        F.lit(1).alias("tf"),
+    )
+    return classify(occurrences, models[0].counts, "term", variants)

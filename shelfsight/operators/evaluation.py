@@ -1,0 +1,116 @@
+"""Measures of a classifier, from predictions that carry the true ``label``."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.numbers import at_precision, total
+from shelfsight.operators.ranking import running_totals, top
+from shelfsight.operators.scoring import margin
+from shelfsight.sources.corpus import CLASSES, NEGATIVE, POSITIVE
+
+# Margins that agree to this many decimals count as equal.
+_MARGIN_DECIMALS = 6
+
+
+def is_correct() -> Column:
+    """Whether the prediction equals the label."""
+    return F.col("prediction") == F.col("label")
+
+
+def accuracy_measures(among: Column | None = None) -> list[Column]:
+    """Aggregates ``n_docs``, ``n_correct`` and ``accuracy``, which is null without documents."""
+    among = F.lit(True) if among is None else among
+    n_docs, n_correct = F.count_if(among), F.count_if(among & is_correct())
+    return [
+        n_docs.alias("n_docs"),
+        n_correct.alias("n_correct"),
+        F.try_divide(n_correct, n_docs).alias("accuracy"),
+    ]
+
+
+def accuracy(predictions: DataFrame, *by: Column | str) -> DataFrame:
+    """The share of correct predictions, overall or per group."""
+    return predictions.groupBy(*by).agg(*accuracy_measures())
+
+
+def _errors_in(label: int) -> Column:
+    return F.count_if((F.col("label") == label) & ~is_correct())
+
+
+def error_summary(predictions: DataFrame) -> DataFrame:
+    """One row: the documents, the errors in each class, and the accuracy."""
+    n_docs, _, share_correct = accuracy_measures()
+    return predictions.agg(
+        n_docs,
+        _errors_in(POSITIVE).alias("n_wrong_pos"),
+        _errors_in(NEGATIVE).alias("n_wrong_neg"),
+        share_correct,
+    )
+
+
+def class_report(predictions: DataFrame) -> DataFrame:
+    """Errors, precision, recall and F1 of both classes. A ratio with divisor 0 is null."""
+
+    def measures(label: int) -> Column:
+        n_docs = F.count_if(F.col("label") == label)
+        n_predicted = F.count_if(F.col("prediction") == label)
+        hits = n_docs - _errors_in(label)
+        return F.struct(
+            F.lit(float(label)).alias("label"),
+            n_docs.alias("n_docs"),
+            _errors_in(label).alias("n_wrong"),
+            n_predicted.alias("n_predicted"),
+            F.try_divide(hits, n_predicted).alias("class_precision"),
+            F.try_divide(hits, n_docs).alias("class_recall"),
+            F.try_divide(2 * hits, n_docs + n_predicted).alias("f1"),
+        )
+
+    return predictions.agg(F.inline(F.array(*map(measures, CLASSES))))
+
+
+def roc_auc(predictions: DataFrame) -> DataFrame:
+    """The exact share of positive-negative pairs that the margin orders rightly; ties count half.
+
+    No pair is formed: the positives at each margin beat the running total of negatives below it.
+    """
+    levels = predictions.groupBy(at_precision(margin(), _MARGIN_DECIMALS).alias("level")).agg(
+        F.count_if(F.col("label") == POSITIVE).alias("pos"),
+        F.count_if(F.col("label") == NEGATIVE).alias("neg"),
+    )
+    pairs_won = F.sum(F.col("pos") * (F.col("running_neg") - F.col("neg") / 2))
+    return running_totals(levels, ["level"], "neg").agg(
+        total("pos").alias("n_pos"),
+        total("neg").alias("n_neg"),
+        F.try_divide(pairs_won, total("pos").cast("double") * total("neg")).alias("auc"),
+    )
+
+
+def calibration(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Documents, true positives and mean predicted probability in equal bins of probability."""
+    probability = 1 / (1 + F.exp(-margin()))
+    bin_index = F.least(F.floor(probability * n_bins), F.lit(n_bins - 1)).cast("int")
+    return predictions.groupBy(bin_index.alias("bin")).agg(
+        F.count("*").alias("n_docs"),
+        F.count_if(F.col("label") == POSITIVE).alias("n_positive"),
+        F.avg(probability).alias("mean_prob"),
+    )
+
+
+def worst_errors(predictions: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` wrong predictions with the widest gap between the two scores."""
+    errors = predictions.where(~is_correct()).select(
+        "doc_id", "label", F.abs(margin()).alias("margin")
+    )
+    return top(errors, [at_precision("margin", _MARGIN_DECIMALS).desc(), "doc_id"], k)
+
+
+def agreement(**predictions: DataFrame) -> DataFrame:
+    """Count documents by true label and each named classifier's ``NAME_prediction``."""
+    joined, *others = (
+        rows.select("doc_id", "label", F.col("prediction").alias(f"{name}_prediction"))
+        for name, rows in predictions.items()
+    )
+    for other in others:
+        joined = joined.join(other, ["doc_id", "label"])
+    outcome = [name for name in joined.columns if name != "doc_id"]
+    return joined.groupBy(*outcome).agg(F.count("*").alias("n_docs"))

@@ -1,0 +1,138 @@
+"""Reports that explain what the classifiers have learned and what they miss."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.numbers import at_precision, total
+from shelfsight.functions.text import TFIDF_TOKENIZER, Tokenizer
+from shelfsight.operators.count_model import CountModel
+from shelfsight.operators.joins import dictionary_join
+from shelfsight.operators.ranking import top_per_group
+from shelfsight.operators.tfidf_model import MIN_DF, inverse_document_frequency
+from shelfsight.operators.tokens import bucket_frequencies, term_frequencies
+from shelfsight.sources.corpus import CLASSES, NEGATIVE, POSITIVE
+from shelfsight.sources.scratch import materialize
+
+FEATURE_SIZES = (1 << 14, 1 << 16, 1 << 18, 1 << 20, 1 << 22)
+
+
+def term_contributions(model: CountModel, documents: DataFrame) -> DataFrame:
+    """What each distinct term of a document adds to the score of either ``candidate`` class."""
+    bags = term_frequencies(documents.select("doc_id", "text"), model.tokenizer)
+    per_class = (
+        F.struct(
+            F.lit(float(label)).alias("candidate"),
+            "term",
+            "tf",
+            (model.count(label) > 0).alias("seen"),
+            model.likelihood(label).alias("prob"),
+        )
+        for label in CLASSES
+    )
+    return (
+        dictionary_join(bags, model.vocabulary(), "term")
+        .select("doc_id", F.inline(F.array(*per_class)))
+        .withColumn("loglik", F.col("tf") * F.ln("prob"))
+    )
+
+
+def indicative_terms(model: CountModel, k: int = 50) -> DataFrame:
+    """The ``k`` terms of each class that are most likely there compared with the other class."""
+    per_class = (
+        F.struct(
+            F.lit(float(own)).alias("label"),
+            "term",
+            model.count(own).alias("n_own"),
+            model.count(other).alias("n_other"),
+            (model.likelihood(own) / model.likelihood(other)).alias("likelihood_ratio"),
+        )
+        for own, other in ((NEGATIVE, POSITIVE), (POSITIVE, NEGATIVE))
+    )
+    terms = model.vocabulary().select(F.inline(F.array(*per_class))).where(F.col("n_own") > 0)
+    # This orders as the likelihood ratio does, but one division keeps equal fractions equal.
+    odds = (F.col("n_own") + model.smoothing) / (F.col("n_other") + model.smoothing)
+    return top_per_group(terms, "label", [odds.desc(), "term"], k)
+
+
+def vocabulary_coverage(model: CountModel, documents: DataFrame) -> DataFrame:
+    """Tokens, terms and documents per true label, by which class vocabularies hold the token."""
+    in_negative, in_positive = (model.count(label) > 0 for label in (NEGATIVE, POSITIVE))
+    status = (
+        F.when(~model.tokenizer.keeps("term"), "other_length")
+        .when(in_positive & in_negative, "both")
+        .when(in_positive, "positive_only")
+        .when(in_negative, "negative_only")
+        .otherwise("unseen")
+    )
+    bags = term_frequencies(documents, model.tokenizer.any_length())
+    return (
+        dictionary_join(bags, model.vocabulary(), "term")
+        .withColumn("status", status)
+        .groupBy("label", "status")
+        .agg(
+            F.sum("tf").alias("n_tokens"),
+            F.count_distinct("term").alias("n_terms"),
+            F.count_distinct("doc_id").alias("n_docs"),
+        )
+    )
+
+
+def hash_collisions(
+    documents: DataFrame,
+    sizes: Sequence[int] = FEATURE_SIZES,
+    tokenizer: Tokenizer = TFIDF_TOKENIZER,
+) -> DataFrame:
+    """For each number of buckets, how many terms and tokens share a bucket with another term."""
+    largest = max(sizes)
+    if any(largest % size for size in sizes):
+        raise ValueError("every size must divide the largest, so that one hash serves them all")
+    terms = (
+        documents.select(F.explode(tokenizer.tokens("text")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"))
+    )
+    buckets = (
+        bucket_frequencies(terms.select("n", F.array("term").alias("tokens")), largest)
+        .withColumn("size", F.explode(F.lit(list(sizes))))
+        .groupBy("size", F.col("bucket") % F.col("size"))
+        .agg(F.count("*").alias("terms"), F.sum("n").alias("tokens"))
+    )
+
+    def measures(size: int) -> Column:
+        used = F.col("size") == size
+        shared = used & (F.col("terms") > 1)
+        return F.struct(
+            F.lit(size).alias("n_buckets"),
+            total("terms", used).alias("n_terms"),
+            F.count_if(used).alias("n_used"),
+            total("terms", shared).alias("n_colliding_terms"),
+            total("tokens", shared).alias("n_colliding_tokens"),
+        )
+
+    return buckets.agg(F.inline(F.array(*map(measures, sizes))))
+
+
+def keywords(
+    documents: DataFrame,
+    training: DataFrame,
+    k: int = 5,
+    min_df: int = MIN_DF,
+    tokenizer: Tokenizer = TFIDF_TOKENIZER,
+) -> DataFrame:
+    """Each document's ``k`` terms with the greatest TF-IDF weight, by the training documents."""
+    idf = inverse_document_frequency(F.count("*"), training.count(), min_df)
+    telling_terms = materialize(
+        term_frequencies(training.select("text"), tokenizer)
+        .groupBy("term")
+        .agg(idf.alias("idf"))
+        .where(F.col("idf") > 0)
+    )
+    bags = term_frequencies(documents.select("doc_id", "text"), tokenizer)
+    weighted = (
+        dictionary_join(bags, telling_terms, "term")
+        .where(F.col("idf").isNotNull())
+        .select("doc_id", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+    )
+    return top_per_group(weighted, "doc_id", [at_precision("weight", 9).desc(), "term"], k)

@@ -1,0 +1,65 @@
+"""A logistic regression on TF-IDF vectors, as a challenger to Naive Bayes."""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.text import TFIDF_TOKENIZER
+from shelfsight.operators.tfidf_model import MIN_DF, N_BUCKETS
+from shelfsight.operators.tokens import beside_text, token_lists
+from shelfsight.sources.corpus import POSITIVE, labeled
+
+
+def tfidf_vectorizer(n_buckets: int = N_BUCKETS, min_df: int = MIN_DF) -> Pipeline:
+    """Spark ML stages that turn ``tokens`` into sparse TF-IDF ``features`` for any estimator."""
+    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_buckets)
+    weigher = IDF(inputCol="counts", outputCol="features", minDocFreq=min_df)
+    return Pipeline(stages=[hasher, weigher])
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A trained linear classifier."""
+
+    stages: PipelineModel
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        n_buckets: int = 1 << 18,
+        penalty: float = 0.1,
+        max_iterations: int = 20,
+    ) -> "LinearModel":
+        """Train on the documents whose ``label`` is 0 or 1.
+
+        Vectors are scaled to unit length, so that long reviews do not dominate. Features are not
+        standardized, which would undo the IDF. ``penalty`` weighs the squared coefficients against
+        the summed loss, so regularization fades as the corpus grows.
+        """
+        documents = labeled(documents).select("label", "text")
+        regression = LogisticRegression(
+            featuresCol="direction",
+            family="binomial",
+            regParam=penalty / max(1, documents.count()),
+            standardization=False,
+            maxIter=max_iterations,
+            tol=1e-3,
+        )
+        to_unit_length = Normalizer(inputCol="features", outputCol="direction")
+        stages = Pipeline(stages=[tfidf_vectorizer(n_buckets), to_unit_length, regression])
+        return cls(stages.fit(token_lists(documents, TFIDF_TOKENIZER)))
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Replace ``text`` with ``prob_positive`` and ``prediction``, 1 if that exceeds a half."""
+        probability = vector_to_array(F.col("probability"))[POSITIVE]
+        return (
+            self.stages.transform(token_lists(documents, TFIDF_TOKENIZER))
+            .select(*beside_text(documents), probability.alias("prob_positive"))
+            .withColumn("prediction", (F.col("prob_positive") > 0.5).cast("double"))
+        )

@@ -1,0 +1,168 @@
+"""Book recommendations from taste groups.
+
+Users are clustered by what they read, with a mixture of multinomials: Naive Bayes whose classes are
+learned. A book's score for a user is the smoothed share of the user's group that has read it.
+Everyone in a group shares one ranking, so the exact best unread books are found by walking down
+that ranking, and no user is ever scored against the whole catalogue.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight import settings
+from shelfsight.functions.numbers import total
+from shelfsight.operators.joins import lookup_join, repeated_join
+from shelfsight.operators.ranking import running_totals, top, top_per_group
+from shelfsight.sources.scratch import materialize, materialize_as_table
+
+# A book is taken to have this many more readers, spread over the groups like all reading.
+_PRIOR_READERS = 50
+# Evidence is added up in integer millionths, so that summing order never changes a user's group.
+_EVIDENCE_SCALE = 1e6
+# Most users are served from this many best books of their group.
+SHORTLIST = 64
+# The walk down a ranking for a user who has read nearly all of those is split into such stretches.
+_STRETCH = 10_000
+
+
+def reading_history(ratings: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` and ``isbn`` of all ratings without nulls, implicit ones too."""
+    return ratings.select("user_id", "isbn", "book_rating").dropna().drop("book_rating").distinct()
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """``members`` has each user's ``taste`` group, and ``readers`` each book's readers by group."""
+
+    history: DataFrame
+    members: DataFrame
+    readers: DataFrame
+    n_groups: int
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, n_groups: int = 16, iterations: int = 3) -> "TasteModel":
+        """Seed a group with the readers of each of the most-read books, then regroup everyone.
+
+        With a single group, the model recommends by popularity alone.
+        """
+        if iterations < 1:
+            raise ValueError("at least one iteration is needed")
+        history = materialize(reading_history(ratings))
+        seeds = top(history.groupBy("isbn").count(), [F.desc("count"), "isbn"], n_groups)
+        members = (
+            history.join(F.broadcast(seeds), "isbn")
+            .groupBy("user_id")
+            .agg((F.max("place") - 1).alias("taste"))
+        )
+        groups = range(n_groups)
+        with (
+            repeated_join(history, "user_id") as by_user,
+            repeated_join(history, "isbn") as by_book,
+        ):
+            readers = _count_readers(by_user(members), groups)
+            for _ in range(iterations):
+                members = materialize(_best_groups(by_book(_evidence(readers, groups)), groups))
+                readers = _count_readers(by_user(members), groups)
+        return cls(history, members, readers, n_groups)
+
+    def scores(self) -> DataFrame:
+        """``taste``, ``isbn`` and ``score`` for every group and every book that has been read."""
+        sizes = dict(self.members.groupBy("taste").count().collect())
+        counts = [F.col("readers")[group] for group in range(self.n_groups)]
+        overall_share = sum(counts) / max(1, sum(sizes.values()))
+        shares = (
+            (count + _PRIOR_READERS * overall_share) / (sizes.get(group, 0) + _PRIOR_READERS)
+            for group, count in enumerate(counts)
+        )
+        return self.readers.select("isbn", F.posexplode(F.array(*shares)).alias("taste", "score"))
+
+    def recommend(self, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
+        """Each user's ``k`` unread books with the best scores; fewer only if fewer exist."""
+        scores = self.scores()
+        best = materialize(
+            top_per_group(scores, "taste", [F.desc("score"), "isbn"], shortlist).withColumnRenamed(
+                "place", "rank"
+            )
+        )
+        users = materialize(self._unread_ranks(best, k, shortlist))
+        is_served = F.size("ranks") == k
+        served = (
+            users.where(is_served)
+            .select("user_id", "taste", F.posexplode("ranks").alias("position", "rank"))
+            .join(F.broadcast(best), ["taste", "rank"])
+            .select("user_id", (F.col("position") + 1).alias("place"), "isbn", "score")
+        )
+        well_read = users.where(~is_served).drop("ranks")
+        if well_read.isEmpty():
+            return served
+        return served.unionByName(self._walk_whole_ranking(well_read, scores, k))
+
+    def _unread_ranks(self, best: DataFrame, k: int, shortlist: int) -> DataFrame:
+        """The members, each with the first ``k`` unread ``ranks`` on their group's shortlist."""
+        listed = best.groupBy("isbn").agg(
+            F.map_from_entries(F.collect_list(F.struct("taste", "rank"))).alias("rank_by_taste")
+        )
+        # A user has at most one row per shortlisted book here, so no key is hot.
+        read = (
+            self.members.join(self.history.join(F.broadcast(listed), "isbn"), "user_id", "left")
+            .groupBy(*self.members.columns)
+            .agg(F.collect_list(F.try_element_at("rank_by_taste", "taste")).alias("read"))
+        )
+        unread = F.array_except(F.sequence(F.lit(1), F.lit(shortlist)), "read")
+        return read.select(*self.members.columns, F.slice(unread, 1, k).alias("ranks"))
+
+    def _walk_whole_ranking(self, users: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+        """Someone who has read ``n`` books finds ``k`` unread ones among the first ``n + k``."""
+        n_books = self.readers.count()
+        needed = scores.join(F.broadcast(users.select("taste").distinct()), "taste")
+        numbered = running_totals(
+            needed.withColumn("rows", F.lit(1)), ["taste", F.desc("score"), "isbn"], "rows"
+        )
+        rank = (F.col("running_rows") - 1) % n_books + 1
+        ranking = numbered.select("taste", rank.alias("rank"), "isbn", "score")
+
+        depth = F.col("n_read") + k
+        stretch = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, depth))
+        candidates = (
+            users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
+            .repartition(settings.shuffle_partitions(users.sparkSession), "user_id", "start")
+            .select("user_id", "taste", F.explode(stretch).alias("rank"))
+            .join(ranking.hint("merge"), ["taste", "rank"])
+        )
+        read = lookup_join(self.history, users.select("user_id"), "user_id", "semi")
+        unread = candidates.join(read, ["user_id", "isbn"], "anti")
+        picks = top_per_group(unread, "user_id", ["rank"], k)
+        return picks.select("user_id", "place", "isbn", "score")
+
+
+def _count_readers(grouped_history: DataFrame, groups: Sequence[int]) -> DataFrame:
+    counts = F.array(*(F.count_if(F.col("taste") == group) for group in groups))
+    return materialize_as_table(grouped_history.groupBy("isbn").agg(counts.alias("readers")))
+
+
+def _evidence(readers: DataFrame, groups: Sequence[int]) -> DataFrame:
+    """Per book and group, the log of how much likelier that group is to read it than anyone."""
+    counts = [F.col("readers")[group] for group in groups]
+    volumes = readers.agg(*map(total, counts)).first()
+
+    def log_lift(group: int) -> Column:
+        share = (volumes[group] + 1) / (sum(volumes) + len(groups))
+        lift = (counts[group] / share + _PRIOR_READERS) / (F.col("n_readers") + _PRIOR_READERS)
+        return (F.ln(lift) * _EVIDENCE_SCALE).cast("int")
+
+    return readers.withColumn("n_readers", sum(counts)).select(
+        "isbn", F.array(*map(log_lift, groups)).alias("evidence")
+    )
+
+
+def _best_groups(history_with_evidence: DataFrame, groups: Sequence[int]) -> DataFrame:
+    sums = F.array(*(F.sum(F.col("evidence")[group]) for group in groups))
+    best = F.array_position("sums", F.array_max("sums")) - 1
+    return (
+        history_with_evidence.groupBy("user_id")
+        .agg(F.count("*").alias("n_read"), sums.alias("sums"))
+        .select("user_id", "n_read", best.cast("int").alias("taste"))
+    )

@@ -1,0 +1,72 @@
+"""Scoring documents with two-class Naive Bayes models that are kept as tables."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.numbers import total
+from shelfsight.operators.joins import dictionary_join
+from shelfsight.sources.corpus import CLASSES
+
+# Scores this close, relative to their size, differ only by the order in which they were summed.
+_TIE_TOLERANCE = 1e-13
+
+
+class UntrainableError(ValueError):
+    """The training documents say nothing about one of the classes."""
+
+
+@dataclass(frozen=True)
+class ClassScore:
+    """A class's score: ``prior``, plus an amount for each occurrence of a feature.
+
+    The amount is ``known``, an expression over the model's table, for the features in that table,
+    and ``unknown`` for all others.
+    """
+
+    prior: float
+    known: Column
+    unknown: Column
+
+
+def classify(
+    occurrences: DataFrame, table: DataFrame, feature: str, variants: Sequence[Sequence[ClassScore]]
+) -> DataFrame:
+    """Score documents under one or more variants of a model, all in a single pass.
+
+    ``occurrences`` has the ``feature``, its count ``tf``, and columns that identify the document;
+    a document without features has one row with a null feature. The result has those identifying
+    columns, the ``variant``'s index, ``score_0``, ``score_1`` and the ``prediction``, which is the
+    class with the higher score and 0 on a tie.
+    """
+    document = [name for name in occurrences.columns if name not in (feature, "tf")]
+    scores = {
+        f"_score_{index}_{label}": variant[label]
+        for index, variant in enumerate(variants)
+        for label in CLASSES
+    }
+    amounts = table.select(feature, *(score.known.alias(name) for name, score in scores.items()))
+
+    def summed(name: str, score: ClassScore) -> Column:
+        amount = F.col("tf") * F.coalesce(name, score.unknown)
+        return (total(amount, F.col(feature).isNotNull()) + score.prior).alias(name)
+
+    def unstacked(index: int) -> Column:
+        pair = (F.col(f"_score_{index}_{label}").alias(f"score_{label}") for label in CLASSES)
+        return F.struct(F.lit(index).alias("variant"), *pair)
+
+    is_positive = margin() > F.abs("score_0") * _TIE_TOLERANCE
+    return (
+        dictionary_join(occurrences, amounts, feature)
+        .groupBy(*document)
+        .agg(*(summed(name, score) for name, score in scores.items()))
+        .select(*document, F.inline(F.array(*map(unstacked, range(len(variants))))))
+        .withColumn("prediction", is_positive.cast("double"))
+    )
+
+
+def margin() -> Column:
+    """By how much a scored document's positive score exceeds its negative one."""
+    return F.col("score_1") - F.col("score_0")

@@ -1,0 +1,187 @@
+"""The TF-IDF classifier: multinomial Naive Bayes over hashed, IDF-weighted term counts.
+
+It gives the scores of a Spark ML pipeline of ``HashingTF``, ``IDF`` and ``NaiveBayes``. That
+pipeline reads the corpus twice and merges a dense vector from every task into one task per class.
+A bucket's IDF is the same in all documents, so here one aggregation of integer counts by bucket
+yields both the weights and the classifier.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfsight.functions.numbers import total
+from shelfsight.functions.text import TFIDF_TOKENIZER, Tokenizer
+from shelfsight.operators.joins import dictionary_join
+from shelfsight.operators.scoring import ClassScore, UntrainableError, classify
+from shelfsight.operators.tokens import beside_text, bucket_frequencies, token_lists
+from shelfsight.sources.corpus import CLASSES, labeled
+from shelfsight.sources.model_files import load_model, save_model
+from shelfsight.sources.scratch import materialize
+
+N_BUCKETS = 1 << 20
+MIN_DF = 2
+
+
+def inverse_document_frequency(df: Column, n_docs: int, min_df: int) -> Column:
+    """``ln((n_docs + 1) / (df + 1))``, or 0 for a feature in fewer than ``min_df`` documents."""
+    return F.when(df >= min_df, F.ln((n_docs + 1) / (df + 1))).otherwise(0.0)
+
+
+@dataclass(frozen=True)
+class TfidfWeights:
+    """What the training documents say about each hash bucket that they use.
+
+    ``buckets`` has the ``bucket``, its document frequency ``df``, and its token counts ``tf_0``
+    and ``tf_1`` in the two classes. ``n_docs`` holds the class sizes.
+    """
+
+    buckets: DataFrame
+    n_docs: Sequence[int]
+    n_buckets: int = N_BUCKETS
+    min_df: int = MIN_DF
+    tokenizer: Tokenizer = TFIDF_TOKENIZER
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        n_buckets: int = N_BUCKETS,
+        min_df: int = MIN_DF,
+        tokenizer: Tokenizer = TFIDF_TOKENIZER,
+    ) -> "TfidfWeights":
+        """Learn from the documents whose ``label`` is 0 or 1, reading their ``text`` once."""
+        documents = labeled(documents).select("label", "text")
+        in_class = [F.col("label") == label for label in CLASSES]
+        buckets = (
+            bucket_frequencies(token_lists(documents, tokenizer), n_buckets)
+            .groupBy("bucket")
+            .agg(
+                F.count("*").alias("df"),
+                *(total("tf", in_class[label]).alias(f"tf_{label}") for label in CLASSES),
+            )
+        )
+        n_docs = list(documents.agg(*map(F.count_if, in_class)).first())
+        return cls(materialize(buckets), n_docs, n_buckets, min_df, tokenizer)
+
+    def idf(self, df: Column | None = None) -> Column:
+        """The weight of one token, given its bucket's document frequency (by default ``df``)."""
+        df = F.col("df") if df is None else df
+        return inverse_document_frequency(df, sum(self.n_docs), self.min_df)
+
+    def idf_table(self) -> DataFrame:
+        """``bucket``, ``df`` and ``idf`` of every bucket that holds a training token."""
+        return self.buckets.select("bucket", "df", self.idf().alias("idf"))
+
+    def hashed(self, documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+        """Replace ``text`` with one row per ``bucket`` and its token count ``tf``."""
+        tokenized = token_lists(documents, self.tokenizer)
+        return bucket_frequencies(tokenized, self.n_buckets, keep_empty)
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """Replace ``text`` with one row per ``bucket`` and its ``weight``, zeros included."""
+        weighted = dictionary_join(self.hashed(documents), self.idf_table().drop("df"), "bucket")
+        weight = F.col("tf") * F.coalesce("idf", self.idf(F.lit(0)))
+        return weighted.select(*beside_text(documents), "bucket", weight.alias("weight"))
+
+
+@dataclass(frozen=True)
+class TfidfModel:
+    """A trained TF-IDF classifier. ``class_weights`` holds each class's weight in all buckets."""
+
+    weights: TfidfWeights
+    class_weights: Sequence[float]
+
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, n_buckets: int = N_BUCKETS, min_df: int = MIN_DF
+    ) -> "TfidfModel":
+        """Train on the documents whose ``label`` is 0 or 1."""
+        return cls.from_weights(TfidfWeights.fit(documents, n_buckets, min_df))
+
+    @classmethod
+    def from_weights(cls, weights: TfidfWeights) -> "TfidfModel":
+        """The classifier that follows from fitted weights."""
+        sums = (total(_weight_sum(weights, label)) for label in CLASSES)
+        return cls(weights, list(weights.buckets.agg(*sums).first()))
+
+    def save(self, location: str) -> None:
+        """Publish the bucket weights and the classifier together."""
+        settings = {
+            "kind": "tfidf",
+            "n_docs": self.weights.n_docs,
+            "n_buckets": self.weights.n_buckets,
+            "min_df": self.weights.min_df,
+            "tokenizer": asdict(self.weights.tokenizer),
+            "class_weights": self.class_weights,
+        }
+        save_model(self.weights.buckets, settings, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "TfidfModel":
+        """The model last saved at a location."""
+        buckets, settings = load_model(spark, location, "tfidf")
+        tokenizer = Tokenizer(**settings["tokenizer"])
+        weights = TfidfWeights(
+            buckets, settings["n_docs"], settings["n_buckets"], settings["min_df"], tokenizer
+        )
+        return cls(weights, settings["class_weights"])
+
+    def require_documents(self) -> "TfidfModel":
+        """Refuse a model that has seen only one class."""
+        for label in CLASSES:
+            if self.weights.n_docs[label] == 0:
+                raise UntrainableError(f"class {label} has no training documents")
+        return self
+
+    def log_prior(self, label: int) -> float:
+        """The log of the class's smoothed share of the training documents."""
+        n_docs = self.weights.n_docs
+        return math.log((n_docs[label] + 1) / (sum(n_docs) + len(CLASSES)))
+
+    def _theta(self, label: int, weight_sum: Column) -> Column:
+        return F.ln((weight_sum + 1) / (self.class_weights[label] + self.weights.n_buckets))
+
+    def parameter_table(self) -> DataFrame:
+        """Each class's ``weight_sum`` and log-likelihood ``theta`` in every bucket with weight."""
+        per_class = (
+            F.struct(
+                F.lit(float(label)).alias("label"),
+                "bucket",
+                _weight_sum(self.weights, label).alias("weight_sum"),
+                self._theta(label, _weight_sum(self.weights, label)).alias("theta"),
+                F.lit(self.log_prior(label)).alias("log_prior"),
+            )
+            for label in CLASSES
+        )
+        frequent = self.weights.buckets.where(F.col("df") >= self.weights.min_df)
+        return frequent.select(F.inline(F.array(*per_class)))
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Replace ``text`` with ``score_0``, ``score_1`` and ``prediction``.
+
+        The other columns must tell the documents apart.
+        """
+        return predict_with_each([self], documents).drop("variant")
+
+    def class_score(self, label: int) -> ClassScore:
+        """How :meth:`predict` scores one class."""
+        return ClassScore(
+            self.log_prior(label),
+            known=self.weights.idf() * self._theta(label, _weight_sum(self.weights, label)),
+            unknown=self.weights.idf(F.lit(0)) * self._theta(label, F.lit(0.0)),
+        )
+
+
+def _weight_sum(weights: TfidfWeights, label: int) -> Column:
+    return F.col(f"tf_{label}") * weights.idf()
+
+
+def predict_with_each(models: Sequence[TfidfModel], documents: DataFrame) -> DataFrame:
+    """Apply, in one pass, models that differ only in ``min_df``; ``variant`` is their index."""
+    weights = models[0].weights
+    variants = [[model.class_score(label) for label in CLASSES] for model in models]
+    return classify(weights.hashed(documents, keep_empty=True), weights.buckets, "bucket", variants)

@@ -1,0 +1,41 @@
+"""The themes of a corpus, by latent Dirichlet allocation over its bags of words."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.text import ALL_WORDS
+from shelfsight.operators.tokens import beside_text, token_lists
+from shelfsight.sources.corpus import CLASSES, POSITIVE
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """A vocabulary, and the topics over it."""
+
+    vectorizer: CountVectorizerModel
+    topics: LDAModel
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        n_topics: int = 12,
+        vocabulary_size: int = 10_000,
+        max_document_share: float = 0.1,
+        iterations: int = 20,
+    ) -> "TopicModel":
+        tokenized = token_lists(documents.select("text"), ALL_WORDS)
+        vectorizer = CountVectorizer(
+            inputCol="tokens",
+            outputCol="features",
+            vocabSize=vocabulary_size,
+            minDF=3,
+            maxDF=max_document_share,
+        ).fit(tokenized)
+        allocation = LDA(k=n_topics, maxIter=iterations, seed=0, subsamplingRate=1.0, learningOffset=1.0)
+        return cls(vectorizer, allocation.fit(vectorizer.transform(tokenized)))

@@ -1,0 +1,133 @@
+"""Cross-validation, parameter sweeps and self-training.
+
+Naive Bayes is a function of counts, so all folds or settings are derived from one table of counts
+and scored together. The text is not read again for each of them.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight.functions.text import ALL_WORDS, COUNT_TOKENIZER, LENGTH_RULES, Tokenizer
+from shelfsight.operators import count_model, tfidf_model
+from shelfsight.operators.count_model import ClassTotals, CountModel
+from shelfsight.operators.evaluation import accuracy, accuracy_measures, is_correct
+from shelfsight.operators.tfidf_model import TfidfModel, TfidfWeights
+from shelfsight.sources.corpus import CLASSES, POSITIVE, labeled
+from shelfsight.sources.scratch import materialize
+
+
+def cross_validate(
+    documents: DataFrame, n_folds: int = 5, tokenizer: Tokenizer = COUNT_TOKENIZER
+) -> DataFrame:
+    """The count classifier's accuracy on each fold when it is trained on all the others.
+
+    Every labelled document belongs to one fold, its ``doc_id`` modulo ``n_folds``.
+    """
+    fold = F.pmod("doc_id", F.lit(n_folds)).cast("int").alias("fold")
+    folded = labeled(documents).select("doc_id", fold, "label", "text")
+    columns = [[f"n_{label}_without_{i}" for label in CLASSES] for i in range(n_folds)]
+    outside_each_fold = (
+        F.count_if((F.col("label") == label) & (F.col("fold") != i)).alias(columns[i][label])
+        for i, label in product(range(n_folds), CLASSES)
+    )
+    counts = materialize(
+        folded.select("fold", "label", count_model.counted_terms(tokenizer))
+        .groupBy("term")
+        .agg(*outside_each_fold)
+    )
+    totals = counts.agg(*(count_model.class_totals(tokenizer, pair) for pair in columns)).first()
+    models = [
+        CountModel(counts, [ClassTotals(*row) for row in rows], tokenizer, count_columns=pair)
+        for pair, rows in zip(columns, totals)
+    ]
+    predictions = count_model.predict_with_each(models, folded)
+    return accuracy(predictions.where(F.col("variant") == F.col("fold")), "fold")
+
+
+def sweep_count_model(
+    training: DataFrame,
+    test: DataFrame,
+    length_rules: Sequence[str] = tuple(LENGTH_RULES),
+    smoothings: Sequence[float] = (0.25, 1.0, 4.0),
+) -> DataFrame:
+    """The count classifier's test accuracy for each named length rule and smoothing."""
+    counts = materialize(count_model.count_terms(training, ALL_WORDS))
+    per_rule = (count_model.class_totals(LENGTH_RULES[rule]).alias(rule) for rule in length_rules)
+    totals = counts.agg(*per_rule).first()
+    grid = list(product(length_rules, map(float, smoothings)))
+    models = [
+        CountModel(counts, [ClassTotals(*row) for row in totals[rule]], LENGTH_RULES[rule], amount)
+        for rule, amount in grid
+    ]
+    return _accuracy_per_variant(
+        count_model.predict_with_each(models, test),
+        [{"length_rule": rule, "smoothing": amount} for rule, amount in grid],
+    )
+
+
+def sweep_tfidf_model(
+    training: DataFrame,
+    test: DataFrame,
+    sizes: Sequence[int] = (1 << 12, 1 << 16, 1 << 20),
+    min_dfs: Sequence[int] = (1, 2, 5),
+) -> DataFrame:
+    """The TF-IDF classifier's test accuracy for each number of buckets and minimum frequency."""
+
+    def at_size(n_buckets: int) -> DataFrame:
+        weights = TfidfWeights.fit(training, n_buckets)
+        models = [TfidfModel.from_weights(replace(weights, min_df=min_df)) for min_df in min_dfs]
+        return _accuracy_per_variant(
+            tfidf_model.predict_with_each(models, test),
+            [{"n_buckets": n_buckets, "min_df": min_df} for min_df in min_dfs],
+        )
+
+    return reduce(DataFrame.unionByName, map(at_size, sizes))
+
+
+def _accuracy_per_variant(
+    predictions: DataFrame, settings: Sequence[Mapping[str, object]]
+) -> DataFrame:
+    """One row per variant with its settings, even if there is no document."""
+
+    def measures(index: int, setting: Mapping[str, object]) -> Column:
+        named = (F.lit(value).alias(name) for name, value in setting.items())
+        return F.struct(*named, *accuracy_measures(F.col("variant") == index))
+
+    rows = (measures(index, setting) for index, setting in enumerate(settings))
+    return predictions.agg(F.inline(F.array(*rows)))
+
+
+def self_train(
+    training: DataFrame, unlabeled: DataFrame, test: DataFrame, iterations: int = 3
+) -> DataFrame:
+    """Retrain the count classifier on its own verdicts about unlabelled documents, repeatedly.
+
+    Model 0 knows the training documents only. Each later model knows those and the unlabelled
+    ones (``doc_id``, ``text``) as its predecessor classified them. One row per model tells how
+    many unlabelled documents it calls positive, and how many test documents it gets right.
+    """
+    unlabeled = materialize(unlabeled.select("doc_id", "text"))
+    documents = labeled(test).unionByName(unlabeled, allowMissingColumns=True)
+    is_unlabeled = F.col("label").isNull()
+    model = first_model = CountModel.fit(training)
+    reports = []
+    for iteration in range(iterations + 1):
+        predictions = materialize(model.predict(documents).select("doc_id", "label", "prediction"))
+        report = predictions.agg(
+            F.lit(iteration).alias("iteration"),
+            F.count_if(is_unlabeled & (F.col("prediction") == POSITIVE)).alias("n_feed_positive"),
+            F.count("label").alias("n_docs"),
+            F.count_if(is_correct()).alias("n_correct"),
+        )
+        reports.append(report)
+        if iteration < iterations:
+            verdicts = predictions.where(is_unlabeled).withColumn("label", F.col("prediction"))
+            learned = count_model.count_terms(unlabeled.join(verdicts, "doc_id"))
+            counts = count_model.add_counts(first_model.counts.unionByName(learned))
+            model = CountModel.from_counts(materialize(counts))
+    return reduce(DataFrame.unionByName, reports)

@@ -1,0 +1,35 @@
+"""Saved models: a table of parameters and a small file of settings, published together."""
+
+import json
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfsight.sources import filesystem, versions
+
+
+def save_model(parameters: DataFrame, settings: dict[str, Any], location: str) -> None:
+    """Publish a new version of the model at a location."""
+    spark = parameters.sparkSession
+    with versions.publish(spark, location) as folder:
+        parameters.write.parquet(f"{folder}/parameters")
+        content = {**settings, "schema": parameters.schema.toDDL()}
+        filesystem.create_file(spark, f"{folder}/settings.json", json.dumps(content, indent=2))
+
+
+def saved_kind(spark: SparkSession, location: str) -> str:
+    """Which kind of model was last saved at a location."""
+    return _settings(spark, versions.latest(spark, location))["kind"]
+
+
+def load_model(spark: SparkSession, location: str, kind: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The parameters and settings of the latest version, which must be of the expected kind."""
+    folder = versions.latest(spark, location)
+    settings = _settings(spark, folder)
+    if settings["kind"] != kind:
+        raise ValueError(f"{location} holds a {settings['kind']} model, not a {kind} model")
+    return spark.read.schema(settings["schema"]).parquet(f"{folder}/parameters"), settings
+
+
+def _settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    return json.loads(filesystem.read_file(spark, f"{folder}/settings.json"))
