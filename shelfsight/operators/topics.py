@@ -1,41 +1,155 @@
-"""The themes of a corpus, by latent Dirichlet allocation over its bags of words."""
+"""The themes of a corpus, by latent semantic analysis and k-means.
 
-from dataclasses import dataclass
+A short review shares few words with any other, so documents are first projected onto the main
+directions in which words occur together. Those come from subspace iteration (Halko, Martinsson and
+Tropp, "Finding structure with randomness", SIAM Review 2011), which needs a handful of passes over
+the corpus where latent Dirichlet allocation needs dozens. Only the vocabulary and one short vector
+for each of its terms are ever collected, and ``vocabulary_size`` bounds both.
+"""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import ALL_WORDS
-from shelfsight.operators.tokens import beside_text, token_lists
-from shelfsight.sources.corpus import CLASSES, POSITIVE
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """A vocabulary, and the topics over it."""
-
-    vectorizer: CountVectorizerModel
-    topics: LDAModel
-
-    @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        n_topics: int = 12,
-        vocabulary_size: int = 10_000,
-        max_document_share: float = 0.1,
-        iterations: int = 20,
-    ) -> "TopicModel":
-        tokenized = token_lists(documents.select("text"), ALL_WORDS)
-        vectorizer = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=vocabulary_size,
-            minDF=3,
-            maxDF=max_document_share,
-        ).fit(tokenized)
-        allocation = LDA(k=n_topics, maxIter=iterations, seed=0, subsamplingRate=1.0, learningOffset=1.0)
-        return cls(vectorizer, allocation.fit(vectorizer.transform(tokenized)))
+from shelfsight.operators.ranking import top, top_per_group
+from shelfsight.operators.tokens import term_frequencies, token_lists
+from shelfsight.sources.corpus import CLASSES, labeled
+from shelfsight.sources.scratch import materialize
+
+_PASSES = 5
+# Following more directions than are kept makes the kept ones converge in fewer passes.
+_DIRECTIONS_PER_TOPIC = 3
+# Words in more than this share of the documents belong to the language, not to a theme.
+_MAX_DOCUMENT_SHARE = 0.1
+
+
+def discover_topics(
+    documents: DataFrame, n_topics: int = 12, n_terms: int = 10, vocabulary_size: int = 10_000
+) -> DataFrame:
+    """One row per ``topic``: its ``top_terms``, its size, and how its labelled documents lean.
+
+    ``lean`` is the topic's share of positive labels less that of the whole corpus. Every document
+    is counted once; those without a word of the vocabulary fall under the null topic.
+    """
+    n_docs = documents.count()
+    vocabulary = _vocabulary(documents, n_docs, vocabulary_size)
+    bags = _unit_vectors(documents.select("doc_id", "label", "text"), vocabulary, n_docs)
+    assigned = materialize(bags.join(_assign_topics(bags, vocabulary, n_topics), "doc_id", "left"))
+
+    label = F.when(F.col("label").isin(*CLASSES), F.col("label"))
+    overall_share = labeled(bags).agg(F.avg("label")).first()[0]
+    sizes = assigned.groupBy("topic").agg(
+        F.count("*").alias("n_docs"),
+        F.count(label).alias("n_labeled"),
+        F.avg(label).alias("positive_share"),
+        (F.avg(label) - F.lit(overall_share)).alias("lean"),
+    )
+    return _top_terms(assigned, vocabulary, n_terms).join(sizes, "topic", "right")
+
+
+def _vocabulary(documents: DataFrame, n_docs: int, size: int) -> DataFrame:
+    """``index``, ``term`` and ``df`` of the commonest words that can tell themes apart."""
+    frequencies = (
+        term_frequencies(documents.select("text"), ALL_WORDS)
+        .groupBy("term")
+        .agg(F.count("*").alias("df"))
+        .where(F.col("df").between(2, max(2, n_docs * _MAX_DOCUMENT_SHARE)))
+    )
+    commonest = top(frequencies, [F.desc("df"), "term"], size)
+    return materialize(commonest.select((F.col("place") - 1).alias("index"), "term", "df"))
+
+
+def _unit_vectors(documents: DataFrame, vocabulary: DataFrame, n_docs: int) -> DataFrame:
+    """Replace ``text`` with the ``indices`` of its words and their IDF ``values``, at length 1."""
+    terms = sorted(vocabulary.collect())
+    # A vectorizer needs at least one word, and no token equals the empty one.
+    words, idf = zip(*([(row.term, np.log((n_docs + 1) / row.df)) for row in terms] or [("", 0.0)]))
+    vectors = token_lists(documents, ALL_WORDS)
+    for stage in (
+        CountVectorizerModel.from_vocabulary(words, "tokens", "presence", binary=True),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="presence", outputCol="idf"),
+        Normalizer(inputCol="idf", outputCol="unit"),
+    ):
+        vectors = stage.transform(vectors)
+    sparse = vectors.withColumn("unit", F.unwrap_udt("unit"))
+    return materialize(sparse.select("doc_id", "label", "unit.indices", "unit.values"))
+
+
+def _assign_topics(bags: DataFrame, vocabulary: DataFrame, n_topics: int) -> DataFrame:
+    """``doc_id`` and ``topic`` of the documents that have words."""
+    n_words = vocabulary.count()
+    if n_words < 2:
+        return bags.where(F.size("indices") > 0).select("doc_id", F.lit(0).alias("topic"))
+    directions = _main_directions(bags, n_words, n_topics)
+    loadings = bags.sparkSession.createDataFrame(
+        pa.table({"index": np.arange(n_words, dtype=np.int32), "loading": list(directions)})
+    )
+    axes = (F.sum(F.col("value") * F.col("loading")[i]) for i in range(directions.shape[1]))
+    projected = (
+        bags.select("doc_id", F.inline(F.arrays_zip("indices", "values")).alias("index", "value"))
+        .join(F.broadcast(loadings), "index")
+        .groupBy("doc_id")
+        .agg(array_to_vector(F.array(*axes)).alias("position"))
+    )
+    points = materialize(Normalizer(inputCol="position", outputCol="features").transform(projected))
+    clusters = KMeans(k=n_topics, predictionCol="topic", seed=0, tol=0.01).fit(points)
+    return clusters.transform(points).select("doc_id", "topic")
+
+
+def _main_directions(bags: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
+    """Leading eigenvectors of the words' co-occurrence, but for the first, which is the mean."""
+    width = min(n_words, _DIRECTIONS_PER_TOPIC * n_topics)
+    product = np.random.default_rng(0).standard_normal((n_words, width))
+    for _ in range(_PASSES):
+        basis = np.linalg.qr(product).Q
+        product = _times_cooccurrence(bags, basis)
+    strongest_first = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1]
+    return np.linalg.qr(product @ strongest_first).Q[:, 1 : n_topics + 1]
+
+
+def _times_cooccurrence(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """Multiply by ``XᵀX`` without its diagonal, for the documents ``X``. No word pair is formed."""
+    n_words, width = basis.shape
+    axes = [f"axis_{i}" for i in range(width)]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros((width, n_words))
+        for batch in batches:
+            document = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths())
+            word = batch["indices"].flatten().to_numpy()
+            value = batch["values"].flatten().to_numpy()
+            for axis, direction in enumerate(basis.T):
+                own = value * direction[word]
+                of_other_words = np.bincount(document, own)[document] - own
+                product[axis] += np.bincount(word, value * of_other_words, n_words)
+        yield pa.record_batch([np.arange(n_words), *product], ["index", *axes])
+
+    schema = ", ".join(["index BIGINT", *(f"{axis} DOUBLE" for axis in axes)])
+    partial_products = bags.select("indices", "values").mapInArrow(multiply, schema)
+    summed = partial_products.groupBy("index").sum(*axes).toArrow().sort_by("index")
+    return np.column_stack(summed.columns[1:])
+
+
+def _top_terms(assigned: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
+    """The words that are both frequent in a topic and rare outside it."""
+    usage = (
+        assigned.select("topic", F.explode("indices").alias("index"))
+        .groupBy("topic", "index")
+        .count()
+        .join(F.broadcast(vocabulary), "index")
+    )
+    telling = F.col("count") * (F.col("count") / F.col("df"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return (
+        top_per_group(usage, "topic", [telling.desc(), "term"], n_terms)
+        .groupBy("topic")
+        .agg(ranked["term"].alias("top_terms"))
+    )

@@ -17,8 +17,7 @@ def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return labeled_split(read_table(spark, data_dir, "reviews"), split)
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> CountModel:
-    """The count model of the training reviews."""
+def _model(spark: SparkSession, data_dir: str) -> CountModel:
     return CountModel.fit(_split(spark, data_dir, "train"))
 
 
@@ -52,28 +51,28 @@ def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, prior, tokens, vocabulary size and unseen-term likelihood per class."""
-    return trained_model(spark, data_dir).class_table()
+    return _model(spark, data_dir).class_table()
 
 
 def nb_term_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's term counts and add-one likelihoods."""
-    return trained_model(spark, data_dir).term_table()
+    return _model(spark, data_dir).term_table()
 
 
 def nb_term_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's part in the two scores of each test review."""
-    model = trained_model(spark, data_dir)
+    model = _model(spark, data_dir)
     return inspection.term_contributions(model, _split(spark, data_dir, "test"))
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores and predicted class of every test review."""
-    return trained_model(spark, data_dir).predict(_split(spark, data_dir, "test"))
+    return _model(spark, data_dir).predict(_split(spark, data_dir, "test"))
 
 
 def nb_predict_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores and predicted class of every test review, with the scoring of earlier runs."""
-    return trained_model(spark, data_dir).predict(_split(spark, data_dir, "test"), compat=True)
+    return _model(spark, data_dir).predict(_split(spark, data_dir, "test"), compat=True)
 
 
 def nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +97,12 @@ def nb_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_indicative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty terms that speak most strongly for each class."""
-    return inspection.indicative_terms(trained_model(spark, data_dir))
+    return inspection.indicative_terms(_model(spark, data_dir))
 
 
 def nb_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the test text the count model knows, never saw, or ignores for its length."""
-    model = trained_model(spark, data_dir)
+    model = _model(spark, data_dir)
     return inspection.vocabulary_coverage(model, _split(spark, data_dir, "test"))
 
 
@@ -137,7 +136,7 @@ def nb_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_label_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that nobody labelled, as classified by the saved count model."""
     folder = scratch_folder(spark, "unlabelled-reviews")
-    trained_model(spark, data_dir).require_tokens().save(f"{folder}/model")
+    _model(spark, data_dir).require_tokens().save(f"{folder}/model")
     unlabeled = read_table(spark, data_dir, "reviews").where(F.col("label").isNull())
     documents = unlabeled.select("doc_id", "text")
     return classify.score_documents(f"{folder}/model", documents, f"{folder}/predictions")
@@ -146,7 +145,7 @@ def nb_label_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each author's new reviews that the count classifier finds positive."""
     reviews = distinct_reviews(read_table(spark, data_dir, "review_feed"), "isbn")
-    predictions = trained_model(spark, data_dir).predict(reviews)
+    predictions = _model(spark, data_dir).predict(reviews)
     return sentiment.by_author(predictions, read_table(spark, data_dir, "books"))
 
 

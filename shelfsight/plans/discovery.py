@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsight.operators import components, similarity
+from shelfsight.operators import components, similarity, topics
 from shelfsight.operators.biases import BiasModel
 from shelfsight.operators.ratings import opinions
 from shelfsight.operators.recommender import TasteModel
@@ -34,3 +34,8 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread books for every user."""
     return TasteModel.fit(read_table(spark, data_dir, "ratings")).recommend()
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of the reviews, with their telling words and how positive each one is."""
+    return topics.discover_topics(read_table(spark, data_dir, "reviews"))

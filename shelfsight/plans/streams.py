@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.plans.count_classifier import trained_model
+from shelfsight.operators.count_model import CountModel
 from shelfsight.sources import dumps
-from shelfsight.sources.corpus import CLASSES
+from shelfsight.sources.corpus import CLASSES, labeled_split
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table, stream_table
 from shelfsight.sources.text_files import stream_lines, unpack_tables
@@ -83,7 +83,8 @@ def stream_nb_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_nb_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed reviews, as classified by the saved count model."""
     output = scratch_folder(spark, "streamed-predictions")
-    trained_model(spark, data_dir).require_tokens().save(f"{output}/model")
+    training = labeled_split(read_table(spark, data_dir, "reviews"), "train")
+    CountModel.fit(training).require_tokens().save(f"{output}/model")
     postings = stream_table(spark, data_dir, "review_feed")
     reviews.start_scoring(postings, f"{output}/model", output).awaitTermination()
     return reviews.read_predictions(spark, output)
