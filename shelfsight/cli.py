@@ -37,7 +37,7 @@ _OPTIONS = {
     "--books": {"required": True, "help": "the books"},
     "--rating-feed": {"required": True, "help": "Parquet files of rating events"},
     "--review-feed": {"required": True, "help": "Parquet files of new reviews"},
-    "--model": {"required": True, "help": "a saved classifier"},
+    "--model": {"required": True, "help": "the output of a training command"},
     "--data-dir": {"required": True, "help": "a folder with each table as NAME.parquet"},
     "--start-from": {"help": "a Parquet table to begin with, if the output is still empty"},
     "--compat": {"action": "store_true", "help": "match the figures of earlier reports"},
@@ -105,17 +105,17 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
 
 
 def _refresh_totals(spark: SparkSession, args: Arguments) -> None:
-    """Merge the new months of a rating feed into the stored per-user totals."""
+    """Merge the new events of a rating feed into the stored per-user totals."""
     feed = _read(spark, "rating_feed", args.rating_feed)
     user_totals.refresh(_read(spark, "ratings", args.ratings), feed, args.output)
 
 
 def _update_model(spark: SparkSession, args: Arguments) -> None:
-    """Fold a folder of training files, once, into a count model and save it under OUTPUT/model."""
+    """Fold a folder of training files, once, into a stored count model."""
     documents = label_lines(text_files.read_lines(spark, args.input))
     counts = f"{args.output}/counts"
     model_update.learn(documents.where(F.col("split") == "train"), args.input, counts)
-    model_update.read_model(spark, counts).save(f"{args.output}/model")
+    model_update.read_model(spark, counts).save(args.output)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +168,7 @@ def _stream_train(spark: SparkSession, args: Arguments) -> None:
     """Keep a count model current as training files land."""
     lines = text_files.stream_lines(spark, args.input)
     review_streams.start_training(lines, args.output, args.every).awaitTermination()
+    review_streams.read_trained_model(spark, args.output).save(args.output)
 
 
 def _stream_score(spark: SparkSession, args: Arguments) -> None:

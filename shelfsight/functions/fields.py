@@ -18,24 +18,32 @@ def matches_wholly(text: Column, pattern: str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes, or null if its quoting is broken."""
-    return F.when(
-        matches_wholly(line, f"(?:{_FIELD})(?:;(?:{_FIELD}))*+"),
-        F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1),
+    """The unquoted fields of a line, or null if its quoting is broken."""
+    # Most lines quote every field and hold no other quote. Those need no regular expression: their
+    # separators become line feeds, which no line contains.
+    separated = F.replace(_inside_quotes(line), F.lit('";"'), F.lit("\n"))
+    is_plain = line.like('"%"') & ~separated.contains('"')
+    is_well_formed = matches_wholly(line, f"(?:{_FIELD})(?:;(?:{_FIELD}))*+")
+    quoted_or_bare = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    return F.when(is_plain, F.split(separated, "\n")).when(
+        is_well_formed, F.transform(quoted_or_bare, _unquote)
     )
 
 
+def _unquote(field: Column) -> Column:
+    unquoted = F.replace(_inside_quotes(field), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def _inside_quotes(text: Column) -> Column:
+    return text.substr(F.lit(2), F.length(text) - 2)
+
+
 def split_literally(line: Column) -> Column:
     """The pieces between all semicolons of a line, those inside quotes included."""
     return F.split(line, ";")
 
 
-def unquote(field: Column) -> Column:
-    """The value of a well-formed field."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def strip_quotes(field: Column) -> Column:
     """A field without any of its leading and trailing quotes, balanced or not."""
     return F.btrim(field, F.lit('"'))

@@ -47,7 +47,10 @@ class Tokenizer:
 
     def tokens(self, text: Column | str) -> Column:
         """The kept tokens in text order, with repeats. The array may be empty but is never null."""
-        return F.filter(F.split(normalize(text), self.separator), self.keeps)
+        pieces = F.split(normalize(text), self.separator)
+        if self == self.any_length():
+            return F.array_remove(pieces, "")
+        return F.filter(pieces, self.keeps)
 
     def any_length(self) -> "Tokenizer":
         """The same splitting without the length rule."""

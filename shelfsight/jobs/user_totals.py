@@ -1,54 +1,71 @@
-"""Per-user rating totals that are kept current without counting old ratings again."""
+"""Per-user rating totals that are kept current without counting old ratings again.
+
+Each version of the output holds the whole ``totals`` and the ``events`` that it added to them.
+The two are published together, so after a stop the job knows exactly what has been counted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.operators.ratings import add_up, avg_rating, totals_by
-from shelfsight.sources.versions import StoredTable
+from shelfsight.operators.ratings import add_up, avg_rating, rated, totals_by
+from shelfsight.sources import versions
+from shelfsight.sources.tables import write_table
 
 _SCHEMA = "user_id STRING, n_ratings BIGINT, n_new BIGINT, rating_sum DOUBLE, avg_rating DOUBLE"
 
 
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("user_id").agg(*add_up("n_ratings", "n_new", "rating_sum"), avg_rating())
-
+def initialize(ratings: DataFrame, output: str) -> None:
+    """Publish the totals of the standing ratings, unless the output already has totals."""
+    if not versions.history(ratings.sparkSession, output):
+        with versions.publish(ratings.sparkSession, output) as folder:
+            _write_totals(totals_by(ratings, "user_id").withColumn("n_new", F.lit(0)), folder)
 
-def _table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, _SCHEMA, _add_totals, max_parts=1)
 
+def apply_delivery(events: DataFrame, month: str, output: str) -> None:
+    """Add the rating events that were received in one month, each ``event_id`` once.
 
-def initialize(ratings: DataFrame, location: str) -> None:
-    """Count the standing ratings into the table, unless that was done before."""
-    totals = totals_by(ratings, "user_id").withColumn("n_new", F.lit(0))
-    _table(ratings.sparkSession, location).upsert(_add_totals(totals), "standing ratings")
+    All copies of an event carry the same time of receipt. So when a month is delivered again,
+    with or without further events, only that month's ids need to be checked.
+    """
+    spark = events.sparkSession
+    new_events = rated(events).select("event_id", "user_id", "book_rating").distinct()
+    earlier = [f"{v.folder}/events" for v in versions.history(spark, output) if v.tag == month]
+    if earlier:
+        counted = spark.read.schema("event_id BIGINT").parquet(*earlier)
+        new_events = new_events.join(counted, "event_id", "anti")
+        if new_events.isEmpty():
+            return
+    with versions.publish(spark, output, month) as folder:
+        added = totals_by(write_table(new_events, f"{folder}/events"), "user_id")
+        added = added.withColumn("n_new", F.col("n_ratings"))
+        stored = read_totals(spark, output)
+        _write_totals(stored.unionByName(added, allowMissingColumns=True), folder)
 
 
-def apply_delivery(events: DataFrame, delivery: str, location: str) -> None:
-    """Add rating events, each ``event_id`` once. A delivery that came before is skipped."""
-    distinct = events.select("event_id", "user_id", "book_rating").distinct()
-    totals = totals_by(distinct, "user_id").withColumn("n_new", F.col("n_ratings"))
-    _table(events.sparkSession, location).upsert(_add_totals(totals), f"delivery {delivery}")
+def _write_totals(parts: DataFrame, folder: str) -> None:
+    totals = parts.groupBy("user_id").agg(*add_up("n_ratings", "n_new", "rating_sum"), avg_rating())
+    totals.write.parquet(f"{folder}/totals")
 
 
 def monthly_deliveries(feed: DataFrame) -> dict[str, DataFrame]:
-    """Split a feed by the month of ``received_at``, which all copies of an event share."""
-    months = feed.select(F.trunc(F.to_date("received_at"), "month")).distinct().collect()
+    """Split a feed by the calendar month of ``received_at``."""
+    received = F.col("received_at")
+    months = feed.select(F.trunc(F.to_date(received), "month")).distinct().collect()
     deliveries = {}
     for (month,) in sorted(months):
         start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-        received = F.col("received_at")
         deliveries[f"{month:%Y-%m}"] = feed.where((received >= start) & (received < end))
     return deliveries
 
 
-def read_totals(spark: SparkSession, location: str) -> DataFrame:
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
     """The stored totals. ``n_new`` counts the ratings that came in deliveries."""
-    return _table(spark, location).read()
+    return spark.read.schema(_SCHEMA).parquet(f"{versions.latest(spark, output)}/totals")
 
 
-def refresh(ratings: DataFrame, feed: DataFrame, location: str) -> DataFrame:
-    """Bring the table up to date with a feed of whole months, going on from wherever it stands."""
-    initialize(ratings, location)
+def refresh(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:
+    """Bring the totals up to date with a feed, going on from wherever they stand."""
+    initialize(ratings, output)
     for month, events in monthly_deliveries(feed).items():
-        apply_delivery(events, month, location)
-    return read_totals(ratings.sparkSession, location)
+        apply_delivery(events, month, output)
+    return read_totals(ratings.sparkSession, output)

@@ -103,22 +103,10 @@ class Salting:
         )
 
 
-def salted_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    key: str,
-    how: str = "inner",
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """An inner, left, semi or anti join that splits the hot keys of ``rows``.
-
-    Where ``rows`` is costly to compute, ``keys_like`` names a cheaper table to sample instead.
-    """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how} join would return the copies made of unmatched partners")
-    salting = Salting.measure(rows if keys_like is None else keys_like, key)
-    joined = salting.deal(rows).join(salting.copy(partners), salting.join_columns, how)
-    return joined.drop("_salt")
+def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join that splits the hot keys of ``rows`` and leaves the strategy to Spark."""
+    salting = Salting.measure(rows, key)
+    return salting.deal(rows).join(salting.copy(partners), salting.join_columns).drop("_salt")
 
 
 def lookup_join(
@@ -128,10 +116,18 @@ def lookup_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large table to a stored smaller one: by broadcast if that fits, else with salting."""
+    """Join a large table to a stored smaller one: by broadcast if that fits, else with salting.
+
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Where ``rows`` is costly to compute,
+    ``keys_like`` names a cheaper table in which to look for the hot keys.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join would return the copies made of unmatched lookup rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, keys_like)
+    salting = Salting.measure(rows if keys_like is None else keys_like, key)
+    partners = salting.copy(lookup).hint("merge")
+    return salting.deal(rows).join(partners, salting.join_columns, how).drop("_salt")
 
 
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:

@@ -10,21 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import TFIDF_TOKENIZER
-from shelfsight.operators.tfidf_model import MIN_DF, N_BUCKETS
+from shelfsight.operators.tfidf_model import MIN_DF, class_sizes, require_both_classes
 from shelfsight.operators.tokens import beside_text, token_lists
 from shelfsight.sources.corpus import POSITIVE, labeled
-
-
-def tfidf_vectorizer(n_buckets: int = N_BUCKETS, min_df: int = MIN_DF) -> Pipeline:
-    """Spark ML stages that turn ``tokens`` into sparse TF-IDF ``features`` for any estimator."""
-    hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_buckets)
-    weigher = IDF(inputCol="counts", outputCol="features", minDocFreq=min_df)
-    return Pipeline(stages=[hasher, weigher])
+from shelfsight.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A trained linear classifier."""
+    """A trained linear classifier: Spark ML stages from ``tokens`` to ``probability``."""
 
     stages: PipelineModel
 
@@ -32,28 +26,29 @@ class LinearModel:
     def fit(
         cls,
         documents: DataFrame,
-        n_buckets: int = 1 << 18,
-        penalty: float = 0.1,
-        max_iterations: int = 20,
+        n_buckets: int = 1 << 17,
+        penalty: float = 0.5,
+        max_iterations: int = 10,
     ) -> "LinearModel":
-        """Train on the documents whose ``label`` is 0 or 1.
+        """Train on the documents whose ``label`` is 0 or 1, reading their ``text`` once.
 
         Vectors are scaled to unit length, so that long reviews do not dominate. Features are not
         standardized, which would undo the IDF. ``penalty`` weighs the squared coefficients against
         the summed loss, so regularization fades as the corpus grows.
         """
-        documents = labeled(documents).select("label", "text")
-        regression = LogisticRegression(
-            featuresCol="direction",
-            family="binomial",
-            regParam=penalty / max(1, documents.count()),
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-3,
-        )
-        to_unit_length = Normalizer(inputCol="features", outputCol="direction")
-        stages = Pipeline(stages=[tfidf_vectorizer(n_buckets), to_unit_length, regression])
-        return cls(stages.fit(token_lists(documents, TFIDF_TOKENIZER)))
+        hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_buckets)
+        tokenized = token_lists(labeled(documents), TFIDF_TOKENIZER)
+        counts = materialize(hasher.transform(tokenized).select("label", "counts"))
+        n_docs = class_sizes(counts)
+        require_both_classes(n_docs)
+        learners = [
+            IDF(inputCol="counts", outputCol="weights", minDocFreq=MIN_DF),
+            Normalizer(inputCol="weights", outputCol="features"),
+            LogisticRegression(
+                regParam=penalty / sum(n_docs), standardization=False, maxIter=max_iterations
+            ),
+        ]
+        return cls(PipelineModel([hasher, *Pipeline(stages=learners).fit(counts).stages]))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` with ``prob_positive`` and ``prediction``, 1 if that exceeds a half."""

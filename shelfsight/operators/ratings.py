@@ -114,13 +114,15 @@ def busiest_locations(locations: DataFrame, k: int = 1) -> DataFrame:
 
 
 def with_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Each rating of a listed user, with the user's ``location``."""
-    return lookup_join(ratings, users.select("user_id", "location"), "user_id")
+    """``user_id``, ``location`` and ``book_rating`` for each rating of a listed user."""
+    given, locations = ratings.select("user_id", "book_rating"), users.select("user_id", "location")
+    return lookup_join(given, locations, "user_id").select(*locations.columns, "book_rating")
 
 
 def with_author(ratings: DataFrame, books: DataFrame) -> DataFrame:
-    """Each rating of a listed book, with the ``book_author``."""
-    return lookup_join(ratings, books.select("isbn", "book_author"), "isbn")
+    """``isbn``, ``book_author`` and ``book_rating`` for each rating of a listed book."""
+    given, authors = ratings.select("isbn", "book_rating"), books.select("isbn", "book_author")
+    return lookup_join(given, authors, "isbn").select(*authors.columns, "book_rating")
 
 
 def enrich(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class TasteModel:
         history = materialize(reading_history(ratings))
         seeds = top(history.groupBy("isbn").count(), [F.desc("count"), "isbn"], n_groups)
         members = (
-            history.join(F.broadcast(seeds), "isbn")
+            history.join(F.broadcast(seeds), "isbn", "left")
             .groupBy("user_id")
             .agg((F.max("place") - 1).alias("taste"))
         )
@@ -70,14 +70,12 @@ class TasteModel:
 
     def scores(self) -> DataFrame:
         """``taste``, ``isbn`` and ``score`` for every group and every book that has been read."""
-        sizes = dict(self.members.groupBy("taste").count().collect())
-        counts = [F.col("readers")[group] for group in range(self.n_groups)]
-        overall_share = sum(counts) / max(1, sum(sizes.values()))
-        shares = (
-            (count + _PRIOR_READERS * overall_share) / (sizes.get(group, 0) + _PRIOR_READERS)
-            for group, count in enumerate(counts)
-        )
-        return self.readers.select("isbn", F.posexplode(F.array(*shares)).alias("taste", "score"))
+        members = dict(self.members.groupBy("taste").count().collect())
+        group_size = F.get(F.lit([members.get(group, 0) for group in range(self.n_groups)]), "taste")
+        prior = _PRIOR_READERS * F.col("n_readers") / max(1, sum(members.values()))
+        score = (F.col("in_group") + prior) / (group_size + _PRIOR_READERS)
+        by_group = F.posexplode("readers").alias("taste", "in_group")
+        return self.readers.select("*", by_group).select("taste", "isbn", score.alias("score"))
 
     def recommend(self, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
         """Each user's ``k`` unread books with the best scores; fewer only if fewer exist."""
@@ -139,23 +137,21 @@ class TasteModel:
 
 
 def _count_readers(grouped_history: DataFrame, groups: Sequence[int]) -> DataFrame:
-    counts = F.array(*(F.count_if(F.col("taste") == group) for group in groups))
-    return materialize_as_table(grouped_history.groupBy("isbn").agg(counts.alias("readers")))
+    by_group = F.array(*(F.count_if(F.col("taste") == group) for group in groups))
+    counts = F.count("taste").alias("n_readers"), by_group.alias("readers")
+    return materialize_as_table(grouped_history.groupBy("isbn").agg(*counts))
 
 
 def _evidence(readers: DataFrame, groups: Sequence[int]) -> DataFrame:
     """Per book and group, the log of how much likelier that group is to read it than anyone."""
-    counts = [F.col("readers")[group] for group in groups]
-    volumes = readers.agg(*map(total, counts)).first()
+    volumes = readers.agg(*(total(F.col("readers")[group]) for group in groups)).first()
+    shares = F.lit([(volume + 1) / (sum(volumes) + len(groups)) for volume in volumes])
 
-    def log_lift(group: int) -> Column:
-        share = (volumes[group] + 1) / (sum(volumes) + len(groups))
-        lift = (counts[group] / share + _PRIOR_READERS) / (F.col("n_readers") + _PRIOR_READERS)
+    def log_lift(in_group: Column, share: Column) -> Column:
+        lift = (in_group / share + _PRIOR_READERS) / (F.col("n_readers") + _PRIOR_READERS)
         return (F.ln(lift) * _EVIDENCE_SCALE).cast("int")
 
-    return readers.withColumn("n_readers", sum(counts)).select(
-        "isbn", F.array(*map(log_lift, groups)).alias("evidence")
-    )
+    return readers.select("isbn", F.zip_with("readers", shares, log_lift).alias("evidence"))
 
 
 def _best_groups(history_with_evidence: DataFrame, groups: Sequence[int]) -> DataFrame:

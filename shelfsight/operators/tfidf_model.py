@@ -31,6 +31,18 @@ def inverse_document_frequency(df: Column, n_docs: int, min_df: int) -> Column:
     return F.when(df >= min_df, F.ln((n_docs + 1) / (df + 1))).otherwise(0.0)
 
 
+def class_sizes(documents: DataFrame) -> list[int]:
+    """The number of documents in each class."""
+    return list(documents.agg(*(F.count_if(F.col("label") == c) for c in CLASSES)).first())
+
+
+def require_both_classes(n_docs: Sequence[int]) -> None:
+    """Refuse to go on if a class has no training documents."""
+    for label in CLASSES:
+        if n_docs[label] == 0:
+            raise UntrainableError(f"class {label} has no training documents")
+
+
 @dataclass(frozen=True)
 class TfidfWeights:
     """What the training documents say about each hash bucket that they use.
@@ -55,17 +67,15 @@ class TfidfWeights:
     ) -> "TfidfWeights":
         """Learn from the documents whose ``label`` is 0 or 1, reading their ``text`` once."""
         documents = labeled(documents).select("label", "text")
-        in_class = [F.col("label") == label for label in CLASSES]
         buckets = (
             bucket_frequencies(token_lists(documents, tokenizer), n_buckets)
             .groupBy("bucket")
             .agg(
                 F.count("*").alias("df"),
-                *(total("tf", in_class[label]).alias(f"tf_{label}") for label in CLASSES),
+                *(total("tf", F.col("label") == c).alias(f"tf_{c}") for c in CLASSES),
             )
         )
-        n_docs = list(documents.agg(*map(F.count_if, in_class)).first())
-        return cls(materialize(buckets), n_docs, n_buckets, min_df, tokenizer)
+        return cls(materialize(buckets), class_sizes(documents), n_buckets, min_df, tokenizer)
 
     def idf(self, df: Column | None = None) -> Column:
         """The weight of one token, given its bucket's document frequency (by default ``df``)."""
@@ -132,9 +142,7 @@ class TfidfModel:
 
     def require_documents(self) -> "TfidfModel":
         """Refuse a model that has seen only one class."""
-        for label in CLASSES:
-            if self.weights.n_docs[label] == 0:
-                raise UntrainableError(f"class {label} has no training documents")
+        require_both_classes(self.weights.n_docs)
         return self
 
     def log_prior(self, label: int) -> float:

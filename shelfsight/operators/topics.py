@@ -1,56 +1,58 @@
-"""The themes of a corpus, by latent semantic analysis and k-means.
+"""The themes of a corpus, by latent semantic analysis.
 
-A short review shares few words with any other, so documents are first projected onto the main
-directions in which words occur together. Those come from subspace iteration (Halko, Martinsson and
-Tropp, "Finding structure with randomness", SIAM Review 2011), which needs a handful of passes over
-the corpus where latent Dirichlet allocation needs dozens. Only the vocabulary and one short vector
-for each of its terms are ever collected, and ``vocabulary_size`` bounds both.
+The main directions in which words occur together come from subspace iteration (Halko, Martinsson
+and Tropp, "Finding structure with randomness", SIAM Review 2011). That takes a handful of passes
+over the corpus where latent Dirichlet allocation takes dozens. A varimax rotation then gives each
+direction its own few words, which makes it a topic (Rohe and Zeng, "Vintage factor analysis with
+varimax performs statistical inference", JRSS B 2023).
+
+Only the vocabulary and one short vector per word are collected; ``vocabulary_size`` bounds both.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import ALL_WORDS
 from shelfsight.operators.ranking import top, top_per_group
 from shelfsight.operators.tokens import term_frequencies, token_lists
-from shelfsight.sources.corpus import CLASSES, labeled
-from shelfsight.sources.scratch import materialize
+from shelfsight.sources.corpus import CLASSES
+from shelfsight.sources.scratch import materialize, materialize_as_table
 
-_PASSES = 5
+_PASSES = 4
 # Following more directions than are kept makes the kept ones converge in fewer passes.
-_DIRECTIONS_PER_TOPIC = 3
+_DIRECTIONS_PER_TOPIC = 2
+_VARIMAX_STEPS = 30
 # Words in more than this share of the documents belong to the language, not to a theme.
 _MAX_DOCUMENT_SHARE = 0.1
 
 
 def discover_topics(
-    documents: DataFrame, n_topics: int = 12, n_terms: int = 10, vocabulary_size: int = 10_000
+    documents: DataFrame, n_topics: int = 16, n_terms: int = 10, vocabulary_size: int = 5000
 ) -> DataFrame:
     """One row per ``topic``: its ``top_terms``, its size, and how its labelled documents lean.
 
-    ``lean`` is the topic's share of positive labels less that of the whole corpus. Every document
-    is counted once; those without a word of the vocabulary fall under the null topic.
+    ``lean`` is the topic's share of positive labels less that of the whole corpus. Each document
+    counts for its strongest topic; those without a word of the vocabulary form the null topic.
     """
-    n_docs = documents.count()
-    vocabulary = _vocabulary(documents, n_docs, vocabulary_size)
-    bags = _unit_vectors(documents.select("doc_id", "label", "text"), vocabulary, n_docs)
-    assigned = materialize(bags.join(_assign_topics(bags, vocabulary, n_topics), "doc_id", "left"))
-
     label = F.when(F.col("label").isin(*CLASSES), F.col("label"))
-    overall_share = labeled(bags).agg(F.avg("label")).first()[0]
+    documents = documents.select(label.alias("label"), "text")
+    n_docs, overall_share = documents.agg(F.count("*"), F.avg("label")).first()
+    vocabulary = _vocabulary(documents, n_docs, vocabulary_size)
+    words = sorted(vocabulary.collect())
+    bags = _unit_vectors(documents, words, n_docs)
+    loadings = _varimax(_main_directions(bags, max(1, len(words)), n_topics))
+    assigned = materialize(_assign_topics(bags, loadings))
     sizes = assigned.groupBy("topic").agg(
         F.count("*").alias("n_docs"),
-        F.count(label).alias("n_labeled"),
-        F.avg(label).alias("positive_share"),
-        (F.avg(label) - F.lit(overall_share)).alias("lean"),
+        F.count("label").alias("n_labeled"),
+        F.avg("label").alias("positive_share"),
+        (F.avg("label") - F.lit(overall_share)).alias("lean"),
     )
     return _top_terms(assigned, vocabulary, n_terms).join(sizes, "topic", "right")
 
@@ -67,52 +69,32 @@ def _vocabulary(documents: DataFrame, n_docs: int, size: int) -> DataFrame:
     return materialize(commonest.select((F.col("place") - 1).alias("index"), "term", "df"))
 
 
-def _unit_vectors(documents: DataFrame, vocabulary: DataFrame, n_docs: int) -> DataFrame:
+def _unit_vectors(documents: DataFrame, words: Sequence[Row], n_docs: int) -> DataFrame:
     """Replace ``text`` with the ``indices`` of its words and their IDF ``values``, at length 1."""
-    terms = sorted(vocabulary.collect())
     # A vectorizer needs at least one word, and no token equals the empty one.
-    words, idf = zip(*([(row.term, np.log((n_docs + 1) / row.df)) for row in terms] or [("", 0.0)]))
+    idf = {word.term: np.log((n_docs + 1) / word.df) for word in words} or {"": 0.0}
     vectors = token_lists(documents, ALL_WORDS)
     for stage in (
-        CountVectorizerModel.from_vocabulary(words, "tokens", "presence", binary=True),
-        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="presence", outputCol="idf"),
-        Normalizer(inputCol="idf", outputCol="unit"),
+        CountVectorizerModel.from_vocabulary(list(idf), "tokens", "presence", binary=True),
+        ElementwiseProduct(
+            scalingVec=Vectors.dense(list(idf.values())), inputCol="presence", outputCol="weighted"
+        ),
+        Normalizer(inputCol="weighted", outputCol="unit"),
     ):
         vectors = stage.transform(vectors)
     sparse = vectors.withColumn("unit", F.unwrap_udt("unit"))
-    return materialize(sparse.select("doc_id", "label", "unit.indices", "unit.values"))
-
-
-def _assign_topics(bags: DataFrame, vocabulary: DataFrame, n_topics: int) -> DataFrame:
-    """``doc_id`` and ``topic`` of the documents that have words."""
-    n_words = vocabulary.count()
-    if n_words < 2:
-        return bags.where(F.size("indices") > 0).select("doc_id", F.lit(0).alias("topic"))
-    directions = _main_directions(bags, n_words, n_topics)
-    loadings = bags.sparkSession.createDataFrame(
-        pa.table({"index": np.arange(n_words, dtype=np.int32), "loading": list(directions)})
-    )
-    axes = (F.sum(F.col("value") * F.col("loading")[i]) for i in range(directions.shape[1]))
-    projected = (
-        bags.select("doc_id", F.inline(F.arrays_zip("indices", "values")).alias("index", "value"))
-        .join(F.broadcast(loadings), "index")
-        .groupBy("doc_id")
-        .agg(array_to_vector(F.array(*axes)).alias("position"))
-    )
-    points = materialize(Normalizer(inputCol="position", outputCol="features").transform(projected))
-    clusters = KMeans(k=n_topics, predictionCol="topic", seed=0, tol=0.01).fit(points)
-    return clusters.transform(points).select("doc_id", "topic")
+    return materialize_as_table(sparse.select("label", "unit.indices", "unit.values"))
 
 
 def _main_directions(bags: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
-    """Leading eigenvectors of the words' co-occurrence, but for the first, which is the mean."""
+    """The leading eigenvectors of the words' co-occurrence, as columns."""
     width = min(n_words, _DIRECTIONS_PER_TOPIC * n_topics)
     product = np.random.default_rng(0).standard_normal((n_words, width))
     for _ in range(_PASSES):
         basis = np.linalg.qr(product).Q
         product = _times_cooccurrence(bags, basis)
     strongest_first = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1]
-    return np.linalg.qr(product @ strongest_first).Q[:, 1 : n_topics + 1]
+    return np.linalg.qr(product @ strongest_first[:, :n_topics]).Q
 
 
 def _times_cooccurrence(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
@@ -123,9 +105,8 @@ def _times_cooccurrence(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((width, n_words))
         for batch in batches:
-            document = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths())
-            word = batch["indices"].flatten().to_numpy()
-            value = batch["values"].flatten().to_numpy()
+            document = batch["indices"].value_parent_indices().to_numpy()
+            word, value = (column.flatten().to_numpy() for column in batch.columns)
             for axis, direction in enumerate(basis.T):
                 own = value * direction[word]
                 of_other_words = np.bincount(document, own)[document] - own
@@ -138,6 +119,31 @@ def _times_cooccurrence(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
     return np.column_stack(summed.columns[1:])
 
 
+def _varimax(directions: np.ndarray) -> np.ndarray:
+    """Rotate the directions until each is large on few words, and point it towards them."""
+    rotated = directions
+    for _ in range(_VARIMAX_STEPS):
+        squares = np.square(rotated)
+        left, _, right = np.linalg.svd(directions.T @ (rotated * (squares - squares.mean(axis=0))))
+        rotated = directions @ (left @ right)
+    return rotated * np.copysign(1, np.sum(rotated**3, axis=0))
+
+
+def _assign_topics(bags: DataFrame, loadings: np.ndarray) -> DataFrame:
+    """Replace ``values`` with the ``topic`` on which the document's words load most."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            document = batch["indices"].value_parent_indices().to_numpy()
+            word, value = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+            loads = [np.bincount(document, value * topic[word], len(batch)) for topic in loadings.T]
+            is_empty = batch["indices"].value_lengths().to_numpy() == 0
+            strongest = pa.array(np.argmax(loads, axis=0), pa.int32(), mask=is_empty)
+            yield batch.drop_columns("values").append_column("topic", strongest)
+
+    return bags.mapInArrow(assign, "label DOUBLE, indices ARRAY<INT>, topic INT")
+
+
 def _top_terms(assigned: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
     """The words that are both frequent in a topic and rare outside it."""
     usage = (

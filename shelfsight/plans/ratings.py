@@ -48,14 +48,12 @@ def ratings_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_users_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating of a listed user, with their location."""
-    located = ratings.with_location(*read_tables(spark, data_dir, "ratings", "users"))
-    return located.select("user_id", "location", "book_rating")
+    return ratings.with_location(*read_tables(spark, data_dir, "ratings", "users"))
 
 
 def join_books_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating of a listed book, with its author."""
-    authored = ratings.with_author(*read_tables(spark, data_dir, "ratings", "books"))
-    return authored.select("isbn", "book_author", "book_rating")
+    return ratings.with_author(*read_tables(spark, data_dir, "ratings", "books"))
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

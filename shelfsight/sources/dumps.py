@@ -56,20 +56,13 @@ def parse(lines: DataFrame, layout: Layout, compat: bool = False) -> DataFrame:
     records = lines.select("*", F.explode(F.array(split(F.col("line")))).alias("fields"))
 
     schema = layout.schema
-    bare = fields.strip_quotes if compat else fields.unquote
-    raw = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
-    values = {name: bare(field) for name, field in raw.items()}
-    judged = records.withColumn("verdict", _verdict(layout, values, compat))
-
-    def typed(name: str) -> Column:
-        if name in layout.number_patterns:
-            return values[name].try_cast(schema[name].dataType)
-        return raw[name] if compat else values[name]
-
+    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
+    bare = {name: fields.strip_quotes(text) if compat else text for name, text in texts.items()}
+    numbers = {name: bare[name].try_cast(schema[name].dataType) for name in layout.number_patterns}
     is_ok = F.col("verdict") == "ok"
-    return judged.select(
-        *lines.columns, "verdict", *(F.when(is_ok, typed(name)).alias(name) for name in raw)
-    )
+    typed = (F.when(is_ok, value).alias(name) for name, value in (texts | numbers).items())
+    judged = records.withColumn("verdict", _verdict(layout, bare, compat))
+    return judged.select(*lines.columns, "verdict", *typed)
 
 
 def _verdict(layout: Layout, values: Mapping[str, Column], compat: bool) -> Column:

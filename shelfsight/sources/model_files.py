@@ -19,17 +19,24 @@ def save_model(parameters: DataFrame, settings: dict[str, Any], location: str) -
 
 def saved_kind(spark: SparkSession, location: str) -> str:
     """Which kind of model was last saved at a location."""
-    return _settings(spark, versions.latest(spark, location))["kind"]
+    return _settings(spark, _latest_folder(spark, location))["kind"]
 
 
 def load_model(spark: SparkSession, location: str, kind: str) -> tuple[DataFrame, dict[str, Any]]:
     """The parameters and settings of the latest version, which must be of the expected kind."""
-    folder = versions.latest(spark, location)
+    folder = _latest_folder(spark, location)
     settings = _settings(spark, folder)
     if settings["kind"] != kind:
         raise ValueError(f"{location} holds a {settings['kind']} model, not a {kind} model")
     return spark.read.schema(settings["schema"]).parquet(f"{folder}/parameters"), settings
 
 
+def _latest_folder(spark: SparkSession, location: str) -> str:
+    """The location is that of a model, or the output of a job that published a ``model``."""
+    folder = versions.latest(spark, location)
+    inner = versions.history(spark, f"{folder}/model")
+    return inner[-1].folder if inner else folder
+
+
 def _settings(spark: SparkSession, folder: str) -> dict[str, Any]:
     return json.loads(filesystem.read_file(spark, f"{folder}/settings.json"))

@@ -33,11 +33,19 @@ SCHEMAS = {
 
 # A backlog is worked off in micro-batches of this many files.
 FILES_PER_BATCH = 1000
+# Spark reads a small table with one or two tasks. Tokenizing is costly enough to use all cores.
+_SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`SCHEMAS`, stored as a Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    location = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(location)
+    if "text" in rows.columns:
+        cores = spark.sparkContext.defaultParallelism
+        if filesystem.size_in_bytes(spark, location) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+            return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

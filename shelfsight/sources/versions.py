@@ -10,6 +10,7 @@ own folder unseen. Nothing is renamed, overwritten or deleted, which makes this
 stores and for readers of an older version. An output has one writer at a time.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -81,22 +82,18 @@ class StoredTable:
 
     def has(self, delivery: str) -> bool:
         """Whether a delivery is already in the table."""
-        tags = {_WHOLE + delivery, _CHANGES + delivery}
+        tags = {kind + _shortened(delivery) for kind in (_WHOLE, _CHANGES)}
         return any(version.tag in tags for version in history(self.spark, self.location))
 
-    def replace(self, rows: DataFrame, delivery: str = "") -> None:
-        """Make these rows the whole content."""
-        self._write(rows, _WHOLE + delivery)
-
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Merge in rows that are already one per key, unless that delivery came before."""
         if self.has(delivery):
             return
-        parts = self._parts()
+        parts, kind = self._parts(), _CHANGES
         if self.combine and len(parts) >= self.max_parts:
-            self.replace(self.combine(self._scan(parts).unionByName(rows)), delivery)
-        else:
-            self._write(rows, _CHANGES + delivery)
+            rows, kind = self.combine(self._scan(parts).unionByName(rows)), _WHOLE
+        with publish(self.spark, self.location, kind + _shortened(delivery)) as folder:
+            rows.write.parquet(folder)
 
     def _parts(self) -> list[str]:
         parts = []
@@ -109,6 +106,8 @@ class StoredTable:
     def _scan(self, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def _write(self, rows: DataFrame, tag: str) -> None:
-        with publish(self.spark, self.location, tag) as folder:
-            rows.write.parquet(folder)
+
+def _shortened(delivery: str) -> str:
+    """The name itself, or its digest if it might not fit into a file name."""
+    name = delivery.encode()
+    return delivery if len(name) <= 40 else hashlib.sha256(name).hexdigest()

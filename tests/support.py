@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib
+import itertools
 import math
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfsight import settings
+from shelfsight.sources import filesystem
 from shelfsight.sources.tables import SCHEMAS
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.ROWS_PER_KEY: "20"}
@@ -96,3 +99,29 @@ def _alike(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
+
+
+def write_files(folder, files):
+    """Write lists of lines as text files, and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the process."""
+
+
+@contextmanager
+def stopping_before_commit(after=0):
+    """Let so many versions be published, then stop once the next is written but not committed."""
+    create_file, commits = filesystem.create_file, itertools.count()
+
+    def create_or_stop(spark, location, content=""):
+        if "/_commits/" in location and next(commits) >= after:
+            raise Stopped(location)
+        create_file(spark, location, content)
+
+    with mock.patch.object(filesystem, "create_file", create_or_stop):
+        yield
