@@ -33,3 +33,14 @@ def location_parts(location: Column) -> dict[str, Column]:
         name: F.when(F.size(pieces) == 3, F.lower(F.trim(F.get(pieces, i)))).otherwise("")
         for i, name in enumerate(("city", "region", "country"))
     }
+
+
+def tidy_isbn(isbn: Column) -> Column:
+    """The ten characters of an ISBN that was typed carelessly; null if there is none to be found.
+
+    Spaces, hyphens and a prefix of letters go, ``x`` becomes ``X``, and up to two lost leading
+    zeros come back.
+    """
+    compact = F.upper(F.regexp_replace(isbn, "[ -]", ""))
+    number = F.regexp_extract(compact, r"\A[^0-9]*([0-9]{7,9}[0-9X])\z", 1)
+    return F.when(number != "", F.lpad(number, 10, "0"))

@@ -1,4 +1,4 @@
-"""Training, applying and judging the review classifiers."""
+"""Training, applying and testing the review classifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
 

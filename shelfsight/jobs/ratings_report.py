@@ -34,7 +34,7 @@ def run(
             return dumps.store(lines, layout, f"{folder}/inputs/{layout.kind}", compat).rows()
 
         def write(**answers: DataFrame) -> dict[str, DataFrame]:
-            steps = (partial(write_table, rows, f"{folder}/{name}") for name, rows in answers.items())
+            steps = (partial(write_table, answers[name], f"{folder}/{name}") for name in answers)
             return dict(zip(answers, run_together(spark, *steps)))
 
         ratings, users, books = run_together(

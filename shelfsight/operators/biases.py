@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import lookup_join, repeated_join
@@ -11,6 +11,7 @@ from shelfsight.sources.scratch import materialize, materialize_as_table
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
+_SIDES = {"user": "user_id", "book": "isbn"}
 # Losing an executor costs at most this many iterations.
 _ITERATIONS_PER_CHECKPOINT = 3
 
@@ -72,10 +73,33 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``predicted_rating`` within the scale. An unknown user or book has no effect."""
-        joined, estimate = pairs, F.lit(self.mean)
-        for effects, key in ((self.users, "user_id"), (self.books, "isbn")):
-            effect = effects.select(key, F.col("effect").alias(f"_{key}_effect"))
+        estimate = self._estimate().alias("predicted_rating")
+        return self._with_effects(pairs).select(*pairs.columns, estimate)
+
+    def errors(self, ratings: DataFrame) -> DataFrame:
+        """The root mean squared error on new ratings, beside that of always guessing the mean.
+
+        There is one row for each combination of ``user_known`` and ``book_known`` that occurs.
+        """
+        joined = self._with_effects(ratings)
+
+        def rmse(guess: Column | float) -> Column:
+            return F.sqrt(F.avg((F.col("book_rating") - guess) ** 2))
+
+        known = (F.col(f"{side}_effect").isNotNull().alias(f"{side}_known") for side in _SIDES)
+        return joined.groupBy(*known).agg(
+            F.count("*").alias("n_ratings"),
+            rmse(self._estimate()).alias("rmse"),
+            rmse(self.mean).alias("rmse_of_mean"),
+        )
+
+    def _with_effects(self, pairs: DataFrame) -> DataFrame:
+        joined = pairs
+        for (side, key), effects in zip(_SIDES.items(), (self.users, self.books)):
+            effect = effects.select(key, F.col("effect").alias(f"{side}_effect"))
             joined = lookup_join(joined, effect, key, "left", keys_like=pairs)
-            estimate += F.coalesce(f"_{key}_effect", F.lit(0.0))
-        on_scale = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return joined.select(*pairs.columns, on_scale.alias("predicted_rating"))
+        return joined
+
+    def _estimate(self) -> Column:
+        estimate = self.mean + sum(F.coalesce(f"{side}_effect", F.lit(0.0)) for side in _SIDES)
+        return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))

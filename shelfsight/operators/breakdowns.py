@@ -3,7 +3,7 @@
 The matching rules are those of :mod:`shelfsight.operators.ratings`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import age_band, decade, is_explicit, location_parts
@@ -14,23 +14,21 @@ from shelfsight.operators.ratings import add_up, avg_explicit, avg_rating, rated
 
 def by_place(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Ratings, raters and mean rating per city, with subtotals per region, country and overall."""
-    level = (
-        F.when(F.grouping("country") == 1, "all")
-        .when(F.grouping("region") == 1, "country")
-        .when(F.grouping("city") == 1, "region")
-        .otherwise("city")
-    )
+    parts = ("country", "region", "city")
+
+    def place(depth: int, level: str) -> Column:
+        below = (F.lit(None).cast("string").alias(part) for part in parts[depth:])
+        return F.struct(F.lit(level).alias("level"), *parts[:depth], *below)
+
+    # Unlike rollup(), a generator keeps the rows partitioned by user, so that counting distinct
+    # users takes no further shuffle.
+    levels = F.inline(F.array(*(place(*level) for level in enumerate(("all", *parts)))))
     return (
         with_totals(users.select("user_id", "location"), ratings, "user_id")
         .withColumns(location_parts(F.col("location")))
-        .rollup("country", "region", "city")
-        .agg(
-            level.alias("level"),
-            *add_up("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
-            avg_rating(),
-        )
-        .select("level", "country", "region", "city", "n_ratings", "n_users", "avg_rating")
+        .select(levels, "user_id", "n_ratings", "rating_sum")
+        .groupBy("level", *parts)
+        .agg(*add_up("n_ratings"), F.count_distinct("user_id").alias("n_users"), avg_rating())
     )
 
 

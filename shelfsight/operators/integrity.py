@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.functions.attributes import tidy_isbn
 from shelfsight.functions.numbers import total
+from shelfsight.sources.scratch import materialize
 
 
 def key_report(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
@@ -12,6 +14,27 @@ def key_report(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFr
     return by_user.unionByName(_side_report("books", _occurrences(ratings, books, "isbn")))
 
 
+def repairable_isbns(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """The unlisted ISBNs of ratings that, once tidied, match exactly one listed ISBN.
+
+    ``n_ratings`` counts the rows that a join would regain by using the ``listed_isbn`` instead.
+    """
+    keys = materialize(
+        _occurrences(ratings, books, "isbn").withColumn("tidy", tidy_isbn(F.col("key")))
+    )
+    unambiguous = (
+        keys.where(F.col("n_listed") > 0)
+        .groupBy("tidy")
+        .agg(F.min("key").alias("listed_isbn"), F.count("*").alias("n_spellings"))
+        .where(F.col("n_spellings") == 1)
+    )
+    return (
+        keys.where(F.col("n_listed") == 0)
+        .join(unambiguous, "tidy")
+        .select(F.col("key").alias("isbn"), "listed_isbn", "n_ratings")
+    )
+
+
 def _occurrences(ratings: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     """How often each key stands in either table. The join itself is never run."""
     in_ratings = ratings.select(F.col(key).alias("key"), F.lit(True).alias("is_rating"))

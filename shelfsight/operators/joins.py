@@ -21,7 +21,7 @@ _MAX_HOT_KEYS = 10_000
 # A key that is just large enough to be split is expected this often in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Bounds on the part of a large dictionary that is broadcast.
-_MAX_COMMON_KEYS = 100_000
+_MAX_COMMON_KEYS = 250_000
 _MAX_COMMON_KEY_BYTES = 64
 
 
@@ -139,11 +139,11 @@ def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFra
     if fits_broadcast(dictionary):
         return rows.join(F.broadcast(dictionary), key, "left")
     is_short = F.octet_length(F.col(key).cast("string")) <= _MAX_COMMON_KEY_BYTES
-    common_keys = materialize(
-        _estimate_frequencies(rows.select(key).where(is_short))
-        .orderBy(F.desc("n_rows"))
-        .limit(_MAX_COMMON_KEYS)
-        .select(key, F.lit(True).alias("_is_common"))
+    frequencies = materialize(_estimate_frequencies(rows.select(key).where(is_short)))
+    # At most k keys can each hold a k-th of the rows.
+    threshold = frequencies.agg(total("n_rows")).first()[0] / _MAX_COMMON_KEYS
+    common_keys = frequencies.where(F.col("n_rows") >= threshold).select(
+        key, F.lit(True).alias("_is_common")
     )
     entries = dictionary.join(F.broadcast(common_keys), key, "semi")
     common_entries = materialize(common_keys.join(entries, key, "left"))

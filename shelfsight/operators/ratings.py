@@ -113,6 +113,15 @@ def busiest_locations(locations: DataFrame, k: int = 1) -> DataFrame:
     )
 
 
+def latest_per_pair(events: DataFrame) -> DataFrame:
+    """Each user's last rating event for each book: by ``rated_at``, then by ``event_id``."""
+    return (
+        events.groupBy("user_id", "isbn")
+        .agg(F.max(F.struct("rated_at", "event_id", "book_rating")).alias("latest"))
+        .select("user_id", "isbn", "latest.event_id", "latest.book_rating", "latest.rated_at")
+    )
+
+
 def with_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """``user_id``, ``location`` and ``book_rating`` for each rating of a listed user."""
     given, locations = ratings.select("user_id", "book_rating"), users.select("user_id", "location")

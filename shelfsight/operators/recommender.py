@@ -44,10 +44,7 @@ class TasteModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, n_groups: int = 16, iterations: int = 3) -> "TasteModel":
-        """Seed a group with the readers of each of the most-read books, then regroup everyone.
-
-        With a single group, the model recommends by popularity alone.
-        """
+        """Seed a group with the readers of each of the most-read books, then regroup everyone."""
         if iterations < 1:
             raise ValueError("at least one iteration is needed")
         history = materialize(reading_history(ratings))
@@ -68,12 +65,18 @@ class TasteModel:
                 readers = _count_readers(by_user(members), groups)
         return cls(history, members, readers, n_groups)
 
+    def pooled(self) -> "TasteModel":
+        """The same users in a single group, which recommends by popularity alone."""
+        members = self.members.withColumn("taste", F.lit(0))
+        readers = self.readers.withColumn("readers", F.array("n_readers"))
+        return TasteModel(self.history, members, readers, n_groups=1)
+
     def scores(self) -> DataFrame:
         """``taste``, ``isbn`` and ``score`` for every group and every book that has been read."""
         members = dict(self.members.groupBy("taste").count().collect())
-        group_size = F.get(F.lit([members.get(group, 0) for group in range(self.n_groups)]), "taste")
+        sizes = F.lit([members.get(group, 0) for group in range(self.n_groups)])
         prior = _PRIOR_READERS * F.col("n_readers") / max(1, sum(members.values()))
-        score = (F.col("in_group") + prior) / (group_size + _PRIOR_READERS)
+        score = (F.col("in_group") + prior) / (F.get(sizes, "taste") + _PRIOR_READERS)
         by_group = F.posexplode("readers").alias("taste", "in_group")
         return self.readers.select("*", by_group).select("taste", "isbn", score.alias("score"))
 
@@ -98,6 +101,29 @@ class TasteModel:
             return served
         return served.unionByName(self._walk_whole_ranking(well_read, scores, k))
 
+    def hit_rates(self, later_events: DataFrame, k: int = 10) -> DataFrame:
+        """How many users go on to read one of their ``k`` picks, here and by popularity alone.
+
+        Only users count who are known, and later read a known book that was new to them.
+        """
+        pair = ["user_id", "isbn"]
+        new_reading = later_events.select(*pair).distinct().join(self.history, pair, "anti")
+        for known, key in ((self.members, "user_id"), (self.readers, "isbn")):
+            new_reading = lookup_join(new_reading, known.select(key), key, "semi", later_events)
+        new_reading = materialize(new_reading)
+
+        def measure(method: str, model: TasteModel) -> DataFrame:
+            n_users = F.count_distinct("user_id")
+            n_hits = F.count_distinct(F.when(F.col("place").isNotNull(), F.col("user_id")))
+            return new_reading.join(model.recommend(k), pair, "left").agg(
+                F.lit(method).alias("method"),
+                n_users.alias("n_users"),
+                n_hits.alias("n_hits"),
+                F.try_divide(n_hits, n_users).alias("hit_rate"),
+            )
+
+        return measure("taste_groups", self).unionByName(measure("popularity", self.pooled()))
+
     def _unread_ranks(self, best: DataFrame, k: int, shortlist: int) -> DataFrame:
         """The members, each with the first ``k`` unread ``ranks`` on their group's shortlist."""
         listed = best.groupBy("isbn").agg(

@@ -1,22 +1,37 @@
-"""Predicted review sentiment, rolled up to the catalogue."""
+"""Predicted review sentiment, set beside the catalogue and the ratings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import salted_join
-from shelfsight.operators.ratings import add_up
+from shelfsight.operators.ratings import add_up, latest_per_pair, opinions
 from shelfsight.sources.corpus import POSITIVE
 
 
 def by_author(predictions: DataFrame, books: DataFrame) -> DataFrame:
     """Reviews and their positive share per author, from predictions that carry the ``isbn``."""
-    per_book = predictions.groupBy("isbn").agg(
+    authors = books.select("isbn", "book_author")
+    return _shares(salted_join(authors, _counts(predictions, "isbn"), "isbn"), "book_author")
+
+
+def by_writers_rating(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Reviews and their positive share by the last dated opinion their writer gave of the book.
+
+    The predictions carry ``user_id`` and ``isbn``. If the share rises with the rating, the
+    classifier works on these reviews, which can be seen without anyone labelling them.
+    """
+    ratings = latest_per_pair(opinions(events).where(F.col("rated_at").isNotNull()))
+    pair = ["user_id", "isbn"]
+    return _shares(_counts(predictions, *pair).join(ratings, pair), "book_rating")
+
+
+def _counts(predictions: DataFrame, *key: str) -> DataFrame:
+    return predictions.groupBy(*key).agg(
         F.count("*").alias("n_reviews"),
         F.count_if(F.col("prediction") == POSITIVE).alias("n_positive"),
     )
-    return (
-        salted_join(books.select("isbn", "book_author"), per_book, "isbn")
-        .groupBy("book_author")
-        .agg(*add_up("n_reviews", "n_positive"))
-        .withColumn("positive_share", F.col("n_positive") / F.col("n_reviews"))
-    )
+
+
+def _shares(counts: DataFrame, group: str) -> DataFrame:
+    totals = counts.groupBy(group).agg(*add_up("n_reviews", "n_positive"))
+    return totals.withColumn("positive_share", F.col("n_positive") / F.col("n_reviews"))

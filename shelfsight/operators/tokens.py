@@ -30,7 +30,7 @@ def term_frequencies(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def bucket_frequencies(tokenized: DataFrame, n_buckets: int, keep_empty: bool = False) -> DataFrame:
-    """Hash each row's ``tokens``: one row per ``bucket`` that they fall in, with their count ``tf``.
+    """Hash each row's ``tokens``: one row per ``bucket`` they fall in, with their count ``tf``.
 
     Buckets are those of Spark ML's ``HashingTF``: MurmurHash3 of the UTF-8 bytes, with seed 42.
     ``keep_empty`` gives a document without tokens one row with a null bucket.

@@ -6,12 +6,13 @@ and scored together. The text is not read again for each of them.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.concurrency import run_together
 from shelfsight.functions.text import ALL_WORDS, COUNT_TOKENIZER, LENGTH_RULES, Tokenizer
 from shelfsight.operators import count_model, tfidf_model
 from shelfsight.operators.count_model import ClassTotals, CountModel
@@ -86,7 +87,8 @@ def sweep_tfidf_model(
             [{"n_buckets": n_buckets, "min_df": min_df} for min_df in min_dfs],
         )
 
-    return reduce(DataFrame.unionByName, map(at_size, sizes))
+    per_size = run_together(training.sparkSession, *(partial(at_size, size) for size in sizes))
+    return reduce(DataFrame.unionByName, per_size)
 
 
 def _accuracy_per_variant(
@@ -111,9 +113,14 @@ def self_train(
     ones (``doc_id``, ``text``) as its predecessor classified them. One row per model tells how
     many unlabelled documents it calls positive, and how many test documents it gets right.
     """
-    unlabeled = materialize(unlabeled.select("doc_id", "text"))
-    documents = labeled(test).unionByName(unlabeled, allowMissingColumns=True)
+    # Every iteration reads these texts, so the tokens that the model ignores are removed once.
+    documents = materialize(
+        labeled(test)
+        .unionByName(unlabeled.select("doc_id", "text"), allowMissingColumns=True)
+        .select("doc_id", "label", F.array_join(COUNT_TOKENIZER.tokens("text"), " ").alias("text"))
+    )
     is_unlabeled = F.col("label").isNull()
+    unlabeled = documents.where(is_unlabeled).drop("label")
     model = first_model = CountModel.fit(training)
     reports = []
     for iteration in range(iterations + 1):

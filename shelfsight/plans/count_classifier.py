@@ -149,6 +149,13 @@ def sentiment_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.by_author(predictions, read_table(spark, data_dir, "books"))
 
 
+def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of new reviews found positive, by the rating that their writer gave the book."""
+    reviews = distinct_reviews(read_table(spark, data_dir, "review_feed"), "user_id", "isbn")
+    predictions = _model(spark, data_dir).predict(reviews)
+    return sentiment.by_writers_rating(predictions, read_table(spark, data_dir, "rating_feed"))
+
+
 def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary sizes of the training reviews, per class and overall."""
     return sketches.vocabulary_sizes(_split(spark, data_dir, "train"))

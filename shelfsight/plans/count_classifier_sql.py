@@ -158,5 +158,15 @@ SELECT book_author, count(*) AS n_reviews, count(*) FILTER (prediction = 1) AS n
        avg(prediction) AS positive_share
 FROM {count_predictions(TRAINING, FEED_REVIEWS)} JOIN books USING (isbn) GROUP BY ALL"""
 
+SENTIMENT_BY_RATING = f"""
+SELECT book_rating, count(*) AS n_reviews, count(*) FILTER (prediction = 1) AS n_positive,
+       avg(prediction) AS positive_share
+FROM {count_predictions(TRAINING, FEED_REVIEWS)}
+JOIN (
+    FROM rating_feed WHERE book_rating > 0 AND rated_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, isbn ORDER BY rated_at DESC, event_id DESC) = 1
+) USING (user_id, isbn)
+GROUP BY ALL"""
+
 # The exact figures that the estimates are held against.
 EXACT_TERM_COUNTS = f"SELECT label, term, count(*) AS n FROM {terms(TRAINING)} GROUP BY ALL"

@@ -24,11 +24,22 @@ def user_book_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     return BiasModel.fit(read_table(spark, data_dir, "ratings")).adjusted_means()
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new explicit rating, beside what the stored ratings predict for it."""
+def _rating_model_and_events(spark: SparkSession, data_dir: str) -> tuple[BiasModel, DataFrame]:
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     events = opinions(feed).select("event_id", "user_id", "isbn", "book_rating").distinct()
-    return BiasModel.fit(ratings, iterations=3, damping=2.0).predict(events)
+    return BiasModel.fit(ratings, iterations=2, damping=2.0), events
+
+
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new explicit rating, beside what the stored ratings predict for it."""
+    model, events = _rating_model_and_events(spark, data_dir)
+    return model.predict(events)
+
+
+def rating_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the predicted ratings, for known and for new users and books."""
+    model, events = _rating_model_and_events(spark, data_dir)
+    return model.errors(events)
 
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +47,12 @@ def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return TasteModel.fit(read_table(spark, data_dir, "ratings")).recommend()
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users go on to read a recommended book, against a list of bestsellers."""
+    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
+    return TasteModel.fit(ratings).hit_rates(feed)
+
+
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the reviews, with their telling words and how positive each one is."""
     return topics.discover_topics(read_table(spark, data_dir, "reviews"))

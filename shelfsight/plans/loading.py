@@ -1,5 +1,6 @@
 """Loading, auditing and merging raw dumps, and maintaining the tables derived from them."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ def ratings_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, compat=True)
 
 
-def _load(spark: SparkSession, data_dir: str, layout: dumps.Layout) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, layout: dumps.Layout, compat: bool = False
+) -> DataFrame:
     (source,) = unpack_tables(spark, data_dir, _LINE_TABLES[layout.kind])
-    return load.load_dump(spark, layout, source, scratch_folder(spark, layout.kind)).rows()
+    return load.load_dump(spark, layout, source, scratch_folder(spark, layout.kind), compat).rows()
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +53,45 @@ def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, dumps.BOOKS)
 
 
+def load_ratings_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rating files read literally, as earlier reports saw them."""
+    return _load(spark, data_dir, dumps.RATINGS, compat=True)
+
+
+def load_users_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw user files read literally, as earlier reports saw them."""
+    return _load(spark, data_dir, dumps.USERS, compat=True)
+
+
+def load_books_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw book files read literally, as earlier reports saw them."""
+    return _load(spark, data_dir, dumps.BOOKS, compat=True)
+
+
 def load_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four class files as one corpus with document ids."""
     (source,) = unpack_tables(spark, data_dir, "review_lines")
     return load.load_corpus(spark, source, scratch_folder(spark, "corpus"))
 
 
-def validate_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw file's lines by verdict, and those that literal reading would drop or shift."""
-    audits = (
-        dumps.audit(read_table(spark, data_dir, table), dumps.LAYOUTS[kind])
+def _for_each_dump(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, dumps.Layout], DataFrame]
+) -> DataFrame:
+    reports = (
+        report(read_table(spark, data_dir, table), dumps.LAYOUTS[kind])
         for kind, table in _LINE_TABLES.items()
     )
-    return reduce(DataFrame.unionByName, audits)
+    return reduce(DataFrame.unionByName, reports)
+
+
+def validate_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's lines by verdict, and those that literal reading would drop or shift."""
+    return _for_each_dump(spark, data_dir, dumps.audit)
+
+
+def rejected_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the three dumps that cannot be loaded, with the reason."""
+    return _for_each_dump(spark, data_dir, dumps.rejections)
 
 
 def _upsert(spark: SparkSession, data_dir: str, layout: dumps.Layout) -> DataFrame:

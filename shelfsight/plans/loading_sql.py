@@ -24,6 +24,10 @@ LOAD_RATINGS = _loaded("ratings", _RATING_COLUMNS)
 LOAD_USERS = _loaded("users", _USER_COLUMNS)
 LOAD_BOOKS = _loaded("books", _BOOK_COLUMNS)
 
+LOAD_RATINGS_COMPAT = _read_literally("ratings", _RATING_COLUMNS)
+LOAD_USERS_COMPAT = _read_literally("users", _USER_COLUMNS)
+LOAD_BOOKS_COMPAT = _read_literally("books", _BOOK_COLUMNS)
+
 LABELED_CORPUS_WITHOUT_IDS = f"SELECT split, label, text FROM {CLASS_FILE_LINES}"
 
 
@@ -48,11 +52,7 @@ def _report(ratings: str, users: str, books: str) -> str:
 
 RATINGS_REPORT = _report(LOAD_RATINGS, LOAD_USERS, LOAD_BOOKS)
 
-RATINGS_REPORT_COMPAT = _report(
-    _read_literally("ratings", _RATING_COLUMNS),
-    _read_literally("users", _USER_COLUMNS),
-    _read_literally("books", _BOOK_COLUMNS),
-)
+RATINGS_REPORT_COMPAT = _report(LOAD_RATINGS_COMPAT, LOAD_USERS_COMPAT, LOAD_BOOKS_COMPAT)
 
 
 def _audit(kind: str) -> str:
@@ -65,7 +65,13 @@ def _audit(kind: str) -> str:
     FROM {judged_lines(kind)} GROUP BY ALL"""
 
 
-VALIDATE_DUMP_LINES = " UNION ALL ".join(map(_audit, ("ratings", "users", "books")))
+VALIDATE_DUMP_LINES = " UNION ALL ".join(map(_audit, DUMPS))
+
+REJECTED_DUMP_LINES = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, line_id, file_name, line, verdict AS reason
+    FROM {judged_lines(kind)} WHERE verdict NOT IN ('ok', 'header')"""
+    for kind in DUMPS
+)
 
 
 def _upsert(table: str, key: str, columns: str) -> str:

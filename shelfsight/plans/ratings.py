@@ -61,6 +61,11 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.key_report(*read_tables(spark, data_dir, "ratings", "users", "books"))
 
 
+def repairable_book_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistyped ISBNs that cut ratings off from the catalogue, each with the one it means."""
+    return integrity.repairable_isbns(*read_tables(spark, data_dir, "ratings", "books"))
+
+
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, raters and mean rating by city, region and country."""
     return breakdowns.by_place(*read_tables(spark, data_dir, "ratings", "users"))

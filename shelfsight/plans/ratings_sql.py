@@ -49,6 +49,16 @@ def _key_integrity(side: str, key: str) -> str:
 KEY_INTEGRITY_REPORT = f"""
 {_key_integrity("users", "user_id")} UNION ALL {_key_integrity("books", "isbn")}"""
 
+_TIDY_ISBN = """lpad(nullif(regexp_extract(
+    upper(translate(isbn, ' -', '')), '^[^0-9]*([0-9]{7,9}[0-9X])$', 1), ''), 10, '0')"""
+
+REPAIRABLE_BOOK_KEYS = f"""
+SELECT isbn, listed_isbn, count(*) AS n_ratings
+FROM (SELECT isbn, {_TIDY_ISBN} AS tidy FROM ratings ANTI JOIN books USING (isbn))
+JOIN (SELECT {_TIDY_ISBN} AS tidy, min(isbn) AS listed_isbn
+      FROM books GROUP BY tidy HAVING count(DISTINCT isbn) = 1) USING (tidy)
+GROUP BY ALL"""
+
 LOCATION_ROLLUP = f"""
 WITH places AS (
     SELECT user_id, p[3] AS country, p[2] AS region, p[1] AS city

@@ -6,7 +6,7 @@ code takes for scale, so that the two check each other.
 
 TRAINING = "(FROM reviews WHERE split = 'train' AND label IN (0, 1))"
 TEST = "(FROM reviews WHERE split = 'test' AND label IN (0, 1))"
-FEED_REVIEWS = "(SELECT DISTINCT review_id AS doc_id, isbn, text FROM review_feed)"
+FEED_REVIEWS = "(SELECT DISTINCT review_id AS doc_id, user_id, isbn, text FROM review_feed)"
 EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
 CLASS_FILE_LINES = """(
     SELECT line_id AS doc_id, split_part(file_name, '_', 1) AS split,

@@ -57,7 +57,7 @@ def labeled_split(corpus: DataFrame, split: str) -> DataFrame:
 
 
 def train_and_test(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The labelled documents to learn from, and those to judge a model by."""
+    """The labelled documents to learn from, and those to test a model on."""
     return labeled_split(corpus, "train"), labeled_split(corpus, "test")
 
 

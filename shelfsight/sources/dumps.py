@@ -100,7 +100,7 @@ def triage(lines: DataFrame, layout: Layout, compat: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadedDump:
-    """The stored result of :func:`triage`."""
+    """The result of :func:`triage`, by its parts."""
 
     lines: DataFrame
     layout: Layout
@@ -142,3 +142,9 @@ def audit(lines: DataFrame, layout: Layout) -> DataFrame:
             F.count_if(misread).alias("n_misread"),
         )
     )
+
+
+def rejections(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that loading would set aside, to be sent back to whoever made the dump."""
+    rejected = LoadedDump(triage(lines, layout), layout).rejected()
+    return rejected.select(F.lit(layout.kind).alias("kind"), "*")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsight.operators.joins import salted_join
 from shelfsight.operators.ranking import top_per_group
-from shelfsight.operators.ratings import add_up, avg_rating, per_location
+from shelfsight.operators.ratings import add_up, avg_rating, latest_per_pair, per_location
 from shelfsight.operators.sessions import SESSIONS_SCHEMA, merge_sessions, sessionize
 from shelfsight.sources.versions import StoredTable
 from shelfsight.streaming.runner import deliver_batches
@@ -125,7 +125,7 @@ def start_latest_ratings(
     table = _latest_table(events.sparkSession, output)
 
     def deliver(batch: DataFrame, name: str) -> None:
-        table.upsert(_newest_per_pair(batch), name)
+        table.upsert(latest_per_pair(batch), name)
 
     complete = events.select("user_id", "isbn", "event_id", "book_rating", "rated_at").dropna()
     return deliver_batches(complete, deliver, output, every)
@@ -136,19 +136,11 @@ def read_latest_ratings(spark: SparkSession, output: str) -> DataFrame:
     return _latest_table(spark, output).read()
 
 
-def _newest_per_pair(events: DataFrame) -> DataFrame:
-    return (
-        events.groupBy("user_id", "isbn")
-        .agg(F.max(F.struct("rated_at", "event_id", "book_rating")).alias("newest"))
-        .select("user_id", "isbn", "newest.event_id", "newest.book_rating", "newest.rated_at")
-    )
-
-
 def _latest_table(spark: SparkSession, output: str) -> StoredTable:
     schema = (
         "user_id STRING, isbn STRING, event_id BIGINT, book_rating DOUBLE, rated_at TIMESTAMP_NTZ"
     )
-    return StoredTable(spark, f"{output}/table", schema, _newest_per_pair)
+    return StoredTable(spark, f"{output}/table", schema, latest_per_pair)
 
 
 def start_sessions(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

@@ -10,31 +10,31 @@ from shelfsight.sources.tables import SCHEMAS
 from tests.support import arrow_table
 
 # One user and one book each hold about a third of all rows. "7" is both a user and a book.
-USER_IDS = ["1"] * 16 + [str(n) for n in range(2, 28)] + ["", " 1", "01", "é", "é", None]
+USER_IDS = ["1"] * 16 + [str(n) for n in range(2, 28)] + ["", " 1", "01", "é", "e\u0301", None]
 ISBNS = ["001X"] * 12 + [f"00{n}" for n in range(20, 38)] + ["001x", "0-01X", "", "7", "😀", None]
 VALUES = [0.0] * 6 + [1.0, 3.0, 5.0, 7.0, 7.5, 8.0, 8.0, 10.0, 11.0, -1.0, None]
 LOCATIONS = [
     "porto, norte, portugal",
     " Porto , NORTE,Portugal",
     "braga, norte, portugal",
-    "porto, norte, portugal",
+    "porto,\u00a0norte, portugal",
     "a, b, c, d",
     "nowhere",
     ",,",
     "",
-    "￿",
+    "\uffff",
     "😀",
     None,
 ]
 AGES = [0, 9, 10, 34, 39, 230, -3, None, None]
-AUTHORS = ["A. Reed", "a. reed", "B. Moss", "C. Vale", "￿", "😀", "", None]
+AUTHORS = ["A. Reed", "a. reed", "B. Moss", "C. Vale", "\uffff", "😀", "", None]
 YEARS = ["1999", "2000", "0000", "0", "c. 1990", "1990\u0085", "١٩٩٠", "", None]
 WORDS = {
     1: ["fun", "top", "Top", "été", "lovely", "<br", "😀😀😀", "well-made"],
-    0: ["bad", "BAD", "sad", "dull", "für", "ét", "it's", "雨木石"],
+    0: ["bad", "BAD", "sad", "dull", "für", "e\u0301t", "it's", "雨木石"],
     None: ["the", "a", "of", "film", "plot", "and", "/>", "one\ttwo"],
 }
-GAPS = [" "] * 8 + [", ", ".", "-", "  ", "\t", " ", " ", "\x85", "\x1f", "​"]
+GAPS = [" "] * 8 + [", ", ".", "-", "  ", "\t", "\u00a0", "\u2003", "\x85", "\x1f", "\u200b"]
 DAMAGED_LINES = [
     "",
     " ",
@@ -109,6 +109,9 @@ def odd_rows():
             for isbn in keys
         ]
 
+    def new_review(n):
+        return n, pick(USER_IDS), pick(ISBNS), _text(rng, n % 2) if n % 20 else None, *_times(rng)
+
     def redelivered(rows):
         rows += rows[::5] + rows[:1] * 30
         rng.shuffle(rows)
@@ -136,12 +139,7 @@ def odd_rows():
             }
         ),
         "rating_feed": redelivered([(n, *row, *_times(rng)) for n, row in enumerate(ratings(300))]),
-        "review_feed": redelivered(
-            [
-                (n, pick(USER_IDS), pick(ISBNS), _text(rng, n % 2) if n % 20 else None, *_times(rng))
-                for n in range(1, 80)
-            ]
-        ),
+        "review_feed": redelivered([new_review(n) for n in range(1, 80)]),
     }
 
 

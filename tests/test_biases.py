@@ -15,10 +15,14 @@ def test_one_iteration_by_hand(spark):
     books = [("book", "good", 1, 10.0), ("book", "poor", 2, 4.0)]
     assert_rows(model.adjusted_means(), users + books)
 
-    expected = [("kind", "good", 10.0), ("harsh", "good", 8.0), ("new", "poor", 4.0), (None, "", 6.0)]
+    expected = [("kind", "good", 10.0), ("harsh", "good", 8.0), ("", "poor", 4.0), (None, "", 6.0)]
     pairs = frame(spark, expected, RATINGS).drop("book_rating")
     assert_rows(model.predict(pairs), expected)
 
+    errors = model.errors(pairs.withColumn("book_rating", F.lit(9.0)))
+    by_case = [(True, True, 2, 1.0, 3.0), (False, True, 1, 5.0, 3.0), (False, False, 1, 3.0, 3.0)]
+    assert_rows(errors, by_case)
+
 
 def test_predictions_beat_the_mean_on_new_ratings(spark, data_dir):
     mean = opinions(read_table(spark, data_dir, "ratings")).agg(F.avg("book_rating")).first()[0]

@@ -49,8 +49,8 @@ def test_compat_scores_count_every_token_and_add_the_plain_prior(spark, model):
 
 def test_ties_go_to_class_0_in_any_word_order(spark):
     mirrored = [(1, 1.0, "fun " * 6 + "top " * 2), (2, 0.0, "bad " * 6 + "sad " * 2)]
-    orders = permutations(["fun", "top", "bad", "sad", "new"])
-    documents = [(-1, 0.0, None), *((i, 0.0, " ".join(words * 9)) for i, words in enumerate(orders))]
+    texts = [" ".join(words * 9) for words in permutations(["fun", "top", "bad", "sad", "new"])]
+    documents = [(i, 0.0, text) for i, text in enumerate([None, *texts])]
     model = CountModel.fit(frame(spark, mirrored, DOCUMENTS))
     accuracy = evaluation.accuracy(model.predict(frame(spark, documents, DOCUMENTS)))
     assert_rows(accuracy, [(121, 121, 1.0)])

@@ -95,7 +95,8 @@ def test_very_long_lines_are_split(spark):
 )
 def test_verdicts_and_values(spark, layout, compat, outcomes):
     parsed = dumps.parse(lines_of(spark, outcomes), layout, compat).collect()
-    assert {row.line: row[-3:] if row.verdict == "ok" else row.verdict for row in parsed} == outcomes
+    found = {row.line: row[-3:] if row.verdict == "ok" else row.verdict for row in parsed}
+    assert found == outcomes
 
 
 def test_filtering_on_the_verdict_splits_each_line_once(spark, odd_dir):

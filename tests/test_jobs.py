@@ -8,10 +8,19 @@ import pytest
 from shelfsight.jobs import classify, load, merge_dump, model_update, ratings_report, user_totals
 from shelfsight.operators.count_model import CountModel
 from shelfsight.operators.scoring import UntrainableError
+from shelfsight.plans.loading import load_labeled_corpus
+from shelfsight.plans.loading_sql import LABELED_CORPUS_WITHOUT_IDS
 from shelfsight.sources import dumps, tables, versions
 from shelfsight.sources.text_files import read_numbered_lines
 from tests import samples
-from tests.support import Stopped, assert_rows, frame, stopping_before_commit, write_files
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    stopping_before_commit,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -46,7 +55,8 @@ def test_ratings_report_after_a_stop(spark, dump_files, output):
     assert_rows(answers["top_location"], [("austin", 4)])
     assert_rows(answers["user"], [("1", 2), ("2", 2), ("3", 4), ("4", 1), ("9", 1)])
     assert_rows(answers["author"], [("A. Reed", 7), ("B. Moss", 1), ("C. Vale", 1)])
-    rejected = spark.read.parquet(f"{versions.latest(spark, output)}/inputs/ratings/status=rejected")
+    inputs = f"{versions.latest(spark, output)}/inputs"
+    rejected = spark.read.parquet(f"{inputs}/ratings/status=rejected")
     assert_rows(rejected.select("line", "reason"), [(samples.RATING_FILE[-1], "bad_number")])
 
 
@@ -66,6 +76,11 @@ def test_corpus_ids_are_unique_and_the_same_on_every_read(spark, class_files, ou
     assert_rows(again, corpus.collect())
 
 
+def test_archived_class_files_are_loaded_unchanged(spark, odd_dir):
+    corpus = load_labeled_corpus(spark, odd_dir)
+    assert_matches_sql(corpus.drop("doc_id"), LABELED_CORPUS_WITHOUT_IDS, odd_dir)
+
+
 @pytest.mark.parametrize("compat, summary", [(False, (5, 0, 1, 0.8)), (True, (5, 2, 1, 0.4))])
 def test_count_classifier_job(spark, class_files, output, compat, summary):
     assert_rows(classify.run_count_classifier(spark, class_files, output, compat), [summary])

@@ -44,7 +44,7 @@ def test_no_task_gets_all_copies_of_a_hot_row(spark, rows, dictionary, as_if_lar
 def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
     wordy = dictionary.withColumn("notes", F.array(F.struct(F.repeat(F.lit("x"), 1000))))
     with session_settings(spark, {settings.BROADCAST_BYTES: "100000"}):
-        assert "Exchange hashpartitioning" not in plan_of(joins.lookup_join(rows, dictionary, "key"))
+        assert "hashpartitioning" not in plan_of(joins.lookup_join(rows, dictionary, "key"))
         assert "BroadcastHashJoin" not in plan_of(joins.lookup_join(rows, wordy, "key"))
 
 

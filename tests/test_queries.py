@@ -26,6 +26,7 @@ NEED_BOTH_CLASSES = {
     "nb_roc_auc",
     "nb_self_training",
     "sentiment_by_author",
+    "sentiment_by_rating",
     "stream_nb_scoring",
     "tfidf_classifier_job",
     "tfidf_linear_classifier",

@@ -23,11 +23,13 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark):
     rows = spark.range(1000).select((F.col("id") > 1).alias("big"), "id")
     best = ranking.top_per_group(rows, "big", [F.desc("id")], 3)
     assert "Partial" in plan_of(best).partition("Exchange")[2]
-    assert_rows(best, [(True, 1, 999), (True, 2, 998), (True, 3, 997), (False, 1, 1), (False, 2, 0)])
+    expected = [(True, 1, 999), (True, 2, 998), (True, 3, 997), (False, 1, 1), (False, 2, 0)]
+    assert_rows(best, expected)
 
 
 def test_ids_rise_along_the_order(spark):
     rows = spark.range(1000).select(F.xxhash64("id").alias("key"))
     with session_settings(spark, UNMERGED_PARTITIONS):
-        ids = [row.number for row in sorted(ranking.with_ordered_ids(rows, ["key"], "number").collect())]
+        numbered = ranking.with_ordered_ids(rows, ["key"], "number")
+    ids = [row.number for row in sorted(numbered.collect())]
     assert ids == sorted(set(ids)) and len(ids) == 1000

@@ -4,8 +4,7 @@ from itertools import islice
 import pytest
 
 from shelfsight.operators import recommender
-from shelfsight.plans.discovery import recommend_books
-from shelfsight.sources.tables import read_table
+from shelfsight.sources.tables import read_table, read_tables
 from tests.support import assert_rows
 
 
@@ -32,17 +31,21 @@ def test_picks_are_the_best_unread_books_by_brute_force(spark, odd_dir, monkeypa
 
 
 def test_more_users_go_on_to_read_a_pick_than_a_bestseller(spark, data_dir):
-    read = books_by_user(read_table(spark, data_dir, "ratings").dropna())
-    read_next = books_by_user(read_table(spark, data_dir, "rating_feed"))
-    picks = books_by_user(recommend_books(spark, data_dir))
+    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
+    model = recommender.TasteModel.fit(ratings)
+    read, picks = books_by_user(ratings.dropna()), books_by_user(model.recommend())
     assert picks.keys() == read.keys()
     assert all(len(picks[user] - read[user]) == 10 for user in read)
 
     readers = Counter(isbn for books in read.values() for isbn in books)
     popular = sorted(readers, key=lambda isbn: (-readers[isbn], isbn))
     bestsellers = {u: set(islice((b for b in popular if b not in read[u]), 10)) for u in read}
-
-    def hits(offers):
-        return sum(bool(offers[user] & read_next[user]) for user in read)
-
-    assert hits(picks) > hits(bestsellers)
+    later = books_by_user(feed)
+    read_next = {user: later[user] & readers.keys() - read[user] for user in read}
+    n_users = sum(map(bool, read_next.values()))
+    hits, baseline = (
+        sum(bool(offer[user] & read_next[user]) for user in read) for offer in (picks, bestsellers)
+    )
+    assert hits > baseline
+    by_method = {"taste_groups": hits, "popularity": baseline}
+    assert_rows(model.hit_rates(feed), [(m, n_users, n, n / n_users) for m, n in by_method.items()])

@@ -21,7 +21,7 @@ def texts(spark, values):
         ("it's bad! <br />", ["it's", "bad!", "<br", "/>"], ["<br"], ["it's", "bad!", "<br"]),
         ("ÉTÉ\xa0für", ["été", "für"], ["été", "für"], ["été\xa0für"]),
         ("😀😀😀 😀😀", ["😀😀😀", "😀😀"], ["😀😀😀"], ["😀😀😀"]),
-        ("ΦΩΣ.Α İS", ["φως", "α", "i̇s"], ["φως", "i̇s"], ["φως", "i̇s"]),
+        ("ΦΩΣ.Α İS", ["φως", "α", "i\u0307s"], ["φως", "i\u0307s"], ["φως", "i\u0307s"]),
         (" ,.- ", [], [], []),
         ("", [], [], []),
         (None, [], [], []),

@@ -23,7 +23,7 @@ def test_plain_and_compressed_files_are_read_under_their_own_names(spark, tmp_pa
 
 def test_encodings(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes("coruña".encode("latin-1"))
-    assert text_files.read_lines(spark, str(tmp_path)).first().line == "coru�a"
+    assert text_files.read_lines(spark, str(tmp_path)).first().line == "coru\ufffda"
     assert text_files.read_lines(spark, str(tmp_path), "ISO-8859-1").first().line == "coruña"
 
 

@@ -10,8 +10,12 @@ from tests.support import frame
 def test_planted_themes_are_found_with_their_leanings(spark):
     rng = random.Random(4)
     labels = {"sea": [1.0], "war": [0.0], "food": [0.0, 1.0, None, 0.5]}
+
+    def text_about(theme):
+        return " ".join(["the", "and", *(f"{theme}_{rng.randrange(40)}" for _ in range(6))])
+
     reviews = [
-        (tones[i % len(tones)], "the and " + " ".join(f"{theme}_{rng.randrange(40)}" for _ in "123456"))
+        (tones[i % len(tones)], text_about(theme))
         for theme, tones in labels.items()
         for i in range(200)
     ] + [(None, None), (None, ""), (None, "the unheard")]
