@@ -18,7 +18,7 @@ _ADDED_COLUMNS = ("added_0", "added_1")
 
 def _table(spark: SparkSession, location: str) -> StoredTable:
     schema = ", ".join([COUNTS_SCHEMA, *(f"{name} BIGINT" for name in _ADDED_COLUMNS)])
-    return StoredTable(spark, location, schema, add_counts)
+    return StoredTable(spark, location, schema, add_counts, max_parts=1)
 
 
 def initialize(documents: DataFrame, location: str) -> None:

@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.operators.joins import lookup_join, repeated_join
+from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.links import Links
 from shelfsight.operators.ratings import opinions
-from shelfsight.sources.scratch import materialize, materialize_as_table
+from shelfsight.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
 _SIDES = {"user": "user_id", "book": "isbn"}
-# Losing an executor costs at most this many iterations.
-_ITERATIONS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -49,14 +48,12 @@ class BiasModel:
                 (unexplained / (F.sum("n") + damping)).alias("effect"),
             )
 
-        with repeated_join(pairs, "user_id") as by_user, repeated_join(pairs, "isbn") as by_book:
-            books = estimate(pairs.withColumn("effect", F.lit(0.0)), "isbn")
-            for done in range(1, iterations):
-                users = estimate(by_book(books), "user_id")
-                books = estimate(by_user(users), "isbn")
-                if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
-                    books = materialize_as_table(books)
-            return cls(mean, materialize(estimate(by_book(books), "user_id")), books)
+        with Links(pairs) as links:
+            books = materialize(estimate(pairs.withColumn("effect", F.lit(0.0)), "isbn"))
+            for _ in range(iterations - 1):
+                users = estimate(links.with_books(books), "user_id")
+                books = materialize(estimate(links.with_users(users), "isbn"))
+            return cls(mean, materialize(estimate(links.with_books(books), "user_id")), books)
 
     def adjusted_means(self) -> DataFrame:
         """Each user's and book's mean rating with the other side's effects taken out."""

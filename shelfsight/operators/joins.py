@@ -4,8 +4,7 @@ Samples only decide which way a key travels. Every row is joined, and the result
 of a plain join.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +63,7 @@ class Salting:
         spark = rows.sparkSession
         needed = F.ceil(F.col("n_rows") / settings.rows_per_key(spark))
         # More salts than partitions even out the salts that hash to the same partition.
-        n_salts = F.least(needed, F.lit(8 * settings.shuffle_partitions(spark))).cast("int")
+        n_salts = F.least(needed, F.lit(8 * settings.fixed_partitions(spark))).cast("int")
         hot_keys = (
             _estimate_frequencies(rows.select(F.xxhash64(key).alias("_hash")))
             .where(needed > 1)
@@ -157,31 +156,6 @@ def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFra
     )
 
 
-@contextmanager
-def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that inner-joins ``rows`` to a table, for loops that do so many times.
-
-    The rows are salted, shuffled and sorted once and cached that way, so each join moves only its
-    other side. Materialize the final result before leaving the block.
-    """
-    salting = Salting.measure(rows, key)
-    columns = salting.join_columns
-    arranged = (
-        salting.deal(rows)
-        .repartition(settings.shuffle_partitions(rows.sparkSession), *columns)
-        .sortWithinPartitions(*columns)
-        .persist()
-    )
-
-    def join(partners: DataFrame) -> DataFrame:
-        return arranged.join(salting.copy(partners).hint("merge"), columns).drop("_salt")
-
-    try:
-        yield join
-    finally:
-        arranged.unpersist()
-
-
 def _estimate_frequencies(keys: DataFrame) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.rows_per_key(keys.sparkSession))
     sample = keys.sample(fraction, seed=0)

@@ -1,0 +1,54 @@
+"""The table of user-book links behind a model that works on users and books in turn."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfsight import settings
+from shelfsight.operators.joins import Salting, fits_broadcast
+
+
+class Links:
+    """Rows with ``user_id`` and ``isbn`` that are joined many times to tables on either key.
+
+    The rows are salted, shuffled and sorted at most once per key and cached that way, so each
+    join moves only its other side. Materialize the final result before the block ends.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._arrangements: dict[str, tuple[DataFrame, Salting]] = {}
+
+    def __enter__(self) -> "Links":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for arranged, _ in self._arrangements.values():
+            arranged.unpersist()
+
+    def with_users(self, users: DataFrame) -> DataFrame:
+        """The inner join to a table with one row per ``user_id``."""
+        return self._merge(users, "user_id")
+
+    def with_books(self, books: DataFrame) -> DataFrame:
+        """The inner join to a stored table with one row per ``isbn``.
+
+        If that table can be broadcast, the result is already arranged for grouping by user.
+        """
+        if fits_broadcast(books):
+            by_user, _ = self._arranged_by("user_id")
+            return by_user.join(F.broadcast(books), "isbn").drop("_salt")
+        return self._merge(books, "isbn")
+
+    def _merge(self, partners: DataFrame, key: str) -> DataFrame:
+        arranged, salting = self._arranged_by(key)
+        copies = salting.copy(partners).hint("merge")
+        return arranged.join(copies, salting.join_columns).drop("_salt")
+
+    def _arranged_by(self, key: str) -> tuple[DataFrame, Salting]:
+        if key not in self._arrangements:
+            salting = Salting.measure(self._rows, key)
+            partitions = settings.fixed_partitions(self._rows.sparkSession)
+            arranged = salting.deal(self._rows).repartition(partitions, *salting.join_columns)
+            cached = arranged.sortWithinPartitions(*salting.join_columns).persist()
+            self._arrangements[key] = cached, salting
+        return self._arrangements[key]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.functions.numbers import total
-from shelfsight.operators.joins import lookup_join, repeated_join
+from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.links import Links
 from shelfsight.operators.ranking import running_totals, top, top_per_group
 from shelfsight.sources.scratch import materialize, materialize_as_table
 
@@ -22,8 +23,8 @@ from shelfsight.sources.scratch import materialize, materialize_as_table
 _PRIOR_READERS = 50
 # Evidence is added up in integer millionths, so that summing order never changes a user's group.
 _EVIDENCE_SCALE = 1e6
-# Most users are served from this many best books of their group.
-SHORTLIST = 64
+# Most users are served from this many best books of their group: one per bit of a long.
+_SHORTLIST = 64
 # The walk down a ranking for a user who has read nearly all of those is split into such stretches.
 _STRETCH = 10_000
 
@@ -55,14 +56,12 @@ class TasteModel:
             .agg((F.max("place") - 1).alias("taste"))
         )
         groups = range(n_groups)
-        with (
-            repeated_join(history, "user_id") as by_user,
-            repeated_join(history, "isbn") as by_book,
-        ):
-            readers = _count_readers(by_user(members), groups)
+        with Links(history) as links:
             for _ in range(iterations):
-                members = materialize(_best_groups(by_book(_evidence(readers, groups)), groups))
-                readers = _count_readers(by_user(members), groups)
+                readers = _count_readers(links.with_users(members), groups)
+                members = _best_groups(links.with_books(_evidence(readers, groups)), groups)
+            members = materialize(members)
+            readers = _count_readers(links.with_users(members), groups)
         return cls(history, members, readers, n_groups)
 
     def pooled(self) -> "TasteModel":
@@ -80,15 +79,12 @@ class TasteModel:
         by_group = F.posexplode("readers").alias("taste", "in_group")
         return self.readers.select("*", by_group).select("taste", "isbn", score.alias("score"))
 
-    def recommend(self, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
+    def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` unread books with the best scores; fewer only if fewer exist."""
         scores = self.scores()
-        best = materialize(
-            top_per_group(scores, "taste", [F.desc("score"), "isbn"], shortlist).withColumnRenamed(
-                "place", "rank"
-            )
-        )
-        users = materialize(self._unread_ranks(best, k, shortlist))
+        shortlists = top_per_group(scores, "taste", [F.desc("score"), "isbn"], _SHORTLIST)
+        best = materialize(shortlists.withColumnRenamed("place", "rank"))
+        users = materialize(self._unread_ranks(best, k))
         is_served = F.size("ranks") == k
         served = (
             users.where(is_served)
@@ -124,18 +120,19 @@ class TasteModel:
 
         return measure("taste_groups", self).unionByName(measure("popularity", self.pooled()))
 
-    def _unread_ranks(self, best: DataFrame, k: int, shortlist: int) -> DataFrame:
+    def _unread_ranks(self, best: DataFrame, k: int) -> DataFrame:
         """The members, each with the first ``k`` unread ``ranks`` on their group's shortlist."""
-        listed = best.groupBy("isbn").agg(
-            F.map_from_entries(F.collect_list(F.struct("taste", "rank"))).alias("rank_by_taste")
-        )
-        # A user has at most one row per shortlisted book here, so no key is hot.
+        # This leaves a user at most one row per shortlisted book, so no key is hot.
+        shortlisted = self.history.join(F.broadcast(best), "isbn", "semi")
+        rank_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("rank") - 1)
         read = (
-            self.members.join(self.history.join(F.broadcast(listed), "isbn"), "user_id", "left")
+            self.members.join(shortlisted, "user_id", "left")
+            .join(F.broadcast(best), ["taste", "isbn"], "left")
             .groupBy(*self.members.columns)
-            .agg(F.collect_list(F.try_element_at("rank_by_taste", "taste")).alias("read"))
+            .agg(F.coalesce(F.bit_or(rank_bit), F.lit(0)).alias("read"))
         )
-        unread = F.array_except(F.sequence(F.lit(1), F.lit(shortlist)), "read")
+        ranks = F.sequence(F.lit(1), F.least(F.bit_count("read") + k, F.lit(_SHORTLIST)))
+        unread = F.filter(ranks, lambda rank: F.getbit("read", rank - 1) == 0)
         return read.select(*self.members.columns, F.slice(unread, 1, k).alias("ranks"))
 
     def _walk_whole_ranking(self, users: DataFrame, scores: DataFrame, k: int) -> DataFrame:
@@ -152,7 +149,7 @@ class TasteModel:
         stretch = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, depth))
         candidates = (
             users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
-            .repartition(settings.shuffle_partitions(users.sparkSession), "user_id", "start")
+            .repartition(settings.fixed_partitions(users.sparkSession), "user_id", "start")
             .select("user_id", "taste", F.explode(stretch).alias("rank"))
             .join(ranking.hint("merge"), ["taste", "rank"])
         )

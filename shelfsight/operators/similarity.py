@@ -12,7 +12,7 @@ losing a pair or a rating:
    whose held-back readers start lighter. These few are looked up in the other book's ratings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight import settings
@@ -72,18 +72,20 @@ def _numbered_books(values: DataFrame, min_common: int) -> DataFrame:
     ``last_paired`` is a book's heaviest reader who is not ``held_back``.
     """
     norms = values.groupBy("isbn").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    books = (
+
+    def at(place: int, column: str) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col(column))).alias(column)
+
+    heaviest = [F.struct(at(p, "reader"), at(p, "value")) for p in range(min_common, 0, -1)]
+    books = materialize(
         top_per_group(values, "isbn", [F.desc("reader")], min_common)
         .groupBy("isbn")
-        .agg(F.sort_array(F.collect_list(F.struct("reader", "value"))).alias("heaviest"))
-        .where(F.size("heaviest") == min_common)
-        .join(norms, "isbn")
-        .select(
-            "isbn",
-            "norm",
-            F.col("heaviest")[0]["reader"].alias("last_paired"),
-            F.slice("heaviest", 2, min_common - 1).alias("held_back"),
+        .agg(
+            heaviest[0]["reader"].alias("last_paired"),
+            F.slice(F.array(*heaviest), 2, min_common - 1).alias("held_back"),
         )
+        .where(F.col("last_paired").isNotNull())
+        .join(norms, "isbn")
     )
     first_held_back = F.get("held_back", 0)["reader"]
     return with_ordered_ids(books, [first_held_back, "isbn"], "book")
@@ -105,7 +107,7 @@ def _pair_up(entries: DataFrame, tile_size: int) -> DataFrame:
     )
     cell = ["reader", "row", "column"]
     # A fixed number of partitions, as these few rows grow into many that Spark cannot foresee.
-    n_tasks = settings.shuffle_partitions(entries.sparkSession)
+    n_tasks = settings.fixed_partitions(entries.sparkSession)
     left = tiles.select("reader", "tile", "partner", "entries").toDF(*cell, "left")
     right = tiles.select("reader", "partner", "tile", "entries").toDF(*cell, "right")
     return (

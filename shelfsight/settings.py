@@ -1,5 +1,8 @@
 """Tuning settings, read from the Spark session so that ``--conf`` can set them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shelfsight.broadcastBytes"
@@ -20,6 +23,31 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY, "50000"))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark cannot shrink later, such as one into state stores.
+
+    That is the session's number, but on a single machine no more than its cores.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

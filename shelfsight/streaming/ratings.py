@@ -53,7 +53,7 @@ def _histogram_table(spark: SparkSession, output: str) -> StoredTable:
         return rows.groupBy("rated_day", "book_rating").agg(*counts)
 
     schema = "rated_day DATE, book_rating DOUBLE, n_ratings BIGINT, n_late BIGINT"
-    return StoredTable(spark, f"{output}/table", schema, newest_counts)
+    return StoredTable(spark, f"{output}/table", schema, newest_counts, max_parts=1)
 
 
 def start_location_averages(

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfsight import settings
+
 # Without a watermark, state grows with the stream. RocksDB keeps it on the executors' disks rather
 # than their heaps, and uploads only each batch's changes to the checkpoint.
 _STATE_SETTINGS = {
@@ -13,6 +15,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def start(
@@ -23,15 +26,11 @@ def start(
     State settings that the session has made itself are respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
+    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    chosen["spark.sql.shuffle.partitions"] = str(settings.fixed_partitions(spark))
+    # The query takes its own copy of the settings when it starts.
+    with settings.overridden(spark, chosen):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
-    finally:
-        # The query took its own copy of the settings when it started.
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def deliver_batches(
@@ -42,6 +41,9 @@ def deliver_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``deliver``, under a name that a replay of the batch has too."""
+    # Spark turns adaptive execution off for stateful streams. The delivery is a plain batch job,
+    # and without it would write a file for every shuffle partition, however small the batch.
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Counting the cached batch runs the stateful steps once and in full, as Spark requires,
@@ -49,7 +51,8 @@ def deliver_batches(
         batch.persist()
         try:
             if batch.count():
-                deliver(batch, f"batch {batch_id}")
+                with settings.overridden(batch.sparkSession, adaptive):
+                    deliver(batch, f"batch {batch_id}")
         finally:
             batch.unpersist()
 

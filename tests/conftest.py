@@ -2,14 +2,15 @@ import os
 
 import pytest
 
+from shelfsight import settings
 from shelfsight.session import build_session
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import AS_IF_LARGE, session_settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("shelfsight-tests", settings)
+    session = build_session("shelfsight-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -43,7 +44,7 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the ways meant for large ones: no broadcasts, and salted keys."""
-    with session_settings(spark, AS_IF_LARGE):
+    with settings.overridden(spark, AS_IF_LARGE):
         yield
 
 

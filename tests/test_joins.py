@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.operators import joins
-from tests.support import assert_rows, frame, plan_of, session_settings
+from shelfsight.operators.links import Links
+from tests.support import assert_rows, frame, plan_of
 
 
 @pytest.fixture
@@ -35,7 +36,7 @@ def test_joins_that_keep_unmatched_partners_are_refused(rows, dictionary):
 
 
 def test_no_task_gets_all_copies_of_a_hot_row(spark, rows, dictionary, as_if_large):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup_join(rows, dictionary, "key", "left")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
@@ -43,7 +44,7 @@ def test_no_task_gets_all_copies_of_a_hot_row(spark, rows, dictionary, as_if_lar
 
 def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
     wordy = dictionary.withColumn("notes", F.array(F.struct(F.repeat(F.lit("x"), 1000))))
-    with session_settings(spark, {settings.BROADCAST_BYTES: "100000"}):
+    with settings.overridden(spark, {settings.BROADCAST_BYTES: "100000"}):
         assert "hashpartitioning" not in plan_of(joins.lookup_join(rows, dictionary, "key"))
         assert "BroadcastHashJoin" not in plan_of(joins.lookup_join(rows, wordy, "key"))
 
@@ -51,13 +52,16 @@ def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
 @pytest.mark.parametrize("condition", ["true", "key <> 'hot'", "false"])
 def test_a_split_dictionary_gives_a_plain_left_join(spark, rows, dictionary, condition):
     entries = dictionary.where(condition)
-    with session_settings(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
+    with settings.overridden(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
         joined = joins.dictionary_join(rows, entries, "key")
     assert_rows(joined, rows.join(entries, "key", "left").collect())
 
 
-def test_a_repeated_join_shuffles_only_the_other_side(rows, dictionary, as_if_large):
-    with joins.repeated_join(rows, "key") as join:
-        assert_rows(join(dictionary), rows.join(dictionary, "key").collect())
-        above_the_cache = plan_of(join(dictionary)).partition("InMemoryTableScan")[0]
-    assert "Exchange" not in above_the_cache and "Sort [" not in above_the_cache
+def test_joins_to_links_shuffle_only_the_other_side(rows, dictionary, as_if_large):
+    rows = rows.select(F.col("key").alias("user_id"), F.reverse("key").alias("isbn"))
+    with Links(rows) as links:
+        for key, join in (("user_id", links.with_users), ("isbn", links.with_books)):
+            partners = dictionary.withColumnRenamed("key", key)
+            assert_rows(join(partners), rows.join(partners, key).collect())
+            above_the_cache = plan_of(join(partners)).partition("InMemoryTableScan")[0]
+            assert "Exchange" not in above_the_cache and "Sort [" not in above_the_cache

@@ -5,9 +5,10 @@ from itertools import product
 
 import pytest
 
+from shelfsight import settings
 from shelfsight.operators.scoring import UntrainableError
 from shelfsight.plans.catalogue import QUERIES
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, session_settings, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sql_of
 
 WITH_SQL = [query for query in QUERIES.values() if sql_of(query)]
 
@@ -35,6 +36,7 @@ NEED_BOTH_CLASSES = {
     "tfidf_nb_train",
 }
 
+WITH_SUMMER_TIME = {"spark.sql.session.timeZone": "America/New_York"}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -45,7 +47,7 @@ def on_sample_tables(spark, query, folders):
 
 
 def on_odd_rows_as_if_large(spark, query, folders):
-    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
+    with settings.overridden(spark, AS_IF_LARGE | WITH_SUMMER_TIME):
         assert_matches_sql(query(spark, folders["odd"]), sql_of(query), folders["odd"])
 
 

@@ -15,8 +15,9 @@ def books_by_user(rows):
     return books
 
 
-@pytest.mark.parametrize("shortlist", [8, recommender.SHORTLIST])
+@pytest.mark.parametrize("shortlist", [8, 64])
 def test_picks_are_the_best_unread_books_by_brute_force(spark, odd_dir, monkeypatch, shortlist):
+    monkeypatch.setattr(recommender, "_SHORTLIST", shortlist)
     monkeypatch.setattr(recommender, "_STRETCH", 4)
     ratings = read_table(spark, odd_dir, "ratings")
     model = recommender.TasteModel.fit(ratings, n_groups=3, iterations=1)
@@ -27,7 +28,7 @@ def test_picks_are_the_best_unread_books_by_brute_force(spark, odd_dir, monkeypa
         unread = [row for row in ranked if row.taste == taste[user] and row.isbn not in read]
         expected += [(user, place, row.isbn, row.score) for place, row in enumerate(unread[:5], 1)]
     assert min(Counter(row[0] for row in expected).values()) < 5
-    assert_rows(model.recommend(5, shortlist), expected)
+    assert_rows(model.recommend(5), expected)
 
 
 def test_more_users_go_on_to_read_a_pick_than_a_bestseller(spark, data_dir):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfsight import settings
 from shelfsight.operators.count_model import CountModel
 from shelfsight.plans import streams_sql
 from shelfsight.sources import dumps, text_files
@@ -18,7 +19,6 @@ from tests import samples
 from tests.support import (
     assert_matches_sql,
     assert_rows,
-    session_settings,
     stopping_before_commit,
     write_files,
 )
@@ -107,7 +107,7 @@ JOBS = {
 
 @pytest.fixture
 def arrivals(spark, odd_dir, tmp_path):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings.overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield Arrivals(spark, odd_dir, tmp_path)
 
 

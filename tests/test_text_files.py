@@ -1,7 +1,8 @@
 import gzip
 
+from shelfsight import settings
 from shelfsight.sources import text_files
-from tests.support import assert_rows, frame, session_settings, write_files
+from tests.support import assert_rows, frame, write_files
 
 
 def test_lines_survive_a_trip_through_text_files(spark, output):
@@ -29,6 +30,6 @@ def test_encodings(spark, tmp_path):
 
 def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     files = {"a.txt": range(1, 301), "b.txt": range(301, 303), "c.txt": range(303, 2001)}
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = text_files.read_numbered_lines(spark, write_files(tmp_path, files))
     assert_rows(numbered, [(n, name, str(n)) for name, numbers in files.items() for n in numbers])
