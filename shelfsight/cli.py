@@ -5,7 +5,6 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsight.jobs import (
     classify,
@@ -16,11 +15,11 @@ from shelfsight.jobs import (
     ratings_report,
     user_totals,
 )
-from shelfsight.operators.scoring import UntrainableError
+from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.catalogue import QUERIES
 from shelfsight.session import build_session
 from shelfsight.sources import dumps, tables, text_files, versions
-from shelfsight.sources.corpus import label_lines
+from shelfsight.sources.corpus import training_lines
 from shelfsight.streaming import ingest
 from shelfsight.streaming import ratings as rating_streams
 from shelfsight.streaming import reviews as review_streams
@@ -29,6 +28,7 @@ Arguments = argparse.Namespace
 
 _OPTIONS = {
     "kind": {"choices": dumps.LAYOUTS, "help": "what the dump holds"},
+    "table": {"choices": ["users", "books"], "help": "what the dump holds"},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "a name shown by 'list'"},
     "--input": {"required": True, "help": "the files to read"},
     "--output": {"required": True, "help": "where the result is kept"},
@@ -41,156 +41,168 @@ _OPTIONS = {
     "--data-dir": {"required": True, "help": "a folder with each table as NAME.parquet"},
     "--start-from": {"help": "a Parquet table to begin with, if the output is still empty"},
     "--compat": {"action": "store_true", "help": "match the figures of earlier reports"},
+    "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--encoding": {"default": "UTF-8", "choices": ["UTF-8", "ISO-8859-1"]},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
 
-def _ratings_report(spark: SparkSession, args: Arguments) -> None:
+def _ratings_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on raw rating, user and book dumps."""
     answers = ratings_report.run(
         spark, args.ratings, args.users, args.books, args.output, args.compat, args.encoding
     )
-    answers["counts"].show()
-    answers["top_location"].show(truncate=False)
+    return answers["counts"]
 
 
-def _count_classifier(spark: SparkSession, args: Arguments) -> None:
+def _count_classifier(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and test Naive Bayes on the word counts of a folder of class files."""
-    classify.run_count_classifier(spark, args.input, args.output, args.compat).show()
+    return classify.run_count_classifier(spark, args.input, args.output, args.compat)
 
 
-def _tfidf_classifier(spark: SparkSession, args: Arguments) -> None:
+def _tfidf_classifier(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and test Naive Bayes on the TF-IDF features of a folder of class files."""
-    classify.run_tfidf_classifier(spark, args.input, args.output).show()
+    return classify.run_tfidf_classifier(spark, args.input, args.output)
 
 
-def _score(spark: SparkSession, args: Arguments) -> None:
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Classify each line of text files with a saved model."""
-    lines = text_files.read_numbered_lines(spark, args.input)
-    classify.score_documents(args.model, lines.withColumnRenamed("line", "text"), args.output)
+    documents = text_files.read_numbered_lines(spark, args.input).withColumnRenamed("line", "text")
+    return classify.score_documents(args.model, documents, args.output)
 
 
-def _load(spark: SparkSession, args: Arguments) -> None:
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a raw dump into a typed table and set its bad lines aside."""
     layout = dumps.LAYOUTS[args.kind]
     loaded = load.load_dump(spark, layout, args.input, args.output, args.compat, args.encoding)
-    loaded.lines.groupBy("status", "reason").count().show()
+    return _outcomes(loaded)
 
 
-def _load_corpus(spark: SparkSession, args: Arguments) -> None:
+def _load_corpus(spark: SparkSession, args: Arguments) -> DataFrame:
     """Unite a folder of class files into one labelled corpus."""
-    load.load_corpus(spark, args.input, args.output).groupBy("split", "label").count().show()
+    return load.load_corpus(spark, args.input, args.output).groupBy("split", "label").count()
 
 
-def _audit(spark: SparkSession, args: Arguments) -> None:
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count a raw dump's lines by file and verdict."""
     lines = text_files.read_numbered_lines(spark, args.input, args.encoding)
-    _publish(dumps.audit(lines, dumps.LAYOUTS[args.kind]), args.output)
+    return _publish(dumps.audit(lines, dumps.LAYOUTS[args.kind]), args)
 
 
-def _merge(spark: SparkSession, args: Arguments) -> None:
+def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a raw user or book dump into a stored table."""
-    layout = dumps.LAYOUTS[args.kind]
+    layout = dumps.LAYOUTS[args.table]
     if args.start_from and not versions.history(spark, args.output):
-        merge_dump.create_target(_read(spark, layout.kind, args.start_from), args.output)
+        merge_dump.create_target(_read(spark, args.table, args.start_from), args.output)
     lines = text_files.read_numbered_lines(spark, args.input, args.encoding)
-    merge_dump.merge_dump(lines, layout, args.output).groupBy("action").count().show()
+    return merge_dump.merge_dump(lines, layout, args.output).groupBy("action").count()
 
 
-def _enrich(spark: SparkSession, args: Arguments) -> None:
+def _enrich(spark: SparkSession, args: Arguments) -> DataFrame:
     """Join Parquet tables of ratings, users and books into one wide table."""
     inputs = (_read(spark, name, getattr(args, name)) for name in ("ratings", "users", "books"))
-    enriched_ratings.publish(*inputs, args.output)
+    return enriched_ratings.publish(*inputs, args.output)
 
 
-def _refresh_totals(spark: SparkSession, args: Arguments) -> None:
+def _refresh_totals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the new events of a rating feed into the stored per-user totals."""
     feed = _read(spark, "rating_feed", args.rating_feed)
-    user_totals.refresh(_read(spark, "ratings", args.ratings), feed, args.output)
+    return user_totals.refresh(_read(spark, "ratings", args.ratings), feed, args.output)
 
 
-def _update_model(spark: SparkSession, args: Arguments) -> None:
+def _update_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fold a folder of training files, once, into a stored count model."""
-    documents = label_lines(text_files.read_lines(spark, args.input))
     counts = f"{args.output}/counts"
-    model_update.learn(documents.where(F.col("split") == "train"), args.input, counts)
-    model_update.read_model(spark, counts).save(args.output)
+    model_update.learn(training_lines(text_files.read_lines(spark, args.input)), args.input, counts)
+    model = model_update.read_model(spark, counts)
+    model.save(args.output)
+    return model.class_table()
 
 
-def _query(spark: SparkSession, args: Arguments) -> None:
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
-    _publish(QUERIES[args.query](spark, args.data_dir), args.output)
+    return _publish(QUERIES[args.query](spark, args.data_dir), args)
 
 
-def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
+def _stream_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load raw dump files as they land."""
+    layout = dumps.LAYOUTS[args.kind]
     lines = text_files.stream_lines(spark, args.input, args.encoding)
-    ingest.start_ingest(lines, dumps.LAYOUTS[args.kind], args.output, args.every).awaitTermination()
+    ingest.start_ingest(lines, layout, args.output, args.every).awaitTermination()
+    return _outcomes(ingest.read_ingested(spark, layout, args.output))
 
 
-def _stream_histogram(spark: SparkSession, args: Arguments) -> None:
+def _stream_histogram(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a daily rating histogram current."""
     events = _events(spark, args)
     rating_streams.start_daily_histogram(events, args.output, args.every).awaitTermination()
+    return rating_streams.read_daily_histogram(spark, args.output)
 
 
-def _stream_locations(spark: SparkSession, args: Arguments) -> None:
+def _stream_locations(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the mean rating per location current."""
     inputs = _events(spark, args), _read(spark, "users", args.users)
     rating_streams.start_location_averages(*inputs, args.output, args.every).awaitTermination()
+    return rating_streams.read_location_averages(spark, args.output)
 
 
-def _stream_trends(spark: SparkSession, args: Arguments) -> None:
+def _stream_trends(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each author's ratings per sliding week current."""
     inputs = _events(spark, args), _read(spark, "books", args.books)
     rating_streams.start_author_trends(*inputs, args.output, args.every).awaitTermination()
+    return rating_streams.read_trending_authors(spark, args.output)
 
 
-def _stream_latest(spark: SparkSession, args: Arguments) -> None:
+def _stream_latest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each user's newest rating of each book."""
     events = _events(spark, args)
     rating_streams.start_latest_ratings(events, args.output, args.every).awaitTermination()
+    return rating_streams.read_latest_ratings(spark, args.output)
 
 
-def _stream_sessions(spark: SparkSession, args: Arguments) -> None:
+def _stream_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Group each user's arriving ratings into sessions."""
     rating_streams.start_sessions(_events(spark, args), args.output, args.every).awaitTermination()
+    return rating_streams.read_sessions(spark, args.output)
 
 
-def _stream_matches(spark: SparkSession, args: Arguments) -> None:
+def _stream_matches(spark: SparkSession, args: Arguments) -> DataFrame:
     """Match arriving reviews with their writers' ratings."""
     inputs = _reviews(spark, args), _events(spark, args)
     review_streams.start_matching(*inputs, args.output, args.every).awaitTermination()
+    return review_streams.read_matches(spark, args.output)
 
 
-def _stream_train(spark: SparkSession, args: Arguments) -> None:
-    """Keep a count model current as training files land."""
+def _stream_train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a count model current as training files land, and save it on catching up."""
     lines = text_files.stream_lines(spark, args.input)
     review_streams.start_training(lines, args.output, args.every).awaitTermination()
-    review_streams.read_trained_model(spark, args.output).save(args.output)
+    model = review_streams.read_trained_model(spark, args.output)
+    model.save(args.output)
+    return model.class_table()
 
 
-def _stream_score(spark: SparkSession, args: Arguments) -> None:
+def _stream_score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Classify arriving reviews with a saved model."""
     reviews = _reviews(spark, args)
     review_streams.start_scoring(reviews, args.model, args.output, args.every).awaitTermination()
+    return review_streams.read_predictions(spark, args.output)
 
 
-# Each command with its options. All of them also take --output.
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
+# Each command with its options. All of them also take --output, and return rows to preview.
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str]] = {
     "ratings-report": (_ratings_report, "--ratings --users --books --compat --encoding"),
     "count-classifier": (_count_classifier, "--input --compat"),
     "tfidf-classifier": (_tfidf_classifier, "--input"),
     "score": (_score, "--model --input"),
     "load": (_load, "kind --input --compat --encoding"),
     "load-corpus": (_load_corpus, "--input"),
-    "audit": (_audit, "kind --input --encoding"),
-    "merge": (_merge, "kind --input --start-from --encoding"),
+    "audit": (_audit, "kind --input --encoding --csv"),
+    "merge": (_merge, "table --input --start-from --encoding"),
     "enrich": (_enrich, "--ratings --users --books"),
     "refresh-totals": (_refresh_totals, "--ratings --rating-feed"),
     "update-model": (_update_model, "--input"),
-    "query": (_query, "query --data-dir"),
+    "query": (_query, "query --data-dir --csv"),
     "stream-ingest": (_stream_ingest, "kind --input --encoding --every"),
     "stream-histogram": (_stream_histogram, "--rating-feed --every"),
     "stream-locations": (_stream_locations, "--rating-feed --users --every"),
@@ -215,9 +227,13 @@ def _reviews(spark: SparkSession, args: Arguments) -> DataFrame:
     return tables.stream_parquet(spark, args.review_feed, tables.REVIEW_FEED)
 
 
-def _publish(rows: DataFrame, output: str) -> None:
-    with versions.publish(rows.sparkSession, output) as folder:
-        tables.write_table(rows, folder).show()
+def _outcomes(dump: dumps.LoadedDump) -> DataFrame:
+    return dump.lines.groupBy("status", "reason").count()
+
+
+def _publish(rows: DataFrame, args: Arguments) -> DataFrame:
+    with versions.publish(rows.sparkSession, args.output) as folder:
+        return (tables.write_csv if args.csv else tables.write_table)(rows, folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -241,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session(f"shelfsight {args.command}")
     try:
-        args.run(spark, args)
+        args.run(spark, args).show(truncate=40)
     except (UntrainableError, FileNotFoundError) as error:
         print(f"shelfsight: {error}", file=sys.stderr)
         return 1

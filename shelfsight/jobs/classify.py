@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsight.operators import evaluation
-from shelfsight.operators.count_model import CountModel
-from shelfsight.operators.tfidf_model import TfidfModel
+from shelfsight.models import evaluation
+from shelfsight.models.count_model import CountModel
+from shelfsight.models.files import saved_kind
+from shelfsight.models.tfidf_model import TfidfModel
 from shelfsight.sources import versions
 from shelfsight.sources.corpus import labeled_split, store_corpus, train_and_test
-from shelfsight.sources.model_files import saved_kind
 from shelfsight.sources.tables import write_table
 from shelfsight.sources.text_files import read_lines
 

@@ -21,15 +21,17 @@ def read_target(spark: SparkSession, layout: dumps.Layout, target: str) -> DataF
 
 
 def merge_dump(lines: DataFrame, layout: dumps.Layout, target: str) -> DataFrame:
-    """Merge numbered dump lines into the target by their first field, and return its new content.
+    """Merge numbered dump lines into the target by their key, and return its new content.
 
     Of several lines for one key, the last wins. The new ``table`` is published together with the
     parsed ``dump``, whose ``status=rejected`` folder is the quarantine. Until both are complete,
     readers see the old table. Merging a dump a second time changes no values.
     """
+    if layout.key is None:
+        raise ValueError(f"{layout.kind} have no key to be merged by")
     spark = lines.sparkSession
     stored = read_target(spark, layout, target).drop("action")
     with versions.publish(spark, target) as folder:
         changes = dumps.store(lines, layout, f"{folder}/dump").rows("line_id")
-        merged = upsert(stored, changes, key=stored.columns[0], sequence="line_id")
+        merged = upsert(stored, changes, layout.key, sequence="line_id")
         return write_table(merged, f"{folder}/table")

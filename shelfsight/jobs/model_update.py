@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.operators.count_model import (
+from shelfsight.models.count_model import (
     COUNT_COLUMNS,
     COUNTS_SCHEMA,
     CountModel,

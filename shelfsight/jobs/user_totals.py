@@ -7,7 +7,8 @@ The two are published together, so after a stop the job knows exactly what has b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.operators.ratings import add_up, avg_rating, rated, totals_by
+from shelfsight.functions.numbers import add_up
+from shelfsight.operators.ratings import avg_rating, rated, totals_by
 from shelfsight.sources import versions
 from shelfsight.sources.tables import write_table
 

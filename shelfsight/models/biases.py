@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.models.links import Links
 from shelfsight.operators.joins import lookup_join
-from shelfsight.operators.links import Links
 from shelfsight.operators.ratings import opinions
 from shelfsight.sources.scratch import materialize
 

@@ -15,12 +15,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.functions.numbers import total
+from shelfsight.functions.numbers import add_up, total
 from shelfsight.functions.text import COUNT_TOKENIZER, Tokenizer
-from shelfsight.operators.scoring import ClassScore, UntrainableError, classify
+from shelfsight.models.files import load_model, save_model
+from shelfsight.models.scoring import ClassScore, UntrainableError, classify
 from shelfsight.operators.tokens import beside_text
 from shelfsight.sources.corpus import CLASSES, labeled
-from shelfsight.sources.model_files import load_model, save_model
 from shelfsight.sources.scratch import materialize
 
 COUNTS_SCHEMA = "term STRING, n_0 BIGINT, n_1 BIGINT"
@@ -45,8 +45,7 @@ def count_terms(documents: DataFrame, tokenizer: Tokenizer = COUNT_TOKENIZER) ->
 
 def add_counts(counts: DataFrame) -> DataFrame:
     """Reduce the union of several tables of counts to one."""
-    sums = (F.sum(name).alias(name) for name in counts.columns if name != "term")
-    return counts.groupBy("term").agg(*sums)
+    return counts.groupBy("term").agg(*add_up(*counts.drop("term").columns))
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import at_precision, total
+from shelfsight.models.scoring import margin
 from shelfsight.operators.ranking import running_totals, top
-from shelfsight.operators.scoring import margin
 from shelfsight.sources.corpus import CLASSES, NEGATIVE, POSITIVE
 
 # Margins that agree to this many decimals count as equal.

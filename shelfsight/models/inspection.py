@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import at_precision, total
 from shelfsight.functions.text import TFIDF_TOKENIZER, Tokenizer
-from shelfsight.operators.count_model import CountModel
+from shelfsight.models.count_model import CountModel
+from shelfsight.models.tfidf_model import MIN_DF, inverse_document_frequency
 from shelfsight.operators.joins import dictionary_join
 from shelfsight.operators.ranking import top_per_group
-from shelfsight.operators.tfidf_model import MIN_DF, inverse_document_frequency
 from shelfsight.operators.tokens import bucket_frequencies, term_frequencies
 from shelfsight.sources.corpus import CLASSES, NEGATIVE, POSITIVE
 from shelfsight.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import TFIDF_TOKENIZER
-from shelfsight.operators.tfidf_model import MIN_DF, class_sizes, require_both_classes
+from shelfsight.models.tfidf_model import MIN_DF, class_sizes, require_both_classes
 from shelfsight.operators.tokens import beside_text, token_lists
 from shelfsight.sources.corpus import POSITIVE, labeled
 from shelfsight.sources.scratch import materialize

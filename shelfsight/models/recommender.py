@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.functions.numbers import total
+from shelfsight.models.links import Links
 from shelfsight.operators.joins import lookup_join
-from shelfsight.operators.links import Links
 from shelfsight.operators.ranking import running_totals, top, top_per_group
 from shelfsight.sources.scratch import materialize, materialize_as_table
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import total
 from shelfsight.functions.text import TFIDF_TOKENIZER, Tokenizer
+from shelfsight.models.files import load_model, save_model
+from shelfsight.models.scoring import ClassScore, UntrainableError, classify
 from shelfsight.operators.joins import dictionary_join
-from shelfsight.operators.scoring import ClassScore, UntrainableError, classify
 from shelfsight.operators.tokens import beside_text, bucket_frequencies, token_lists
 from shelfsight.sources.corpus import CLASSES, labeled
-from shelfsight.sources.model_files import load_model, save_model
 from shelfsight.sources.scratch import materialize
 
 N_BUCKETS = 1 << 20

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfsight.concurrency import run_together
 from shelfsight.functions.text import ALL_WORDS, COUNT_TOKENIZER, LENGTH_RULES, Tokenizer
-from shelfsight.operators import count_model, tfidf_model
-from shelfsight.operators.count_model import ClassTotals, CountModel
-from shelfsight.operators.evaluation import accuracy, accuracy_measures, is_correct
-from shelfsight.operators.tfidf_model import TfidfModel, TfidfWeights
+from shelfsight.models import count_model, tfidf_model
+from shelfsight.models.count_model import ClassTotals, CountModel
+from shelfsight.models.evaluation import accuracy, accuracy_measures, is_correct
+from shelfsight.models.tfidf_model import TfidfModel, TfidfWeights
 from shelfsight.sources.corpus import CLASSES, POSITIVE, labeled
 from shelfsight.sources.scratch import materialize
 

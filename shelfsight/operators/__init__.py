@@ -1 +1 @@
-"""Transformations and models that take DataFrames and return DataFrames."""
+"""Reports, joins and other transformations that take DataFrames and return DataFrames."""

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import age_band, decade, is_explicit, location_parts
+from shelfsight.functions.numbers import add_up
 from shelfsight.operators.joins import lookup_join
 from shelfsight.operators.ranking import running_totals, top, top_per_group
-from shelfsight.operators.ratings import add_up, avg_explicit, avg_rating, rated, with_totals
+from shelfsight.operators.ratings import avg_explicit, avg_rating, rated, with_totals
 
 
 def by_place(ratings: DataFrame, users: DataFrame) -> DataFrame:

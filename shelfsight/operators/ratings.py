@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import is_explicit, rating_kind
-from shelfsight.functions.numbers import total
+from shelfsight.functions.numbers import add_up, total
 from shelfsight.operators.joins import lookup_join, salted_join
 
 
@@ -45,11 +45,6 @@ def with_totals(listing: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
     return salted_join(listing, totals_by(ratings, key), key)
 
 
-def add_up(*amounts: str) -> list[Column]:
-    """Aggregates that sum columns under their own names."""
-    return [F.sum(amount).alias(amount) for amount in amounts]
-
-
 def avg_rating() -> Column:
     """Aggregate over totals: the mean rating, zeros included."""
     return F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("avg_rating")

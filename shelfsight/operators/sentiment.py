@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.functions.numbers import add_up
 from shelfsight.operators.joins import salted_join
-from shelfsight.operators.ratings import add_up, latest_per_pair, opinions
+from shelfsight.operators.ratings import latest_per_pair, opinions
 from shelfsight.sources.corpus import POSITIVE
 
 

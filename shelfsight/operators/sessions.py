@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import is_explicit
-from shelfsight.operators.ratings import add_up
+from shelfsight.functions.numbers import add_up
 
 SESSIONS_SCHEMA = (
     "user_id STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, "

@@ -6,10 +6,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.functions.numbers import total
+from shelfsight.functions.numbers import add_up, total
 from shelfsight.functions.text import ALL_WORDS, LENGTH_RULES
 from shelfsight.operators.joins import salted_join
-from shelfsight.operators.ratings import add_up, per_user, rated
+from shelfsight.operators.ratings import per_user, rated
 from shelfsight.sources.corpus import CLASSES, NEGATIVE, POSITIVE
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, and all but exact for small sets.

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.text import ALL_WORDS, COUNT_TOKENIZER
 from shelfsight.jobs import classify, model_update
-from shelfsight.operators import evaluation, inspection, sentiment, sketches, tokens, tuning
-from shelfsight.operators.count_model import CountModel
-from shelfsight.sources.corpus import distinct_reviews, label_lines, labeled_split
+from shelfsight.models import evaluation, inspection, tuning
+from shelfsight.models.count_model import CountModel
+from shelfsight.operators import sentiment, sketches, tokens
+from shelfsight.sources.corpus import distinct_reviews, labeled_split, training_lines
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table
 from shelfsight.sources.text_files import unpack_tables
@@ -128,8 +129,8 @@ def nb_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored count model after the newly delivered training files are folded in."""
     location = scratch_folder(spark, "count-model")
     model_update.initialize(_split(spark, data_dir, "train"), location)
-    delivered = label_lines(read_table(spark, data_dir, "review_lines"))
-    model_update.learn(delivered.where(F.col("split") == "train"), "review files", location)
+    delivered = training_lines(read_table(spark, data_dir, "review_lines"))
+    model_update.learn(delivered, "review files", location)
     return model_update.read_growth(spark, location)
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsight.operators import components, similarity, topics
-from shelfsight.operators.biases import BiasModel
+from shelfsight.models import topics
+from shelfsight.models.biases import BiasModel
+from shelfsight.models.recommender import TasteModel
+from shelfsight.operators import components, similarity
 from shelfsight.operators.ratings import opinions
-from shelfsight.operators.recommender import TasteModel
 from shelfsight.sources.tables import read_table, read_tables
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.operators.count_model import CountModel
+from shelfsight.models.count_model import CountModel
 from shelfsight.sources import dumps
 from shelfsight.sources.corpus import CLASSES, labeled_split
 from shelfsight.sources.scratch import scratch_folder

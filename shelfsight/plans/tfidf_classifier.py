@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.concurrency import run_together
 from shelfsight.functions.text import TFIDF_TOKENIZER
 from shelfsight.jobs import classify
-from shelfsight.operators import evaluation, inspection, tokens, tuning
-from shelfsight.operators.count_model import CountModel
-from shelfsight.operators.linear_model import LinearModel
-from shelfsight.operators.tfidf_model import N_BUCKETS, TfidfModel, TfidfWeights
+from shelfsight.models import evaluation, inspection, tuning
+from shelfsight.models.count_model import CountModel
+from shelfsight.models.linear_model import LinearModel
+from shelfsight.models.tfidf_model import N_BUCKETS, TfidfModel, TfidfWeights
+from shelfsight.operators import tokens
 from shelfsight.sources.corpus import distinct_reviews, labeled, labeled_split, train_and_test
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table, read_tables

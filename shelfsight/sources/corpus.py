@@ -37,6 +37,11 @@ def label_lines(
     )
 
 
+def training_lines(lines: DataFrame) -> DataFrame:
+    """The documents of the two training files."""
+    return label_lines(lines).where(F.col("split") == "train")
+
+
 def store_corpus(lines: DataFrame, folder: str) -> DataFrame:
     """Write the class files' documents in folders by split and label, and return them.
 

@@ -34,17 +34,28 @@ class Layout:
     header_word: str
     number_patterns: Mapping[str, str]
     allows_extra_fields: bool = True
+    key: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
 
-RATINGS = Layout("ratings", tables.RATINGS, "User-ID", {"book_rating": "-?[0-9]+([.][0-9]+)?"})
+RATINGS = Layout(
+    "ratings",
+    tables.RATINGS,
+    header_word="User-ID",
+    number_patterns={"book_rating": "-?[0-9]+([.][0-9]+)?"},
+)
 USERS = Layout(
-    "users", tables.USERS, "User-ID", {"age": "NULL|[0-9]{1,9}"}, allows_extra_fields=False
+    "users",
+    tables.USERS,
+    header_word="User-ID",
+    number_patterns={"age": "NULL|[0-9]{1,9}"},
+    allows_extra_fields=False,
+    key="user_id",
 )
-BOOKS = Layout("books", tables.BOOKS, "ISBN", {})
+BOOKS = Layout("books", tables.BOOKS, header_word="ISBN", number_patterns={}, key="isbn")
 
 LAYOUTS = {layout.kind: layout for layout in (RATINGS, USERS, BOOKS)}
 

@@ -1,6 +1,7 @@
 """The declared schemas, and readers for a folder that holds each table as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsight.sources import filesystem
 
@@ -74,3 +75,12 @@ def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder of CSV files, with lists as JSON, and return them from there."""
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    flat = rows.withColumns(lists)
+    dialect = {"header": True, "escape": '"'}
+    flat.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+    return rows.sparkSession.read.csv(folder, flat.schema, **dialect)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfsight.functions.numbers import add_up
 from shelfsight.operators.joins import salted_join
 from shelfsight.operators.ranking import top_per_group
-from shelfsight.operators.ratings import add_up, avg_rating, latest_per_pair, per_location
+from shelfsight.operators.ratings import avg_rating, latest_per_pair, per_location
 from shelfsight.operators.sessions import SESSIONS_SCHEMA, merge_sessions, sessionize
 from shelfsight.sources.versions import StoredTable
 from shelfsight.streaming.runner import deliver_batches

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfsight.functions.attributes import is_explicit
 from shelfsight.jobs import model_update
 from shelfsight.jobs.classify import load_classifier
-from shelfsight.operators.count_model import CountModel
-from shelfsight.sources.corpus import label_lines
+from shelfsight.models.count_model import CountModel
+from shelfsight.sources.corpus import training_lines
 from shelfsight.sources.versions import StoredTable
 from shelfsight.streaming import runner
 
@@ -28,8 +28,7 @@ def start_training(lines: DataFrame, output: str, every: str | None = None) -> S
     def deliver(batch: DataFrame, name: str) -> None:
         model_update.learn(batch, name, f"{output}/table")
 
-    training = label_lines(lines).where(F.col("split") == "train")
-    return runner.deliver_batches(training, deliver, output, every)
+    return runner.deliver_batches(training_lines(lines), deliver, output, every)
 
 
 def read_trained_model(spark: SparkSession, output: str) -> CountModel:

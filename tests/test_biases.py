@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from shelfsight.operators.biases import BiasModel
+from shelfsight.models.biases import BiasModel
 from shelfsight.operators.ratings import opinions
 from shelfsight.plans.discovery import predict_ratings
 from shelfsight.sources.tables import RATINGS, read_table

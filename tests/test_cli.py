@@ -1,11 +1,15 @@
+import csv
+from pathlib import Path
+
 import pytest
 
 from shelfsight.cli import main
 from shelfsight.plans import loading_sql, ratings_sql
 from shelfsight.plans.catalogue import QUERIES
 from shelfsight.sources import versions
+from shelfsight.sources.tables import SCHEMAS
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, write_files
+from tests.support import assert_matches_sql, assert_rows, run_sql, write_files
 
 
 def run(command):
@@ -28,6 +32,41 @@ def test_a_query_is_published(spark, odd_dir, output, capsys):
     assert_matches_sql(published(spark, output), ratings_sql.TOP_LOCATIONS, odd_dir)
 
 
+def test_csv_output_is_read_unchanged_by_other_tools(spark, odd_dir, output):
+    assert run(f"query rejected_dump_lines --data-dir {odd_dir} --csv --output {output}") == 0
+    lines = {}
+    for part in Path(versions.latest(spark, output)).glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as file:
+            lines |= {(row["kind"], row["line_id"]): row["line"] for row in csv.DictReader(file)}
+    rejected, _ = run_sql(loading_sql.REJECTED_DUMP_LINES, odd_dir)
+    assert lines == {(kind, str(line_id)): line for kind, line_id, _, line, _ in rejected}
+
+
+@pytest.mark.parametrize(
+    "command, shown",
+    [
+        ("ratings-report --ratings {0}/r.csv --users {0}/u.csv --books {0}/b.csv", "explicit"),
+        ("tfidf-classifier --input {0}", "0.6"),
+        ("load-corpus --input {0}", "train"),
+        ("enrich --ratings {ratings} --users {users} --books {books}", "Tides"),
+        ("query tokens_min_length --data-dir {1} --csv", '["'),
+        ("stream-ingest ratings --input {0}/r*.csv", "bad_number"),
+        ("stream-histogram --rating-feed {rating_feed}", "2024-"),
+        ("stream-locations --rating-feed {rating_feed} --users {users}", "porto"),
+        ("stream-trends --rating-feed {rating_feed} --books {books}", "Reed"),
+        ("stream-latest --rating-feed {rating_feed}", "2024-"),
+        ("stream-sessions --rating-feed {rating_feed}", "2024-"),
+        ("stream-matches --review-feed {review_feed} --rating-feed {rating_feed}", "2024-"),
+    ],
+)
+def test_a_command_previews_its_result(odd_dir, tmp_path, output, capsys, command, shown):
+    dumps = {"r.csv": samples.RATING_FILE, "u.csv": samples.USER_FILE, "b.csv": samples.BOOK_FILE}
+    files = write_files(tmp_path / "files", dumps | samples.CLASS_FILES)
+    tables = {name: f"{odd_dir}/{name}.parquet" for name in SCHEMAS}
+    assert run(f"{command.format(files, odd_dir, **tables)} --output {output}") == 0
+    assert shown in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("trainer", ["count-classifier", "update-model", "stream-train"])
 def test_the_output_of_any_training_command_can_score(spark, tmp_path, output, trainer):
     reviews = write_files(tmp_path / "reviews", samples.CLASS_FILES)

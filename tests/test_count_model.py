@@ -3,10 +3,10 @@ from itertools import permutations
 import pytest
 
 from shelfsight.functions.text import SPACE, Tokenizer
-from shelfsight.operators import evaluation
-from shelfsight.operators.count_model import CountModel
-from shelfsight.operators.scoring import UntrainableError
-from shelfsight.operators.tfidf_model import TfidfModel
+from shelfsight.models import evaluation
+from shelfsight.models.count_model import CountModel
+from shelfsight.models.scoring import UntrainableError
+from shelfsight.models.tfidf_model import TfidfModel
 from tests.samples import DOCUMENTS, TEST, TRAINING
 from tests.support import assert_rows, frame
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from shelfsight.jobs import classify, load, merge_dump, model_update, ratings_report, user_totals
-from shelfsight.operators.count_model import CountModel
-from shelfsight.operators.scoring import UntrainableError
+from shelfsight.models.count_model import CountModel
+from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.loading import load_labeled_corpus
 from shelfsight.plans.loading_sql import LABELED_CORPUS_WITHOUT_IDS
 from shelfsight.sources import dumps, tables, versions

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsight import settings
+from shelfsight.models.links import Links
 from shelfsight.operators import joins
-from shelfsight.operators.links import Links
 from tests.support import assert_rows, frame, plan_of
 
 

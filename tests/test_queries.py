@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from shelfsight import settings
-from shelfsight.operators.scoring import UntrainableError
+from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.catalogue import QUERIES
 from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sql_of
 

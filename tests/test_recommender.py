@@ -3,7 +3,7 @@ from itertools import islice
 
 import pytest
 
-from shelfsight.operators import recommender
+from shelfsight.models import recommender
 from shelfsight.sources.tables import read_table, read_tables
 from tests.support import assert_rows
 

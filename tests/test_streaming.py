@@ -9,19 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfsight import settings
-from shelfsight.operators.count_model import CountModel
+from shelfsight.models.count_model import CountModel
 from shelfsight.plans import streams_sql
 from shelfsight.sources import dumps, text_files
 from shelfsight.sources.corpus import labeled_split
 from shelfsight.sources.tables import SCHEMAS, read_table, stream_parquet
 from shelfsight.streaming import ingest, ratings, reviews
 from tests import samples
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    stopping_before_commit,
-    write_files,
-)
+from tests.support import assert_matches_sql, assert_rows, stopping_before_commit, write_files
 
 PIECES = 3
 

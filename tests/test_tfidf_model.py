@@ -5,9 +5,9 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import TFIDF_TOKENIZER
-from shelfsight.operators.linear_model import LinearModel
-from shelfsight.operators.scoring import UntrainableError
-from shelfsight.operators.tfidf_model import TfidfModel
+from shelfsight.models.linear_model import LinearModel
+from shelfsight.models.scoring import UntrainableError
+from shelfsight.models.tfidf_model import TfidfModel
 from shelfsight.operators.tokens import token_lists
 from shelfsight.plans.tfidf_classifier import tfidf_linear_classifier
 from shelfsight.sources.corpus import train_and_test

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shelfsight.operators.topics import discover_topics
+from shelfsight.models.topics import discover_topics
 from tests.samples import DOCUMENTS
 from tests.support import frame
 
