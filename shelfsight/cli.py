@@ -20,7 +20,7 @@ from shelfsight.plans.catalogue import QUERIES
 from shelfsight.session import build_session
 from shelfsight.sources import dumps, tables, text_files, versions
 from shelfsight.sources.corpus import training_lines
-from shelfsight.streaming import ingest
+from shelfsight.streaming import copies, ingest
 from shelfsight.streaming import ratings as rating_streams
 from shelfsight.streaming import reviews as review_streams
 
@@ -44,6 +44,7 @@ _OPTIONS = {
     "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--encoding": {"default": "UTF-8", "choices": ["UTF-8", "ISO-8859-1"]},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--forget-after": {"help": "if files land in order of receipt: keep ids only this long"},
 }
 
 
@@ -204,14 +205,14 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str]]
     "update-model": (_update_model, "--input"),
     "query": (_query, "query --data-dir --csv"),
     "stream-ingest": (_stream_ingest, "kind --input --encoding --every"),
-    "stream-histogram": (_stream_histogram, "--rating-feed --every"),
-    "stream-locations": (_stream_locations, "--rating-feed --users --every"),
-    "stream-trends": (_stream_trends, "--rating-feed --books --every"),
+    "stream-histogram": (_stream_histogram, "--rating-feed --every --forget-after"),
+    "stream-locations": (_stream_locations, "--rating-feed --users --every --forget-after"),
+    "stream-trends": (_stream_trends, "--rating-feed --books --every --forget-after"),
     "stream-latest": (_stream_latest, "--rating-feed --every"),
-    "stream-sessions": (_stream_sessions, "--rating-feed --every"),
+    "stream-sessions": (_stream_sessions, "--rating-feed --every --forget-after"),
     "stream-matches": (_stream_matches, "--review-feed --rating-feed --every"),
     "stream-train": (_stream_train, "--input --every"),
-    "stream-score": (_stream_score, "--model --review-feed --every"),
+    "stream-score": (_stream_score, "--model --review-feed --every --forget-after"),
 }
 
 
@@ -220,11 +221,16 @@ def _read(spark: SparkSession, table: str, location: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, args: Arguments) -> DataFrame:
-    return tables.stream_parquet(spark, args.rating_feed, tables.RATING_FEED)
+    return _bounded(tables.stream_parquet(spark, args.rating_feed, tables.RATING_FEED), args)
 
 
 def _reviews(spark: SparkSession, args: Arguments) -> DataFrame:
-    return tables.stream_parquet(spark, args.review_feed, tables.REVIEW_FEED)
+    return _bounded(tables.stream_parquet(spark, args.review_feed, tables.REVIEW_FEED), args)
+
+
+def _bounded(feed: DataFrame, args: Arguments) -> DataFrame:
+    horizon = getattr(args, "forget_after", None)
+    return copies.forget_after(feed, horizon) if horizon else feed
 
 
 def _outcomes(dump: dumps.LoadedDump) -> DataFrame:

@@ -33,26 +33,38 @@ def run(
             lines = read_lines(spark, source, encoding)
             return dumps.store(lines, layout, f"{folder}/inputs/{layout.kind}", compat).rows()
 
-        def write(**answers: DataFrame) -> dict[str, DataFrame]:
-            steps = (partial(write_table, answers[name], f"{folder}/{name}") for name in answers)
-            return dict(zip(answers, run_together(spark, *steps)))
-
         ratings, users, books = run_together(
             spark,
             partial(load, dumps.RATINGS, rating_files),
             partial(load, dumps.USERS, user_files),
             partial(load, dumps.BOOKS, book_files),
         )
-        answers = write(
-            histogram=reports.histogram(ratings),
-            location=reports.per_location(ratings, users),
-            user=reports.per_user(ratings),
-            author=reports.per_author(ratings, books),
-        )
-        return answers | write(
-            counts=reports.counts_by_kind(answers["histogram"]),
-            top_location=reports.busiest_locations(answers["location"]),
+        by_value, by_user, by_book = run_together(
+            spark,
+            partial(_answers_by_value, ratings, folder),
+            partial(_answers_by_user, ratings, users, folder),
+            partial(_answers_by_book, ratings, books, folder),
         )
+        return by_value | by_user | by_book
+
+
+# The ratings are aggregated once per column. Further answers derive from those already written.
+def _answers_by_value(ratings: DataFrame, folder: str) -> dict[str, DataFrame]:
+    histogram = write_table(reports.histogram(ratings), f"{folder}/histogram")
+    counts = write_table(reports.counts_by_kind(histogram), f"{folder}/counts")
+    return {"counts": counts, "histogram": histogram}
+
+
+def _answers_by_user(ratings: DataFrame, users: DataFrame, folder: str) -> dict[str, DataFrame]:
+    totals = write_table(reports.totals_by(ratings, "user_id"), f"{folder}/user")
+    locations = write_table(reports.locate_totals(totals, users), f"{folder}/location")
+    busiest = write_table(reports.busiest_locations(locations), f"{folder}/top_location")
+    counts = totals.select("user_id", "n_ratings")
+    return {"user": counts, "location": locations, "top_location": busiest}
+
+
+def _answers_by_book(ratings: DataFrame, books: DataFrame, folder: str) -> dict[str, DataFrame]:
+    return {"author": write_table(reports.per_author(ratings, books), f"{folder}/author")}
 
 
 def as_one_table(answers: Mapping[str, DataFrame]) -> DataFrame:

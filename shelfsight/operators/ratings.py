@@ -91,8 +91,13 @@ def per_author(ratings: DataFrame, books: DataFrame) -> DataFrame:
 
 def per_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Sum, number and mean of the ratings made by the users of each whole location string."""
+    return locate_totals(totals_by(ratings, "user_id"), users)
+
+
+def locate_totals(user_totals: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`per_location` from totals per user that are already at hand."""
     return (
-        with_totals(users.select("user_id", "location"), ratings, "user_id")
+        salted_join(users.select("user_id", "location"), user_totals, "user_id")
         .groupBy("location")
         .agg(*add_up("rating_sum", "n_ratings"), avg_rating())
     )

@@ -4,6 +4,7 @@ Each ``start_*`` function takes streaming DataFrames and an output location, und
 its ``checkpoint`` and its ``table``; the matching ``read_*`` function returns the table's content.
 Started again on the same location, a job resumes without losing or doubling anything.
 
-Events count however late they come, so there are no watermarks. Results do not depend on the
-order of arrival or on how the input falls into micro-batches.
+Events count however late they come. Results do not depend on the order of arrival or on how the
+input falls into micro-batches. For feeds that do arrive in order, ``copies.forget_after`` bounds
+the state that this takes.
 """

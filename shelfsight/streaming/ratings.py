@@ -14,6 +14,7 @@ from shelfsight.operators.ranking import top_per_group
 from shelfsight.operators.ratings import avg_rating, latest_per_pair, per_location
 from shelfsight.operators.sessions import SESSIONS_SCHEMA, merge_sessions, sessionize
 from shelfsight.sources.versions import StoredTable
+from shelfsight.streaming.copies import first_copies
 from shelfsight.streaming.runner import deliver_batches
 
 LATE_AFTER_HOURS = 24
@@ -22,7 +23,8 @@ TREND_DAYS = 7
 
 def _new_events(events: DataFrame, *needed: str) -> DataFrame:
     """The first copy of each event that has a rating and all the needed columns."""
-    return events.select("event_id", "book_rating", *needed).dropna().dropDuplicates(["event_id"])
+    columns = ["book_rating", *needed]
+    return first_copies(events.dropna(subset=columns), "event_id", *columns)
 
 
 def start_daily_histogram(

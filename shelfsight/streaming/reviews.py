@@ -11,6 +11,7 @@ from shelfsight.models.count_model import CountModel
 from shelfsight.sources.corpus import training_lines
 from shelfsight.sources.versions import StoredTable
 from shelfsight.streaming import runner
+from shelfsight.streaming.copies import first_copies
 
 # A review and a rating belong together if they were made at most this far apart.
 MATCH_WITHIN_SECONDS = 3600
@@ -46,7 +47,7 @@ def start_scoring(
     def deliver(batch: DataFrame, name: str) -> None:
         table.upsert(model.predict(batch), name)
 
-    new_reviews = reviews.select("review_id", "isbn", "text").dropDuplicates(["review_id"])
+    new_reviews = first_copies(reviews, "review_id", "isbn", "text")
     return runner.deliver_batches(new_reviews, deliver, output, every)
 
 
@@ -68,22 +69,16 @@ def start_matching(
     it can match. A busy pair of user and book is thus spread over many keys, and each row is
     compared only with those near it in time.
     """
-    ratings = (
-        events.select("event_id", "user_id", "isbn", "book_rating", "rated_at")
-        .dropna()
-        .where(is_explicit(F.col("book_rating")))
-        .dropDuplicates(["event_id"])
-        .withColumn("slot", _slot("rated_at"))
-    )
-    postings = (
-        reviews.select("review_id", "user_id", "isbn", "posted_at")
-        .dropna()
-        .dropDuplicates(["review_id"])
-        .withColumn("slot", F.explode(F.sequence(_slot("posted_at") - 1, _slot("posted_at") + 1)))
-    )
+    pair = ["user_id", "isbn"]
+    events = events.dropna(subset=[*pair, "rated_at"]).where(is_explicit(F.col("book_rating")))
+    reviews = reviews.dropna(subset=[*pair, "posted_at"])
+    ratings = first_copies(events, "event_id", *pair, "book_rating", "rated_at")
+    postings = first_copies(reviews, "review_id", *pair, "posted_at")
+    nearby_slots = F.explode(F.sequence(_slot("posted_at") - 1, _slot("posted_at") + 1))
     limit = F.make_dt_interval(secs=F.lit(MATCH_WITHIN_SECONDS))
     matches = (
-        postings.join(ratings, ["user_id", "isbn", "slot"])
+        postings.withColumn("slot", nearby_slots)
+        .join(ratings.withColumn("slot", _slot("rated_at")), [*pair, "slot"])
         .where(F.abs(F.col("rated_at") - F.col("posted_at")) <= limit)
         .drop("slot")
     )

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfsight import settings
 
-# Without a watermark, state grows with the stream. RocksDB keeps it on the executors' disks rather
-# than their heaps, and uploads only each batch's changes to the checkpoint.
+# State may grow with the stream. RocksDB keeps it on the executors' disks rather than their heaps,
+# and uploads only each batch's changes to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,7 +1,9 @@
 """Streams that arrive in shuffled pieces, with restarts and a crash, end where a batch would."""
 
+import os
 import random
 import tempfile
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +15,16 @@ from shelfsight.models.count_model import CountModel
 from shelfsight.plans import streams_sql
 from shelfsight.sources import dumps, text_files
 from shelfsight.sources.corpus import labeled_split
-from shelfsight.sources.tables import SCHEMAS, read_table, stream_parquet
-from shelfsight.streaming import ingest, ratings, reviews
+from shelfsight.sources.tables import RATING_FEED, SCHEMAS, read_table, stream_parquet
+from shelfsight.streaming import copies, ingest, ratings, reviews
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, stopping_before_commit, write_files
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    stopping_before_commit,
+    write_files,
+)
 
 PIECES = 3
 
@@ -136,6 +144,26 @@ def test_a_batch_that_was_stopped_while_being_stored_is_not_lost(spark, odd_dir,
     assert_matches_sql(read(spark, output), expected, odd_dir)
 
 
+def test_forgetting_old_ids_bounds_the_state_and_keeps_late_events(spark, tmp_path, output):
+    def event(number, made):
+        return number, "u", "b", 5.0, datetime(2024, made, 1), datetime(2024, number, 1)
+
+    on_time = [[event(month, month)] for month in range(1, 5)]
+    old_copy, recent_copy, late = event(1, 1), event(4, 4), event(5, made=1)
+    (tmp_path / "feed").mkdir()
+    for number, rows in enumerate([*on_time, [old_copy, recent_copy, late]]):
+        pq.write_table(arrow_table(rows, RATING_FEED), tmp_path / "feed" / f"part-{number}")
+        os.utime(tmp_path / "feed" / f"part-{number}", (number + 1, number + 1))
+
+    feed = stream_parquet(spark, str(tmp_path / "feed"), RATING_FEED, files_per_batch=1)
+    query = ratings.start_daily_histogram(copies.forget_after(feed, "7 days"), output)
+    query.awaitTermination()
+    assert min(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
+    punctual = [(date(2024, month, 1), 5.0, 1, 0) for month in (2, 3, 4)]
+    histogram = ratings.read_daily_histogram(spark, output)
+    assert_rows(histogram, [(date(2024, 1, 1), 5.0, 2, 1), *punctual])
+
+
 def test_a_running_job_picks_up_text_files_as_they_land(spark, tmp_path, output):
     settings_before = spark.conf.getAll
     landing = write_files(tmp_path / "landing", {})
