@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.jobs import (
@@ -264,7 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"shelfsight {args.command}")
     try:
         args.run(spark, args).show(truncate=40)
-    except (UntrainableError, FileNotFoundError) as error:
+    except (UntrainableError, FileNotFoundError, AnalysisException) as error:
         print(f"shelfsight: {error}", file=sys.stderr)
         return 1
     published = versions.history(spark, args.output)

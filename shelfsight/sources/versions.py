@@ -3,7 +3,7 @@
 Each run writes a fresh folder and then creates one empty marker file that names it::
 
     output/v00000002-9f3c51aa/...
-    output/_commits/v00000002-9f3c51aa~TAG
+    output/_commits/v00000002-9f3c51aa[@TAG]
 
 Readers go by the markers, so a run that stops early leaves the previous version in force and its
 own folder unseen. Nothing is renamed, overwritten or deleted, which makes this safe on object
@@ -32,7 +32,7 @@ class Version:
 
 def history(spark: SparkSession, output: str) -> list[Version]:
     """The complete versions of an output, oldest first."""
-    markers = (name.partition("~") for name in filesystem.list_names(spark, f"{output}/_commits"))
+    markers = (name.partition("@") for name in filesystem.list_names(spark, f"{output}/_commits"))
     return [Version(f"{output}/{name}", unquote(tag)) for name, _, tag in markers]
 
 
@@ -52,7 +52,8 @@ def publish(spark: SparkSession, output: str, tag: str = "") -> Iterator[str]:
     yield f"{output}/{name}"
     if history(spark, output) != before:
         raise RuntimeError(f"another writer changed {output} meanwhile; run the job again")
-    filesystem.create_file(spark, f"{output}/_commits/{name}~{quote(tag, safe='')}")
+    marker = f"{name}@{quote(tag, safe='')}" if tag else name
+    filesystem.create_file(spark, f"{output}/_commits/{marker}")
 
 
 _WHOLE, _CHANGES = "whole-", "changes-"

@@ -1,5 +1,9 @@
 """Dropping the rows of a feed that are delivered more than once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +13,24 @@ _ARRIVAL = "_arrival"
 def first_copies(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     """The key and some columns of the first row with each key. The keys are kept as state."""
     identity = [key, _ARRIVAL] if _ARRIVAL in feed.columns else [key]
-    return feed.select(*identity, *columns).dropDuplicates(identity).drop(_ARRIVAL)
+    rows = thin_out(feed.select(*identity, *columns), key)
+    return rows.dropDuplicates(identity).drop(_ARRIVAL)
+
+
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` shuffles every row. A sender that repeats one event without end
+    would otherwise flood the single task that owns its key.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            _, first_positions = np.unique(codes, return_index=True)
+            yield batch.take(first_positions)
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
 
 
 def forget_after(feed: DataFrame, horizon: str) -> DataFrame:

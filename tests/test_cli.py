@@ -46,7 +46,6 @@ def test_csv_output_is_read_unchanged_by_other_tools(spark, odd_dir, output):
     "command, shown",
     [
         ("ratings-report --ratings {0}/r.csv --users {0}/u.csv --books {0}/b.csv", "explicit"),
-        ("tfidf-classifier --input {0}", "0.6"),
         ("load-corpus --input {0}", "train"),
         ("enrich --ratings {ratings} --users {users} --books {books}", "Tides"),
         ("query tokens_min_length --data-dir {1} --csv", '["'),
@@ -96,7 +95,23 @@ def test_totals_are_refreshed(spark, odd_dir, output):
     assert_matches_sql(published(spark, output, "totals"), loading_sql.REFRESH_USER_TOTALS, odd_dir)
 
 
-def test_unusable_training_files_end_in_a_plain_message(spark, tmp_path, output, capsys):
+def test_a_stream_is_scored_with_a_tfidf_model(odd_dir, tmp_path, output, capsys):
+    reviews = write_files(tmp_path / "reviews", samples.CLASS_FILES)
+    assert run(f"tfidf-classifier --input {reviews} --output {tmp_path}/trained") == 0
+    inputs = f"--model {tmp_path}/trained --review-feed {odd_dir}/review_feed.parquet"
+    assert run(f"stream-score {inputs} --output {output}") == 0
+    assert "score_1" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("count-classifier --input {}", "class 0 has no training tokens"),
+        ("load users --input {}/missing.csv", "does not exist"),
+        ("score --model {0}/missing --input {0}", "holds no complete output"),
+    ],
+)
+def test_unusable_input_ends_in_a_plain_message(spark, tmp_path, output, capsys, command, message):
     reviews = write_files(tmp_path / "reviews", {"train_pos.txt": ["fun"]})
-    assert run(f"count-classifier --input {reviews} --output {output}") == 1
-    assert "class 0 has no training tokens" in capsys.readouterr().err
+    assert run(f"{command.format(reviews)} --output {output}") == 1
+    assert message in capsys.readouterr().err

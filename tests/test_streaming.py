@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.models.count_model import CountModel
@@ -144,6 +145,14 @@ def test_a_batch_that_was_stopped_while_being_stored_is_not_lost(spark, odd_dir,
     assert_matches_sql(read(spark, output), expected, odd_dir)
 
 
+def test_endless_copies_are_thinned_out_before_any_shuffle(spark):
+    key = F.when(F.col("id") < 10, F.col("id") + 2**60).when(F.col("id") % 2 == 0, -1)
+    flood = spark.range(0, 100_000, numPartitions=2).select(key.alias("event_id"))
+    kept = [row.event_id for row in copies.thin_out(flood, "event_id").collect()]
+    assert set(kept) == {None, -1, *range(2**60, 2**60 + 10)}
+    assert len(kept) < 100
+
+
 def test_forgetting_old_ids_bounds_the_state_and_keeps_late_events(spark, tmp_path, output):
     def event(number, made):
         return number, "u", "b", 5.0, datetime(2024, made, 1), datetime(2024, number, 1)

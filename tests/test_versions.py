@@ -35,7 +35,7 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, output):
 def test_each_delivery_counts_once_however_the_table_is_compacted(spark, output, max_parts):
     table = versions.StoredTable(spark, output, SCHEMA, added, max_parts)
     assert_rows(table.read(), [])
-    names = ["a", "file:/b ~%", "a", "c" * 500, "d", "file:/b ~%", "c" * 500]
+    names = ["a", "file:/b @%", "a", "c" * 500, "d", "file:/b @%", "c" * 500]
     for name in names:
         table.upsert(frame(spark, [(name, 1), (None, 10)], SCHEMA), name)
     assert_rows(table.read(), [(None, 40), *((name, 1) for name in set(names))])
