@@ -216,9 +216,9 @@ def predict_with_each(
     tokenizer = models[0].tokenizer
     if compat or any(model.tokenizer != tokenizer for model in models):
         tokenizer = tokenizer.any_length()
-    occurrences = documents.select(
-        *beside_text(documents),
-        F.explode_outer(tokenizer.tokens("text")).alias("term"),
-        F.lit(1).alias("tf"),
-    )
-    return classify(occurrences, models[0].counts, "term", variants)
+    term = F.explode_outer(tokenizer.tokens("text")).alias("term")
+
+    def expand(texts: DataFrame) -> DataFrame:
+        return texts.select(*beside_text(texts), term, F.lit(1).alias("tf"))
+
+    return classify(documents, expand, models[0].counts, "term", variants)

@@ -1,6 +1,7 @@
 """Reports that explain what the classifiers have learned and what they miss."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,13 @@ from shelfsight.sources.scratch import materialize
 FEATURE_SIZES = (1 << 14, 1 << 16, 1 << 18, 1 << 20, 1 << 22)
 
 
+def _look_up_bags(documents: DataFrame, tokenizer: Tokenizer, terms: DataFrame) -> DataFrame:
+    """Each document's distinct terms with their count ``tf`` and their row of ``terms``, if any."""
+    return dictionary_join(documents, partial(term_frequencies, tokenizer=tokenizer), terms, "term")
+
+
 def term_contributions(model: CountModel, documents: DataFrame) -> DataFrame:
     """What each distinct term of a document adds to the score of either ``candidate`` class."""
-    bags = term_frequencies(documents.select("doc_id", "text"), model.tokenizer)
     per_class = (
         F.struct(
             F.lit(float(label)).alias("candidate"),
@@ -32,7 +37,7 @@ def term_contributions(model: CountModel, documents: DataFrame) -> DataFrame:
         for label in CLASSES
     )
     return (
-        dictionary_join(bags, model.vocabulary(), "term")
+        _look_up_bags(documents.select("doc_id", "text"), model.tokenizer, model.vocabulary())
         .select("doc_id", F.inline(F.array(*per_class)))
         .withColumn("loglik", F.col("tf") * F.ln("prob"))
     )
@@ -66,9 +71,8 @@ def vocabulary_coverage(model: CountModel, documents: DataFrame) -> DataFrame:
         .when(in_negative, "negative_only")
         .otherwise("unseen")
     )
-    bags = term_frequencies(documents, model.tokenizer.any_length())
     return (
-        dictionary_join(bags, model.vocabulary(), "term")
+        _look_up_bags(documents, model.tokenizer.any_length(), model.vocabulary())
         .withColumn("status", status)
         .groupBy("label", "status")
         .agg(
@@ -129,9 +133,8 @@ def keywords(
         .agg(idf.alias("idf"))
         .where(F.col("idf") > 0)
     )
-    bags = term_frequencies(documents.select("doc_id", "text"), tokenizer)
     weighted = (
-        dictionary_join(bags, telling_terms, "term")
+        _look_up_bags(documents.select("doc_id", "text"), tokenizer, telling_terms)
         .where(F.col("idf").isNotNull())
         .select("doc_id", "term", (F.col("tf") * F.col("idf")).alias("weight"))
     )

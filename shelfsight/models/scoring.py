@@ -1,6 +1,6 @@
 """Scoring documents with two-class Naive Bayes models that are kept as tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import total
 from shelfsight.operators.joins import dictionary_join
+from shelfsight.operators.tokens import beside_text
 from shelfsight.sources.corpus import CLASSES
 
 # Scores this close, relative to their size, differ only by the order in which they were summed.
@@ -32,16 +33,19 @@ class ClassScore:
 
 
 def classify(
-    occurrences: DataFrame, table: DataFrame, feature: str, variants: Sequence[Sequence[ClassScore]]
+    documents: DataFrame,
+    expand: Callable[[DataFrame], DataFrame],
+    table: DataFrame,
+    feature: str,
+    variants: Sequence[Sequence[ClassScore]],
 ) -> DataFrame:
     """Score documents under one or more variants of a model, all in a single pass.
 
-    ``occurrences`` has the ``feature``, its count ``tf``, and columns that identify the document;
-    a document without features has one row with a null feature. The result has those identifying
-    columns, the ``variant``'s index, ``score_0``, ``score_1`` and the ``prediction``, which is the
-    class with the higher score and 0 on a tie.
+    ``expand`` replaces a document's ``text`` with rows of the ``feature`` and its count ``tf``, or
+    with one row of nulls if it has none. In the result, ``text`` has given way to the ``variant``'s
+    index, ``score_0``, ``score_1`` and the ``prediction``: the class that scores higher, else 0.
     """
-    document = [name for name in occurrences.columns if name not in (feature, "tf")]
+    document = beside_text(documents)
     scores = {
         f"_score_{index}_{label}": variant[label]
         for index, variant in enumerate(variants)
@@ -59,7 +63,7 @@ def classify(
 
     is_positive = margin() > F.abs("score_0") * _TIE_TOLERANCE
     return (
-        dictionary_join(occurrences, amounts, feature)
+        dictionary_join(documents, expand, amounts, feature)
         .groupBy(*document)
         .agg(*(summed(name, score) for name, score in scores.items()))
         .select(*document, F.inline(F.array(*map(unstacked, range(len(variants))))))

@@ -9,6 +9,7 @@ yields both the weights and the classifier.
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ class TfidfWeights:
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` with one row per ``bucket`` and its ``weight``, zeros included."""
-        weighted = dictionary_join(self.hashed(documents), self.idf_table().drop("df"), "bucket")
+        weighted = dictionary_join(documents, self.hashed, self.idf_table().drop("df"), "bucket")
         weight = F.col("tf") * F.coalesce("idf", self.idf(F.lit(0)))
         return weighted.select(*beside_text(documents), "bucket", weight.alias("weight"))
 
@@ -192,4 +193,5 @@ def predict_with_each(models: Sequence[TfidfModel], documents: DataFrame) -> Dat
     """Apply, in one pass, models that differ only in ``min_df``; ``variant`` is their index."""
     weights = models[0].weights
     variants = [[model.class_score(label) for label in CLASSES] for model in models]
-    return classify(weights.hashed(documents, keep_empty=True), weights.buckets, "bucket", variants)
+    expand = partial(weights.hashed, keep_empty=True)
+    return classify(documents, expand, weights.buckets, "bucket", variants)

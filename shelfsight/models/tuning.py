@@ -22,6 +22,12 @@ from shelfsight.sources.corpus import CLASSES, POSITIVE, labeled
 from shelfsight.sources.scratch import materialize
 
 
+def _kept_tokens_only(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Store the texts without the tokens that the model ignores, to be read again cheaply."""
+    text = F.array_join(tokenizer.tokens("text"), " ").alias("text")
+    return materialize(documents.select("doc_id", "label", text))
+
+
 def cross_validate(
     documents: DataFrame, n_folds: int = 5, tokenizer: Tokenizer = COUNT_TOKENIZER
 ) -> DataFrame:
@@ -30,7 +36,7 @@ def cross_validate(
     Every labelled document belongs to one fold, its ``doc_id`` modulo ``n_folds``.
     """
     fold = F.pmod("doc_id", F.lit(n_folds)).cast("int").alias("fold")
-    folded = labeled(documents).select("doc_id", fold, "label", "text")
+    folded = _kept_tokens_only(labeled(documents), tokenizer).select("*", fold)
     columns = [[f"n_{label}_without_{i}" for label in CLASSES] for i in range(n_folds)]
     outside_each_fold = (
         F.count_if((F.col("label") == label) & (F.col("fold") != i)).alias(columns[i][label])
@@ -113,12 +119,8 @@ def self_train(
     ones (``doc_id``, ``text``) as its predecessor classified them. One row per model tells how
     many unlabelled documents it calls positive, and how many test documents it gets right.
     """
-    # Every iteration reads these texts, so the tokens that the model ignores are removed once.
-    documents = materialize(
-        labeled(test)
-        .unionByName(unlabeled.select("doc_id", "text"), allowMissingColumns=True)
-        .select("doc_id", "label", F.array_join(COUNT_TOKENIZER.tokens("text"), " ").alias("text"))
-    )
+    both = labeled(test).unionByName(unlabeled.select("doc_id", "text"), allowMissingColumns=True)
+    documents = _kept_tokens_only(both, COUNT_TOKENIZER)
     is_unlabeled = F.col("label").isNull()
     unlabeled = documents.where(is_unlabeled).drop("label")
     model = first_model = CountModel.fit(training)

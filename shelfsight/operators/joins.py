@@ -7,7 +7,7 @@ of a plain join.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -61,13 +61,17 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
         """Find the keys of a table that are too frequent for one task."""
         spark = rows.sparkSession
-        needed = F.ceil(F.col("n_rows") / settings.rows_per_key(spark))
+        fraction = _sampled_fraction(spark)
+        needed = F.ceil(F.col("count") / fraction / settings.rows_per_key(spark))
         # More salts than partitions even out the salts that hash to the same partition.
         n_salts = F.least(needed, F.lit(8 * settings.fixed_partitions(spark))).cast("int")
         hot_keys = (
-            _estimate_frequencies(rows.select(F.xxhash64(key).alias("_hash")))
+            rows.select(key)
+            .sample(fraction, seed=0)
+            .groupBy(F.xxhash64(key).alias("_hash"))
+            .count()
             .where(needed > 1)
-            .orderBy(F.desc("n_rows"))
+            .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
             .select("_hash", n_salts.alias("_n_salts"))
             .toArrow()
@@ -129,26 +133,25 @@ def lookup_join(
     return salting.deal(rows).join(partners, salting.join_columns, how).drop("_salt")
 
 
-def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """Left-join tokens to a stored table that has one row per key.
+def dictionary_join(
+    documents: DataFrame, expand: Callable[[DataFrame], DataFrame], dictionary: DataFrame, key: str
+) -> DataFrame:
+    """Expand documents into tokens, and left-join those to a stored table with one row per key.
 
-    A dictionary too large to broadcast is cut in two. The entries of the commonest keys, which
-    make up most of any text, are broadcast. Only the rows of the other keys are shuffled.
+    A dictionary too large to broadcast is cut in two. The entries of the keys that are commonest
+    in a sample of the documents, and make up most of any text, are broadcast. Only the tokens with
+    other keys are shuffled.
     """
+    tokens = expand(documents)
     if fits_broadcast(dictionary):
-        return rows.join(F.broadcast(dictionary), key, "left")
-    is_short = F.octet_length(F.col(key).cast("string")) <= _MAX_COMMON_KEY_BYTES
-    frequencies = materialize(_estimate_frequencies(rows.select(key).where(is_short)))
-    # At most k keys can each hold a k-th of the rows.
-    threshold = frequencies.agg(total("n_rows")).first()[0] / _MAX_COMMON_KEYS
-    common_keys = frequencies.where(F.col("n_rows") >= threshold).select(
-        key, F.lit(True).alias("_is_common")
-    )
+        return tokens.join(F.broadcast(dictionary), key, "left")
+    sample = documents.sample(_sampled_fraction(documents.sparkSession), seed=0)
+    common_keys = _common_keys(expand(sample), key).withColumn("_is_common", F.lit(True))
     entries = dictionary.join(F.broadcast(common_keys), key, "semi")
     common_entries = materialize(common_keys.join(entries, key, "left"))
     has_key = F.col(key).isNotNull()
-    common = rows.join(F.broadcast(common_entries), key, "left")
-    rare = rows.where(has_key).join(F.broadcast(common_keys), key, "anti")
+    common = tokens.join(F.broadcast(common_entries), key, "left")
+    rare = tokens.where(has_key).join(F.broadcast(common_keys), key, "anti")
     return (
         common.where(F.col("_is_common") | ~has_key)
         .drop("_is_common")
@@ -156,7 +159,13 @@ def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFra
     )
 
 
-def _estimate_frequencies(keys: DataFrame) -> DataFrame:
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.rows_per_key(keys.sparkSession))
-    sample = keys.sample(fraction, seed=0)
-    return sample.groupBy(*keys.columns).agg((F.count("*") / fraction).alias("n_rows"))
+def _common_keys(tokens: DataFrame, key: str) -> DataFrame:
+    """The short keys that each hold a k-th of the tokens. There cannot be more than k of them."""
+    is_short = F.octet_length(F.col(key).cast("string")) <= _MAX_COMMON_KEY_BYTES
+    counts = materialize(tokens.where(is_short).groupBy(key).count())
+    threshold = counts.agg(total("count")).first()[0] / _MAX_COMMON_KEYS
+    return counts.where(F.col("count") >= threshold).select(key)
+
+
+def _sampled_fraction(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.rows_per_key(spark))

@@ -77,37 +77,36 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The present content. Later deliveries do not change the returned DataFrame."""
-        parts = self._parts()
+        parts = _current_parts(history(self.spark, self.location))
         rows = self._scan(parts)
         return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
-    def has(self, delivery: str) -> bool:
-        """Whether a delivery is already in the table."""
-        tags = {kind + _shortened(delivery) for kind in (_WHOLE, _CHANGES)}
-        return any(version.tag in tags for version in history(self.spark, self.location))
-
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Merge in rows that are already one per key, unless that delivery came before."""
-        if self.has(delivery):
+        name, versions = _shortened(delivery), history(self.spark, self.location)
+        if any(version.tag in (_WHOLE + name, _CHANGES + name) for version in versions):
             return
-        parts, kind = self._parts(), _CHANGES
+        parts, kind = _current_parts(versions), _CHANGES
         if self.combine and len(parts) >= self.max_parts:
             rows, kind = self.combine(self._scan(parts).unionByName(rows)), _WHOLE
-        with publish(self.spark, self.location, kind + _shortened(delivery)) as folder:
+        with publish(self.spark, self.location, kind + name) as folder:
             rows.write.parquet(folder)
 
-    def _parts(self) -> list[str]:
-        parts = []
-        for version in history(self.spark, self.location):
-            if version.tag.startswith(_WHOLE):
-                parts.clear()
-            parts.append(version.folder)
-        return parts
-
     def _scan(self, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
 
+def superseded_parts(spark: SparkSession, location: str) -> list[str]:
+    """The folders of a :class:`StoredTable` that new readers no longer need."""
+    versions = history(spark, location)
+    return sorted({version.folder for version in versions} - set(_current_parts(versions)))
+
+
+def _current_parts(versions: list[Version]) -> list[str]:
+    wholes = (i for i, version in enumerate(versions) if version.tag.startswith(_WHOLE))
+    return [version.folder for version in versions[max(wholes, default=0) :]]
+
+
 def _shortened(delivery: str) -> str:
     """The name itself, or its digest if it might not fit into a file name."""
     name = delivery.encode()

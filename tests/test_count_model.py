@@ -7,6 +7,8 @@ from shelfsight.models import evaluation
 from shelfsight.models.count_model import CountModel
 from shelfsight.models.scoring import UntrainableError
 from shelfsight.models.tfidf_model import TfidfModel
+from shelfsight.sources.corpus import train_and_test
+from shelfsight.sources.tables import read_table
 from tests.samples import DOCUMENTS, TEST, TRAINING
 from tests.support import assert_rows, frame
 
@@ -56,6 +58,15 @@ def test_ties_go_to_class_0_in_any_word_order(spark):
     assert_rows(accuracy, [(121, 121, 1.0)])
 
 
+def test_likelihoods_sum_to_one_and_contradicting_labels_are_half_right(spark, odd_dir):
+    training, test = train_and_test(read_table(spark, odd_dir, "reviews"))
+    model = CountModel.fit(training, smoothing=0.3)
+    seen = model.term_table().groupBy("label").sum("prob")
+    assert_rows(seen, [(float(label), 1 - model.unseen_likelihood(label)) for label in (0, 1)])
+    under_both_labels = test.union(test.withColumn("label", 1 - test["label"]))
+    assert evaluation.accuracy(model.predict(under_both_labels)).first().accuracy == 0.5
+
+
 def test_probabilities_of_very_long_texts_stay_in_range(spark, model):
     documents = frame(spark, [(1, 1.0, "fun " * 50_000), (2, 0.0, "bad " * 50_000)], DOCUMENTS)
     assert_rows(evaluation.calibration(model.predict(documents)), [(9, 1, 1, 1.0), (0, 1, 0, 0.0)])

@@ -53,7 +53,7 @@ def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
 def test_a_split_dictionary_gives_a_plain_left_join(spark, rows, dictionary, condition):
     entries = dictionary.where(condition)
     with settings.overridden(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
-        joined = joins.dictionary_join(rows, entries, "key")
+        joined = joins.dictionary_join(rows, lambda same: same, entries, "key")
     assert_rows(joined, rows.join(entries, "key", "left").collect())
 
 

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -39,7 +40,10 @@ def test_each_delivery_counts_once_however_the_table_is_compacted(spark, output,
     for name in names:
         table.upsert(frame(spark, [(name, 1), (None, 10)], SCHEMA), name)
     assert_rows(table.read(), [(None, 40), *((name, 1) for name in set(names))])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= max_parts
+    read = {Path(path).parent.name for path in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in versions.superseded_parts(spark, output)}
+    assert len(read) <= max_parts
+    assert len(read) + len(superseded) == len(read | superseded) == 4
 
 
 def test_a_stopped_delivery_leaves_no_trace_and_can_be_repeated(spark, output):
