@@ -8,19 +8,30 @@ from tests.odd_tables import odd_rows, write_tables
 from tests.support import AS_IF_LARGE
 
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and describing plans.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("shelfsight-tests", local)
+    session = build_session("shelfsight-tests", local | QUICK_START)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
