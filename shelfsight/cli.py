@@ -33,9 +33,9 @@ _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "a name shown by 'list'"},
     "--input": {"required": True, "help": "the files to read"},
     "--output": {"required": True, "help": "where the result is kept"},
-    "--ratings": {"required": True, "help": "the ratings"},
-    "--users": {"required": True, "help": "the users"},
-    "--books": {"required": True, "help": "the books"},
+    "--ratings": {"required": True, "help": "the rating dump or table"},
+    "--users": {"required": True, "help": "the user dump or table"},
+    "--books": {"required": True, "help": "the book dump or table"},
     "--rating-feed": {"required": True, "help": "Parquet files of rating events"},
     "--review-feed": {"required": True, "help": "Parquet files of new reviews"},
     "--model": {"required": True, "help": "the output of a training command"},

@@ -32,24 +32,20 @@ class BiasModel:
         """
         if iterations < 1:
             raise ValueError("at least one iteration is needed")
-        pairs = materialize(
-            opinions(ratings)
-            .groupBy("user_id", "isbn")
-            .agg(F.count("*").alias("n"), F.sum("book_rating").alias("rating_sum"))
-        )
-        mean = pairs.agg(F.sum("rating_sum") / F.sum("n")).first()[0]
+        given = opinions(ratings).select("user_id", "isbn", "book_rating")
+        mean = given.agg(F.avg("book_rating")).first()[0]
         if mean is None:
             mean = (LOWEST_RATING + HIGHEST_RATING) / 2
 
         def estimate(with_other_effects: DataFrame, key: str) -> DataFrame:
-            unexplained = F.sum(F.col("rating_sum") - F.col("n") * (mean + F.col("effect")))
+            unexplained = F.sum(F.col("book_rating") - mean - F.col("effect"))
             return with_other_effects.groupBy(key).agg(
-                F.sum("n").alias("n_ratings"),
-                (unexplained / (F.sum("n") + damping)).alias("effect"),
+                F.count("*").alias("n_ratings"),
+                (unexplained / (F.count("*") + damping)).alias("effect"),
             )
 
-        with Links(pairs) as links:
-            books = materialize(estimate(pairs.withColumn("effect", F.lit(0.0)), "isbn"))
+        with Links(given) as links:
+            books = materialize(estimate(given.withColumn("effect", F.lit(0.0)), "isbn"))
             for _ in range(iterations - 1):
                 users = estimate(links.with_books(books), "user_id")
                 books = materialize(estimate(links.with_users(users), "isbn"))

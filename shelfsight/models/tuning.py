@@ -1,7 +1,7 @@
 """Cross-validation, parameter sweeps and self-training.
 
 Naive Bayes is a function of counts, so all folds or settings are derived from one table of counts
-and scored together. The text is not read again for each of them.
+and scored together. Only another number of hash buckets makes the text be read again.
 """
 
 from collections.abc import Mapping, Sequence

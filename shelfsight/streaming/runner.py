@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfsight import settings
+from shelfsight.sources.filesystem import has_match
 
 # State may grow with the stream. RocksDB keeps it on the executors' disks rather than their heaps,
 # and uploads only each batch's changes to the checkpoint.
@@ -25,12 +26,18 @@ def start(
 
     State settings that the session has made itself are respected.
     """
+    checkpoint = f"{output}/checkpoint"
+    if has_match(spark, f"{output}/table") and not has_match(spark, checkpoint):
+        raise FileNotFoundError(
+            f"{output} has a table but no checkpoint, so new batches would be taken for old ones; "
+            "restore the checkpoint or choose a new output"
+        )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     chosen = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
     chosen["spark.sql.shuffle.partitions"] = str(settings.fixed_partitions(spark))
     # The query takes its own copy of the settings when it starts.
     with settings.overridden(spark, chosen):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def deliver_batches(

@@ -145,6 +145,13 @@ def test_a_batch_that_was_stopped_while_being_stored_is_not_lost(spark, odd_dir,
     assert_matches_sql(read(spark, output), expected, odd_dir)
 
 
+def test_a_table_without_its_checkpoint_is_not_written_to(arrivals, output):
+    arrivals.land(0)
+    Path(output, "table").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        ratings.start_sessions(arrivals.stream("rating_feed"), output)
+
+
 def test_endless_copies_are_thinned_out_before_any_shuffle(spark):
     key = F.when(F.col("id") < 10, F.col("id") + 2**60).when(F.col("id") % 2 == 0, -1)
     flood = spark.range(0, 100_000, numPartitions=2).select(key.alias("event_id"))
