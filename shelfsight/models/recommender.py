@@ -49,6 +49,7 @@ class TasteModel:
         if iterations < 1:
             raise ValueError("at least one iteration is needed")
         history = materialize(reading_history(ratings))
+        # One row per group, so it is safe to broadcast.
         seeds = top(history.groupBy("isbn").count(), [F.desc("count"), "isbn"], n_groups)
         members = (
             history.join(F.broadcast(seeds), "isbn", "left")
@@ -82,6 +83,7 @@ class TasteModel:
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` unread books with the best scores; fewer only if fewer exist."""
         scores = self.scores()
+        # The shortlists have a fixed length and number, so they are safe to broadcast.
         shortlists = top_per_group(scores, "taste", [F.desc("score"), "isbn"], _SHORTLIST)
         best = materialize(shortlists.withColumnRenamed("place", "rank"))
         users = materialize(self._unread_ranks(best, k))

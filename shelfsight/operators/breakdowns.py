@@ -3,13 +3,18 @@
 The matching rules are those of :mod:`shelfsight.operators.ratings`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import age_band, decade, is_explicit, location_parts
 from shelfsight.functions.numbers import add_up
 from shelfsight.operators.joins import lookup_join
-from shelfsight.operators.ranking import running_totals, top, top_per_group
+from shelfsight.operators.ranking import (
+    running_totals,
+    running_totals_per_group,
+    top,
+    top_per_group,
+)
 from shelfsight.operators.ratings import avg_explicit, avg_rating, rated, with_totals
 
 
@@ -75,20 +80,17 @@ def by_book(ratings: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def _explicit_statistics(ratings: DataFrame) -> DataFrame:
-    """The exact median is read off each book's histogram, one row per value of the scale."""
+    """The exact median is read off each book's histogram, without sorting its ratings."""
     rating = F.col("book_rating")
-    book = Window.partitionBy("isbn")
-    steps = (
-        ratings.where(is_explicit(rating))
-        .groupBy("isbn", "book_rating")
-        .agg(F.count("*").alias("n"))
-        .withColumn("excess", 2 * F.sum("n").over(book.orderBy(rating)) - F.sum("n").over(book))
-    )
-    lower_middle = F.min(F.when(F.col("excess") >= 0, rating))
-    upper_middle = F.min(F.when(F.col("excess") > 0, rating))
+    histograms = ratings.where(is_explicit(rating)).groupBy("isbn", "book_rating").count()
+    n_values = ratings.select(rating).distinct().count()
+    steps = running_totals_per_group(histograms, "isbn", [rating], "count", largest_group=n_values)
+    past_the_middle = 2 * F.col("running_count") - F.col("total_count")
+    lower_middle = F.min(F.when(past_the_middle >= 0, rating))
+    upper_middle = F.min(F.when(past_the_middle > 0, rating))
     return steps.groupBy("isbn").agg(
-        F.sum("n").alias("n_explicit"),
-        (F.sum(rating * F.col("n")) / F.sum("n")).alias("avg_explicit"),
+        F.sum("count").alias("n_explicit"),
+        (F.sum(rating * F.col("count")) / F.sum("count")).alias("avg_explicit"),
         ((lower_middle + upper_middle) / 2).alias("median_explicit"),
     )
 

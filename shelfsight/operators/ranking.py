@@ -1,11 +1,13 @@
 """Top-k lists and running totals that never sort a whole table in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfsight import settings
 from shelfsight.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,17 +36,11 @@ def running_totals(rows: DataFrame, order: Order, *amounts: str) -> DataFrame:
     The rows are cut into ranges of the order. One subtotal per range is collected to learn where
     each range starts, and the ranges then accumulate side by side.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _cut_into_ranges(rows, order)
     sums = [F.sum(amount).alias(amount) for amount in amounts]
     subtotals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     ranges = range(max(subtotals, default=0) + 1)
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _up_to_this_row(Window.partitionBy("_range").orderBy(*order))
     columns = {}
     for amount in amounts:
         sizes = (subtotals[i][amount] if i in subtotals else 0 for i in ranges)
@@ -54,6 +50,50 @@ def running_totals(rows: DataFrame, order: Order, *amounts: str) -> DataFrame:
     return ranged.withColumns(columns).drop("_range")
 
 
+def running_totals_per_group(
+    rows: DataFrame, group: str, order: Order, amount: str, largest_group: float = math.inf
+) -> DataFrame:
+    """Like :func:`running_totals`, within each group.
+
+    Unless the ``largest_group`` is known to suit one task, groups are cut into ranges too. Only
+    one that spans a boundary needs correcting, so at most two rows per range are broadcast.
+    """
+
+    def accumulated(part: WindowSpec, before: Column, elsewhere: Column) -> list[Column]:
+        so_far = _up_to_this_row(part.orderBy(*order))
+        return [
+            (F.sum(amount).over(so_far) + before).alias(f"running_{amount}"),
+            (F.sum(amount).over(part) + elsewhere).alias(f"total_{amount}"),
+        ]
+
+    if largest_group <= settings.rows_per_key(rows.sparkSession):
+        return rows.select("*", *accumulated(Window.partitionBy(group), F.lit(0), F.lit(0)))
+
+    ranged = _cut_into_ranges(rows, [group, *order])
+    whole_group, subtotal = Window.partitionBy("_group"), F.col("_subtotal")
+    corrections = (
+        ranged.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_part"))
+        .agg(F.sum(amount).alias("_subtotal"))
+        .withColumn("_before", F.sum(subtotal).over(whole_group.orderBy("_part")) - subtotal)
+        .withColumn("_elsewhere", F.sum(subtotal).over(whole_group) - subtotal)
+        .where((F.col("_before") != 0) | (F.col("_elsewhere") != 0))
+    )
+    same_part = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_part"))
+    totals = accumulated(
+        Window.partitionBy(group, "_range"), F.zeroifnull("_before"), F.zeroifnull("_elsewhere")
+    )
+    return ranged.join(F.broadcast(corrections), same_part, "left").select(*rows.columns, *totals)
+
+
+def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``_range``. The bounds come from a sample, so the result is stored."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def _up_to_this_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_ordered_ids(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Store the rows with unique integer ids that rise, with gaps, along the given order."""
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

@@ -19,7 +19,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def rows_per_key(spark: SparkSession) -> int:
-    """How many rows of one join key a task may receive before the key is split."""
+    """How many rows of one key a task may receive before the key is split."""
     return int(spark.conf.get(ROWS_PER_KEY, "50000"))
 
 

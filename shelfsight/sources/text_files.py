@@ -12,8 +12,9 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfsight.concurrency import run_together
+from shelfsight.operators.joins import broadcast_if_small
 from shelfsight.sources import filesystem
-from shelfsight.sources.scratch import materialize_as_table, scratch_folder
+from shelfsight.sources.scratch import materialize, materialize_as_table, scratch_folder
 from shelfsight.sources.tables import FILES_PER_BATCH, read_table
 
 
@@ -48,7 +49,7 @@ def read_numbered_lines(spark: SparkSession, location: str, encoding: str = "UTF
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last"))
     lines_so_far = F.sum("n").over(Window.orderBy(*split))
     shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(F.broadcast(shifts), split).select(
+    return lines.join(broadcast_if_small(materialize(shifts)), split).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line"
     )
 

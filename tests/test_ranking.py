@@ -20,6 +20,16 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     assert "SinglePartition" not in plan_of(totals)
 
 
+def test_running_totals_of_groups_that_span_several_ranges(spark):
+    sizes = {None: 150, "a": 1, "b": 3, "hot": 400, "y": 60, "z": 2}
+    rows = [(group, -n, n) for group, size in sizes.items() for n in range(1, size + 1)]
+    with settings.overridden(spark, UNMERGED_PARTITIONS):
+        table = frame(spark, rows, "name STRING, key INT, n BIGINT")
+        totals = ranking.running_totals_per_group(table, "name", [F.desc("key")], "n")
+    expected = [(g, key, n, sum(range(n + 1)), sum(range(sizes[g] + 1))) for g, key, n in rows]
+    assert_rows(totals, expected)
+
+
 def test_groups_are_cut_down_before_they_are_shuffled(spark):
     rows = spark.range(1000).select((F.col("id") > 1).alias("big"), "id")
     best = ranking.top_per_group(rows, "big", [F.desc("id")], 3)
