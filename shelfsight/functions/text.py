@@ -79,7 +79,7 @@ def bag_of_words(tokens: Column) -> Column:
         marks = F.transform(
             ordered, lambda term, i: F.when(term == F.get(ordered, i + 1), 0).otherwise(i + 1)
         )
-        return _evaluate_once(
+        return evaluate_once(
             F.array_remove(marks, 0),
             lambda run_ends: F.transform(
                 run_ends,
@@ -90,9 +90,9 @@ def bag_of_words(tokens: Column) -> Column:
             ),
         )
 
-    return _evaluate_once(F.sort_array(tokens), measure_runs)
+    return evaluate_once(F.sort_array(tokens), measure_runs)
 
 
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a value to a lambda variable. Used inside a lambda, it would be redone per element."""
     return F.transform(F.array(value), use)[0]

@@ -13,7 +13,7 @@ from shelfsight.functions.numbers import total
 from shelfsight.operators.joins import lookup_join
 from shelfsight.operators.ranking import with_ordered_ids
 from shelfsight.operators.ratings import opinions
-from shelfsight.sources.scratch import materialize, materialize_as_table
+from shelfsight.sources.scratch import Workspace, materialize
 
 # The first passes go by popularity, because bestsellers absorb most of a real graph at once.
 _PASSES_BY_POPULARITY = 2
@@ -50,27 +50,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The root is a node of the component and the same for all its nodes. A node whose only edges
     lead to itself gets no row.
     """
-    merges = []
-    edges = _simplify(edges.toDF("a", "b"))
-    while not merges or not edges.isEmpty():
-        merge = materialize_as_table(_choose_roots(edges, len(merges)))
-        merges.append(merge)
-        edges = _simplify(_contract(edges, merge))
-
-    roots = merges.pop()
-    for merge in reversed(merges):
-        later = roots.toDF("root", "later_root")
-        resolved = lookup_join(merge, later, "root", "left").select(
-            "node", F.coalesce("later_root", "root").alias("root")
-        )
-        roots = materialize(resolved)
+    with Workspace(edges.sparkSession) as workspace:
+        merges = []
+        edges = workspace.store(_simplify(edges.toDF("a", "b")))
+        while not merges or not edges.isEmpty():
+            merges.append(workspace.store(_choose_roots(edges, len(merges))))
+            contracted = workspace.store(_simplify(_contract(edges, merges[-1])))
+            workspace.release(edges)
+            edges = contracted
+
+        roots = materialize(merges.pop())
+        for merge in reversed(merges):
+            later = roots.toDF("root", "later_root")
+            resolved = lookup_join(merge, later, "root", "left").select(
+                "node", F.coalesce("later_root", "root").alias("root")
+            )
+            roots = materialize(resolved)
     return roots
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_as_table(ordered.distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_roots(edges: DataFrame, passes_done: int) -> DataFrame:

@@ -4,6 +4,7 @@ Samples only decide which way a key travels. Every row is joined, and the result
 of a plain join.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,22 +53,27 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Salting:
-    """Deals the rows of hot keys to several tasks, and copies their partners to each of them."""
+    """Deals the rows of hot keys to several tasks, and copies their partners to each of them.
+
+    The salts of a hot key count from 1. All other keys get the salt 0.
+    """
 
     key: str
     hot_keys: DataFrame | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find the keys of a table that are too frequent for one task."""
+    def measure(
+        cls, rows: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "Salting":
+        """Find the keys that are too frequent for one task, in a table or in its expansion."""
         spark = rows.sparkSession
         fraction = _sampled_fraction(spark)
         needed = F.ceil(F.col("count") / fraction / settings.rows_per_key(spark))
         # More salts than partitions even out the salts that hash to the same partition.
         n_salts = F.least(needed, F.lit(8 * settings.fixed_partitions(spark))).cast("int")
+        sample = (rows if expand else rows.select(key)).sample(fraction, seed=0)
         hot_keys = (
-            rows.select(key)
-            .sample(fraction, seed=0)
+            (expand(sample) if expand else sample)
             .groupBy(F.xxhash64(key).alias("_hash"))
             .count()
             .where(needed > 1)
@@ -88,49 +94,59 @@ class Salting:
         The salt does not depend on row order, so a retried task deals the same ones. Taking the
         partition into it spreads even rows that are exact copies.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_salt(rows, lambda n_salts: F.pmod(spread, n_salts).cast("int"))
+        hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+        spread = F.xxhash64(F.spark_partition_id(), *hashable)
+        return self._with_salt(
+            rows, lambda n: F.when(n > 0, F.pmod(spread, n).cast("int") + 1).otherwise(0)
+        )
 
     def copy(self, partners: DataFrame) -> DataFrame:
         """Repeat each row for all of its key's salts."""
-        return self._with_salt(
-            partners, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1))
-        )
+        return self._with_salt(partners, lambda n: F.explode(F.sequence(F.least(n, F.lit(1)), n)))
 
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.hot_keys is None:
             return rows
         is_hot = F.xxhash64(self.key) == F.col("_hash")
         return rows.join(F.broadcast(self.hot_keys), is_hot, "left").select(
-            *rows.columns, salt(F.coalesce("_n_salts", F.lit(1))).alias("_salt")
+            *rows.columns, salt(F.coalesce("_n_salts", F.lit(0))).alias("_salt")
         )
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """An inner join that splits the hot keys of ``rows`` and leaves the strategy to Spark."""
-    salting = Salting.measure(rows, key)
-    return salting.deal(rows).join(salting.copy(partners), salting.join_columns).drop("_salt")
-
-
-def lookup_join(
+def salted_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    partners: DataFrame,
     key: str,
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large table to a stored smaller one: by broadcast if that fits, else with salting.
+    """A join that splits the hot keys of ``rows`` and leaves the strategy to Spark.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Where ``rows`` is costly to compute,
     ``keys_like`` names a cheaper table in which to look for the hot keys.
     """
+    _require_one_sided(how)
+    salting = Salting.measure(rows if keys_like is None else keys_like, key)
+    return salting.deal(rows).join(salting.copy(partners), salting.join_columns, how).drop("_salt")
+
+
+def _require_one_sided(how: str) -> None:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies made of unmatched lookup rows")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`salted_join`, but a stored ``lookup`` that is measured to fit is broadcast."""
+    _require_one_sided(how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    salting = Salting.measure(rows if keys_like is None else keys_like, key)
-    partners = salting.copy(lookup).hint("merge")
-    return salting.deal(rows).join(partners, salting.join_columns, how).drop("_salt")
+    return salted_join(rows, lookup.hint("merge"), key, how, keys_like)
 
 
 def dictionary_join(

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit the library. Any other session works too."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +24,14 @@ def build_session(
     """Start or join a session. The master and all sizes are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def share_library_path(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it.
+
+    That is enough on one machine. On a cluster, install the library or pass it in ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])

@@ -4,32 +4,33 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is one plain file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.isFile(path)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.getContentSummary(path).getLength()
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob."""
-    filesystem, path = _resolve(spark, pattern)
+    filesystem, path = resolve(spark, pattern)
     return bool(filesystem.globStatus(path))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -37,7 +38,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_file(spark: SparkSession, location: str, content: str = "") -> None:
     """Write a small new file. An existing file is an error."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     stream = filesystem.create(path, False)
     try:
         stream.write(content.encode())
@@ -47,7 +48,7 @@ def create_file(spark: SparkSession, location: str, content: str = "") -> None:
 
 def read_file(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -6,6 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight import settings
+from shelfsight.sources import filesystem
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +41,37 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of the plan behind it, and in a loop of joins those
     estimates multiply until planning stalls. A table starts again from its real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Workspace(rows.sparkSession).store(rows)
+
+
+class Workspace:
+    """Intermediate tables that are removed once their successors are written.
+
+    Used in a ``with`` block, it releases whatever it still holds at the end, so results that
+    outlive the block must be stored elsewhere. It can only remove folders that it made itself.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as Parquet and read them back. The shuffle files behind them go."""
+        folder = scratch_folder(self._spark, "table")
+        with settings.overridden(self._spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(folder)
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned. They cannot be read afterwards."""
+        for table in tables:
+            store, path = filesystem.resolve(self._spark, self._folders.pop(table))
+            store.delete(path, True)
