@@ -50,10 +50,7 @@ def load_classifier(spark: SparkSession, location: str) -> CountModel | TfidfMod
 
 
 def score_documents(model_location: str, documents: DataFrame, output: str) -> DataFrame:
-    """Classify documents with a saved model, and publish the predictions.
-
-    The documents need a ``text``, and other columns that tell them apart.
-    """
+    """Classify the ``text`` of documents with a saved model, and publish the predictions."""
     spark = documents.sparkSession
     model = load_classifier(spark, model_location)
     with versions.publish(spark, output) as folder:

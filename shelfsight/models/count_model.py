@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import add_up, total
-from shelfsight.functions.text import COUNT_TOKENIZER, Tokenizer
+from shelfsight.functions.text import COUNT_TOKENIZER, Tokenizer, bag_of_words, evaluate_once
 from shelfsight.models.files import load_model, save_model
 from shelfsight.models.scoring import ClassScore, UntrainableError, classify
 from shelfsight.operators.tokens import beside_text
@@ -184,41 +184,52 @@ class CountModel:
     def predict(self, documents: DataFrame, compat: bool = False) -> DataFrame:
         """Replace ``text`` with ``score_0``, ``score_1`` and ``prediction``.
 
-        The other columns must tell the documents apart. A score is the log of the prior plus the
-        log-likelihoods of the kept tokens. ``compat`` gives the figures of earlier runs instead:
-        the prior is added without its logarithm, and tokens of other lengths count as unseen.
+        A score is the log of the prior plus the log-likelihoods of the kept tokens. ``compat``
+        gives the figures of earlier runs instead: the prior is added without its logarithm, and
+        tokens of other lengths count as unseen.
         """
         return predict_with_each([self], documents, compat).drop("variant")
 
     def class_score(self, label: int, compat: bool = False) -> ClassScore:
         """How :meth:`predict` scores one class."""
         known = F.ln(self.likelihood(label))
-        unknown = F.ln(F.lit(self.unseen_likelihood(label)))
+        unknown = math.log(self.unseen_likelihood(label))
         is_kept = self.tokenizer.keeps("term")
         if compat:
-            return ClassScore(self.prior(label), F.when(is_kept, known), unknown)
+            return ClassScore(self.prior(label), F.when(is_kept, known), F.lit(unknown), unknown)
         return ClassScore(
             math.log(self.prior(label)), F.when(is_kept, known), F.when(is_kept, unknown)
         )
 
 
 def predict_with_each(
-    models: Sequence[CountModel], documents: DataFrame, compat: bool = False
+    models: Sequence[CountModel],
+    documents: DataFrame,
+    compat: bool = False,
+    chosen: str | None = None,
 ) -> DataFrame:
     """Apply several models in one pass; ``variant`` is the index of the model.
 
     The models must share one table of counts and split text alike. They may differ in length rule,
-    smoothing and count columns.
+    smoothing and count columns. For ``chosen``, see :func:`shelfsight.models.scoring.classify`.
     """
     variants = [
         [model.require_tokens().class_score(label, compat) for label in CLASSES] for model in models
     ]
     tokenizer = models[0].tokenizer
-    if compat or any(model.tokenizer != tokenizer for model in models):
+    if any(model.tokenizer != tokenizer for model in models):
         tokenizer = tokenizer.any_length()
-    term = F.explode_outer(tokenizer.tokens("text")).alias("term")
+
+    def bag_and_rest(tokens: Column) -> Column:
+        def with_rest(kept: Column) -> Column:
+            n_skipped = (F.size(tokens) - F.size(kept)).cast("long")
+            rest = F.struct(F.lit(None).cast("string").alias("term"), n_skipped.alias("tf"))
+            return F.concat(bag_of_words(kept), F.array(rest))
+
+        return evaluate_once(F.filter(tokens, tokenizer.keeps), with_rest)
 
     def expand(texts: DataFrame) -> DataFrame:
-        return texts.select(*beside_text(texts), term, F.lit(1).alias("tf"))
+        entries = evaluate_once(tokenizer.any_length().tokens("text"), bag_and_rest)
+        return texts.select(*beside_text(texts), F.inline(entries))
 
-    return classify(documents, expand, models[0].counts, "term", variants)
+    return classify(documents, expand, models[0].counts, "term", variants, chosen)

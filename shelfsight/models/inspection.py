@@ -1,7 +1,6 @@
 """Reports that explain what the classifiers have learned and what they miss."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ FEATURE_SIZES = (1 << 14, 1 << 16, 1 << 18, 1 << 20, 1 << 22)
 
 def _look_up_bags(documents: DataFrame, tokenizer: Tokenizer, terms: DataFrame) -> DataFrame:
     """Each document's distinct terms with their count ``tf`` and their row of ``terms``, if any."""
-    return dictionary_join(documents, partial(term_frequencies, tokenizer=tokenizer), terms, "term")
+    return dictionary_join(term_frequencies(documents, tokenizer), terms, "term")
 
 
 def term_contributions(model: CountModel, documents: DataFrame) -> DataFrame:

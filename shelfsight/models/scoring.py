@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.functions.numbers import total
 from shelfsight.operators.joins import dictionary_join
 from shelfsight.operators.tokens import beside_text
 from shelfsight.sources.corpus import CLASSES
@@ -24,12 +24,13 @@ class ClassScore:
     """A class's score: ``prior``, plus an amount for each occurrence of a feature.
 
     The amount is ``known``, an expression over the model's table, for the features in that table,
-    and ``unknown`` for all others.
+    and ``unknown`` for all others. ``skipped`` is added for each token that is no feature at all.
     """
 
     prior: float
     known: Column
     unknown: Column
+    skipped: float = 0.0
 
 
 def classify(
@@ -38,35 +39,47 @@ def classify(
     table: DataFrame,
     feature: str,
     variants: Sequence[Sequence[ClassScore]],
+    chosen: str | None = None,
 ) -> DataFrame:
     """Score documents under one or more variants of a model, all in a single pass.
 
-    ``expand`` replaces a document's ``text`` with rows of the ``feature`` and its count ``tf``, or
-    with one row of nulls if it has none. In the result, ``text`` has given way to the ``variant``'s
-    index, ``score_0``, ``score_1`` and the ``prediction``: the class that scores higher, else 0.
+    ``expand`` replaces a document's ``text`` with rows of the ``feature`` and its count ``tf``, and
+    one row with a null feature that counts the skipped tokens. In the result, ``text`` has given
+    way to the ``variant``'s index, ``score_0``, ``score_1`` and the ``prediction``: the class that
+    scores higher, else 0. If a column holds each document's ``chosen`` variant, no other is scored.
+
+    Every document gets its own rows, also where its other columns do not tell it apart.
     """
     document = beside_text(documents)
-    scores = {
-        f"_score_{index}_{label}": variant[label]
-        for index, variant in enumerate(variants)
-        for label in CLASSES
-    }
-    amounts = table.select(feature, *(score.known.alias(name) for name, score in scores.items()))
-
-    def summed(name: str, score: ClassScore) -> Column:
-        amount = F.col("tf") * F.coalesce(name, score.unknown)
-        return (total(amount, F.col(feature).isNotNull()) + score.prior).alias(name)
-
-    def unstacked(index: int) -> Column:
-        pair = (F.col(f"_score_{index}_{label}").alias(f"score_{label}") for label in CLASSES)
-        return F.struct(F.lit(index).alias("variant"), *pair)
-
+    indexes = range(len(variants))
+    known = (variants[i][c].known.alias(f"_known_{i}_{c}") for i in indexes for c in CLASSES)
+    n_copies = F.count_if(F.col(feature).isNull())
+
+    def amount(index: int, label: int) -> Column:
+        score = variants[index][label]
+        of_document = score.prior + F.col("tf") * score.skipped
+        of_feature = F.col("tf") * F.coalesce(f"_known_{index}_{label}", score.unknown)
+        return F.when(F.col(feature).isNull(), of_document).otherwise(of_feature)
+
+    def chosen_amount(label: int) -> Column:
+        return F.coalesce(*(F.when(F.col(chosen) == i, amount(i, label)) for i in indexes))
+
+    def scores(variant: Column, amount_of: Callable[[int], Column]) -> Column:
+        sums = ((F.sum(amount_of(label)) / n_copies).alias(f"score_{label}") for label in CLASSES)
+        return F.struct(variant.alias("variant"), *sums)
+
+    if chosen:
+        results = [scores(F.col(chosen), chosen_amount)]
+    else:
+        results = [scores(F.lit(index), partial(amount, index)) for index in indexes]
+    features = expand(documents.withColumn("_content", F.xxhash64("text")))
     is_positive = margin() > F.abs("score_0") * _TIE_TOLERANCE
     return (
-        dictionary_join(documents, expand, amounts, feature)
-        .groupBy(*document)
-        .agg(*(summed(name, score) for name, score in scores.items()))
-        .select(*document, F.inline(F.array(*map(unstacked, range(len(variants))))))
+        dictionary_join(features, table.select(feature, *known), feature)
+        .groupBy(*document, "_content")
+        .agg(F.array(*results).alias("_results"), n_copies.cast("int").alias("_n_copies"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_n_copies"))))
+        .select(*document, F.inline("_results"))
         .withColumn("prediction", is_positive.cast("double"))
     )
 

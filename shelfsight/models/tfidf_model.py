@@ -9,17 +9,23 @@ yields both the weights and the classifier.
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfsight.functions.numbers import total
 from shelfsight.functions.text import TFIDF_TOKENIZER, Tokenizer
 from shelfsight.models.files import load_model, save_model
 from shelfsight.models.scoring import ClassScore, UntrainableError, classify
 from shelfsight.operators.joins import dictionary_join
-from shelfsight.operators.tokens import beside_text, bucket_frequencies, token_lists
+from shelfsight.operators.tokens import (
+    beside_text,
+    bucket_frequencies,
+    hashed_bags,
+    token_lists,
+    unpack_bags,
+)
 from shelfsight.sources.corpus import CLASSES, labeled
 from shelfsight.sources.scratch import materialize
 
@@ -44,6 +50,13 @@ def require_both_classes(n_docs: Sequence[int]) -> None:
             raise UntrainableError(f"class {label} has no training documents")
 
 
+def count_buckets(bags: DataFrame) -> DataFrame:
+    """The stored ``buckets`` of :class:`TfidfWeights`, from documents' ``label`` and ``bag``."""
+    per_class = (total("tf", F.col("label") == c).alias(f"tf_{c}") for c in CLASSES)
+    entries = unpack_bags(bags)
+    return materialize(entries.groupBy("bucket").agg(F.count("*").alias("df"), *per_class))
+
+
 @dataclass(frozen=True)
 class TfidfWeights:
     """What the training documents say about each hash bucket that they use.
@@ -68,15 +81,8 @@ class TfidfWeights:
     ) -> "TfidfWeights":
         """Learn from the documents whose ``label`` is 0 or 1, reading their ``text`` once."""
         documents = labeled(documents).select("label", "text")
-        buckets = (
-            bucket_frequencies(token_lists(documents, tokenizer), n_buckets)
-            .groupBy("bucket")
-            .agg(
-                F.count("*").alias("df"),
-                *(total("tf", F.col("label") == c).alias(f"tf_{c}") for c in CLASSES),
-            )
-        )
-        return cls(materialize(buckets), class_sizes(documents), n_buckets, min_df, tokenizer)
+        buckets = count_buckets(hashed_bags(token_lists(documents, tokenizer), n_buckets))
+        return cls(buckets, class_sizes(documents), n_buckets, min_df, tokenizer)
 
     def idf(self, df: Column | None = None) -> Column:
         """The weight of one token, given its bucket's document frequency (by default ``df``)."""
@@ -87,14 +93,10 @@ class TfidfWeights:
         """``bucket``, ``df`` and ``idf`` of every bucket that holds a training token."""
         return self.buckets.select("bucket", "df", self.idf().alias("idf"))
 
-    def hashed(self, documents: DataFrame, keep_empty: bool = False) -> DataFrame:
-        """Replace ``text`` with one row per ``bucket`` and its token count ``tf``."""
-        tokenized = token_lists(documents, self.tokenizer)
-        return bucket_frequencies(tokenized, self.n_buckets, keep_empty)
-
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` with one row per ``bucket`` and its ``weight``, zeros included."""
-        weighted = dictionary_join(documents, self.hashed, self.idf_table().drop("df"), "bucket")
+        hashed = bucket_frequencies(token_lists(documents, self.tokenizer), self.n_buckets)
+        weighted = dictionary_join(hashed, self.idf_table().drop("df"), "bucket")
         weight = F.col("tf") * F.coalesce("idf", self.idf(F.lit(0)))
         return weighted.select(*beside_text(documents), "bucket", weight.alias("weight"))
 
@@ -170,10 +172,7 @@ class TfidfModel:
         return frequent.select(F.inline(F.array(*per_class)))
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` with ``score_0``, ``score_1`` and ``prediction``.
-
-        The other columns must tell the documents apart.
-        """
+        """Replace ``text`` with ``score_0``, ``score_1`` and ``prediction``."""
         return predict_with_each([self], documents).drop("variant")
 
     def class_score(self, label: int) -> ClassScore:
@@ -190,8 +189,19 @@ def _weight_sum(weights: TfidfWeights, label: int) -> Column:
 
 
 def predict_with_each(models: Sequence[TfidfModel], documents: DataFrame) -> DataFrame:
-    """Apply, in one pass, models that differ only in ``min_df``; ``variant`` is their index."""
+    """Apply, in one pass, models that differ only in ``min_df``; ``variant`` is their index.
+
+    The ``text`` may also be given as a bag of the models' buckets.
+    """
     weights = models[0].weights
     variants = [[model.class_score(label) for label in CLASSES] for model in models]
-    expand = partial(weights.hashed, keep_empty=True)
+    nothing_skipped = F.array(F.struct(F.lit(None).alias("bucket"), F.lit(0).alias("tf")))
+
+    def expand(texts: DataFrame) -> DataFrame:
+        if isinstance(texts.schema["text"].dataType, ArrayType):
+            bags = texts.withColumnRenamed("text", "bag")
+        else:
+            bags = hashed_bags(token_lists(texts, weights.tokenizer), weights.n_buckets)
+        return bags.select(*beside_text(texts), F.inline(F.concat("bag", nothing_skipped)))
+
     return classify(documents, expand, weights.buckets, "bucket", variants)

@@ -1,7 +1,7 @@
 """Cross-validation, parameter sweeps and self-training.
 
 Naive Bayes is a function of counts, so all folds or settings are derived from one table of counts
-and scored together. Only another number of hash buckets makes the text be read again.
+and scored together. No text is tokenized or hashed twice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.concurrency import run_together
-from shelfsight.functions.text import ALL_WORDS, COUNT_TOKENIZER, LENGTH_RULES, Tokenizer
+from shelfsight.functions.text import (
+    ALL_WORDS,
+    COUNT_TOKENIZER,
+    LENGTH_RULES,
+    TFIDF_TOKENIZER,
+    Tokenizer,
+)
 from shelfsight.models import count_model, tfidf_model
 from shelfsight.models.count_model import ClassTotals, CountModel
 from shelfsight.models.evaluation import accuracy, accuracy_measures, is_correct
 from shelfsight.models.tfidf_model import TfidfModel, TfidfWeights
+from shelfsight.operators.tokens import folded_bag, hashed_bags, token_lists
 from shelfsight.sources.corpus import CLASSES, POSITIVE, labeled
 from shelfsight.sources.scratch import materialize
 
@@ -52,8 +59,7 @@ def cross_validate(
         CountModel(counts, [ClassTotals(*row) for row in rows], tokenizer, count_columns=pair)
         for pair, rows in zip(columns, totals)
     ]
-    predictions = count_model.predict_with_each(models, folded)
-    return accuracy(predictions.where(F.col("variant") == F.col("fold")), "fold")
+    return accuracy(count_model.predict_with_each(models, folded, chosen="fold"), "fold")
 
 
 def sweep_count_model(
@@ -84,12 +90,21 @@ def sweep_tfidf_model(
     min_dfs: Sequence[int] = (1, 2, 5),
 ) -> DataFrame:
     """The TF-IDF classifier's test accuracy for each number of buckets and minimum frequency."""
+    if any(max(sizes) % size for size in sizes):
+        raise ValueError("every size must divide the largest, so that one hash serves them all")
+    training, test = (
+        materialize(hashed_bags(token_lists(documents, TFIDF_TOKENIZER), max(sizes)))
+        for documents in (labeled(training).select("label", "text"), test)
+    )
+    n_docs = tfidf_model.class_sizes(training)
 
     def at_size(n_buckets: int) -> DataFrame:
-        weights = TfidfWeights.fit(training, n_buckets)
+        bag = folded_bag("bag", n_buckets) if n_buckets < max(sizes) else F.col("bag")
+        buckets = tfidf_model.count_buckets(training.withColumn("bag", bag))
+        weights = TfidfWeights(buckets, n_docs, n_buckets)
         models = [TfidfModel.from_weights(replace(weights, min_df=min_df)) for min_df in min_dfs]
         return _accuracy_per_variant(
-            tfidf_model.predict_with_each(models, test),
+            tfidf_model.predict_with_each(models, test.withColumn("text", bag).drop("bag")),
             [{"n_buckets": n_buckets, "min_df": min_df} for min_df in min_dfs],
         )
 

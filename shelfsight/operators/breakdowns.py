@@ -83,8 +83,7 @@ def _explicit_statistics(ratings: DataFrame) -> DataFrame:
     """The exact median is read off each book's histogram, without sorting its ratings."""
     rating = F.col("book_rating")
     histograms = ratings.where(is_explicit(rating)).groupBy("isbn", "book_rating").count()
-    n_values = ratings.select(rating).distinct().count()
-    steps = running_totals_per_group(histograms, "isbn", [rating], "count", largest_group=n_values)
+    steps = running_totals_per_group(histograms, "isbn", [rating], "count")
     past_the_middle = 2 * F.col("running_count") - F.col("total_count")
     lower_middle = F.min(F.when(past_the_middle >= 0, rating))
     upper_middle = F.min(F.when(past_the_middle > 0, rating))

@@ -4,17 +4,18 @@ Samples only decide which way a key travels. Every row is joined, and the result
 of a plain join.
 """
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelfsight import settings
 from shelfsight.functions.numbers import total
-from shelfsight.sources.scratch import materialize
+from shelfsight.sources.scratch import materialize, materialize_as_table
 
 # Any key beyond the most frequent 10,000 holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -63,12 +64,20 @@ class Salting:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame] | None = None
+        cls,
+        rows: DataFrame,
+        key: str,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+        max_rows: float = math.inf,
     ) -> "Salting":
-        """Find the keys that are too frequent for one task, in a table or in its expansion."""
+        """Find the keys that are too frequent for one task, in a table or in its expansion.
+
+        Where rows are costly to work on, ``max_rows`` lowers the session's limit per key.
+        """
         spark = rows.sparkSession
-        fraction = _sampled_fraction(spark)
-        needed = F.ceil(F.col("count") / fraction / settings.rows_per_key(spark))
+        max_rows = min(max_rows, settings.rows_per_key(spark))
+        fraction = _sampled_fraction(max_rows)
+        needed = F.ceil(F.col("count") / fraction / max_rows)
         # More salts than partitions even out the salts that hash to the same partition.
         n_salts = F.least(needed, F.lit(8 * settings.fixed_partitions(spark))).cast("int")
         sample = (rows if expand else rows.select(key)).sample(fraction, seed=0)
@@ -104,6 +113,11 @@ class Salting:
         """Repeat each row for all of its key's salts."""
         return self._with_salt(partners, lambda n: F.explode(F.sequence(F.least(n, F.lit(1)), n)))
 
+    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows that were measured to their partners."""
+        _require_one_sided(how)
+        return self.deal(rows).join(self.copy(partners), self.join_columns, how).drop("_salt")
+
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.hot_keys is None:
             return rows
@@ -125,9 +139,7 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Where ``rows`` is costly to compute,
     ``keys_like`` names a cheaper table in which to look for the hot keys.
     """
-    _require_one_sided(how)
-    salting = Salting.measure(rows if keys_like is None else keys_like, key)
-    return salting.deal(rows).join(salting.copy(partners), salting.join_columns, how).drop("_salt")
+    return Salting.measure(rows if keys_like is None else keys_like, key).join(rows, partners, how)
 
 
 def _require_one_sided(how: str) -> None:
@@ -149,20 +161,19 @@ def lookup_join(
     return salted_join(rows, lookup.hint("merge"), key, how, keys_like)
 
 
-def dictionary_join(
-    documents: DataFrame, expand: Callable[[DataFrame], DataFrame], dictionary: DataFrame, key: str
-) -> DataFrame:
-    """Expand documents into tokens, and left-join those to a stored table with one row per key.
+def dictionary_join(tokens: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """Left-join tokens, which are computed only once, to a stored table with one row per key.
 
-    A dictionary too large to broadcast is cut in two. The entries of the keys that are commonest
-    in a sample of the documents, and make up most of any text, are broadcast. Only the tokens with
-    other keys are shuffled.
+    A dictionary too large to broadcast is cut in two. The entries of the short keys that are
+    commonest in a sample, and make up most of any text, are broadcast. Only the tokens with other
+    keys are shuffled, and any of those keys that is hot all the same is salted.
     """
-    tokens = expand(documents)
     if fits_broadcast(dictionary):
         return tokens.join(F.broadcast(dictionary), key, "left")
-    sample = documents.sample(_sampled_fraction(documents.sparkSession), seed=0)
-    common_keys = _common_keys(expand(sample), key).withColumn("_is_common", F.lit(True))
+    tokens = materialize_as_table(tokens)
+    fraction = _sampled_fraction(settings.rows_per_key(tokens.sparkSession))
+    sample = tokens.select(key).sample(fraction, seed=0)
+    common_keys = _common_keys(sample, key).withColumn("_is_common", F.lit(True))
     entries = dictionary.join(F.broadcast(common_keys), key, "semi")
     common_entries = materialize(common_keys.join(entries, key, "left"))
     has_key = F.col(key).isNotNull()
@@ -171,7 +182,7 @@ def dictionary_join(
     return (
         common.where(F.col("_is_common") | ~has_key)
         .drop("_is_common")
-        .unionByName(rare.join(dictionary.hint("merge"), key, "left"))
+        .unionByName(salted_join(rare, dictionary.hint("merge"), key, "left"))
     )
 
 
@@ -183,5 +194,5 @@ def _common_keys(tokens: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("count") >= threshold).select(key)
 
 
-def _sampled_fraction(spark: SparkSession) -> float:
-    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.rows_per_key(spark))
+def _sampled_fraction(rows_per_key: int) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / rows_per_key)

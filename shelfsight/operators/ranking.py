@@ -1,13 +1,11 @@
 """Top-k lists and running totals that never sort a whole table in one task."""
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfsight import settings
 from shelfsight.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -50,25 +48,12 @@ def running_totals(rows: DataFrame, order: Order, *amounts: str) -> DataFrame:
     return ranged.withColumns(columns).drop("_range")
 
 
-def running_totals_per_group(
-    rows: DataFrame, group: str, order: Order, amount: str, largest_group: float = math.inf
-) -> DataFrame:
+def running_totals_per_group(rows: DataFrame, group: str, order: Order, amount: str) -> DataFrame:
     """Like :func:`running_totals`, within each group.
 
-    Unless the ``largest_group`` is known to suit one task, groups are cut into ranges too. Only
-    one that spans a boundary needs correcting, so at most two rows per range are broadcast.
+    Groups are cut into ranges too. Only one that spans a boundary needs correcting, so at most two
+    rows per range are broadcast.
     """
-
-    def accumulated(part: WindowSpec, before: Column, elsewhere: Column) -> list[Column]:
-        so_far = _up_to_this_row(part.orderBy(*order))
-        return [
-            (F.sum(amount).over(so_far) + before).alias(f"running_{amount}"),
-            (F.sum(amount).over(part) + elsewhere).alias(f"total_{amount}"),
-        ]
-
-    if largest_group <= settings.rows_per_key(rows.sparkSession):
-        return rows.select("*", *accumulated(Window.partitionBy(group), F.lit(0), F.lit(0)))
-
     ranged = _cut_into_ranges(rows, [group, *order])
     whole_group, subtotal = Window.partitionBy("_group"), F.col("_subtotal")
     corrections = (
@@ -79,10 +64,12 @@ def running_totals_per_group(
         .where((F.col("_before") != 0) | (F.col("_elsewhere") != 0))
     )
     same_part = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_part"))
-    totals = accumulated(
-        Window.partitionBy(group, "_range"), F.zeroifnull("_before"), F.zeroifnull("_elsewhere")
+    part = Window.partitionBy(group, "_range")
+    running = F.sum(amount).over(_up_to_this_row(part.orderBy(*order))) + F.zeroifnull("_before")
+    whole = F.sum(amount).over(part) + F.zeroifnull("_elsewhere")
+    return ranged.join(F.broadcast(corrections), same_part, "left").select(
+        *rows.columns, running.alias(f"running_{amount}"), whole.alias(f"total_{amount}")
     )
-    return ranged.join(F.broadcast(corrections), same_part, "left").select(*rows.columns, *totals)
 
 
 def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:

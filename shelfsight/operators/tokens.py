@@ -1,11 +1,13 @@
 """Documents as tables of tokens. Each function replaces ``text`` and keeps all other columns."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import Tokenizer, bag_of_words
 
+_BAG = "ARRAY<STRUCT<bucket: INT, tf: BIGINT>>"
+
 
 def beside_text(documents: DataFrame) -> list[str]:
     """The columns that are carried along when a document's ``text`` is taken apart."""
@@ -29,18 +31,33 @@ def term_frequencies(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return documents.select(*beside_text(documents), F.inline(bag))
 
 
-def bucket_frequencies(tokenized: DataFrame, n_buckets: int, keep_empty: bool = False) -> DataFrame:
-    """Hash each row's ``tokens``: one row per ``bucket`` they fall in, with their count ``tf``.
+def bucket_frequencies(tokenized: DataFrame, n_buckets: int) -> DataFrame:
+    """Hash each row's ``tokens``: one row per ``bucket`` they fall in, with their count ``tf``."""
+    return unpack_bags(hashed_bags(tokenized, n_buckets))
+
+
+def unpack_bags(bags: DataFrame) -> DataFrame:
+    """Replace ``bag`` with one row per ``bucket`` and its count ``tf``."""
+    # For a plain inline(), Spark would compute each bag once more to skip the empty ones.
+    return bags.select("*", F.inline_outer("bag")).drop("bag").where(F.col("bucket").isNotNull())
+
+
+def hashed_bags(tokenized: DataFrame, n_buckets: int) -> DataFrame:
+    """Replace ``tokens`` with a ``bag``: an array of each used ``bucket`` and its count ``tf``.
 
     Buckets are those of Spark ML's ``HashingTF``: MurmurHash3 of the UTF-8 bytes, with seed 42.
-    ``keep_empty`` gives a document without tokens one row with a null bucket.
     """
     others = [name for name in tokenized.columns if name != "tokens"]
     hasher = HashingTF(inputCol="tokens", outputCol="_vector", numFeatures=n_buckets)
     # The sparse vector is read as it is stored. As a dense array it would take 8 MiB per row.
-    sparse = hasher.transform(tokenized).select(*others, F.unwrap_udt("_vector").alias("_sparse"))
-    entries = F.arrays_zip("_sparse.indices", "_sparse.values")
-    one_row_each = F.inline_outer(entries) if keep_empty else F.inline(entries)
-    return sparse.select(*others, one_row_each.alias("bucket", "tf")).withColumn(
-        "tf", F.col("tf").cast("long")
+    sparse = F.unwrap_udt("_vector").alias("_sparse")
+    bag = F.arrays_zip("_sparse.indices", "_sparse.values").cast(_BAG).alias("bag")
+    return hasher.transform(tokenized).select(*others, sparse).select(*others, bag)
+
+
+def folded_bag(bag: Column | str, n_buckets: int) -> Column:
+    """The bag that hashing into fewer buckets gives, if their number divides the original one."""
+    buckets = F.transform(
+        bag, lambda entry: F.array_repeat(entry["bucket"] % n_buckets, entry["tf"].cast("int"))
     )
+    return bag_of_words(F.flatten(buckets)).cast(_BAG)

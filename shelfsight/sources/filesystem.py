@@ -16,12 +16,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    filesystem, path = resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
-
-
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob."""
     filesystem, path = resolve(spark, pattern)

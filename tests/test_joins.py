@@ -53,10 +53,26 @@ def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
 def test_a_split_dictionary_gives_a_plain_left_join(spark, rows, dictionary, condition):
     entries = dictionary.where(condition)
     with settings.overridden(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
-        joined = joins.dictionary_join(rows, lambda same: same, entries, "key")
+        joined = joins.dictionary_join(rows, entries, "key")
     assert_rows(joined, rows.join(entries, "key", "left").collect())
 
 
+def test_tokens_are_computed_once_and_a_long_hot_one_is_split(spark, rows, dictionary, as_if_large):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def lengthened(key):
+        n_computed.add(1)
+        return "h" * 100 if key == "hot" else key
+
+    tokens = rows.dropna().withColumn("key", lengthened("key"))
+    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.dictionary_join(tokens, dictionary, "key").where(F.length("key") == 100)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert n_computed.value == 5000
+    assert sum(sizes) == 2000 and max(sizes) < 600
+
+
 def test_joins_to_links_shuffle_only_the_other_side(rows, dictionary, as_if_large):
     rows = rows.select(F.col("key").alias("user_id"), F.reverse("key").alias("isbn"))
     with Links(rows) as links:
