@@ -6,70 +6,71 @@ losing a pair or a rating:
 
 1. Users are ordered by how many books they rated. Each book holds back its ``min_common - 1``
    heaviest readers. Of ``min_common`` shared readers, the lightest is held back by neither book,
-   so pairing the remaining ratings finds every pair that qualifies. Bulk accounts are held back
-   almost everywhere, and the very heaviest produce no pair at all.
+   so pairing the remaining ratings finds every pair that qualifies.
 2. The shared readers not yet counted for a pair are all held back by one of its books: the one
    whose held-back readers start lighter. These few are looked up in the other book's ratings.
+3. That leaves the books which ``min_common`` bulk accounts or more have rated. Pairs of those are
+   scored tile by tile in :mod:`shelfsight.operators.bulk_similarity`, and are never listed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.functions.numbers import at_precision
-from shelfsight.operators.joins import broadcast_if_small, lookup_join
-from shelfsight.operators.ranking import top_per_group, with_ordered_ids
+from shelfsight.operators.bulk_similarity import COSINE_DECIMALS, best_partners
+from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.ranking import running_totals, top_per_group, with_ordered_ids
 from shelfsight.operators.ratings import opinions
-from shelfsight.sources.scratch import materialize
+from shelfsight.sources.scratch import Workspace, materialize
 
-# A long list of books is cut into tiles of about this many, which are paired in separate tasks.
-TILE_SIZE = 256
+# Someone who rated more books than this is a bulk account.
+MAX_SHELF = 256
+TILE_SIZE = 1024
 
 
 def similar_books(
-    ratings: DataFrame, k: int = 10, min_common: int = 3, tile_size: int = TILE_SIZE
+    ratings: DataFrame,
+    k: int = 10,
+    min_common: int = 3,
+    max_shelf: int = MAX_SHELF,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each book, the ``k`` most alike of those that share ``min_common`` readers with it.
 
     A user's value for a book is the mean of their ratings of it above 0.
     """
-    values = _reader_values(ratings)
-    books = _numbered_books(values, min_common)
-    entries = materialize(
-        lookup_join(values, books.select("isbn", "book", "last_paired"), "isbn").select(
-            "reader", "book", "value", (F.col("reader") <= F.col("last_paired")).alias("is_paired")
-        )
-    )
-    pairs = _pair_up(entries.where("is_paired").drop("is_paired"), tile_size)
-    pairs = materialize(_add_held_back_readers(pairs, books, entries, min_common))
-
-    names = broadcast_if_small(books.select("book", "isbn", "norm"))
-    both_ways = F.array(
-        F.struct(F.col("isbn_a").alias("isbn"), F.col("isbn_b").alias("other_isbn")),
-        F.struct(F.col("isbn_b").alias("isbn"), F.col("isbn_a").alias("other_isbn")),
-    )
-    cosine = F.col("dot") / (F.col("norm_a") * F.col("norm_b"))
-    scored = (
-        pairs.join(names.toDF("a", "isbn_a", "norm_a"), "a")
-        .join(names.toDF("b", "isbn_b", "norm_b"), "b")
-        .select(F.inline(both_ways), "n_common", cosine.alias("cosine"))
-    )
-    return top_per_group(scored, "isbn", [at_precision("cosine", 9).desc(), "other_isbn"], k)
-
-
-def _reader_values(ratings: DataFrame) -> DataFrame:
-    """``reader``, ``isbn`` and ``value``, with readers numbered from lightest to heaviest."""
-    values = materialize(
+    with Workspace(ratings.sparkSession) as workspace:
+        values = _reader_values(ratings, max_shelf, workspace)
+        books = _numbered_books(values, min_common)
+        entries = workspace.store(lookup_join(values, books.drop("held_back"), "isbn").drop("isbn"))
+        is_paired = (F.col("reader") <= F.col("last_paired")) & ~F.col("is_bulk")
+        pairs = workspace.store(_pair_up(entries.where(is_paired)))
+        loose = pairs.where(~F.col("is_tiled"))
+        scored = _score_pairs(loose, books, entries, min_common, workspace)
+        if not books.where("is_tiled").isEmpty():
+            seats = workspace.store(_seats(books.where("is_tiled"), tile_size))
+            seated = _seated(entries.where("is_bulk"), pairs.where("is_tiled"), seats)
+            scored = scored.unionByName(best_partners(*seated, k, min_common, tile_size))
+        order = [at_precision("cosine", COSINE_DECIMALS).desc(), "other_isbn"]
+        return materialize(top_per_group(scored, "isbn", order, k))
+
+
+def _reader_values(ratings: DataFrame, max_shelf: int, workspace: Workspace) -> DataFrame:
+    """``reader``, ``is_bulk``, ``isbn`` and ``value``, with readers numbered from the lightest."""
+    values = workspace.store(
         opinions(ratings).groupBy("user_id", "isbn").agg(F.avg("book_rating").alias("value"))
     )
     readers = with_ordered_ids(values.groupBy("user_id").count(), ["count", "user_id"], "reader")
-    return materialize(lookup_join(values, readers.drop("count"), "user_id").drop("user_id"))
+    readers = readers.withColumn("is_bulk", F.col("count") > max_shelf).drop("count")
+    return workspace.store(lookup_join(values, readers, "user_id").drop("user_id"))
 
 
 def _numbered_books(values: DataFrame, min_common: int) -> DataFrame:
     """The books with enough readers, numbered in the order of their lightest held-back reader.
 
-    ``last_paired`` is a book's heaviest reader who is not ``held_back``.
+    ``last_paired`` is a book's heaviest reader who is not ``held_back``. If that is a bulk account
+    too, the book ``is_tiled``.
     """
     norms = values.groupBy("isbn").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
 
@@ -83,6 +84,7 @@ def _numbered_books(values: DataFrame, min_common: int) -> DataFrame:
         .agg(
             heaviest[0]["reader"].alias("last_paired"),
             F.slice(F.array(*heaviest), 2, min_common - 1).alias("held_back"),
+            at(min_common, "is_bulk").alias("is_tiled"),
         )
         .where(F.col("last_paired").isNotNull())
         .join(norms, "isbn")
@@ -91,32 +93,17 @@ def _numbered_books(values: DataFrame, min_common: int) -> DataFrame:
     return with_ordered_ids(books, [first_held_back, "isbn"], "book")
 
 
-def _pair_up(entries: DataFrame, tile_size: int) -> DataFrame:
-    """``n_common`` and ``dot`` product over the given entries for all books ``a < b``."""
-    shelves = (
-        entries.groupBy("reader")
-        .count()
-        .where(F.col("count") > 1)
-        .select("reader", F.ceil(F.col("count") / tile_size).alias("n_tiles"))
-    )
-    tiles = (
-        lookup_join(entries, materialize(shelves), "reader")
-        .groupBy("reader", "n_tiles", F.pmod(F.xxhash64("book"), "n_tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("book", "value")).alias("entries"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    )
-    cell = ["reader", "row", "column"]
+def _pair_up(entries: DataFrame) -> DataFrame:
+    """``n_common`` and ``dot`` product of books ``a < b`` over shelves of a bounded size."""
     # A fixed number of partitions, as these few rows grow into many that Spark cannot foresee.
-    n_tasks = settings.fixed_partitions(entries.sparkSession)
-    left = tiles.select("reader", "tile", "partner", "entries").toDF(*cell, "left")
-    right = tiles.select("reader", "partner", "tile", "entries").toDF(*cell, "right")
+    by_reader = entries.repartition(settings.fixed_partitions(entries.sparkSession), "reader")
     return (
-        left.repartition(n_tasks, *cell)
-        .join(right.repartition(n_tasks, *cell).hint("merge"), cell)
-        .select(F.inline("left").alias("a", "value_a"), "right")
-        .select("a", "value_a", F.inline("right").alias("b", "value_b"))
+        by_reader.groupBy("reader")
+        .agg(F.collect_list(F.struct("book", "value", "is_tiled")).alias("shelf"))
+        .select(F.inline("shelf").alias("a", "value_a", "a_is_tiled"), "shelf")
+        .select("a", "value_a", "a_is_tiled", F.inline("shelf").alias("b", "value_b", "b_is_tiled"))
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        .groupBy("a", "b", (F.col("a_is_tiled") & F.col("b_is_tiled")).alias("is_tiled"))
         .agg(
             F.count("*").alias("n_common"),
             F.sum(F.col("value_a") * F.col("value_b")).alias("dot"),
@@ -124,21 +111,49 @@ def _pair_up(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _add_held_back_readers(
-    pairs: DataFrame, books: DataFrame, entries: DataFrame, min_common: int
+def _score_pairs(
+    pairs: DataFrame, books: DataFrame, entries: DataFrame, min_common: int, workspace: Workspace
 ) -> DataFrame:
     """Look up ``a``'s held-back readers in ``b``, dropping pairs as soon as they cannot qualify."""
-    held_back = broadcast_if_small(books.select(F.col("book").alias("a"), "held_back"))
-    of_b = broadcast_if_small(entries.select("reader", F.col("book").alias("b"), "value"))
-    pairs = pairs.join(held_back, "a")
+    held_back = books.select(F.col("book").alias("a"), "held_back")
+    of_b = entries.select(F.struct("reader", F.col("book").alias("b")).alias("entry"), "value")
+    candidates = pairs = workspace.store(lookup_join(pairs, held_back, "a"))
     for looked_up in range(1, min_common):
         of_a = F.get("held_back", looked_up - 1)
+        entry = F.struct(of_a["reader"].alias("reader"), "b").alias("entry")
         pairs = (
-            pairs.withColumn("reader", of_a["reader"])
-            .join(of_b, ["reader", "b"], "left")
+            lookup_join(pairs.select("*", entry), of_b, "entry", "left", candidates.select(entry))
             .withColumn("n_common", F.col("n_common") + F.col("value").isNotNull().cast("long"))
             .withColumn("dot", F.col("dot") + of_a["value"] * F.coalesce("value", F.lit(0.0)))
-            .drop("value")
+            .drop("entry", "value")
             .where(F.col("n_common") > looked_up)
         )
-    return pairs.select("a", "b", "n_common", "dot")
+    qualified = workspace.store(pairs.select("a", "b", "n_common", "dot"))
+    both_ways = F.array(
+        F.struct(F.col("isbn_a").alias("isbn"), F.col("isbn_b").alias("other_isbn")),
+        F.struct(F.col("isbn_b").alias("isbn"), F.col("isbn_a").alias("other_isbn")),
+    )
+    return _with_cosines(qualified, books, "isbn").select(F.inline(both_ways), "n_common", "cosine")
+
+
+def _with_cosines(pairs: DataFrame, books: DataFrame, column: str) -> DataFrame:
+    """Add the ``cosine``, and one more column of each pair's books with the suffix of its side."""
+    joined = pairs
+    for side in "ab":
+        named = books.select("book", "norm", column).toDF(side, f"norm_{side}", f"{column}_{side}")
+        joined = lookup_join(joined, named, side, keys_like=pairs)
+    return joined.withColumn("cosine", F.col("dot") / (F.col("norm_a") * F.col("norm_b")))
+
+
+def _seats(books: DataFrame, tile_size: int) -> DataFrame:
+    """Give each book a ``seat``. Books with the same heaviest readers sit in the same tiles."""
+    ones = books.select("book", "isbn", "norm", "last_paired", F.lit(1).alias("books"))
+    tile = F.floor((F.col("running_books") - 1) / tile_size)
+    slot = F.row_number().over(Window.partitionBy(tile).orderBy("isbn")) - 1
+    seat = F.struct(tile.alias("tile"), slot.alias("slot"), "isbn").alias("seat")
+    return running_totals(ones, ["last_paired", "book"], "books").select("book", "norm", seat)
+
+
+def _seated(entries: DataFrame, pairs: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    scaled = entries.select("reader", "book", (F.col("value") / F.col("norm")).alias("value"))
+    return lookup_join(scaled, seats.drop("norm"), "book"), _with_cosines(pairs, seats, "seat")

@@ -3,6 +3,7 @@
 import importlib
 import itertools
 import math
+import uuid
 from contextlib import contextmanager
 from unittest import mock
 
@@ -43,6 +44,22 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_moved_rows(spark):
+    """Yield a list that afterwards holds the rows shuffled or written by each stage."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield moved
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    moved += [stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages]
+
+
 def sql_of(query):
     """The DuckDB statement beside a ready-made query, if there is one."""
     statements = importlib.import_module(f"{query.__module__}_sql")

@@ -6,9 +6,11 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight import settings
+from shelfsight.operators.joins import Salting
 from shelfsight.operators.similarity import similar_books
 from shelfsight.sources.tables import RATINGS
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, counting_moved_rows, frame
 
 
 def by_brute_force(ratings, k, min_common):
@@ -28,8 +30,10 @@ def by_brute_force(ratings, k, min_common):
         yield from ((isbn, place, *row) for place, row in enumerate(alike[:k], 1))
 
 
-@pytest.mark.parametrize("min_common, k", [(1, 3), (2, 100), (3, 100), (5, 100)])
-def test_equals_brute_force_with_several_bulk_accounts(spark, min_common, k):
+@pytest.mark.parametrize(
+    "min_common, k, max_shelf", [(1, 3, 35), (2, 100, 99), (3, 2, 14), (5, 99, 4)]
+)
+def test_equals_brute_force_with_several_bulk_accounts(spark, min_common, k, max_shelf):
     rng = random.Random(min_common)
     shelf_sizes = [150, 120, 90, 60, 60, *(rng.randint(1, 14) for _ in range(70))]
     ratings = [
@@ -37,7 +41,7 @@ def test_equals_brute_force_with_several_bulk_accounts(spark, min_common, k):
         for user, size in enumerate(shelf_sizes)
         for _ in range(size)
     ] + [(None, "b1", 5.0), ("u1", None, 5.0)]
-    result = similar_books(frame(spark, ratings, RATINGS), k, min_common, tile_size=4)
+    result = similar_books(frame(spark, ratings, RATINGS), k, min_common, max_shelf, tile_size=4)
     assert_rows(result, list(by_brute_force(ratings, k, min_common)))
 
 
@@ -49,3 +53,30 @@ def test_an_account_that_rated_everything_counts_without_pairing_its_books(spark
         F.explode(readers).alias("user_id"), isbn.alias("isbn"), F.lit(5.0).alias("book_rating")
     )
     assert_rows(similar_books(ratings).groupBy("place", "n_common").count(), [(1, 3, 100_000)])
+
+
+def test_four_accounts_that_share_a_catalogue_move_few_of_its_pairs(spark):
+    """All 200 million pairs qualify, and they tie."""
+    isbn = F.lpad(F.col("id").cast("string"), 5, "0").alias("isbn")
+    readers = F.explode(F.lit(list("abcd"))).alias("user_id")
+    ratings = spark.range(20_000).select(readers, isbn, F.lit(5.0).alias("book_rating"))
+    with counting_moved_rows(spark) as moved:
+        partners = similar_books(ratings).groupBy("other_isbn", "n_common").count()
+        assert_rows(partners, [*((f"{n:05d}", 4, 19_999) for n in range(10)), ("00010", 4, 10)])
+    assert 200_000 < sum(moved) < 4_000_000
+
+
+def test_the_pairs_of_a_bestseller_are_spread_over_tasks(spark, as_if_large, monkeypatch):
+    largest, deal = {}, Salting.deal
+
+    def deal_and_measure(salting, rows):
+        dealt = deal(salting, rows)
+        size = dealt.groupBy(*salting.join_columns).count().agg(F.max("count")).first()[0]
+        largest[salting.key] = max(size, largest.get(salting.key, 0))
+        return dealt
+
+    monkeypatch.setattr(Salting, "deal", deal_and_measure)
+    ratings = [(f"u{n}", isbn, 5.0) for n in range(3000) for isbn in ("hit", f"b{n // 3}")]
+    with settings.overridden(spark, {settings.ROWS_PER_KEY: "100"}):
+        assert similar_books(frame(spark, ratings, RATINGS)).count() == 1010
+    assert {"a", "b", "entry"} <= largest.keys() and max(largest.values()) < 200
