@@ -1,158 +1,171 @@
 """The themes of a corpus, by latent semantic analysis.
 
-The main directions in which words occur together come from subspace iteration (Halko, Martinsson
-and Tropp, "Finding structure with randomness", SIAM Review 2011). That takes a handful of passes
-over the corpus where latent Dirichlet allocation takes dozens. A varimax rotation then gives each
-direction its own few words, which makes it a topic (Rohe and Zeng, "Vintage factor analysis with
-varimax performs statistical inference", JRSS B 2023).
-
-Only the vocabulary and one short vector per word are collected; ``vocabulary_size`` bounds both.
+The main directions in which words occur together are found by block iteration (Knyazev, "Toward
+the optimal preconditioned eigensolver", SIAM J. Sci. Comput. 2001), one pass over the corpus per
+step, until they stop improving. A varimax rotation then gives each direction its own few words,
+which makes it a topic (Rohe and Zeng, "Vintage factor analysis with varimax performs statistical
+inference", JRSS B 2023).
+
+Every word counts. Words are hashed into a fixed number of buckets, so nothing that is collected or
+broadcast grows with the corpus or its vocabulary.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import ALL_WORDS
-from shelfsight.operators.ranking import top, top_per_group
-from shelfsight.operators.tokens import term_frequencies, token_lists
+from shelfsight.operators.ranking import top_per_group
+from shelfsight.operators.tokens import bucket_frequencies
 from shelfsight.sources.corpus import CLASSES
-from shelfsight.sources.scratch import materialize, materialize_as_table
+from shelfsight.sources.scratch import Workspace, materialize
 
-_PASSES = 4
 # Following more directions than are kept makes the kept ones converge in fewer passes.
-_DIRECTIONS_PER_TOPIC = 2
-_VARIMAX_STEPS = 30
-# Words in more than this share of the documents belong to the language, not to a theme.
-_MAX_DOCUMENT_SHARE = 0.1
+_SPARE_DIRECTIONS = 8
+_NEGLIGIBLE = 1e-9
 
 
 def discover_topics(
-    documents: DataFrame, n_topics: int = 16, n_terms: int = 10, vocabulary_size: int = 5000
+    documents: DataFrame,
+    n_topics: int = 16,
+    n_terms: int = 10,
+    n_buckets: int = 1 << 16,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """One row per ``topic``: its ``top_terms``, its size, and how its labelled documents lean.
 
     ``lean`` is the topic's share of positive labels less that of the whole corpus. Each document
-    counts for its strongest topic; those without a word of the vocabulary form the null topic.
+    counts for its strongest topic; those without a word form the null topic. Training ends with the
+    first pass that adds less than the share ``tolerance`` to the co-occurrence explained.
     """
-    label = F.when(F.col("label").isin(*CLASSES), F.col("label"))
-    documents = documents.select(label.alias("label"), "text")
-    n_docs, overall_share = documents.agg(F.count("*"), F.avg("label")).first()
-    vocabulary = _vocabulary(documents, n_docs, vocabulary_size)
-    words = sorted(vocabulary.collect())
-    bags = _unit_vectors(documents, words, n_docs)
-    loadings = _varimax(_main_directions(bags, max(1, len(words)), n_topics))
-    assigned = materialize(_assign_topics(bags, loadings))
+    label = F.when(F.col("label").isin(*CLASSES), F.col("label")).alias("label")
+    words = F.array_distinct(ALL_WORDS.tokens("text")).alias("tokens")
+    with Workspace(documents.sparkSession) as workspace:
+        tokenized = workspace.store(documents.select(label, words))
+        n_docs, overall_share = tokenized.agg(F.count("*"), F.avg("label")).first()
+        bags = workspace.store(_unit_vectors(tokenized, n_buckets, n_docs))
+        loadings = _varimax(_main_directions(bags, n_buckets, n_topics, tolerance))
+        assigned = materialize(_assign_topics(bags, loadings))
     sizes = assigned.groupBy("topic").agg(
         F.count("*").alias("n_docs"),
         F.count("label").alias("n_labeled"),
         F.avg("label").alias("positive_share"),
         (F.avg("label") - F.lit(overall_share)).alias("lean"),
     )
-    return _top_terms(assigned, vocabulary, n_terms).join(sizes, "topic", "right")
-
-
-def _vocabulary(documents: DataFrame, n_docs: int, size: int) -> DataFrame:
-    """``index``, ``term`` and ``df`` of the commonest words that can tell themes apart."""
-    frequencies = (
-        term_frequencies(documents.select("text"), ALL_WORDS)
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .where(F.col("df").between(2, max(2, n_docs * _MAX_DOCUMENT_SHARE)))
-    )
-    commonest = top(frequencies, [F.desc("df"), "term"], size)
-    return materialize(commonest.select((F.col("place") - 1).alias("index"), "term", "df"))
+    return _top_terms(assigned, n_terms).join(sizes, "topic", "right")
 
 
-def _unit_vectors(documents: DataFrame, words: Sequence[Row], n_docs: int) -> DataFrame:
-    """Replace ``text`` with the ``indices`` of its words and their IDF ``values``, at length 1."""
-    # A vectorizer needs at least one word, and no token equals the empty one.
-    idf = {word.term: np.log((n_docs + 1) / word.df) for word in words} or {"": 0.0}
-    vectors = token_lists(documents, ALL_WORDS)
+def _unit_vectors(tokenized: DataFrame, n_buckets: int, n_docs: int) -> DataFrame:
+    """Add the ``indices`` of each document's buckets and their IDF ``values``, at length 1."""
+    used = bucket_frequencies(tokenized, n_buckets).groupBy("bucket").count().toArrow()
+    idf = np.zeros(n_buckets)
+    idf[used["bucket"].to_numpy()] = np.log((n_docs + 1) / used["count"].to_numpy())
+    vectors = tokenized
     for stage in (
-        CountVectorizerModel.from_vocabulary(list(idf), "tokens", "presence", binary=True),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(list(idf.values())), inputCol="presence", outputCol="weighted"
-        ),
-        Normalizer(inputCol="weighted", outputCol="unit"),
+        HashingTF(numFeatures=n_buckets, binary=True, inputCol="tokens", outputCol="presence"),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="presence", outputCol="idfs"),
+        Normalizer(inputCol="idfs", outputCol="unit"),
     ):
         vectors = stage.transform(vectors)
     sparse = vectors.withColumn("unit", F.unwrap_udt("unit"))
-    return materialize_as_table(sparse.select("label", "unit.indices", "unit.values"))
+    return sparse.select(*tokenized.columns, "unit.indices", "unit.values")
+
 
+def _main_directions(
+    bags: DataFrame, n_buckets: int, n_topics: int, tolerance: float
+) -> np.ndarray:
+    """The leading eigenvectors of the buckets' co-occurrence, as columns.
 
-def _main_directions(bags: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
-    """The leading eigenvectors of the words' co-occurrence, as columns."""
-    width = min(n_words, _DIRECTIONS_PER_TOPIC * n_topics)
-    product = np.random.default_rng(0).standard_normal((n_words, width))
-    for _ in range(_PASSES):
-        basis = np.linalg.qr(product).Q
-        product = _times_cooccurrence(bags, basis)
-    strongest_first = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1]
-    return np.linalg.qr(product @ strongest_first[:, :n_topics]).Q
+    Each step picks the best directions among the present ones, the previous ones and the residuals.
+    """
+    width = n_topics + _SPARE_DIRECTIONS
+    new = np.random.default_rng(0).standard_normal((n_buckets, width))
+    steps, explained = [], -np.inf
+    while True:
+        new /= np.linalg.norm(new, axis=0) + _NEGLIGIBLE
+        span, product = map(np.hstack, zip(*steps, (new, _times_cooccurrence(bags, new))))
+        lengths, axes = np.linalg.eigh(span.T @ span)
+        to_orthonormal = axes[:, lengths > _NEGLIGIBLE] / np.sqrt(lengths[lengths > _NEGLIGIBLE])
+        strengths, mixes = np.linalg.eigh(to_orthonormal.T @ (span.T @ product) @ to_orthonormal)
+        strengths, mixes = strengths[::-1][:width], to_orthonormal @ mixes[:, ::-1][:, :width]
+        directions, images = span @ mixes, product @ mixes
+        before, explained = explained, strengths[:n_topics].sum()
+        if explained - before <= tolerance * abs(explained):
+            return directions[:, :n_topics]
+        steps, new = [*steps[-1:], (directions, images)], images - directions * strengths
 
 
 def _times_cooccurrence(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
     """Multiply by ``XᵀX`` without its diagonal, for the documents ``X``. No word pair is formed."""
-    n_words, width = basis.shape
+    n_buckets, width = basis.shape
     axes = [f"axis_{i}" for i in range(width)]
+    directions = bags.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis.T))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((width, n_words))
+        product = np.zeros((width, n_buckets))
         for batch in batches:
             document = batch["indices"].value_parent_indices().to_numpy()
-            word, value = (column.flatten().to_numpy() for column in batch.columns)
-            for axis, direction in enumerate(basis.T):
-                own = value * direction[word]
+            bucket, value = (column.flatten().to_numpy() for column in batch.columns)
+            for axis, direction in enumerate(directions.value):
+                own = value * direction[bucket]
                 of_other_words = np.bincount(document, own)[document] - own
-                product[axis] += np.bincount(word, value * of_other_words, n_words)
-        yield pa.record_batch([np.arange(n_words), *product], ["index", *axes])
+                product[axis] += np.bincount(bucket, value * of_other_words, n_buckets)
+        used = np.flatnonzero(product.any(axis=0))
+        yield pa.record_batch([used, *product[:, used]], ["bucket", *axes])
 
-    schema = ", ".join(["index BIGINT", *(f"{axis} DOUBLE" for axis in axes)])
+    schema = ", ".join(["bucket BIGINT", *(f"{axis} DOUBLE" for axis in axes)])
     partial_products = bags.select("indices", "values").mapInArrow(multiply, schema)
-    summed = partial_products.groupBy("index").sum(*axes).toArrow().sort_by("index")
-    return np.column_stack(summed.columns[1:])
+    used, *sums = partial_products.groupBy("bucket").sum(*axes).toArrow().columns
+    directions.destroy()
+    product = np.zeros_like(basis)
+    product[used.to_numpy()] = np.column_stack(sums)
+    return product
 
 
 def _varimax(directions: np.ndarray) -> np.ndarray:
     """Rotate the directions until each is large on few words, and point it towards them."""
-    rotated = directions
-    for _ in range(_VARIMAX_STEPS):
+    rotated, criterion = directions, 0.0
+    while True:
         squares = np.square(rotated)
-        left, _, right = np.linalg.svd(directions.T @ (rotated * (squares - squares.mean(axis=0))))
+        gradient = directions.T @ (rotated * (squares - squares.mean(axis=0)))
+        left, gains, right = np.linalg.svd(gradient)
         rotated = directions @ (left @ right)
-    return rotated * np.copysign(1, np.sum(rotated**3, axis=0))
+        if gains.sum() <= criterion * (1 + 1e-5):
+            return rotated * np.copysign(1, np.sum(rotated * np.square(rotated), axis=0))
+        criterion = gains.sum()
 
 
 def _assign_topics(bags: DataFrame, loadings: np.ndarray) -> DataFrame:
-    """Replace ``values`` with the ``topic`` on which the document's words load most."""
+    """Replace each document's vector with the ``topic`` on which its words load most."""
+    topics = bags.sparkSession.sparkContext.broadcast(np.ascontiguousarray(loadings.T))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             document = batch["indices"].value_parent_indices().to_numpy()
-            word, value = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-            loads = [np.bincount(document, value * topic[word], len(batch)) for topic in loadings.T]
+            bucket, value = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+            loads = [np.bincount(document, value * one[bucket], len(batch)) for one in topics.value]
             is_empty = batch["indices"].value_lengths().to_numpy() == 0
             strongest = pa.array(np.argmax(loads, axis=0), pa.int32(), mask=is_empty)
-            yield batch.drop_columns("values").append_column("topic", strongest)
+            yield batch.select(["label", "tokens"]).append_column("topic", strongest)
 
-    return bags.mapInArrow(assign, "label DOUBLE, indices ARRAY<INT>, topic INT")
+    return bags.mapInArrow(assign, "label DOUBLE, tokens ARRAY<STRING>, topic INT")
 
 
-def _top_terms(assigned: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
-    """The words that are both frequent in a topic and rare outside it."""
+def _top_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
+    """The words themselves, not their buckets, that are frequent in a topic and rare outside it."""
     usage = (
-        assigned.select("topic", F.explode("indices").alias("index"))
-        .groupBy("topic", "index")
+        assigned.select("topic", F.explode("tokens").alias("term"))
+        .groupBy("topic", "term")
         .count()
-        .join(F.broadcast(vocabulary), "index")
+        .withColumn("df", F.sum("count").over(Window.partitionBy("term")))
     )
-    telling = F.col("count") * (F.col("count") / F.col("df"))
+    idf = F.ln((assigned.count() + 1) / F.col("df"))
+    telling = F.col("count") * (F.col("count") / F.col("df")) * idf
     ranked = F.sort_array(F.collect_list(F.struct("place", "term")))
     return (
         top_per_group(usage, "topic", [telling.desc(), "term"], n_terms)

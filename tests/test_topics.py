@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from shelfsight.models import topics
 from shelfsight.models.topics import discover_topics
 from tests.samples import DOCUMENTS
 from tests.support import frame
@@ -18,7 +20,7 @@ def test_planted_themes_are_found_with_their_leanings(spark):
         (tones[i % len(tones)], text_about(theme))
         for theme, tones in labels.items()
         for i in range(200)
-    ] + [(None, None), (None, ""), (None, "the unheard")]
+    ] + [(None, None), (None, ""), (None, " ,.")]
     documents = frame(spark, [(i, *review) for i, review in enumerate(reviews)], DOCUMENTS)
 
     found = {
@@ -31,3 +33,39 @@ def test_planted_themes_are_found_with_their_leanings(spark):
         frozenset({"food"}): pytest.approx((200, 100, 0.5, 0.0)),
         frozenset(): (3, 0, None, None),
     }
+
+
+def sizes_by_theme(spark, texts, n_topics):
+    documents = frame(spark, [(i, None, text) for i, text in enumerate(texts)], DOCUMENTS)
+    return {
+        " ".join(sorted({term.partition("_")[0] for term in row.top_terms})): row.n_docs
+        for row in discover_topics(documents, n_topics).collect()
+    }
+
+
+def texts_about(theme, n_texts, n_words, n_terms):
+    rng = random.Random(theme)
+    draws = (rng.sample(range(n_terms), n_words) for _ in range(n_texts))
+    return [" ".join(f"{theme}_{term}" for term in draw) for draw in draws]
+
+
+def test_a_theme_whose_words_all_rank_below_five_thousand_is_found(spark):
+    texts = texts_about("common", 1000, 200, 6000) + texts_about("rare", 20, 10, 20)
+    assert sizes_by_theme(spark, texts, 2) == {"common": 1000, "rare": 20}
+
+
+def test_a_theme_that_covers_most_reviews_is_found(spark):
+    texts = texts_about("most", 850, 8, 12) + texts_about("few", 150, 8, 30)
+    assert sizes_by_theme(spark, texts, 2) == {"most": 850, "few": 150}
+
+
+def test_iteration_goes_on_until_the_directions_are_the_leading_ones(spark):
+    """Random documents have close eigenvalues, for which a few passes are not enough."""
+    rng = np.random.default_rng(1)
+    matrix = rng.random((300, 400)) * (rng.random((300, 400)) < 0.03)
+    rows = [(row.nonzero()[0].tolist(), row[row > 0].tolist()) for row in matrix]
+    bags = frame(spark, rows, "indices ARRAY<INT>, values ARRAY<DOUBLE>").coalesce(2)
+    directions = topics._main_directions(bags, 400, 4, tolerance=1e-3)
+    cooccurrence = matrix.T @ matrix - np.diag(np.square(matrix).sum(axis=0))
+    best = np.linalg.eigvalsh(cooccurrence)[-4:].sum()
+    assert np.trace(directions.T @ cooccurrence @ directions) > 0.998 * best
