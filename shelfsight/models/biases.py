@@ -1,6 +1,7 @@
 """A rating model of three parts: the overall mean, a user's generosity and a book's quality."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfsight.models.links import Links
 from shelfsight.operators.joins import lookup_join
 from shelfsight.operators.ratings import opinions
-from shelfsight.sources.scratch import materialize
+from shelfsight.sources.scratch import Workspace, materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
@@ -24,13 +25,22 @@ class BiasModel:
     books: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> "BiasModel":
+    def fit(
+        cls,
+        ratings: DataFrame,
+        iterations: int | None = None,
+        damping: float = 5.0,
+        tolerance: float = 0.005,
+    ) -> "BiasModel":
         """Estimate book and user effects in turn from the ratings above 0, starting from none.
 
         An effect is the mean of what the other two parts leave unexplained, as if there were
         ``damping`` more ratings that they explain fully. That keeps rare keys near the mean.
+
+        Unless a number of ``iterations`` is given, training goes on until the books' effects move
+        by less than ``tolerance`` rating points, as a root mean square over all ratings.
         """
-        if iterations < 1:
+        if iterations is not None and iterations < 1:
             raise ValueError("at least one iteration is needed")
         given = opinions(ratings).select("user_id", "isbn", "book_rating")
         mean = given.agg(F.avg("book_rating")).first()[0]
@@ -44,12 +54,16 @@ class BiasModel:
                 (unexplained / (F.count("*") + damping)).alias("effect"),
             )
 
-        with Links(given) as links:
-            books = materialize(estimate(given.withColumn("effect", F.lit(0.0)), "isbn"))
-            for _ in range(iterations - 1):
+        with Links(given) as links, Workspace(ratings.sparkSession) as workspace:
+            books = workspace.store(estimate(given.withColumn("effect", F.lit(0.0)), "isbn"))
+            for _ in range(1, iterations) if iterations else count():
                 users = estimate(links.with_books(books), "user_id")
-                books = materialize(estimate(links.with_users(users), "isbn"))
-            return cls(mean, materialize(estimate(links.with_books(books), "user_id")), books)
+                before, books = books, workspace.store(estimate(links.with_users(users), "isbn"))
+                if not iterations and _movement(before, books) < tolerance:
+                    break
+                workspace.release(before)
+            users = estimate(links.with_books(books), "user_id")
+            return cls(mean, materialize(users), materialize(books))
 
     def adjusted_means(self) -> DataFrame:
         """Each user's and book's mean rating with the other side's effects taken out."""
@@ -96,3 +110,10 @@ class BiasModel:
     def _estimate(self) -> Column:
         estimate = self.mean + sum(F.coalesce(f"{side}_effect", F.lit(0.0)) for side in _SIDES)
         return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+
+
+def _movement(before: DataFrame, after: DataFrame) -> float:
+    change = F.col("effect") - F.col("earlier")
+    mean_square = F.try_divide(F.sum(F.col("n_ratings") * change * change), F.sum("n_ratings"))
+    both = after.join(before.select("isbn", F.col("effect").alias("earlier")), "isbn")
+    return both.agg(F.sqrt(mean_square)).first()[0] or 0.0

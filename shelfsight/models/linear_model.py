@@ -15,6 +15,8 @@ from shelfsight.operators.tokens import beside_text, token_lists
 from shelfsight.sources.corpus import POSITIVE, labeled
 from shelfsight.sources.scratch import materialize
 
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -28,13 +30,14 @@ class LinearModel:
         documents: DataFrame,
         n_buckets: int = 1 << 17,
         penalty: float = 0.5,
-        max_iterations: int = 10,
+        tolerance: float = 1e-5,
     ) -> "LinearModel":
         """Train on the documents whose ``label`` is 0 or 1, reading their ``text`` once.
 
         Vectors are scaled to unit length, so that long reviews do not dominate. Features are not
         standardized, which would undo the IDF. ``penalty`` weighs the squared coefficients against
-        the summed loss, so regularization fades as the corpus grows.
+        the summed loss, so regularization fades as the corpus grows. Training goes on until the
+        loss or its gradient is within ``tolerance``.
         """
         hasher = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_buckets)
         tokenized = token_lists(labeled(documents), TFIDF_TOKENIZER)
@@ -45,7 +48,10 @@ class LinearModel:
             IDF(inputCol="counts", outputCol="weights", minDocFreq=MIN_DF),
             Normalizer(inputCol="weights", outputCol="features"),
             LogisticRegression(
-                regParam=penalty / sum(n_docs), standardization=False, maxIter=max_iterations
+                regParam=penalty / sum(n_docs),
+                standardization=False,
+                tol=tolerance,
+                maxIter=_UNTIL_CONVERGED,
             ),
         ]
         return cls(PipelineModel([hasher, *Pipeline(stages=learners).fit(counts).stages]))

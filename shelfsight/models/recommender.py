@@ -6,6 +6,7 @@ Everyone in a group shares one ranking, so the exact best unread books are found
 that ranking, and no user is ever scored against the whole catalogue.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from shelfsight import settings
 from shelfsight.functions.numbers import total
 from shelfsight.models.links import Links
-from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.joins import lookup_join, salted_join
 from shelfsight.operators.ranking import running_totals, top, top_per_group
-from shelfsight.sources.scratch import materialize, materialize_as_table
+from shelfsight.sources.scratch import Workspace, materialize
 
 # A book is taken to have this many more readers, spread over the groups like all reading.
 _PRIOR_READERS = 50
@@ -44,10 +45,12 @@ class TasteModel:
     n_groups: int
 
     @classmethod
-    def fit(cls, ratings: DataFrame, n_groups: int = 16, iterations: int = 3) -> "TasteModel":
-        """Seed a group with the readers of each of the most-read books, then regroup everyone."""
-        if iterations < 1:
-            raise ValueError("at least one iteration is needed")
+    def fit(cls, ratings: DataFrame, n_groups: int = 16, tolerance: float = 0.005) -> "TasteModel":
+        """Seed a group with the readers of each of the most-read books, then regroup everyone.
+
+        Regrouping goes on until it adds less than the share ``tolerance`` to what the groups tell
+        about their members' reading.
+        """
         history = materialize(reading_history(ratings))
         # One row per group, so it is safe to broadcast.
         seeds = top(history.groupBy("isbn").count(), [F.desc("count"), "isbn"], n_groups)
@@ -57,12 +60,19 @@ class TasteModel:
             .agg((F.max("place") - 1).alias("taste"))
         )
         groups = range(n_groups)
-        with Links(history) as links:
-            for _ in range(iterations):
-                readers = _count_readers(links.with_users(members), groups)
-                members = _best_groups(links.with_books(_evidence(readers, groups)), groups)
-            members = materialize(members)
-            readers = _count_readers(links.with_users(members), groups)
+        with Links(history) as links, Workspace(ratings.sparkSession) as workspace:
+            readers = workspace.store(_count_readers(links.with_users(members), groups))
+            evidence, information = _evidence(readers, groups), -math.inf
+            while True:
+                members = _best_groups(links.with_books(evidence.drop("readers")), groups)
+                regrouped = workspace.store(_count_readers(links.with_users(members), groups))
+                evidence, before = _evidence(regrouped, groups), information
+                information = _information(evidence)
+                if information - before <= tolerance * abs(information):
+                    break
+                workspace.release(readers)
+                readers = regrouped
+            members, readers = materialize(members), materialize(regrouped)
         return cls(history, members, readers, n_groups)
 
     def pooled(self) -> "TasteModel":
@@ -145,16 +155,18 @@ class TasteModel:
             needed.withColumn("rows", F.lit(1)), ["taste", F.desc("score"), "isbn"], "rows"
         )
         rank = (F.col("running_rows") - 1) % n_books + 1
-        ranking = numbered.select("taste", rank.alias("rank"), "isbn", "score")
+        step = F.struct("taste", "rank").alias("step")
+        ranking = numbered.withColumn("rank", rank).select(step, "rank", "isbn", "score")
 
         depth = F.col("n_read") + k
         stretch = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, depth))
-        candidates = (
+        walks = (
             users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
             .repartition(settings.fixed_partitions(users.sparkSession), "user_id", "start")
             .select("user_id", "taste", F.explode(stretch).alias("rank"))
-            .join(ranking.hint("merge"), ["taste", "rank"])
+            .select("user_id", step)
         )
+        candidates = salted_join(walks, ranking.hint("merge"), "step")
         read = lookup_join(self.history, users.select("user_id"), "user_id", "semi")
         unread = candidates.join(read, ["user_id", "isbn"], "anti")
         picks = top_per_group(unread, "user_id", ["rank"], k)
@@ -164,7 +176,7 @@ class TasteModel:
 def _count_readers(grouped_history: DataFrame, groups: Sequence[int]) -> DataFrame:
     by_group = F.array(*(F.count_if(F.col("taste") == group) for group in groups))
     counts = F.count("taste").alias("n_readers"), by_group.alias("readers")
-    return materialize_as_table(grouped_history.groupBy("isbn").agg(*counts))
+    return grouped_history.groupBy("isbn").agg(*counts)
 
 
 def _evidence(readers: DataFrame, groups: Sequence[int]) -> DataFrame:
@@ -176,7 +188,14 @@ def _evidence(readers: DataFrame, groups: Sequence[int]) -> DataFrame:
         lift = (in_group / share + _PRIOR_READERS) / (F.col("n_readers") + _PRIOR_READERS)
         return (F.ln(lift) * _EVIDENCE_SCALE).cast("int")
 
-    return readers.select("isbn", F.zip_with("readers", shares, log_lift).alias("evidence"))
+    evidence = F.zip_with("readers", shares, log_lift).alias("evidence")
+    return readers.select("isbn", "readers", evidence)
+
+
+def _information(evidence: DataFrame) -> float:
+    """The evidence that all reading gives for its reader's own group."""
+    by_group = evidence.select(F.inline(F.arrays_zip("readers", "evidence")))
+    return by_group.agg(total(F.col("readers") * F.col("evidence").cast("double"))).first()[0]
 
 
 def _best_groups(history_with_evidence: DataFrame, groups: Sequence[int]) -> DataFrame:

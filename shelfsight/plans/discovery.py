@@ -22,13 +22,13 @@ def reader_book_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_book_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratings of users and books, corrected for each other's effects."""
-    return BiasModel.fit(read_table(spark, data_dir, "ratings")).adjusted_means()
+    return BiasModel.fit(read_table(spark, data_dir, "ratings"), iterations=10).adjusted_means()
 
 
 def _rating_model_and_events(spark: SparkSession, data_dir: str) -> tuple[BiasModel, DataFrame]:
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     events = opinions(feed).select("event_id", "user_id", "isbn", "book_rating").distinct()
-    return BiasModel.fit(ratings, iterations=2, damping=2.0), events
+    return BiasModel.fit(ratings, damping=2.0), events
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfsight.models.biases import BiasModel
@@ -24,6 +25,18 @@ def test_one_iteration_by_hand(spark):
     assert_rows(errors, by_case)
 
 
+def test_training_goes_on_until_it_reaches_the_least_squares_effects(spark):
+    """Users read only neighbouring books, so it takes many passes to tell the two effects apart."""
+    cells = [(user, book) for user in range(8) for book in (user, user + 1)] * 4
+    values = np.array([5.0 + user - book / 2 for user, book in cells])
+    design = np.array([np.eye(17)[user] + np.eye(17)[8 + book] for user, book in cells])
+    exact = np.linalg.solve(design.T @ design + np.eye(17), design.T @ (values - values.mean()))
+    ratings = [(str(user), str(book), value) for (user, book), value in zip(cells, values)]
+    model = BiasModel.fit(frame(spark, ratings, RATINGS), damping=1.0)
+    expected = [(str(book), effect) for book, effect in enumerate(exact[8:].tolist())]
+    assert_rows(model.books.select("isbn", "effect"), expected, tolerance=0.04)
+
+
 def test_predictions_beat_the_mean_on_new_ratings(spark, data_dir):
     mean = opinions(read_table(spark, data_dir, "ratings")).agg(F.avg("book_rating")).first()[0]
     errors = (

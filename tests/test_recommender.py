@@ -20,7 +20,7 @@ def test_picks_are_the_best_unread_books_by_brute_force(spark, odd_dir, monkeypa
     monkeypatch.setattr(recommender, "_SHORTLIST", shortlist)
     monkeypatch.setattr(recommender, "_STRETCH", 4)
     ratings = read_table(spark, odd_dir, "ratings")
-    model = recommender.TasteModel.fit(ratings, n_groups=3, iterations=1)
+    model = recommender.TasteModel.fit(ratings, n_groups=3, tolerance=1.0)
     taste = dict(model.members.select("user_id", "taste").collect())
     ranked = sorted(model.scores().collect(), key=lambda row: (-row.score, row.isbn))
     expected = []
@@ -50,3 +50,10 @@ def test_more_users_go_on_to_read_a_pick_than_a_bestseller(spark, data_dir):
     assert hits > baseline
     by_method = {"taste_groups": hits, "popularity": baseline}
     assert_rows(model.hit_rates(feed), [(m, n_users, n, n / n_users) for m, n in by_method.items()])
+
+
+def test_regrouping_goes_on_until_hardly_anyone_would_move(spark, data_dir):
+    model = recommender.TasteModel.fit(read_table(spark, data_dir, "ratings"), n_groups=4)
+    with_evidence = model.history.join(recommender._evidence(model.readers, range(4)), "isbn")
+    regrouped = recommender._best_groups(with_evidence, range(4))
+    assert regrouped.exceptAll(model.members).count() < 0.01 * model.members.count()

@@ -67,3 +67,9 @@ def test_linear_model_scores_odd_texts_by_their_text_alone(spark):
     assert [row.prediction for row in rows[:3]] == [1.0, 1.0, 0.0]
     assert rows[0].prob_positive == rows[1].prob_positive
     assert 0 < rows[3].prob_positive == rows[4].prob_positive < 1
+
+
+def test_the_linear_model_trains_until_its_loss_has_settled(spark, data_dir):
+    training, _ = train_and_test(read_table(spark, data_dir, "reviews"))
+    losses = LinearModel.fit(training, 1 << 12).stages.stages[-1].summary.objectiveHistory
+    assert len(losses) > 11 and losses[-3] - losses[-1] < 1e-4 * losses[-1]
