@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.jobs import (
+    apply_dump,
     classify,
     enriched_ratings,
     load,
@@ -20,8 +21,7 @@ from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.catalogue import QUERIES
 from shelfsight.session import build_session
 from shelfsight.sources import dumps, tables, text_files, versions
-from shelfsight.sources.corpus import training_lines
-from shelfsight.streaming import copies, ingest
+from shelfsight.streaming import ingest
 from shelfsight.streaming import ratings as rating_streams
 from shelfsight.streaming import reviews as review_streams
 
@@ -40,12 +40,12 @@ _OPTIONS = {
     "--review-feed": {"required": True, "help": "Parquet files of new reviews"},
     "--model": {"required": True, "help": "the output of a training command"},
     "--data-dir": {"required": True, "help": "a folder with each table as NAME.parquet"},
-    "--start-from": {"help": "a Parquet table to begin with, if the output is still empty"},
+    "--tables": {"required": True, "help": "where the ratings, users and books are kept"},
+    "--start-from": {"help": "the Parquet table or data folder to begin with, if none is stored"},
     "--compat": {"action": "store_true", "help": "match the figures of earlier reports"},
     "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--encoding": {"default": "UTF-8", "choices": ["UTF-8", "ISO-8859-1"]},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
-    "--forget-after": {"help": "if files land in order of receipt: keep ids only this long"},
 }
 
 
@@ -94,12 +94,21 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a raw user or book dump into a stored table."""
     layout = dumps.LAYOUTS[args.table]
-    if args.start_from and not versions.history(spark, args.output):
+    if args.start_from and not versions.newest(spark, args.output):
         merge_dump.create_target(_read(spark, args.table, args.start_from), args.output)
     lines = text_files.read_numbered_lines(spark, args.input, args.encoding)
     return merge_dump.merge_dump(lines, layout, args.output).groupBy("action").count()
 
 
+def _apply_dump(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a whole raw dump into the three stored tables, and report what changed."""
+    if args.start_from and not versions.newest(spark, args.tables):
+        standing = {kind: tables.read_table(spark, args.start_from, kind) for kind in dumps.LAYOUTS}
+        apply_dump.create_target(standing, args.tables)
+    sources = {kind: getattr(args, kind) for kind in dumps.LAYOUTS}
+    return apply_dump.run(spark, sources, args.tables, args.output, args.encoding)
+
+
 def _enrich(spark: SparkSession, args: Arguments) -> DataFrame:
     """Join Parquet tables of ratings, users and books into one wide table."""
     inputs = (_read(spark, name, getattr(args, name)) for name in ("ratings", "users", "books"))
@@ -113,9 +122,10 @@ def _refresh_totals(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _update_model(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fold a folder of training files, once, into a stored count model."""
+    """Fold training files, each once, into a stored count model."""
     counts = f"{args.output}/counts"
-    model_update.learn(training_lines(text_files.read_lines(spark, args.input)), args.input, counts)
+    for path, outcome in model_update.learn_files(spark, args.input, counts).toLocalIterator():
+        print(f"{outcome}: {path}")
     model = model_update.read_model(spark, counts)
     model.save(args.output)
     return model.class_table()
@@ -176,12 +186,10 @@ def _stream_matches(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _stream_train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Keep a count model current as training files land, and save it on catching up."""
+    """Keep a count model current as training files land, and save it after each batch."""
     lines = text_files.stream_lines(spark, args.input)
     review_streams.start_training(lines, args.output, args.every).awaitTermination()
-    model = review_streams.read_trained_model(spark, args.output)
-    model.save(args.output)
-    return model.class_table()
+    return review_streams.read_trained_model(spark, args.output).class_table()
 
 
 def _stream_score(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -201,19 +209,20 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str]]
     "load-corpus": (_load_corpus, "--input"),
     "audit": (_audit, "kind --input --encoding --csv"),
     "merge": (_merge, "table --input --start-from --encoding"),
+    "apply-dump": (_apply_dump, "--ratings --users --books --tables --start-from --encoding"),
     "enrich": (_enrich, "--ratings --users --books"),
     "refresh-totals": (_refresh_totals, "--ratings --rating-feed"),
     "update-model": (_update_model, "--input"),
     "query": (_query, "query --data-dir --csv"),
     "stream-ingest": (_stream_ingest, "kind --input --encoding --every"),
-    "stream-histogram": (_stream_histogram, "--rating-feed --every --forget-after"),
-    "stream-locations": (_stream_locations, "--rating-feed --users --every --forget-after"),
-    "stream-trends": (_stream_trends, "--rating-feed --books --every --forget-after"),
+    "stream-histogram": (_stream_histogram, "--rating-feed --every"),
+    "stream-locations": (_stream_locations, "--rating-feed --users --every"),
+    "stream-trends": (_stream_trends, "--rating-feed --books --every"),
     "stream-latest": (_stream_latest, "--rating-feed --every"),
-    "stream-sessions": (_stream_sessions, "--rating-feed --every --forget-after"),
+    "stream-sessions": (_stream_sessions, "--rating-feed --every"),
     "stream-matches": (_stream_matches, "--review-feed --rating-feed --every"),
     "stream-train": (_stream_train, "--input --every"),
-    "stream-score": (_stream_score, "--model --review-feed --every --forget-after"),
+    "stream-score": (_stream_score, "--model --review-feed --every"),
 }
 
 
@@ -222,16 +231,11 @@ def _read(spark: SparkSession, table: str, location: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, args: Arguments) -> DataFrame:
-    return _bounded(tables.stream_parquet(spark, args.rating_feed, tables.RATING_FEED), args)
+    return tables.stream_parquet(spark, args.rating_feed, tables.RATING_FEED)
 
 
 def _reviews(spark: SparkSession, args: Arguments) -> DataFrame:
-    return _bounded(tables.stream_parquet(spark, args.review_feed, tables.REVIEW_FEED), args)
-
-
-def _bounded(feed: DataFrame, args: Arguments) -> DataFrame:
-    horizon = getattr(args, "forget_after", None)
-    return copies.forget_after(feed, horizon) if horizon else feed
+    return tables.stream_parquet(spark, args.review_feed, tables.REVIEW_FEED)
 
 
 def _outcomes(dump: dumps.LoadedDump) -> DataFrame:
@@ -268,6 +272,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (UntrainableError, FileNotFoundError, AnalysisException) as error:
         print(f"shelfsight: {error}", file=sys.stderr)
         return 1
-    published = versions.history(spark, args.output)
-    print(f"Result: {published[-1].folder if published else args.output}")
+    published = versions.newest(spark, args.output)
+    print(f"Result: {published.folder if published else args.output}")
     return 0

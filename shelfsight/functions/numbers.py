@@ -23,3 +23,8 @@ def at_precision(value: Column | str, decimals: int) -> Column:
     """
     value = F.col(value) if isinstance(value, str) else value
     return F.rint(value * 10.0**decimals)
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a text that identifies the rows, repeats included, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))

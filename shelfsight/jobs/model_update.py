@@ -1,8 +1,13 @@
-"""A stored count model that learns from new deliveries without reading old documents again."""
+"""A stored count model that learns from new deliveries without reading old documents again.
+
+Each version holds the whole ``counts`` and the names of all ``deliveries`` in them. The two are
+published together, so after a stop the job knows exactly what has been learned.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsight.functions.numbers import content_digest
 from shelfsight.models.count_model import (
     COUNT_COLUMNS,
     COUNTS_SCHEMA,
@@ -10,37 +15,88 @@ from shelfsight.models.count_model import (
     add_counts,
     count_terms,
 )
-from shelfsight.sources.versions import StoredTable
+from shelfsight.operators.joins import lookup_join
+from shelfsight.sources import versions
+from shelfsight.sources.corpus import TRAINING_FILES, training_lines
+from shelfsight.sources.scratch import materialize
+from shelfsight.sources.text_files import read_lines_with_paths
 
 # The part of each class's count that came in deliveries.
 _ADDED_COLUMNS = ("added_0", "added_1")
+_SCHEMAS = {
+    "counts": ", ".join([COUNTS_SCHEMA, *(f"{name} BIGINT" for name in _ADDED_COLUMNS)]),
+    "deliveries": "delivery STRING",
+}
 
 
-def _table(spark: SparkSession, location: str) -> StoredTable:
-    schema = ", ".join([COUNTS_SCHEMA, *(f"{name} BIGINT" for name in _ADDED_COLUMNS)])
-    return StoredTable(spark, location, schema, add_counts, max_parts=1)
+def initialize(documents: DataFrame, location: str) -> bool:
+    """Train the stored model on the standing corpus. False if that was done before."""
+    nothing_added = dict.fromkeys(_ADDED_COLUMNS, F.lit(0).cast("long"))
+    return _add_once(count_terms(documents).withColumns(nothing_added), "standing corpus", location)
 
 
-def initialize(documents: DataFrame, location: str) -> None:
-    """Train the stored model on the standing corpus, unless that was done before."""
-    nothing_added = dict.fromkeys(_ADDED_COLUMNS, F.lit(0).cast("long"))
-    counts = count_terms(documents).withColumns(nothing_added)
-    _table(documents.sparkSession, location).upsert(counts, "standing corpus")
+def learn(documents: DataFrame, delivery: str, location: str) -> bool:
+    """Add the documents' counts under the caller's id for them. False if that id came before."""
+    return _add_once(_delivered_counts(documents), f"delivery {delivery}", location)
 
 
-def learn(documents: DataFrame, delivery: str, location: str) -> None:
-    """Add the documents' term and document counts. A delivery that came before is skipped."""
-    all_added = dict(zip(_ADDED_COLUMNS, map(F.col, COUNT_COLUMNS)))
-    counts = count_terms(documents).withColumns(all_added)
-    _table(documents.sparkSession, location).upsert(counts, f"delivery {delivery}")
+def learn_files(spark: SparkSession, source: str, location: str) -> DataFrame:
+    """Add the training files that are new. Returns each ``file_path`` and whether it was learned.
+
+    A file is known by its name and content. So it counts once however its path is spelled or
+    wherever it is copied, and other content at an old path is a new delivery.
+    """
+    lines = read_lines_with_paths(spark, source).where(F.col("file_name").isin(*TRAINING_FILES))
+    identity = F.concat_ws(" ", "file_name", content_digest("line")).alias("delivery")
+    version = versions.newest(spark, location)
+    known = _read(spark, version, "deliveries").withColumn("outcome", F.lit("skipped as known"))
+    files = materialize(
+        lines.groupBy("file_path", "file_name")
+        .agg(identity)
+        .join(known, "delivery", "left")
+        .fillna("learned", "outcome")
+    )
+    new = files.where(F.col("outcome") == "learned")
+    if not new.isEmpty():
+        documents = training_lines(lookup_join(lines, new.select("file_path"), "file_path", "semi"))
+        _add(_delivered_counts(documents), new.select("delivery").distinct(), version, location)
+    return files.select("file_path", "outcome")
 
 
 def read_model(spark: SparkSession, location: str) -> CountModel:
     """The stored model, which equals one trained on all its documents at once."""
-    return CountModel.from_counts(_table(spark, location).read())
+    return CountModel.from_counts(_read(spark, versions.newest(spark, location), "counts"))
 
 
 def read_growth(spark: SparkSession, location: str) -> DataFrame:
     """The stored model's terms, with the part ``n_added`` of each count that was delivered."""
     terms = read_model(spark, location).term_table(n_added=list(map(F.col, _ADDED_COLUMNS)))
     return terms.select("label", "term", "n", "n_added", "prob")
+
+
+def _delivered_counts(documents: DataFrame) -> DataFrame:
+    return count_terms(documents).withColumns(dict(zip(_ADDED_COLUMNS, map(F.col, COUNT_COLUMNS))))
+
+
+def _add_once(counts: DataFrame, delivery: str, location: str) -> bool:
+    spark = counts.sparkSession
+    version = versions.newest(spark, location)
+    is_new = _read(spark, version, "deliveries").where(F.col("delivery") == delivery).isEmpty()
+    if is_new:
+        _add(counts, spark.range(1, numPartitions=1).select(F.lit(delivery)), version, location)
+    return is_new
+
+
+def _add(
+    counts: DataFrame, deliveries: DataFrame, version: versions.Version | None, location: str
+) -> None:
+    spark = counts.sparkSession
+    with versions.publish_after(version, spark, location) as folder:
+        both = _read(spark, version, "counts").unionByName(counts)
+        add_counts(both).write.parquet(f"{folder}/counts")
+        _read(spark, version, "deliveries").union(deliveries).write.parquet(f"{folder}/deliveries")
+
+
+def _read(spark: SparkSession, version: versions.Version | None, table: str) -> DataFrame:
+    folders = [f"{version.folder}/{table}"] if version else []
+    return spark.read.schema(_SCHEMAS[table]).parquet(*folders)

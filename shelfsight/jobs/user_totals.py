@@ -7,9 +7,10 @@ The two are published together, so after a stop the job knows exactly what has b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.functions.numbers import add_up
+from shelfsight.functions.numbers import add_up, content_digest
 from shelfsight.operators.ratings import avg_rating, rated, totals_by
 from shelfsight.sources import versions
+from shelfsight.sources.scratch import Workspace
 from shelfsight.sources.tables import write_table
 
 _SCHEMA = "user_id STRING, n_ratings BIGINT, n_new BIGINT, rating_sum DOUBLE, avg_rating DOUBLE"
@@ -17,26 +18,26 @@ _SCHEMA = "user_id STRING, n_ratings BIGINT, n_new BIGINT, rating_sum DOUBLE, av
 
 def initialize(ratings: DataFrame, output: str) -> None:
     """Publish the totals of the standing ratings, unless the output already has totals."""
-    if not versions.history(ratings.sparkSession, output):
+    if not versions.newest(ratings.sparkSession, output):
         with versions.publish(ratings.sparkSession, output) as folder:
             _write_totals(totals_by(ratings, "user_id").withColumn("n_new", F.lit(0)), folder)
 
 
-def apply_delivery(events: DataFrame, month: str, output: str) -> None:
+def apply_delivery(events: DataFrame, month: str, output: str, digest: str = "") -> None:
     """Add the rating events that were received in one month, each ``event_id`` once.
 
     All copies of an event carry the same time of receipt. So when a month is delivered again,
-    with or without further events, only that month's ids need to be checked.
+    with or without further events, only that month's ids need to be checked. The ``digest`` of the
+    delivery is noted on the new version.
     """
     spark = events.sparkSession
     new_events = rated(events).select("event_id", "user_id", "book_rating").distinct()
-    earlier = [f"{v.folder}/events" for v in versions.history(spark, output) if v.tag == month]
+    history = versions.history(spark, output)
+    earlier = [f"{v.folder}/events" for v in history if v.tag.partition(" ")[0] == month]
     if earlier:
         counted = spark.read.schema("event_id BIGINT").parquet(*earlier)
         new_events = new_events.join(counted, "event_id", "anti")
-        if new_events.isEmpty():
-            return
-    with versions.publish(spark, output, month) as folder:
+    with versions.publish(spark, output, f"{month} {digest}") as folder:
         added = totals_by(write_table(new_events, f"{folder}/events"), "user_id")
         added = added.withColumn("n_new", F.col("n_ratings"))
         stored = read_totals(spark, output)
@@ -48,25 +49,29 @@ def _write_totals(parts: DataFrame, folder: str) -> None:
     totals.write.parquet(f"{folder}/totals")
 
 
-def monthly_deliveries(feed: DataFrame) -> dict[str, DataFrame]:
-    """Split a feed by the calendar month of ``received_at``."""
-    received = F.col("received_at")
-    months = feed.select(F.trunc(F.to_date(received), "month")).distinct().collect()
-    deliveries = {}
-    for (month,) in sorted(months):
-        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-        deliveries[f"{month:%Y-%m}"] = feed.where((received >= start) & (received < end))
-    return deliveries
-
-
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
     """The stored totals. ``n_new`` counts the ratings that came in deliveries."""
     return spark.read.schema(_SCHEMA).parquet(f"{versions.latest(spark, output)}/totals")
 
 
 def refresh(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:
-    """Bring the totals up to date with a feed, going on from wherever they stand."""
+    """Bring the totals up to date with a feed, going on from wherever they stand.
+
+    One scan of the feed's ids finds the months of receipt that changed, and one more sets their
+    events aside, however many months there are.
+    """
+    spark = ratings.sparkSession
     initialize(ratings, output)
-    for month, events in monthly_deliveries(feed).items():
-        apply_delivery(events, month, output)
-    return read_totals(ratings.sparkSession, output)
+    feed = feed.withColumn("month", F.trunc(F.to_date("received_at"), "month"))
+    applied = {version.tag for version in versions.history(spark, output)}
+    digests = sorted(feed.groupBy("month").agg(content_digest("event_id")).collect())
+    changed = dict(pair for pair in digests if "{:%Y-%m} {}".format(*pair) not in applied)
+    if changed:
+        with Workspace(spark) as workspace:
+            pending = feed.where(F.col("month").isin(*changed))
+            columns = pending.select("month", "event_id", "user_id", "book_rating")
+            events = write_table(columns, workspace.new_folder("deliveries"), "month")
+            for month, digest in changed.items():
+                delivery = events.where(F.col("month") == month)
+                apply_delivery(delivery, f"{month:%Y-%m}", output, digest)
+    return read_totals(spark, output)

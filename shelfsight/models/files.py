@@ -34,8 +34,8 @@ def load_model(spark: SparkSession, location: str, kind: str) -> tuple[DataFrame
 def _latest_folder(spark: SparkSession, location: str) -> str:
     """The location is that of a model, or the output of a job that published a ``model``."""
     folder = versions.latest(spark, location)
-    inner = versions.history(spark, f"{folder}/model")
-    return inner[-1].folder if inner else folder
+    inner = versions.newest(spark, f"{folder}/model")
+    return inner.folder if inner else folder
 
 
 def _settings(spark: SparkSession, folder: str) -> dict[str, Any]:

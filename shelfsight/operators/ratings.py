@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.attributes import is_explicit, rating_kind
 from shelfsight.functions.numbers import add_up, total
-from shelfsight.operators.joins import lookup_join, salted_join
+from shelfsight.operators.joins import Salting, lookup_join, salted_join
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -94,10 +94,13 @@ def per_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return locate_totals(totals_by(ratings, "user_id"), users)
 
 
-def locate_totals(user_totals: DataFrame, users: DataFrame) -> DataFrame:
-    """:func:`per_location` from totals per user that are already at hand."""
+def locate_totals(
+    user_totals: DataFrame, users: DataFrame, salting: Salting | None = None
+) -> DataFrame:
+    """:func:`per_location` from totals per user, and perhaps a salting, that are at hand."""
     return (
-        salted_join(users.select("user_id", "location"), user_totals, "user_id")
+        (salting or Salting.measure(users, "user_id"))
+        .join(users.select("user_id", "location"), user_totals)
         .groupBy("location")
         .agg(*add_up("rating_sum", "n_ratings"), avg_rating())
     )

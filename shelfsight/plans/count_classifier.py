@@ -11,7 +11,7 @@ from shelfsight.operators import sentiment, sketches, tokens
 from shelfsight.sources.corpus import distinct_reviews, labeled_split, training_lines
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table
-from shelfsight.sources.text_files import unpack_tables
+from shelfsight.sources.text_files import unpacked
 
 
 def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -23,9 +23,9 @@ def _model(spark: SparkSession, data_dir: str) -> CountModel:
 
 
 def _run_job(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:
-    (source,) = unpack_tables(spark, data_dir, "review_lines")
     output = scratch_folder(spark, "count-classifier")
-    return classify.run_count_classifier(spark, source, output, compat)
+    with unpacked(spark, data_dir, "review_lines") as (source,):
+        return classify.run_count_classifier(spark, source, output, compat)
 
 
 def count_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:

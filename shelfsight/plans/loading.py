@@ -5,19 +5,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsight.jobs import enriched_ratings, load, merge_dump, user_totals
+from shelfsight.jobs import apply_dump, enriched_ratings, load, merge_dump, user_totals
 from shelfsight.jobs import ratings_report as report_job
 from shelfsight.sources import dumps
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table, read_tables
-from shelfsight.sources.text_files import unpack_tables
+from shelfsight.sources.text_files import unpacked
 
 _LINE_TABLES = {"ratings": "rating_lines", "users": "user_lines", "books": "book_lines"}
 
 
 def _report(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:
-    sources = unpack_tables(spark, data_dir, *_LINE_TABLES.values())
-    answers = report_job.run(spark, *sources, scratch_folder(spark, "ratings-report"), compat)
+    with unpacked(spark, data_dir, *_LINE_TABLES.values()) as sources:
+        answers = report_job.run(spark, *sources, scratch_folder(spark, "ratings-report"), compat)
     return report_job.as_one_table(answers)
 
 
@@ -34,8 +34,9 @@ def ratings_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(
     spark: SparkSession, data_dir: str, layout: dumps.Layout, compat: bool = False
 ) -> DataFrame:
-    (source,) = unpack_tables(spark, data_dir, _LINE_TABLES[layout.kind])
-    return load.load_dump(spark, layout, source, scratch_folder(spark, layout.kind), compat).rows()
+    output = scratch_folder(spark, layout.kind)
+    with unpacked(spark, data_dir, _LINE_TABLES[layout.kind]) as (source,):
+        return load.load_dump(spark, layout, source, output, compat).rows()
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def load_books_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four class files as one corpus with document ids."""
-    (source,) = unpack_tables(spark, data_dir, "review_lines")
-    return load.load_corpus(spark, source, scratch_folder(spark, "corpus"))
+    with unpacked(spark, data_dir, "review_lines") as (source,):
+        return load.load_corpus(spark, source, scratch_folder(spark, "corpus"))
 
 
 def _for_each_dump(
@@ -111,6 +112,16 @@ def upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir, dumps.BOOKS)
 
 
+def apply_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's and author's ratings before and after the new dump is merged in."""
+    folder = scratch_folder(spark, "applied-dump")
+    tables = {kind: read_table(spark, data_dir, kind) for kind in _LINE_TABLES}
+    apply_dump.create_target(tables, f"{folder}/tables")
+    with unpacked(spark, data_dir, *_LINE_TABLES.values(), in_order=True) as files:
+        sources = dict(zip(_LINE_TABLES, files))
+        return apply_dump.run(spark, sources, f"{folder}/tables", f"{folder}/report")
+
+
 def refresh_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user totals of the standing ratings, after merging in the feed month by month."""
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")

@@ -87,6 +87,24 @@ def _upsert(table: str, key: str, columns: str) -> str:
 UPSERT_USERS = _upsert("users", "user_id", _USER_COLUMNS)
 UPSERT_BOOKS = _upsert("books", "isbn", _BOOK_COLUMNS)
 
+
+def _before_and_after(section: str, item: str, key: str, table: str, merged: str) -> str:
+    return f"""
+    SELECT '{section}' AS section, {item} AS item,
+           count(*) FILTER (NOT merged) AS n_before, count(*) FILTER (merged) AS n_after,
+           avg(book_rating) FILTER (NOT merged) AS avg_before,
+           avg(book_rating) FILTER (merged) AS avg_after
+    FROM (
+        SELECT false AS merged, {item}, book_rating FROM ratings JOIN {table} USING ({key})
+        UNION ALL SELECT true, {item}, book_rating
+        FROM (FROM ratings UNION ALL {LOAD_RATINGS}) JOIN ({merged}) USING ({key}))
+    WHERE book_rating IS NOT NULL GROUP BY ALL"""
+
+
+APPLY_DUMP_JOB = f"""
+{_before_and_after("location", "location", "user_id", "users", UPSERT_USERS)}
+UNION ALL {_before_and_after("author", "book_author", "isbn", "books", UPSERT_BOOKS)}"""
+
 REFRESH_USER_TOTALS = f"""
 SELECT user_id, count(*) AS n_ratings, count(event_id) AS n_new, sum(book_rating) AS rating_sum,
        avg(book_rating) AS avg_rating

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsight.operators import breakdowns, integrity, ratings, sketches
+from shelfsight.operators import authors, breakdowns, integrity, ratings, sketches
 from shelfsight.sources.tables import read_table, read_tables
 
 
@@ -110,3 +110,8 @@ def approx_readers_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the number of ratings per user."""
     return sketches.activity_quantiles(read_table(spark, data_dir, "ratings"))
+
+
+def unify_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of an author, with one name and all of that author's books and ratings."""
+    return authors.unify_names(*read_tables(spark, data_dir, "books", "ratings"))

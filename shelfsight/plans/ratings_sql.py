@@ -125,3 +125,26 @@ FROM activity GROUP BY n_ratings WINDOW heavier AS (ORDER BY n_ratings DESC)"""
 EXACT_READERS_PER_AUTHOR = f"""
 SELECT book_author, count(*) AS n_ratings, count(DISTINCT user_id) AS n_readers
 FROM {_RATED} JOIN books USING (isbn) WHERE user_id IS NOT NULL GROUP BY ALL"""
+
+UNIFY_AUTHOR_NAMES = r"""
+WITH spellings AS (
+    SELECT book_author, count(*) AS n_rows,
+           regexp_extract_all(nfc_normalize(lower(book_author)), '[^\t-\r\x1c-\x1f\x85\p{Z}]+') w,
+           len(w) > 1 AND length(w[1]) = 2 AND w[1] LIKE '%.' AS abbreviated
+    FROM books GROUP BY book_author HAVING len(w) > 0),
+authors AS (
+    SELECT *, coalesce((
+        SELECT any_value(f.w) FROM spellings f
+        WHERE s.abbreviated AND NOT f.abbreviated
+          AND unicode(f.w[1]) = unicode(s.w[1]) AND f.w[2:] = s.w[2:]
+        HAVING count(DISTINCT f.w) = 1), w) AS author
+    FROM spellings s),
+sizes AS (
+    SELECT author, count(DISTINCT isbn) AS n_books, count(book_rating) AS n_ratings
+    FROM (SELECT DISTINCT author, isbn FROM authors JOIN books USING (book_author))
+    LEFT JOIN ratings USING (isbn) GROUP BY author)
+SELECT book_author,
+       first(book_author) OVER (PARTITION BY author ORDER BY abbreviated, n_rows DESC, book_author)
+           AS author_name,
+       n_books, n_ratings
+FROM authors JOIN sizes USING (author)"""

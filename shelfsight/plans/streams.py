@@ -8,15 +8,15 @@ from shelfsight.sources import dumps
 from shelfsight.sources.corpus import CLASSES, labeled_split
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table, stream_table
-from shelfsight.sources.text_files import stream_lines, unpack_tables
+from shelfsight.sources.text_files import stream_lines, unpacked
 from shelfsight.streaming import ingest, ratings, reviews
 
 
 def stream_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each rating file that was ingested as it landed."""
-    (landing,) = unpack_tables(spark, data_dir, "rating_lines")
     output = scratch_folder(spark, "ingested-ratings")
-    ingest.start_ingest(stream_lines(spark, landing), dumps.RATINGS, output).awaitTermination()
+    with unpacked(spark, data_dir, "rating_lines") as (landing,):
+        ingest.start_ingest(stream_lines(spark, landing), dumps.RATINGS, output).awaitTermination()
     return ingest.rating_file_summary(ingest.read_ingested(spark, dumps.RATINGS, output))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.concurrency import run_together
 from shelfsight.functions.text import TFIDF_TOKENIZER
 from shelfsight.jobs import classify
-from shelfsight.models import evaluation, inspection, tuning
+from shelfsight.models import drift, evaluation, inspection, tuning
 from shelfsight.models.count_model import CountModel
 from shelfsight.models.linear_model import LinearModel
 from shelfsight.models.tfidf_model import N_BUCKETS, TfidfModel, TfidfWeights
@@ -15,7 +15,7 @@ from shelfsight.operators import tokens
 from shelfsight.sources.corpus import distinct_reviews, labeled, labeled_split, train_and_test
 from shelfsight.sources.scratch import scratch_folder
 from shelfsight.sources.tables import read_table, read_tables
-from shelfsight.sources.text_files import unpack_tables
+from shelfsight.sources.text_files import unpacked
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,9 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole TF-IDF job, from the four class files to its training and test accuracy."""
-    (source,) = unpack_tables(spark, data_dir, "review_lines")
-    return classify.run_tfidf_classifier(spark, source, scratch_folder(spark, "tfidf-classifier"))
+    output = scratch_folder(spark, "tfidf-classifier")
+    with unpacked(spark, data_dir, "review_lines") as (source,):
+        return classify.run_tfidf_classifier(spark, source, output)
 
 
 def tokens_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +111,9 @@ def tfidf_linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic regression's probability and predicted class for every test review."""
     training, test = train_and_test(read_table(spark, data_dir, "reviews"))
     return LinearModel.fit(training).predict(test)
+
+
+def review_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far the wording of new reviews lies from the training reviews."""
+    feed = distinct_reviews(read_table(spark, data_dir, "review_feed"), "posted_at")
+    return drift.weekly_drift(feed, _training(spark, data_dir))

@@ -89,3 +89,24 @@ CLASSIFIER_AGREEMENT = f"""
 SELECT c.label, c.prediction AS count_prediction, t.prediction AS tfidf_prediction,
        count(*) AS n_docs
 FROM {count_predictions(TRAINING, TEST)} c JOIN {_PREDICTIONS} t USING (doc_id) GROUP BY ALL"""
+
+REVIEW_DRIFT_REPORT = f"""
+WITH feed AS (
+    SELECT DISTINCT review_id, date_trunc('week', posted_at)::DATE AS week_start, text
+    FROM review_feed),
+weeks AS (SELECT week_start, count(*) AS n_reviews FROM feed GROUP BY ALL),
+counts AS (
+    SELECT week_start, term, count(*) FILTER (is_new) AS n, count(*) FILTER (NOT is_new) AS m
+    FROM (SELECT week_start, term, true AS is_new FROM {terms("feed", LONG_TOKENS)}
+          UNION ALL SELECT week_start, term, false FROM weeks, {terms(TRAINING, LONG_TOKENS)})
+    GROUP BY ALL),
+shares AS (
+    SELECT *, n / nullif(sum(n) OVER w, 0) AS p, m / nullif(sum(m) OVER w, 0) AS q
+    FROM counts WINDOW w AS (PARTITION BY week_start))
+SELECT weeks.week_start, n_reviews, coalesce(sum(n), 0)::BIGINT AS n_tokens,
+       coalesce(sum(n) FILTER (m = 0), 0)::BIGINT AS n_unseen,
+       sum(if(p = 0, 0, p * log2(2 * p / (p + q))) + if(q = 0, 0, q * log2(2 * q / (p + q)))) / 2
+           AS divergence,
+       first(term ORDER BY round(p - q, 12) DESC, term) FILTER (p > 0 AND q >= 0) AS rising_term
+FROM weeks LEFT JOIN shares ON shares.week_start IS NOT DISTINCT FROM weeks.week_start
+GROUP BY ALL"""

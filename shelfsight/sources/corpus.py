@@ -17,6 +17,7 @@ CLASS_FILES = {
     "test_pos.txt": ("test", POSITIVE),
     "test_neg.txt": ("test", NEGATIVE),
 }
+TRAINING_FILES = [name for name, (split, _) in CLASS_FILES.items() if split == "train"]
 
 
 def label_lines(

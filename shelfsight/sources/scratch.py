@@ -53,7 +53,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self._folders: dict[DataFrame | str, str] = {}
 
     def __enter__(self) -> "Workspace":
         return self
@@ -61,6 +61,12 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
+    def new_folder(self, purpose: str) -> str:
+        """An unused location for the caller to write to, which goes with the rest."""
+        folder = scratch_folder(self._spark, purpose)
+        self._folders[folder] = folder
+        return folder
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows as Parquet and read them back. The shuffle files behind them go."""
         folder = scratch_folder(self._spark, "table")
@@ -70,8 +76,8 @@ class Workspace:
         self._folders[table] = folder
         return table
 
-    def release(self, *tables: DataFrame) -> None:
-        """Remove tables that :meth:`store` returned. They cannot be read afterwards."""
+    def release(self, *tables: DataFrame | str) -> None:
+        """Remove tables or folders that this workspace returned. They cannot be read afterwards."""
         for table in tables:
             store, path = filesystem.resolve(self._spark, self._folders.pop(table))
             store.delete(path, True)

@@ -2,8 +2,14 @@
 
 A location holds either plain files, or one ``file_name=NAME`` folder of parts per file. The second
 form is how Spark writes text, and lets a file of any size be written by many tasks.
+
+A byte-order mark at the start of a file is no part of its first line. Any line may come first in a
+part, so there a line that really starts with U+FEFF is shielded by a U+FFFE, which Unicode reserves
+for such internal use.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +20,11 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfsight.concurrency import run_together
 from shelfsight.operators.joins import broadcast_if_small
 from shelfsight.sources import filesystem
-from shelfsight.sources.scratch import materialize, materialize_as_table, scratch_folder
+from shelfsight.sources.scratch import Workspace, materialize
 from shelfsight.sources.tables import FILES_PER_BATCH, read_table
 
+_BYTE_ORDER_MARK, _SHIELD = "\ufeff", "\ufffe"
+
 
 def read_lines(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
     """``file_name`` and ``line`` for every line under a file, folder or glob.
@@ -26,6 +34,11 @@ def read_lines(spark: SparkSession, location: str, encoding: str = "UTF-8") -> D
     return _scan(spark, spark.read, location, encoding).select("file_name", "line")
 
 
+def read_lines_with_paths(spark: SparkSession, location: str) -> DataFrame:
+    """Like :func:`read_lines`, with the full ``file_path`` of each line's file."""
+    return _scan(spark, spark.read, location, "UTF-8").select("file_path", "file_name", "line")
+
+
 def stream_lines(
     spark: SparkSession,
     location: str,
@@ -37,53 +50,81 @@ def stream_lines(
     return _scan(spark, reader, location, encoding).select("file_name", "line")
 
 
-def read_numbered_lines(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, location: str, encoding: str = "UTF-8", workspace: Workspace | None = None
+) -> DataFrame:
     """Like :func:`read_lines`, with a ``line_id`` that counts from 1 through the sorted files.
 
     Each task numbers the lines of its own file splits. Only one row per split, which Spark has
     already listed to plan the scan, is brought together to work out where each split starts.
     """
     scanned = _scan(spark, spark.read, location, encoding)
-    lines = materialize_as_table(scanned.withColumn("position", F.monotonically_increasing_id()))
+    positioned = scanned.withColumn("position", F.monotonically_increasing_id())
+    lines = (workspace or Workspace(spark)).store(positioned)
     split = ["file_path", "file_block_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    lines_so_far = F.sum("n").over(Window.orderBy(*split))
+    stretch = F.regexp_extract("file_path", r"/stretch=(-?\d+)/[^/]*$", 1).try_cast("long")
+    lines_so_far = F.sum("n").over(Window.orderBy(stretch, *split))
     shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
     return lines.join(broadcast_if_small(materialize(shifts)), split).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line"
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines as text, in one ``file_name=NAME`` folder per file."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+def write_lines(lines: DataFrame, folder: str, in_order: bool = False) -> None:
+    """Write a table of lines as text, in one ``file_name=NAME`` folder per file.
 
-
-def unpack_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Restore the text files archived in tables of lines; one new shared folder per table."""
-
-    def unpack(name: str) -> str:
-        folder = scratch_folder(spark, name)
-        write_lines(read_table(spark, data_dir, name), folder)
-        return folder
-
-    return run_together(spark, *(partial(unpack, name) for name in names))
+    ``in_order`` keeps the order of ``line_id`` for :func:`read_numbered_lines`, also across files:
+    each part then holds one unbroken ``stretch`` of lines, in a folder named by the first one's id.
+    """
+    line = F.col("line")
+    is_exposed = line.startswith(_BYTE_ORDER_MARK) | line.startswith(_SHIELD)
+    shielded = F.when(is_exposed, F.concat(F.lit(_SHIELD), line)).otherwise(line).alias("line")
+    folders = ["file_name", "stretch"] if in_order else ["file_name"]
+    if in_order:
+        ranged = lines.repartitionByRange("line_id").withColumn("range", F.spark_partition_id())
+        so_far = Window.partitionBy("range").orderBy("line_id")
+        goes_on = F.lag("file_name").over(so_far).eqNullSafe(F.col("file_name"))
+        lines = (
+            materialize(ranged)
+            .withColumn("stretch", F.when(~goes_on, F.col("line_id")))
+            .withColumn("stretch", F.max("stretch").over(so_far))
+            .sortWithinPartitions(*folders, "line_id")
+        )
+    lines.select(*folders, shielded).write.partitionBy(*folders).text(folder)
+
+
+@contextmanager
+def unpacked(
+    spark: SparkSession, data_dir: str, *names: str, in_order: bool = False
+) -> Iterator[list[str]]:
+    """Restore the text files archived in tables of lines, a folder for each, for one block."""
+    with Workspace(spark) as workspace:
+        folders = [workspace.new_folder(name) for name in names]
+        writes = (
+            partial(write_lines, read_table(spark, data_dir, name), folder, in_order)
+            for name, folder in zip(names, folders)
+        )
+        run_together(spark, *writes)
+        yield folders
 
 
 def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str, encoding: str
 ) -> DataFrame:
+    value = F.col("value")
     if filesystem.has_match(spark, f"{location}/file_name=*"):
         files = reader.schema("value STRING, file_name STRING").text(location)
         file_name = F.coalesce("file_name", F.lit(""))
+        value = F.when(value.startswith(_SHIELD), F.substr(value, F.lit(2))).otherwise(value)
     else:
         files = reader.schema("value STRING").text(location)
         # The name comes URI-encoded, where a plus sign stands for itself.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     if encoding.upper() == "UTF-8":
-        line = F.make_valid_utf8("value")
+        line = F.make_valid_utf8(value)
     else:
-        line = F.decode(F.col("value").cast("binary"), encoding)
+        line = F.decode(value.cast("binary"), encoding)
     return files.select(
         file_name.alias("file_name"),
         line.alias("line"),

@@ -3,21 +3,23 @@
 Each run writes a fresh folder and then creates one empty marker file that names it::
 
     output/v00000002-9f3c51aa/...
-    output/_commits/v00000002-9f3c51aa[@TAG]
+    output/_commits/00000002/v00000002-9f3c51aa[@TAG]
 
 Readers go by the markers, so a run that stops early leaves the previous version in force and its
-own folder unseen. Nothing is renamed, overwritten or deleted, which makes this safe on object
-stores and for readers of an older version. An output has one writer at a time.
+own folder unseen. Versions are numbered without gaps, so the newest is found without listing them
+all. Nothing is renamed, overwritten or deleted, which makes this safe on object stores and for
+readers of an older version. An output has one writer at a time.
 """
 
-import hashlib
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfsight.sources import filesystem
 
@@ -26,88 +28,58 @@ from shelfsight.sources import filesystem
 class Version:
     """A completely written folder, and the note that its writer left on it."""
 
+    number: int
     folder: str
     tag: str
 
 
 def history(spark: SparkSession, output: str) -> list[Version]:
     """The complete versions of an output, oldest first."""
-    markers = (name.partition("@") for name in filesystem.list_names(spark, f"{output}/_commits"))
-    return [Version(f"{output}/{name}", unquote(tag)) for name, _, tag in markers]
+    return list(takewhile(bool, (_version(spark, output, number) for number in count(1))))
+
+
+def newest(spark: SparkSession, output: str, known: int = 0) -> Version | None:
+    """The newest complete version, if any. The search starts from a number ``known`` to exist."""
+
+    def is_missing(number: int) -> bool:
+        return _version(spark, output, number) is None
+
+    step = 1
+    while not is_missing(known + step):
+        known, step = known + step, 2 * step
+    known += bisect_left(range(known + 1, known + step), True, key=is_missing)
+    return _version(spark, output, known)
 
 
 def latest(spark: SparkSession, output: str) -> str:
     """The folder of the newest complete version."""
-    versions = history(spark, output)
-    if not versions:
+    version = newest(spark, output)
+    if not version:
         raise FileNotFoundError(f"{output} holds no complete output")
-    return versions[-1].folder
+    return version.folder
 
 
-@contextmanager
-def publish(spark: SparkSession, output: str, tag: str = "") -> Iterator[str]:
+def publish(spark: SparkSession, output: str, tag: str = "") -> AbstractContextManager[str]:
     """Yield a new folder, which becomes the latest version if the block ends without an error."""
-    before = history(spark, output)
-    name = f"v{len(before) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    return publish_after(newest(spark, output), spark, output, tag)
+
+
+@contextmanager
+def publish_after(
+    previous: Version | None, spark: SparkSession, output: str, tag: str = ""
+) -> Iterator[str]:
+    """Like :func:`publish`, for content that builds on a version which must still be the newest."""
+    number = previous.number + 1 if previous else 1
+    name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield f"{output}/{name}"
-    if history(spark, output) != before:
+    if _version(spark, output, number):
         raise RuntimeError(f"another writer changed {output} meanwhile; run the job again")
     marker = f"{name}@{quote(tag, safe='')}" if tag else name
-    filesystem.create_file(spark, f"{output}/_commits/{marker}")
-
+    filesystem.create_file(spark, f"{output}/_commits/{number:08d}/{marker}")
 
-_WHOLE, _CHANGES = "whole-", "changes-"
 
-
-@dataclass(frozen=True)
-class StoredTable:
-    """A Parquet table that takes named deliveries of rows, each exactly once.
-
-    ``combine`` reduces rows to one per key, for instance by adding them up or keeping the newest.
-    A delivery stores only the keys that it changes and is combined with the rest on reading, so
-    its cost does not grow with the table. Once there would be more than ``max_parts`` to read,
-    the table is written whole. Without ``combine``, deliveries are simply appended.
-    """
-
-    spark: SparkSession
-    location: str
-    schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
-        """The present content. Later deliveries do not change the returned DataFrame."""
-        parts = _current_parts(history(self.spark, self.location))
-        rows = self._scan(parts)
-        return self.combine(rows) if self.combine and len(parts) > 1 else rows
-
-    def upsert(self, rows: DataFrame, delivery: str) -> None:
-        """Merge in rows that are already one per key, unless that delivery came before."""
-        name, versions = _shortened(delivery), history(self.spark, self.location)
-        if any(version.tag in (_WHOLE + name, _CHANGES + name) for version in versions):
-            return
-        parts, kind = _current_parts(versions), _CHANGES
-        if self.combine and len(parts) >= self.max_parts:
-            rows, kind = self.combine(self._scan(parts).unionByName(rows)), _WHOLE
-        with publish(self.spark, self.location, kind + name) as folder:
-            rows.write.parquet(folder)
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts)
-
-
-def superseded_parts(spark: SparkSession, location: str) -> list[str]:
-    """The folders of a :class:`StoredTable` that new readers no longer need."""
-    versions = history(spark, location)
-    return sorted({version.folder for version in versions} - set(_current_parts(versions)))
-
-
-def _current_parts(versions: list[Version]) -> list[str]:
-    wholes = (i for i, version in enumerate(versions) if version.tag.startswith(_WHOLE))
-    return [version.folder for version in versions[max(wholes, default=0) :]]
-
-
-def _shortened(delivery: str) -> str:
-    """The name itself, or its digest if it might not fit into a file name."""
-    name = delivery.encode()
-    return delivery if len(name) <= 40 else hashlib.sha256(name).hexdigest()
+def _version(spark: SparkSession, output: str, number: int) -> Version | None:
+    for marker in filesystem.list_names(spark, f"{output}/_commits/{number:08d}"):
+        name, _, tag = marker.partition("@")
+        return Version(number, f"{output}/{name}", unquote(tag))
+    return None

@@ -5,6 +5,6 @@ its ``checkpoint`` and its ``table``; the matching ``read_*`` function returns t
 Started again on the same location, a job resumes without losing or doubling anything.
 
 Events count however late they come. Results do not depend on the order of arrival or on how the
-input falls into micro-batches. For feeds that do arrive in order, ``copies.forget_after`` bounds
-the state that this takes.
+input falls into micro-batches. The jobs keep no state on the executors: what they must remember
+is in Parquet files under ``seen``, of which a batch reads only the days that it touches.
 """

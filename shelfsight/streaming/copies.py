@@ -1,44 +1,72 @@
-"""Dropping the rows of a feed that are delivered more than once."""
+"""Counting each row of a feed once, however often and however late it is delivered.
 
-from collections.abc import Iterator
+Copies of a row agree in all their times. So the rows seen so far are stored by the day of one of
+those times, and a batch is checked only against the days that occur in it. No watermark is needed,
+nothing is forgotten, and the work for a batch does not grow with the age of the stream.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-_ARRIVAL = "_arrival"
+from shelfsight.operators.joins import broadcast_if_small
+from shelfsight.sources.scratch import Workspace
+from shelfsight.streaming.runner import deliver_batches
+from shelfsight.streaming.stored_table import StoredTable
 
+Deliver = Callable[[DataFrame, int], None]
 
-def first_copies(feed: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The key and some columns of the first row with each key. The keys are kept as state."""
-    identity = [key, _ARRIVAL] if _ARRIVAL in feed.columns else [key]
-    rows = thin_out(feed.select(*identity, *columns), key)
-    return rows.dropDuplicates(identity).drop(_ARRIVAL)
 
+def deliver_first_copies(
+    feed: DataFrame, key: str, deliver: Deliver, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Hand each batch's rows with a new ``key`` to ``deliver``. The feed needs ``received_at``."""
+    seen = seen_table(feed.select(key, "received_at"), "received_at", output)
+    return deliver_unseen(feed, [key], seen, deliver, output, every)
 
-def thin_out(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the copies within each Arrow batch.
 
-    On a stream, ``dropDuplicates`` shuffles every row. A sender that repeats one event without end
-    would otherwise flood the single task that owns its key.
-    """
+def seen_table(rows: DataFrame, time: str, output: str) -> StoredTable:
+    """Where a job keeps such rows, by the day of a ``time`` that is never null."""
+    schema = rows.schema.toNullable().toDDL()
+    return StoredTable(rows.sparkSession, f"{output}/seen", schema, day=F.to_date(time))
+
 
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            _, first_positions = np.unique(codes, return_index=True)
-            yield batch.take(first_positions)
+def deliver_unseen(
+    feed: DataFrame,
+    key: Sequence[str],
+    seen: StoredTable,
+    deliver: Deliver,
+    output: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Deliver the distinct rows whose key is not in ``seen``, and then add them to it.
 
-    return rows.mapInArrow(distinct_rows, rows.schema)
+    In that order, a batch that is replayed after a stop yields the same rows again, unless it has
+    been delivered already. ``deliver`` must therefore ignore a batch that it has stored before.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession) as workspace:
+            new = workspace.store(batch.distinct())
+            days = days_of(new, seen)
+            if not days:
+                return
+            earlier = seen.read(days)
+            if earlier.inputFiles():
+                copies = earlier.join(broadcast_if_small(new.select(*key)), list(key), "semi")
+                new = workspace.store(new.join(copies, list(key), "anti"))
+            deliver(new, batch_id)
+            seen.upsert(new.select(*earlier.columns), batch_id, days)
 
-def forget_after(feed: DataFrame, horizon: str) -> DataFrame:
-    """Let :func:`first_copies` forget keys that were received longer ago than, say, ``7 days``.
+    return deliver_batches(feed, handle, output, every)
 
-    This bounds the state of a feed whose files land in the order of ``received_at``, give or take
-    the horizon. Results stay exact for such a feed: a late event has a recent time of receipt, and
-    a late copy has the old one of its first delivery. In any other feed it would lose rows.
-    """
-    arrival = F.col("received_at").cast("timestamp")
-    return feed.withColumn(_ARRIVAL, arrival).withWatermark(_ARRIVAL, horizon)
+
+def days_of(rows: DataFrame, table: StoredTable) -> list[date]:
+    """The days under which a table would store the rows."""
+    days = [day for (day,) in rows.select(table.day).distinct().collect()]
+    if None in days:
+        raise ValueError(f"a row lacks the time by which {table.location} is kept")
+    return days

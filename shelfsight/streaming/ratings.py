@@ -1,7 +1,7 @@
 """Tables kept current from the stream of rating events.
 
-Events may be delivered more than once. Wherever a copy would count twice, the ids seen so far are
-kept as state; everything else lives in the stored table.
+Events may be delivered more than once. Wherever a copy would count twice, only the first is
+delivered (see :mod:`shelfsight.streaming.copies`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsight.functions.numbers import add_up
-from shelfsight.operators.joins import salted_join
+from shelfsight.operators.joins import Salting
 from shelfsight.operators.ranking import top_per_group
-from shelfsight.operators.ratings import avg_rating, latest_per_pair, per_location
+from shelfsight.operators.ratings import avg_rating, latest_per_pair, locate_totals, totals_by
 from shelfsight.operators.sessions import SESSIONS_SCHEMA, merge_sessions, sessionize
-from shelfsight.sources.versions import StoredTable
-from shelfsight.streaming.copies import first_copies
+from shelfsight.streaming.copies import Deliver, deliver_first_copies
 from shelfsight.streaming.runner import deliver_batches
+from shelfsight.streaming.stored_table import StoredTable
 
 LATE_AFTER_HOURS = 24
 TREND_DAYS = 7
 
 
-def _new_events(events: DataFrame, *needed: str) -> DataFrame:
-    """The first copy of each event that has a rating and all the needed columns."""
+def _deliver_events(
+    events: DataFrame, needed: list[str], deliver: Deliver, output: str, every: str | None
+) -> StreamingQuery:
+    """Deliver the first copy of each event that has a rating and all the needed columns."""
     columns = ["book_rating", *needed]
-    return first_copies(events.dropna(subset=columns), "event_id", *columns)
+    complete = events.dropna(subset=columns).select("event_id", "received_at", *columns)
+    return deliver_first_copies(complete, "event_id", deliver, output, every)
 
 
 def start_daily_histogram(
@@ -32,16 +35,16 @@ def start_daily_histogram(
 ) -> StreamingQuery:
     """Count events by the day they were made and their value. Late ones correct their own day."""
     deadline = F.col("rated_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    changed_counts = (
-        _new_events(events, "rated_at", "received_at")
-        .groupBy(F.to_date("rated_at").alias("rated_day"), "book_rating")
-        .agg(
+    table = _histogram_table(events.sparkSession, output)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.to_date("rated_at").alias("rated_day"), "book_rating").agg(
             F.count("*").alias("n_ratings"),
             F.count_if(F.col("received_at") > deadline).alias("n_late"),
         )
-    )
-    table = _histogram_table(events.sparkSession, output)
-    return deliver_batches(changed_counts, table.upsert, output, every, mode="update")
+        table.upsert(counts, batch_id)
+
+    return _deliver_events(events, ["rated_at"], deliver, output, every)
 
 
 def read_daily_histogram(spark: SparkSession, output: str) -> DataFrame:
@@ -50,13 +53,11 @@ def read_daily_histogram(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _histogram_table(spark: SparkSession, output: str) -> StoredTable:
-    def newest_counts(rows: DataFrame) -> DataFrame:
-        # Counts only grow, so the greatest is the newest.
-        counts = (F.max(name).alias(name) for name in ("n_ratings", "n_late"))
-        return rows.groupBy("rated_day", "book_rating").agg(*counts)
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("rated_day", "book_rating").agg(*add_up("n_ratings", "n_late"))
 
     schema = "rated_day DATE, book_rating DOUBLE, n_ratings BIGINT, n_late BIGINT"
-    return StoredTable(spark, f"{output}/table", schema, newest_counts, max_parts=1)
+    return StoredTable(spark, f"{output}/table", schema, added)
 
 
 def start_location_averages(
@@ -64,11 +65,12 @@ def start_location_averages(
 ) -> StreamingQuery:
     """Add each batch's ratings to the totals of the locations that it touches."""
     table = _location_table(events.sparkSession, output)
+    salting = Salting.measure(users, "user_id")
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        table.upsert(per_location(batch, users), name)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(locate_totals(totals_by(batch, "user_id"), users, salting), batch_id)
 
-    return deliver_batches(_new_events(events, "user_id"), deliver, output, every)
+    return _deliver_events(events, ["user_id"], deliver, output, every)
 
 
 def read_location_averages(spark: SparkSession, output: str) -> DataFrame:
@@ -90,21 +92,22 @@ def start_author_trends(
     """Count each known author's ratings in the week that starts at every midnight."""
     table = _trend_table(events.sparkSession, output)
     authors = books.select("isbn", "book_author").dropna()
+    salting = Salting.measure(authors, "isbn")
 
-    def deliver(batch: DataFrame, name: str) -> None:
+    def deliver(batch: DataFrame, batch_id: int) -> None:
         per_book = batch.groupBy("isbn", F.to_date("rated_at").alias("day")).count()
         # Events are reduced to one row per author and day before each is copied to its windows.
         counts = (
-            salted_join(authors, per_book, "isbn")
+            salting.join(authors, per_book)
             .groupBy("book_author", "day")
             .agg(F.sum("count").alias("n_ratings"))
             .withColumn("days_back", F.explode(F.lit(list(range(TREND_DAYS)))))
             .groupBy(F.date_sub("day", "days_back").alias("window_start"), "book_author")
             .agg(*add_up("n_ratings"))
         )
-        table.upsert(counts, name)
+        table.upsert(counts, batch_id)
 
-    return deliver_batches(_new_events(events, "isbn", "rated_at"), deliver, output, every)
+    return _deliver_events(events, ["isbn", "rated_at"], deliver, output, every)
 
 
 def read_trending_authors(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
@@ -124,11 +127,11 @@ def _trend_table(spark: SparkSession, output: str) -> StoredTable:
 def start_latest_ratings(
     events: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's newest rating of each book. Copies change nothing, so no state is kept."""
+    """Keep each user's newest rating of each book. Copies change nothing, so no ids are kept."""
     table = _latest_table(events.sparkSession, output)
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        table.upsert(latest_per_pair(batch), name)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(latest_per_pair(batch), batch_id)
 
     complete = events.select("user_id", "isbn", "event_id", "book_rating", "rated_at").dropna()
     return deliver_batches(complete, deliver, output, every)
@@ -150,10 +153,10 @@ def start_sessions(events: DataFrame, output: str, every: str | None = None) ->
     """Group each user's events into sessions. A late event may join two of them into one."""
     table = _session_table(events.sparkSession, output)
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        table.upsert(sessionize(batch), name)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(sessionize(batch), batch_id)
 
-    return deliver_batches(_new_events(events, "user_id", "rated_at"), deliver, output, every)
+    return _deliver_events(events, ["user_id", "rated_at"], deliver, output, every)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Training on, classifying and matching reviews as they arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsight.functions.attributes import is_explicit
-from shelfsight.jobs import model_update
 from shelfsight.jobs.classify import load_classifier
-from shelfsight.models.count_model import CountModel
+from shelfsight.models.count_model import COUNTS_SCHEMA, CountModel, add_counts, count_terms
+from shelfsight.operators.joins import lookup_join, salted_join
 from shelfsight.sources.corpus import training_lines
-from shelfsight.sources.versions import StoredTable
-from shelfsight.streaming import runner
-from shelfsight.streaming.copies import first_copies
+from shelfsight.sources.scratch import Workspace
+from shelfsight.streaming import copies, runner
+from shelfsight.streaming.stored_table import StoredTable
 
 # A review and a rating belong together if they were made at most this far apart.
 MATCH_WITHIN_SECONDS = 3600
@@ -24,17 +26,26 @@ _MATCHES = (
 
 
 def start_training(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Fold the arriving lines of the two training files into a stored count model."""
+    """Fold the arriving lines of the two training files into stored counts.
+
+    After each batch the model is saved at ``output``, where it can be loaded while the job runs.
+    """
+    table = _count_table(lines.sparkSession, output)
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        model_update.learn(batch, name, f"{output}/table")
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(count_terms(batch), batch_id)
+        CountModel.from_counts(table.read()).save(output)
 
     return runner.deliver_batches(training_lines(lines), deliver, output, every)
 
 
 def read_trained_model(spark: SparkSession, output: str) -> CountModel:
     """The count model of all training lines so far."""
-    return model_update.read_model(spark, f"{output}/table")
+    return CountModel.from_counts(_count_table(spark, output).read())
+
+
+def _count_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/table", COUNTS_SCHEMA, add_counts)
 
 
 def start_scoring(
@@ -44,11 +55,11 @@ def start_scoring(
     model = load_classifier(reviews.sparkSession, model_location)
     table = _prediction_table(reviews.sparkSession, output)
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        table.upsert(model.predict(batch), name)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(model.predict(batch.drop("received_at")), batch_id)
 
-    new_reviews = first_copies(reviews, "review_id", "isbn", "text")
-    return runner.deliver_batches(new_reviews, deliver, output, every)
+    needed = reviews.select("review_id", "received_at", "isbn", "text")
+    return copies.deliver_first_copies(needed, "review_id", deliver, output, every)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -65,31 +76,65 @@ def start_matching(
 ) -> StreamingQuery:
     """Pair each review with its writer's explicit ratings of that book made within the hour.
 
-    The hour of the rating is part of the join key, and a review is offered to the three hours that
-    it can match. A busy pair of user and book is thus spread over many keys, and each row is
-    compared only with those near it in time.
+    Both feeds are stored by the day on which their rows were made. A batch is matched with itself
+    and with the days around its own, so either side may come arbitrarily late.
     """
     pair = ["user_id", "isbn"]
-    events = events.dropna(subset=[*pair, "rated_at"]).where(is_explicit(F.col("book_rating")))
-    reviews = reviews.dropna(subset=[*pair, "posted_at"])
-    ratings = first_copies(events, "event_id", *pair, "book_rating", "rated_at")
-    postings = first_copies(reviews, "review_id", *pair, "posted_at")
-    nearby_slots = F.explode(F.sequence(_slot("posted_at") - 1, _slot("posted_at") + 1))
-    limit = F.make_dt_interval(secs=F.lit(MATCH_WITHIN_SECONDS))
-    matches = (
-        postings.withColumn("slot", nearby_slots)
-        .join(ratings.withColumn("slot", _slot("rated_at")), [*pair, "slot"])
-        .where(F.abs(F.col("rated_at") - F.col("posted_at")) <= limit)
-        .drop("slot")
-    )
-    return runner.append_to_table(matches, output, every)
+    postings = reviews.select(F.lit(True), "review_id", *pair, F.lit(0.0), "posted_at")
+    opinions = events.where(is_explicit(F.col("book_rating")))
+    ratings = opinions.select(F.lit(False), "event_id", *pair, "book_rating", "rated_at")
+    both = postings.union(ratings).toDF("is_review", "id", *pair, "book_rating", "made_at").dropna()
+    seen = copies.seen_table(both, "made_at", output)
+    table = _match_table(both.sparkSession, output)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        days = {day + timedelta(step) for day in copies.days_of(batch, seen) for step in (-1, 0, 1)}
+        new, old = (rows.withColumn("pair", F.struct(*pair)) for rows in (batch, seen.read(days)))
+        with Workspace(batch.sparkSession) as workspace:
+            matches = _match(new, new)
+            if old.inputFiles():
+                touched = new.select("pair").distinct()
+                old = workspace.store(lookup_join(old, touched, "pair", "semi"))
+                matches = matches.union(_match(new, old)).union(_match(old, new))
+            table.upsert(matches, batch_id)
+
+    return copies.deliver_unseen(both, ["is_review", "id"], seen, deliver, output, every)
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
     """All pairs of a review and a rating so far."""
-    return runner.read_appended(spark, output, _MATCHES)
+    return _match_table(spark, output).read()
+
+
+def _match_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/table", _MATCHES)
+
+
+def _match(with_reviews: DataFrame, with_ratings: DataFrame) -> DataFrame:
+    """Join the reviews among some rows to the ratings among others.
+
+    The hour of the rating is part of the join key, and a review is offered to the three hours that
+    it can match, so each row is compared only with those near it in time.
+    """
+    key, made_at = F.struct("pair", "hour").alias("key"), F.col("made_at")
+    postings = (
+        with_reviews.where("is_review")
+        .withColumn("hour", F.explode(F.sequence(_hour() - 1, _hour() + 1)))
+        .select(key, F.col("id").alias("review_id"), made_at.alias("posted_at"))
+    )
+    ratings = (
+        with_ratings.where(~F.col("is_review"))
+        .withColumn("hour", _hour())
+        .select(key, F.col("id").alias("event_id"), "book_rating", made_at.alias("rated_at"))
+    )
+    limit = F.make_dt_interval(secs=F.lit(MATCH_WITHIN_SECONDS))
+    return (
+        salted_join(ratings, postings, "key")
+        .where(F.abs(F.col("rated_at") - F.col("posted_at")) <= limit)
+        .select("review_id", "event_id", "key.pair.*", "book_rating", "posted_at", "rated_at")
+    )
 
 
-def _slot(time: str) -> Column:
-    seconds = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+def _hour() -> Column:
+    seconds = (F.col("made_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
     return F.floor(seconds / MATCH_WITHIN_SECONDS)

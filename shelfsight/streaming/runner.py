@@ -1,31 +1,17 @@
-"""What all streaming jobs share: state on disk, triggers, and exactly-once batch handlers."""
+"""What all streaming jobs share: checkpoints, triggers and batch handlers."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfsight import settings
 from shelfsight.sources.filesystem import has_match
 
-# State may grow with the stream. RocksDB keeps it on the executors' disks rather than their heaps,
-# and uploads only each batch's changes to the checkpoint.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that polls at an interval, or without one stops when it has caught up.
-
-    State settings that the session has made itself are respected.
-    """
+    """Start a query that polls at an interval, or without one stops when it has caught up."""
     checkpoint = f"{output}/checkpoint"
     if has_match(spark, f"{output}/table") and not has_match(spark, checkpoint):
         raise FileNotFoundError(
@@ -33,38 +19,17 @@ def start(
             "restore the checkpoint or choose a new output"
         )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-    chosen["spark.sql.shuffle.partitions"] = str(settings.fixed_partitions(spark))
-    # The query takes its own copy of the settings when it starts.
-    with settings.overridden(spark, chosen):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def deliver_batches(
     stream: DataFrame,
-    deliver: Callable[[DataFrame, str], None],
+    deliver: Callable[[DataFrame, int], None],
     output: str,
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``deliver``, under a name that a replay of the batch has too."""
-    # Spark turns adaptive execution off for stateful streams. The delivery is a plain batch job,
-    # and without it would write a file for every shuffle partition, however small the batch.
-    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Counting the cached batch runs the stateful steps once and in full, as Spark requires,
-        # whether the delivery then reads it twice or skips it.
-        batch.persist()
-        try:
-            if batch.count():
-                with settings.overridden(batch.sparkSession, adaptive):
-                    deliver(batch, f"batch {batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return start(stream.sparkSession, writer, output, every)
+    """Hand each micro-batch to ``deliver``, under a number that a replay of the batch has too."""
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(deliver), output, every)
 
 
 def append_to_table(

@@ -28,6 +28,8 @@ LOCATIONS = [
 ]
 AGES = [0, 9, 10, 34, 39, 230, -3, None, None]
 AUTHORS = ["A. Reed", "a. reed", "B. Moss", "C. Vale", "\uffff", "😀", "", None]
+FULL_NAMES = ["Ann Reed", " ann\u00a0 REED", "Bo Moss", "Bea Moss", "C."]
+FULL_NAMES += ["É. Sá", "E\u0301va Sa\u0301"]
 YEARS = ["1999", "2000", "0000", "0", "c. 1990", "1990\u0085", "١٩٩٠", "", None]
 WORDS = {
     1: ["fun", "top", "Top", "été", "lovely", "<br", "😀😀😀", "well-made"],
@@ -54,6 +56,9 @@ DAMAGED_LINES = [
     '"4";"User-ID and ISBN";"7"',
     '"";"";""5""',
     "5;001X;007",
+    '\ufeff"1";"001X";"5"',
+    "\ufeff1;001X;5",
+    "\ufffe1;001X;5",
     '"0020";"Salt; ISBN";"B. ""Bo"" Moss";"";"";"";"";"";"extra"',
 ]
 # Clocks in New York skip an hour that night, which must not affect times without a zone.
@@ -73,8 +78,11 @@ def _dump(rng, kind, header, rows):
 
     lines = [";".join(map(field, row)) for row in rows] + DAMAGED_LINES
     rng.shuffle(lines)
-    files = {f"{kind} 0.csv": [header, *lines[::2]], f"{kind}=1%.csv": [header, *lines[1::2]]}
-    return _numbered(files)
+    marked = "\ufeff2;0020;6" + ";" * (header.count(";") - 2)
+    # The later file has the name that sorts first.
+    return _numbered(
+        {f"{kind}=1%.csv": [header, *lines[::2]], f"{kind} 0.csv": [marked, header, *lines[1::2]]}
+    )
 
 
 def _numbered(files):
@@ -121,10 +129,11 @@ def odd_rows():
     splits = ["train"] * 5 + ["test"] * 3 + ["TRAIN", None]
     class_files = {name: label for name, (_, label) in CLASS_FILES.items()}
     islands = [("lone", "island", 9.0), ("lone", "isle", 2.0), ("other", "rock", 4.0)]
+    spelled_out = [(isbn, "", name, *[None] * 5) for isbn, name in zip(ISBNS[11:], FULL_NAMES)]
     return {
         "ratings": ratings(900) + islands,
         "users": users(),
-        "books": books(),
+        "books": books() + spelled_out,
         "reviews": [
             (3 * n - 40, None if n % 30 == 0 else _text(rng, label), label, pick(splits))
             for n, label in enumerate(labels)
@@ -134,7 +143,7 @@ def odd_rows():
         "book_lines": _dump(rng, "books", '"ISBN";"T";"A";"Y";"P";"S";"M";"L"', books()),
         "review_lines": _numbered(
             {
-                name: [_text(rng, label) for _ in range(rng.randint(15, 25))]
+                name: ["\ufefffun a"] * 2 + [_text(rng, label) for _ in range(rng.randint(15, 25))]
                 for name, label in {**class_files, "TRAIN_POS.TXT": 0}.items()
             }
         ),

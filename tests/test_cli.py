@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfsight.cli import main
+from shelfsight.models.count_model import CountModel
 from shelfsight.plans import loading_sql, ratings_sql
 from shelfsight.plans.catalogue import QUERIES
 from shelfsight.sources import versions
@@ -47,6 +48,11 @@ def test_csv_output_is_read_unchanged_by_other_tools(spark, odd_dir, output):
     [
         ("ratings-report --ratings {0}/r.csv --users {0}/u.csv --books {0}/b.csv", "explicit"),
         ("load-corpus --input {0}", "train"),
+        (
+            "apply-dump --ratings {0}/r.csv --users {0}/u.csv --books {0}/b.csv "
+            "--tables {0}/tables --start-from {1}",
+            "avg_after",
+        ),
         ("enrich --ratings {ratings} --users {users} --books {books}", "Tides"),
         ("query tokens_min_length --data-dir {1} --csv", '["'),
         ("stream-ingest ratings --input {0}/r*.csv", "bad_number"),
@@ -75,6 +81,20 @@ def test_the_output_of_any_training_command_can_score(spark, tmp_path, output, t
     assert_rows(published(spark, output).select("line_id", "prediction"), [(1, 0.0), (2, 1.0)])
 
 
+def test_a_training_file_is_known_by_content_and_not_by_path(spark, tmp_path, output, capsys):
+    def class_sizes(source):
+        assert run(f"update-model --input {source} --output {output}") == 0
+        return [totals.n_docs for totals in CountModel.load(spark, output).classes]
+
+    folder = write_files(tmp_path / "in", samples.CLASS_FILES)
+    assert class_sizes(folder) == class_sizes(f"file://{folder}/../in/") == [2, 3]
+    assert capsys.readouterr().out.count("skipped as known") == 2
+
+    write_files(tmp_path / "in", {"train_neg.txt": ["sad sad"]})
+    assert class_sizes(folder) == [3, 3]
+    assert f"learned: file:{folder}/train_neg.txt" in capsys.readouterr().out
+
+
 def test_a_dump_is_audited_loaded_and_merged(spark, tmp_path, output):
     old = write_files(tmp_path / "old", {"users.csv": samples.USER_FILE})
     new = write_files(tmp_path / "new", {"users.csv": ["5;nice;20", "6;short"]})

@@ -5,7 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from shelfsight.jobs import classify, load, merge_dump, model_update, ratings_report, user_totals
+from shelfsight.jobs import (
+    apply_dump,
+    classify,
+    load,
+    merge_dump,
+    model_update,
+    ratings_report,
+    user_totals,
+)
 from shelfsight.models.count_model import CountModel
 from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.loading import load_labeled_corpus
@@ -118,6 +126,37 @@ def test_merging_a_dump_is_all_or_nothing_and_repeatable(spark, tmp_path, output
         assert_rows(merged, [*expected, ("3", "new", 6, action)])
 
 
+def test_a_dump_changes_all_tables_or_none_and_counts_once(spark, dump_files, tmp_path, output):
+    standing = {
+        "ratings": [("1", "001X", 2.0)],
+        "users": [("1", "braga", 33)],
+        "books": [("001X", "Tides", "Old Name", *[None] * 5)],
+    }
+    target, sources = str(tmp_path / "tables"), dict(zip(standing, dump_files))
+    stored = {kind: frame(spark, rows, tables.SCHEMAS[kind]) for kind, rows in standing.items()}
+    apply_dump.create_target(stored, target)
+    with pytest.raises(Stopped), stopping_before_commit():
+        apply_dump.run(spark, sources, target, output)
+    for kind, table in apply_dump.read_target(spark, target).items():
+        assert_rows(table, standing[kind])
+
+    expected = [
+        ("location", "braga", 1, 0, 2.0, None),
+        ("location", "porto", 0, 5, None, 5.2),
+        ("location", "austin", 0, 4, None, 3.0),
+        ("location", "a coru&ntilde;a", 0, 1, None, 9.0),
+        ("author", "Old Name", 1, 0, 2.0, None),
+        ("author", "A. Reed", 0, 8, None, 4.125),
+        ("author", "B. Moss", 0, 1, None, 6.0),
+        ("author", "C. Vale", 0, 1, None, 5.0),
+    ]
+    for _ in range(2):
+        assert_rows(apply_dump.run(spark, sources, target, output), expected)
+        assert [t.count() for t in apply_dump.read_target(spark, target).values()] == [11, 5, 5]
+    rejected = spark.read.parquet(f"{versions.latest(spark, target)}/dump/ratings/status=rejected")
+    assert_rows(rejected.select("line_id", "reason"), [(12, "bad_number")])
+
+
 def test_user_totals_resume_without_reading_the_ratings_again(spark, output):
     ratings = frame(spark, [("a", "x", 4.0), ("a", "x", 4.0), (None, "x", 0.0)], tables.RATINGS)
     february, march = datetime(2024, 2, 29, 23, 59, 59, 999999), datetime(2024, 3, 1)
@@ -130,6 +169,7 @@ def test_user_totals_resume_without_reading_the_ratings_again(spark, output):
     expected = [("a", 3, 1, 9.0, 3.0), ("b", 1, 1, 2.0, 2.0), (None, 1, 0, 0.0, 0.0)]
     for _ in range(2):
         assert_rows(user_totals.refresh(unreadable, feed, output), expected)
+    assert len(versions.history(spark, output)) == 3
 
     grown = feed.union(frame(spark, [(4, "d", "x", 5.0, None, march)], tables.RATING_FEED))
     assert_rows(user_totals.refresh(unreadable, grown, output), [*expected, ("d", 1, 1, 5.0, 5.0)])
@@ -145,8 +185,7 @@ def test_an_updated_model_equals_one_trained_on_everything(spark, output):
         model_update.learn(new, "monday", output)
     assert model_update.read_model(spark, output).classes == CountModel.fit(old).classes
 
-    for _ in range(2):
-        model_update.learn(new, "monday", output)
+    assert [model_update.learn(new, "monday", output) for _ in range(2)] == [True, False]
     updated, retrained = model_update.read_model(spark, output), CountModel.fit(everything)
     assert updated.classes == retrained.classes
     assert_rows(updated.term_table(), retrained.term_table().collect())

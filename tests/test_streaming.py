@@ -1,6 +1,5 @@
 """Streams that arrive in shuffled pieces, with restarts and a crash, end where a batch would."""
 
-import os
 import random
 import tempfile
 from datetime import date, datetime
@@ -9,20 +8,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shelfsight import settings
+from shelfsight.jobs.classify import load_classifier
 from shelfsight.models.count_model import CountModel
 from shelfsight.plans import streams_sql
 from shelfsight.sources import dumps, text_files
 from shelfsight.sources.corpus import labeled_split
-from shelfsight.sources.tables import RATING_FEED, SCHEMAS, read_table, stream_parquet
-from shelfsight.streaming import copies, ingest, ratings, reviews
+from shelfsight.sources.tables import RATING_FEED, REVIEW_FEED, SCHEMAS, read_table, stream_parquet
+from shelfsight.streaming import ingest, ratings, reviews
 from tests import samples
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    frame,
     stopping_before_commit,
     write_files,
 )
@@ -135,11 +135,13 @@ def test_a_replayed_batch_and_late_pieces_count_once(spark, odd_dir, arrivals, o
     assert_matches_sql(read(spark, output), expected, odd_dir)
 
 
-def test_a_batch_that_was_stopped_while_being_stored_is_not_lost(spark, odd_dir, arrivals, output):
-    start, read, expected = JOBS["sessions"]
+@pytest.mark.parametrize("job, n_commits", [("sessions", 2), ("sessions", 3), ("matching", 3)])
+def test_a_batch_stopped_halfway_counts_once(spark, odd_dir, arrivals, output, job, n_commits):
+    """A batch commits twice: first its result, then the rows that it has seen."""
+    start, read, expected = JOBS[job]
     for piece in range(PIECES):
         arrivals.land(piece)
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(after=1):
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(n_commits):
         start(arrivals, output).awaitTermination()
     start(arrivals, output).awaitTermination()
     assert_matches_sql(read(spark, output), expected, odd_dir)
@@ -152,32 +154,60 @@ def test_a_table_without_its_checkpoint_is_not_written_to(arrivals, output):
         ratings.start_sessions(arrivals.stream("rating_feed"), output)
 
 
-def test_endless_copies_are_thinned_out_before_any_shuffle(spark):
-    key = F.when(F.col("id") < 10, F.col("id") + 2**60).when(F.col("id") % 2 == 0, -1)
-    flood = spark.range(0, 100_000, numPartitions=2).select(key.alias("event_id"))
-    kept = [row.event_id for row in copies.thin_out(flood, "event_id").collect()]
-    assert set(kept) == {None, -1, *range(2**60, 2**60 + 10)}
-    assert len(kept) < 100
-
-
-def test_forgetting_old_ids_bounds_the_state_and_keeps_late_events(spark, tmp_path, output):
-    def event(number, made):
-        return number, "u", "b", 5.0, datetime(2024, made, 1), datetime(2024, number, 1)
-
-    on_time = [[event(month, month)] for month in range(1, 5)]
-    old_copy, recent_copy, late = event(1, 1), event(4, 4), event(5, made=1)
-    (tmp_path / "feed").mkdir()
-    for number, rows in enumerate([*on_time, [old_copy, recent_copy, late]]):
-        pq.write_table(arrow_table(rows, RATING_FEED), tmp_path / "feed" / f"part-{number}")
-        os.utime(tmp_path / "feed" / f"part-{number}", (number + 1, number + 1))
-
-    feed = stream_parquet(spark, str(tmp_path / "feed"), RATING_FEED, files_per_batch=1)
-    query = ratings.start_daily_histogram(copies.forget_after(feed, "7 days"), output)
-    query.awaitTermination()
-    assert min(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
-    punctual = [(date(2024, month, 1), 5.0, 1, 0) for month in (2, 3, 4)]
-    histogram = ratings.read_daily_histogram(spark, output)
-    assert_rows(histogram, [(date(2024, 1, 1), 5.0, 2, 1), *punctual])
+def land(spark, folder, rows, schema):
+    """Add a file to a feed, and return the feed."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"part-{len(list(folder.iterdir()))}")
+    return stream_parquet(spark, str(folder), schema)
+
+
+def spoil_seen_days(output, pattern):
+    """Overwrite what a job remembers of some days with made-up bytes that no reader accepts."""
+    files = list(Path(output).glob(f"seen/*/day={pattern}/*.parquet"))
+    for file in files:
+        file.write_bytes(b"unreadable")
+    assert files
+
+
+def test_a_file_that_is_months_late_counts_once_and_reads_only_its_day(spark, tmp_path, output):
+    def event(number, month):
+        return number, "u", "b", 5.0, datetime(2024, month, 1), datetime(2024, month, 1)
+
+    def run(events):
+        feed = land(spark, tmp_path / "feed", events, RATING_FEED)
+        query = ratings.start_daily_histogram(feed, output)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+    run([event(month, month) for month in (1, 5, 9)])
+    spoil_seen_days(output, "2024-0[59]-01")
+    run([event(1, 1), event(2, 1)] * 1000)
+    expected = [(date(2024, month, 1), 5.0, n, 0) for month, n in ((1, 2), (5, 1), (9, 1))]
+    assert_rows(ratings.read_daily_histogram(spark, output), expected)
+
+
+def test_matching_reads_only_the_days_around_a_batch(spark, tmp_path, output):
+    def run(postings, events):
+        review_feed = land(spark, tmp_path / "reviews", postings, REVIEW_FEED)
+        rating_feed = land(spark, tmp_path / "feed", events, RATING_FEED)
+        reviews.start_matching(review_feed, rating_feed, output).awaitTermination()
+
+    evening, night, june = datetime(2024, 1, 1, 23, 30), datetime(2024, 1, 2), datetime(2024, 6, 1)
+    run([(1, "u", "b", "", night, night)], [(1, "u", "b", 5.0, june, june)])
+    spoil_seen_days(output, "2024-06-01")
+    run([], [(2, "u", "b", 7.0, evening, june)])
+    assert_rows(reviews.read_matches(spark, output), [(1, 2, "u", "b", 7.0, night, evening)])
+
+
+def test_a_model_can_be_loaded_while_its_training_runs(spark, tmp_path, output):
+    lines = text_files.stream_lines(spark, write_files(tmp_path / "landing", samples.CLASS_FILES))
+    query = reviews.start_training(lines, output, every="50 milliseconds")
+    try:
+        query.processAllAvailable()
+        scored = load_classifier(spark, output).predict(frame(spark, [("bad",)], "text STRING"))
+        assert query.isActive and scored.first().prediction == 0
+    finally:
+        query.stop()
 
 
 def test_a_running_job_picks_up_text_files_as_they_land(spark, tmp_path, output):

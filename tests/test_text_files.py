@@ -1,18 +1,32 @@
 import gzip
 
+import pytest
+
 from shelfsight import settings
 from shelfsight.sources import text_files
+from shelfsight.sources.tables import LINES
 from tests.support import assert_rows, frame, write_files
 
 
-def test_lines_survive_a_trip_through_text_files(spark, output):
+@pytest.mark.parametrize("n_parts", [1, 7])
+def test_lines_survive_a_trip_through_text_files(spark, output, n_parts):
     names = ["a.txt", "007", "with space+%=:/.csv", ""]
     lines = ["", "", " padded ", '"quoted"\t\\', "é \x85😀"]
-    rows = [(name, line) for name in names for line in lines]
-    text_files.write_lines(frame(spark, rows, "file_name STRING, line STRING"), output)
+    marked = ["\ufeffa", "\ufeffa", "\ufeff\ufeff", "\ufffe", "\ufffe\ufeffb"]
+    rows = [(name, line) for name in names for line in marked + lines]
+    table = frame(spark, rows, "file_name STRING, line STRING").coalesce(n_parts)
+    text_files.write_lines(table, output)
     assert_rows(text_files.read_lines(spark, output), rows)
 
 
+def test_the_order_of_lines_survives_even_where_files_alternate(spark, output):
+    rows = [(3 * n - 500, "zay"[n // 40 % 3], str(n)) for n in range(1, 400)]
+    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        text_files.write_lines(frame(spark, rows[::-1], LINES), output, in_order=True)
+    expected = [(int(line), name, line) for _, name, line in rows]
+    assert_rows(text_files.read_numbered_lines(spark, output), expected)
+
+
 def test_plain_and_compressed_files_are_read_under_their_own_names(spark, tmp_path):
     (tmp_path / "a b+c%.txt").write_bytes(b"one\r\ntwo")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"three\n"))

@@ -1,10 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsight.sources import scratch, versions
+from shelfsight.sources import filesystem, scratch, versions
+from shelfsight.streaming.stored_table import StoredTable
 from tests.support import Stopped, assert_rows, frame, stopping_before_commit
 
 SCHEMA = "key STRING, n BIGINT"
@@ -32,32 +35,71 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, output):
     assert versions.latest(spark, output) == faster
 
 
-@pytest.mark.parametrize("max_parts", [1, 2, 16])
-def test_each_delivery_counts_once_however_the_table_is_compacted(spark, output, max_parts):
-    table = versions.StoredTable(spark, output, SCHEMA, added, max_parts)
+def test_the_newest_version_is_found_among_any_number(spark, output):
+    for number in range(1, 20):
+        with versions.publish(spark, output, "file:/ @%") as folder:
+            pass
+        assert versions.newest(spark, output) == versions.Version(number, folder, "file:/ @%")
+
+
+@pytest.mark.parametrize("combine", [added, None])
+def test_each_batch_counts_once_while_the_table_is_compacted(spark, output, combine):
+    table = StoredTable(spark, output, SCHEMA, combine, fan_in=2)
     assert_rows(table.read(), [])
-    names = ["a", "file:/b @%", "a", "c" * 500, "d", "file:/b @%", "c" * 500]
-    for name in names:
-        table.upsert(frame(spark, [(name, 1), (None, 10)], SCHEMA), name)
-    assert_rows(table.read(), [(None, 40), *((name, 1) for name in set(names))])
-    read = {Path(path).parent.name for path in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in versions.superseded_parts(spark, output)}
-    assert len(read) <= max_parts
-    assert len(read) + len(superseded) == len(read | superseded) == 4
-
-
-def test_a_stopped_delivery_leaves_no_trace_and_can_be_repeated(spark, output):
-    table = versions.StoredTable(spark, output, SCHEMA, added)
+    for batch_id in [0, 1, 1, 2, 3, 3, 5, 6]:
+        table.upsert(frame(spark, [(str(batch_id), 1), (None, 10)], SCHEMA), batch_id)
+    unnamed = [(None, 60)] if combine else [(None, 10)] * 6
+    assert_rows(table.read(), [*unnamed, *((name, 1) for name in "012356")])
+    read = {Path(path).parents[1].name for path in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert (len(read), len(superseded), len(read | superseded)) == (2, 4, 6)
+
+
+def test_a_batch_makes_as_many_file_calls_after_a_thousand_as_after_ten(spark, tmp_path):
+    rows, calls = frame(spark, [("a", 1)], SCHEMA), []
+    for n_batches in (10, 1000):
+        location = tmp_path / str(n_batches)
+        for number in range(1, n_batches):
+            (location / "_commits" / f"{number:08d}").mkdir(parents=True)
+            (location / "_commits" / f"{number:08d}" / "empty").touch()
+        (location / "empty").mkdir()
+        (location / "empty" / "_parts.json").write_text('{"batch_id": 0, "parts": {}}')
+        table = StoredTable(spark, str(location), SCHEMA)
+        table.upsert(rows, n_batches)
+        with mock.patch.object(filesystem, "resolve", wraps=filesystem.resolve) as resolve:
+            table.upsert(rows, n_batches + 1)
+        calls.append(resolve.call_count)
+        assert not [call for call in resolve.call_args_list if call.args[1].endswith("_commits")]
+    assert calls[0] == calls[1] < 12
+
+
+def test_a_stopped_batch_leaves_no_trace_and_can_be_repeated(spark, output):
+    table = StoredTable(spark, output, SCHEMA, added)
     rows = frame(spark, [("a", 1)], SCHEMA)
-    table.upsert(rows, "first")
+    table.upsert(rows, 0)
     with pytest.raises(Stopped), stopping_before_commit():
-        table.upsert(rows, "second")
+        table.upsert(rows, 1)
     before = table.read()
-    table.upsert(rows, "second")
+    table.upsert(rows, 1)
     assert_rows(before, [("a", 1)])
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark, tmp_path):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    lasting = scratch.materialize_as_table(spark.range(3))
+    with scratch.Workspace(spark) as workspace:
+        first, second = workspace.store(lasting), workspace.store(lasting)
+        workspace.release(first)
+        assert exists(second) and not exists(first)
+        for foreign in (lasting, str(tmp_path)):
+            with pytest.raises(KeyError):
+                workspace.release(foreign)
+    assert exists(lasting) and tmp_path.exists() and not exists(second)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = scratch.materialize_as_table(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
