@@ -29,7 +29,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def fixed_partitions(spark: SparkSession) -> int:
-    """The partitions of a shuffle that Spark cannot shrink later, such as one into state stores.
+    """The partitions of a shuffle that Spark must not shrink, since few rows mean much work.
 
     That is the session's number, but on a single machine no more than its cores.
     """
@@ -51,3 +51,16 @@ def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session lacks, for one block. Such blocks may overlap."""
+    is_missing = spark.conf.get(key, None) is None
+    if is_missing:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_missing:
+            spark.conf.unset(key)

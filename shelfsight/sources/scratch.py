@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight import settings
 from shelfsight.sources import filesystem
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,7 +70,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows as Parquet and read them back. The shuffle files behind them go."""
         folder = scratch_folder(self._spark, "table")
-        with settings.overridden(self._spark, _DROP_SHUFFLE_FILES):
+        with settings.by_default(self._spark, _DROP_SHUFFLE_FILES, "true"):
             rows.write.parquet(folder)
         table = self._spark.read.schema(rows.schema).parquet(folder)
         self._folders[table] = folder
