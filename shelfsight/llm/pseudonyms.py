@@ -100,8 +100,9 @@ def _scramble(value: str, permutation: Permutation, tweak: str) -> str:
 
 
 def _email(value: str, permutation: Permutation) -> str:
-    """Addresses at one domain stay at one domain. The top-level domain and the case are kept."""
-    mailbox, host, ending = re.fullmatch(r"(.+)@(.+)\.(.+)", value.encode().lower().decode()).groups()
+    """Addresses at one domain stay at one. Its ending, case and non-ASCII letters are kept."""
+    lowered = value.encode().lower().decode()
+    mailbox, host, ending = re.fullmatch(r"(.+)@(.+)\.(.+)", lowered).groups()
     new = f"{_scramble(mailbox, permutation, 'mailbox')}@{_scramble(host, permutation, 'host')}"
     pairs = zip(value, f"{new}.{ending}", strict=True)
     return "".join(now.upper() if was in string.ascii_uppercase else now for was, now in pairs)
@@ -129,7 +130,8 @@ def _card(value: str, permutation: Permutation) -> str | None:
     digits = _digits(value)
     if with_check_digit(digits[:-1]) != digits:
         return None
-    return _refill(value, with_check_digit(digits[0] + _scramble(digits[1:-1], permutation, "card")))
+    body = digits[0] + _scramble(digits[1:-1], permutation, "card")
+    return _refill(value, with_check_digit(body))
 
 
 def _phone(value: str, permutation: Permutation) -> str | None:
@@ -187,7 +189,7 @@ def _read_date(value: str) -> tuple[re.Match, date] | tuple[None, None]:
 
 
 def _write_date(model: re.Match, day: date) -> str:
-    fields = {name: str(getattr(day, name)).zfill(len(old)) for name, old in model.groupdict().items()}
+    fields = {name: str(getattr(day, name)).zfill(len(model[name])) for name in model.groupdict()}
     if model["month"] in _MONTHS:
         fields |= {"month": _MONTHS[day.month - 1], "day": str(day.day)}
     written = model.string
@@ -205,7 +207,7 @@ _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z]|\.\d)"
 _FORMATS = [
     (kind, re.compile(pattern, re.ASCII), permute)
     for kind, pattern, permute in [
-        ("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+        ("email", r"(?u:[\w.%+-]{1,64}+)@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
         ("iban", r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?" + _END, _iban),
         ("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}" + _END, _ipv4),
         ("date", rf"(?<!\d\.)(?:{_ANY_DATE})(?!\.?\d)", _date),
