@@ -117,6 +117,5 @@ def built_in_templates(spark: SparkSession) -> DataFrame:
         *_TEXTS.items(),
     ]
     columns = (F.split(F.lit("\n".join(values)), "\n") for values in zip(*templates))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF(
-        "license", "text"
-    )
+    rows = F.inline(F.arrays_zip(*columns)).alias("license", "text")
+    return spark.range(1, numPartitions=1).select(rows)

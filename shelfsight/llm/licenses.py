@@ -25,9 +25,9 @@ _LICENSE_FILE = (
 )
 # A sentence or line with one of these in it may belong to a notice.
 _CUES = (
-    "licens", "licenc", "rights reserved", "public domain", "cc by", "cc-by", "cc0", "gpl",
-    "software", "distribut", "permi", "warrant", "merchantab", "disclaim", "liab", "notice",
-)
+    "licens|licenc|released under|rights reserved|public domain|creative commons|attribution|cc by|"
+    "cc-by|cc0|gpl|version|software|distribut|permi|warrant|merchantab|disclaim|liab|notice"
+).split("|")
 # Between two such, up to this many others of up to this length belong to it as well.
 _BRIDGE_UNITS, _BRIDGE_CHARACTERS = 3, 100
 _FILLER_WORDS = ("a", "an", "the")
@@ -36,7 +36,7 @@ _FILLER_WORDS = ("a", "an", "the")
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.5
 ) -> DataFrame:
-    """The licence of each file (``doc_id``, ``path``, ``text``) by templates (``license``, ``text``).
+    """Match files (``doc_id``, ``path``, ``text``) with templates (``license``, ``text``).
 
     Returns ``doc_id``, ``path``, ``is_license_file`` and:
 
@@ -72,9 +72,11 @@ def scan_licenses(
         templates = built_in_templates(spark) if templates is None else templates
         matches = _best_templates(distinct, templates, workspace)
         matches = matches.where(F.col("similarity") >= min_similarity)
-        own = materialize_as_table(_per_file(salted_join(passages.drop("passage"), matches, "digest")))
+        matched = salted_join(passages.drop("passage"), matches, "digest")
+        own = materialize_as_table(_per_file(matched))
     stated = F.coalesce("own_license", F.when(F.col("is_license_file"), UNRECOGNIZED))
-    return _inherit(listing.drop("passages").join(own, "file", "left").withColumn("own_license", stated))
+    judged = listing.drop("passages").join(own, "file", "left")
+    return _inherit(judged.withColumn("own_license", stated))
 
 
 def _directory(path: Column) -> Column:
@@ -153,9 +155,9 @@ def _best_templates(passages: DataFrame, templates: DataFrame, workspace: Worksp
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     postings = workspace.store(
         terms.join(idf, "term")
-        .select("term", "idf", F.struct("license", "template", unit_weight.alias("share")).alias("of"))
+        .withColumn("share", unit_weight)
         .groupBy("term", "idf")
-        .agg(F.collect_list("of").alias("postings"))
+        .agg(F.collect_list(F.struct("license", "template", "share")).alias("postings"))
     )
 
     vectors = workspace.store(passages.select("digest", F.inline(_term_weights(F.col("passage")))))
