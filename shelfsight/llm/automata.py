@@ -15,7 +15,7 @@ _END = ""
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state and symbol, the next state and the symbol's log-probability. State 0 starts."""
+    """For each state from 0, and each symbol: the next state and the log-probability."""
 
     states: list[dict[str, tuple[int, float]]]
 
@@ -56,7 +56,8 @@ class _State:
     def distance(self, other: "_State") -> float:
         """The largest difference in the share of any next symbol, or of the end."""
         n, m = self.counts.total(), other.counts.total()
-        return max(abs(self.counts[s] / n - other.counts[s] / m) for s in self.counts | other.counts)
+        symbols = self.counts.keys() | other.counts.keys()
+        return max(abs(self.counts[symbol] / n - other.counts[symbol] / m) for symbol in symbols)
 
     def transitions(self, numbers: dict["_State", int]) -> dict[str, tuple[int, float]]:
         n_going_on = self.counts.total() - self.counts[_END]

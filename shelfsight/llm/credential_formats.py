@@ -79,7 +79,9 @@ class FormatModel:
     ordinary: list[list[float]]
 
     @classmethod
-    def learn(cls, credentials: Iterable[tuple[str, str]], pair_counts: np.ndarray) -> "FormatModel":
+    def learn(
+        cls, credentials: Iterable[tuple[str, str]], pair_counts: np.ndarray
+    ) -> "FormatModel":
         """From distinct ``(label, value)`` pairs. A format needs a handful of examples."""
         by_label, groups = defaultdict(list), defaultdict(list)
         for label, value in sorted(credentials):

@@ -112,7 +112,12 @@ def add_facts(
     documents: DataFrame, key: Column, facts: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Like :func:`attach`, with the facts as added columns, which are null where there are none."""
+    return unwrapped(attach(documents, key, facts, keys_like), *facts.drop("key").columns)
+
+
+def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns inside the struct ``row``, with some of those beside it added."""
     row = F.col("row")
-    for name in facts.drop("key").columns:
+    for name in added:
         row = row.withField(name, F.col(name))
-    return attach(documents, key, facts, keys_like).select(row.alias("row")).select("row.*")
+    return rows.select(row.alias("row")).select("row.*")

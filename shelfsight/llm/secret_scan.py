@@ -91,12 +91,15 @@ def learn_formats(
             .limit(max_examples)
         )
         pair_counts = np.zeros(N_CLASSES**2, np.int64)
-        for pair, n in found.select(F.posexplode("pair_counts")).groupBy("pos").sum("col").collect():
+        by_pair = found.select(F.posexplode("pair_counts").alias("pair", "n")).groupBy("pair")
+        for pair, n in by_pair.sum("n").collect():
             pair_counts[pair] = n
         return FormatModel.learn(map(tuple, sample.collect()), pair_counts)
 
 
-def find_secrets(documents: DataFrame, model: FormatModel, min_score: float = MIN_SCORE) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: FormatModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Add ``secrets``: spans in code points, by start and then by kind in this order.
 
     ``assign``  12 or more characters assigned to a password, secret, token or API key

@@ -9,7 +9,7 @@ keys that bring candidates together; the rest of the chain prunes them before th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +70,8 @@ class Ring:
             if place + 1 - len(equal) <= self.budget(place + 1):
                 yield from arrangements(equal, place + 1)
 
-        starts = range(self.n_segments)
-        return [(start, self.mask(start, equal)) for equal in arrangements((), 0) for start in starts]
+        ways = product(range(self.n_segments), arrangements((), 0))
+        return [(start, self.mask(start, equal)) for start, equal in ways]
 
 
 def add_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -92,7 +92,8 @@ def add_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).astype(np.uint16)
             firsts = np.flatnonzero(arrays.changes(rows[step]))
             # Four 16-bit counters are added at a time; a step is too short to overflow them.
-            n_set[rows[step][firsts]] += np.add.reduceat(bits.view(np.uint64), firsts).view(np.uint16)
+            sums = np.add.reduceat(bits.view(np.uint64), firsts)
+            n_set[rows[step][firsts]] += sums.view(np.uint16)
         majority = 2 * n_set > np.bincount(rows, minlength=len(texts))[:, None]
         return [np.packbits(majority).view(np.int64)]
 

@@ -46,7 +46,8 @@ class TokenFiles:
     def lookup(self, doc_ids: Sequence[int]) -> DataFrame:
         """Like :meth:`read` for some documents, opening only the files that may hold them."""
         wanted = F.lit(list(doc_ids)).cast("array<long>")
-        may_hold = F.exists(wanted, lambda i: i.between(F.col("first_doc_id"), F.col("last_doc_id")))
+        first, last = F.col("first_doc_id"), F.col("last_doc_id")
+        may_hold = F.exists(wanted, lambda one: one.between(first, last))
         files = self.manifest().where(may_hold).select("file_name").collect()
         rows = self._scan([f"{self.folder}/shards/{name}" for (name,) in files])
         return rows.where(F.col("doc_id").isin(list(doc_ids)))

@@ -133,8 +133,11 @@ def _scan(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _examples(
     documents: DataFrame, labels: DataFrame, max_examples: int, workspace: Workspace
 ) -> DataFrame:
-    """``text`` and ``toxic``. Else a much-copied text would make all its words seem toxic, an
-    example counts only if it is the first to hold most of the hashes in its sketch."""
+    """``text`` and ``toxic`` of the labelled documents, with one vote per family of copies.
+
+    A much-copied toxic text would make all its words seem toxic. So an example counts only if it
+    is the first to hold most of the hashes in its sketch.
+    """
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(toxic == 1).alias("toxic"))
     known = workspace.store(known.dropna())
@@ -185,7 +188,8 @@ def _count_terms(examples: DataFrame) -> DataFrame:
 def _fit_lexicon(counts: DataFrame) -> Lexicon:
     clean, toxic = F.col("n_clean"), F.col("n_toxic")
     frequency_class = F.least(clean + toxic, F.lit(_FREQUENCY_CLASSES)).cast("int")
-    classes = counts.groupBy(frequency_class).agg(F.count("*"), F.sum(clean), F.sum(toxic)).collect()
+    by_class = counts.groupBy(frequency_class)
+    classes = by_class.agg(F.count("*"), F.sum(clean), F.sum(toxic)).collect()
     all_clean, all_toxic = (sum(row[column] for row in classes) for column in (2, 3))
     if not all_clean or not all_toxic:
         return Lexicon(pa.array([], pa.string()), np.array([_MAX_OTHER_SCORE]))
