@@ -191,7 +191,8 @@ def link_fingerprints(
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .select(cell.alias("cell"), "start", "fingerprint")
         .repartition(settings.fixed_partitions(fingerprints.sparkSession), "cell")
-        .sortWithinPartitions("cell")
+        # In a full order, a task that is run again reports the very same forest.
+        .sortWithinPartitions("cell", "fingerprint")
     )
     return map_batches(cells, lambda batches: _spanning_edges(batches, ring), "a BIGINT, b BIGINT")
 
