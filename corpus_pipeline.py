@@ -5,11 +5,16 @@ and finds ``labels`` and ``benchmark`` in the folder ``sf_dir``. All but the las
 that they were given, whatever their names. An empty table passes through as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.llm import decontamination, queries, secret_scan, simhash
-from shelfsight.sources.scratch import Workspace, materialize_as_table
+from shelfsight.session import build_session
+from shelfsight.sources import versions
+from shelfsight.sources.scratch import Workspace, scratch_folder
+from shelfsight.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The last goes to the new folder ``output``, by default one in ``spark.checkpoint.dir``.
+    """
     docs, stored = queries.read_table(spark, sf_dir, "documents"), []
     *cleaning, last = (stage for _, stage in STAGES)
     with Workspace(spark) as workspace:
@@ -63,9 +71,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = workspace.store(stage(spark, docs, sf_dir))
             workspace.release(*stored)
             stored = [docs]
-        return materialize_as_table(last(spark, docs, sf_dir))
+        return write_table(last(spark, docs, sf_dir), output or scratch_folder(spark, "pieces"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set each row aside as ``document``, out of reach of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline and publish its pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="a folder with the three tables")
+    parser.add_argument("--output", required=True, help="where the result is kept")
+    args = parser.parse_args()
+    spark = build_session("shelfsight corpus pipeline")
+    with versions.publish(spark, args.output) as folder:
+        run(spark, args.data_dir, folder)
+    print(f"Result: {folder}")
+
+
+if __name__ == "__main__":
+    main()
