@@ -66,18 +66,18 @@ def sql_of(query):
     return getattr(statements, query.__name__.upper(), None)
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=SCHEMAS):
     """The rows of a statement, and its columns with their Spark types."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(statement)
         types = [_SPARK_TYPES[str(sql_type)] for sql_type in result.types]
         return result.fetchall(), list(zip(result.columns, types))
 
 
-def assert_matches_sql(result, statement, data_dir):
-    rows, columns = run_sql(statement, data_dir)
+def assert_matches_sql(result, statement, data_dir, tables=SCHEMAS):
+    rows, columns = run_sql(statement, data_dir, tables)
     assert result.dtypes == columns
     assert_rows(result, rows)
 
