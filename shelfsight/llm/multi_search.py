@@ -16,7 +16,8 @@ from shelfsight.llm import arrays
 
 # A short pattern limits the shifts of all others, so patterns get tables by these length classes.
 _LENGTH_CLASSES = (8, 20)
-_TABLE_BITS = 22
+# Shifts stay long only while a table is sparse, so it grows with the patterns.
+_SLOTS_PER_PATTERN, _MAX_TABLE_BITS = 128, 25
 _MAX_WINDOW = 255
 _LANE_BYTES = 512
 
@@ -57,7 +58,8 @@ class ShiftTable:
         self._block_mask = np.uint64((1 << 8 * block) - 1)
         self._last_block = self._window - block
 
-        self._shifts = np.full(1 << _TABLE_BITS, self._last_block + 1, np.uint8)
+        self._bits = min((len(numbers) * _SLOTS_PER_PATTERN).bit_length(), _MAX_TABLE_BITS)
+        self._shifts = np.full(1 << self._bits, self._last_block + 1, np.uint8)
         for place in range(self._last_block + 1):
             self._shifts[self._hash(words[starts + place])] = self._last_block - place
         buckets = self._bucket(words, starts)
@@ -90,8 +92,8 @@ class ShiftTable:
 
     def _hash(self, words: np.ndarray) -> np.ndarray:
         spread = (words & self._block_mask) * arrays.GOLDEN
-        return (spread >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+        return (spread >> np.uint64(64 - self._bits)).view(np.int64)
 
     def _bucket(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         suffix, prefix = self._hash(words[starts + self._last_block]), self._hash(words[starts])
-        return suffix << _TABLE_BITS | prefix
+        return suffix << self._bits | prefix
