@@ -117,7 +117,7 @@ def _notices(whole: Column) -> Column:
         return F.array_remove(F.transform(runs, lambda run: F.trim(run)), "")
 
     return evaluate_once(
-        F.split(whole, r"\n|(?<=[.!?]) +"),
+        F.split(whole, r"(?<!version)\n|(?<=[.!?]) +"),
         lambda units: evaluate_once(F.transform(units, _has_cue), lambda c: join_runs(units, c)),
     )
 
