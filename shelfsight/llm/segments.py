@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from shelfsight.llm import arrays
 
 SEGMENTS = "n_words BIGINT, passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE>>"
+STEM_LENGTH = 5
 
 
 def split_words(texts: pa.Array) -> arrays.Words:
@@ -20,15 +21,24 @@ def split_words(texts: pa.Array) -> arrays.Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A score for each of some terms, followed by the negative score of all other words."""
+    """The scores of some ``terms``, then of some ``stems``, then the negative one of all others."""
 
     terms: pa.Array
+    stems: pa.Array
     scores: np.ndarray
 
+    def scores_of(self, terms: pa.Array) -> np.ndarray:
+        """A word's own score, or else that of its first :data:`STEM_LENGTH` characters."""
+        slots = pc.index_in(terms, self.terms)
+        if len(self.stems):
+            by_stem = pc.index_in(pc.utf8_slice_codeunits(terms, 0, STEM_LENGTH), self.stems)
+            slots = pc.coalesce(slots, pc.add(by_stem, len(self.terms)))
+        return self.scores[slots.fill_null(-1).to_numpy()]
+
     def scan(self, texts: pa.Array) -> list:
         """The columns of :data:`SEGMENTS`: each text's maximal segments, in code points."""
         words = split_words(texts)
-        scores = self.scores[pc.index_in(words.terms(), self.terms).fill_null(-1).to_numpy()]
+        scores = self.scores_of(words.terms())
         positive = np.flatnonzero(scores > 0)
         rows, firsts, lasts, totals = [], [], [], []
         for row in np.unique(arrays.owners(words.first, positive)).tolist():

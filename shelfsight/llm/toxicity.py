@@ -2,7 +2,8 @@
 
 1. Each word's log-odds of standing in a toxic document are estimated with an informative Dirichlet
    prior (Monroe, Colaresi and Quinn, "Fightin' words", 2008). Words that lean neither way
-   significantly are pooled, and share one slightly negative score.
+   significantly are pooled by their first letters, which catches the rarer inflections of an
+   insult. All the rest share one slightly negative score.
 2. :mod:`shelfsight.llm.segments` finds all maximal segments, so that a short outburst is not
    diluted by a long text around it.
 3. In clean text, the best segment's score follows an extreme-value law (Karlin and Altschul, PNAS
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.numbers import add_up, total
 from shelfsight.llm import arrays
 from shelfsight.llm.documents import add_computed, add_fields, blocks, doc_id, map_batches, text
-from shelfsight.llm.segments import SEGMENTS, Lexicon, split_words
+from shelfsight.llm.segments import SEGMENTS, STEM_LENGTH, Lexicon, split_words
 from shelfsight.operators.joins import lookup_join
 from shelfsight.sources.scratch import Workspace
 
@@ -36,6 +37,8 @@ _PRIOR_WORDS, _PRIOR_COUNT = 1000, 0.5
 _FALSE_TERMS = 0.1
 _FREQUENCY_CLASSES = 64
 _MAX_LEXICON_BYTES = 64 << 20
+# A document adds many words to one stem's counts, so only a strong leaning there is believed.
+_MIN_STEM_SCORE = 2.0
 _MAX_OTHER_SCORE = -0.001
 # Segments from this score on form the tail to which the extreme-value law is fitted.
 _TAIL_START = 2.0
@@ -98,7 +101,7 @@ class ToxicityModel:
         """
         with Workspace(documents.sparkSession) as workspace:
             examples = _examples(documents, labels, max_examples, workspace)
-            lexicon = _fit_lexicon(workspace.store(_count_terms(examples)))
+            lexicon = _fit_lexicon(workspace.store(_count_terms(examples)), workspace)
             scanned = workspace.store(_scan(examples, lexicon).drop("text"))
             law = ExtremeValueLaw.fit(scanned.where(~F.col("toxic")))
             bins = scanned.groupBy(F.round(law.evidence(), 1))
@@ -136,7 +139,7 @@ def _examples(
     """``text`` and ``toxic`` of the labelled documents, with one vote per family of copies.
 
     A much-copied toxic text would make all its words seem toxic. So an example counts only if it
-    is the first to hold most of the hashes in its sketch.
+    is the first with its label to hold most of the hashes in its sketch.
     """
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(toxic == 1).alias("toxic"))
@@ -148,8 +151,9 @@ def _examples(
             "rank", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
         )
     )
-    holders = sketched.select("rank", F.explode("sketch")).groupBy("col").agg(F.min("rank"))
-    originals = holders.groupBy(F.col("min(rank)").alias("rank")).count()
+    hashes = sketched.select("rank", "toxic", F.explode("sketch").alias("hash"))
+    holders = hashes.groupBy("hash", "toxic").agg(F.min("rank").alias("rank"))
+    originals = holders.groupBy("rank").count()
     originals = workspace.store(originals.where(F.col("count") > _SKETCH_SIZE / 2).select("rank"))
     return lookup_join(sketched, originals, "rank", "semi").select("text", "toxic")
 
@@ -185,14 +189,14 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     return partial_counts.groupBy("term").agg(*add_up("n_clean", "n_toxic"))
 
 
-def _fit_lexicon(counts: DataFrame) -> Lexicon:
+def _fit_lexicon(counts: DataFrame, workspace: Workspace) -> Lexicon:
     clean, toxic = F.col("n_clean"), F.col("n_toxic")
     frequency_class = F.least(clean + toxic, F.lit(_FREQUENCY_CLASSES)).cast("int")
     by_class = counts.groupBy(frequency_class)
     classes = by_class.agg(F.count("*"), F.sum(clean), F.sum(toxic)).collect()
     all_clean, all_toxic = (sum(row[column] for row in classes) for column in (2, 3))
     if not all_clean or not all_toxic:
-        return Lexicon(pa.array([], pa.string()), np.array([_MAX_OTHER_SCORE]))
+        return Lexicon(*[pa.array([], pa.string())] * 2, np.array([_MAX_OTHER_SCORE]))
 
     share = (clean + toxic) / (all_clean + all_toxic)
     prior = _PRIOR_COUNT + _PRIOR_WORDS * share
@@ -208,19 +212,24 @@ def _fit_lexicon(counts: DataFrame) -> Lexicon:
     n_rivals = list(accumulate(n_terms.get(n, 0) for n in range(_FREQUENCY_CLASSES, -1, -1)))[::-1]
     threshold = F.ln(F.get(F.lit(n_rivals), frequency_class) / _FALSE_TERMS)
     leans = deviance(clean, all_clean) + deviance(toxic, all_toxic) > threshold
-    log_odds = (log_rate(toxic, all_toxic) - log_rate(clean, all_clean)).alias("log_odds")
-
-    pooled = counts.agg(
-        total(clean, ~leans).alias("n_clean"),
-        total(toxic, ~leans).alias("n_toxic"),
-        total(F.octet_length("term") + 16, leans).alias("n_bytes"),
+    log_odds = log_rate(toxic, all_toxic) - log_rate(clean, all_clean)
+
+    entry = F.when(leans, F.col("term")).otherwise(F.left("term", F.lit(STEM_LENGTH)))
+    by_entry = counts.groupBy((~leans).alias("is_stem"), entry.alias("entry"))
+    pools = workspace.store(by_entry.agg(*add_up("n_clean", "n_toxic")))
+    is_listed = leans & (~F.col("is_stem") | (log_odds >= _MIN_STEM_SCORE))
+    rest = pools.agg(
+        total(clean, ~is_listed).alias("n_clean"),
+        total(toxic, ~is_listed).alias("n_toxic"),
+        total(F.octet_length("entry") + 16, is_listed).alias("n_bytes"),
     )
-    other_score, n_bytes = pooled.select(log_odds, "n_bytes").first()
+    other_score, n_bytes = rest.select(log_odds, "n_bytes").first()
     if n_bytes > _MAX_LEXICON_BYTES:
         raise ValueError(f"a lexicon of {n_bytes} bytes is too large to share; lower max_examples")
-    entries = counts.where(leans).select("term", log_odds).toArrow()
-    scores = np.append(entries["log_odds"], min(other_score, _MAX_OTHER_SCORE))
-    return Lexicon(entries["term"].combine_chunks(), scores)
+    listed = pools.where(is_listed).select("is_stem", "entry", log_odds).toArrow()
+    is_stem, entries, scores = (column.combine_chunks() for column in listed.sort_by("is_stem"))
+    scores = np.append(scores, min(other_score, _MAX_OTHER_SCORE))
+    return Lexicon(entries[: is_stem.false_count], entries[is_stem.false_count :], scores)
 
 
 def _fit_curve(bins: np.ndarray) -> tuple[float, float]:

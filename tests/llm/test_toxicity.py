@@ -49,13 +49,16 @@ def test_p_values_are_calibrated_on_random_scores(spark):
 def model(spark):
     """Trained with a hundred near copies of a harmless text that are all labelled toxic."""
     examples = [(insulting(i, 80), 1) if i % 5 == 0 else (prose(i, 80), 0) for i in range(200)]
+    examples += [(f"{prose(-i, 40)} wümpf{prose(i, 1)}", 1) for i in range(1000, 1020)]
     examples += [(f"zebra {prose('copied', 150)} {i}", 1) for i in range(100)]
     rows = frame(spark, [(i, *pair) for i, pair in enumerate(examples)], f"{TEXTS}, toxic INT")
     return ToxicityModel.fit(rows.drop("toxic"), rows.drop("text"))
 
 
-def test_only_the_insults_are_learned(model):
+def test_only_the_insults_are_learned_and_an_inflected_one_by_its_stem(spark, model):
     assert sorted(model.lexicon.terms.to_pylist()) == sorted(INSULTS)
+    assert model.lexicon.stems.to_pylist() == ["wümpf"]
+    assert model.score(frame(spark, [(1, "Wümpfs, wümpfing")], TEXTS)).first().predicted == 1
 
 
 def test_short_passages_are_found_in_a_very_long_text(spark, model):
