@@ -1,6 +1,6 @@
 """Tuning settings, read from the Spark session so that ``--conf`` can set them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,10 +12,12 @@ ROWS_PER_KEY = "spark.shelfsight.rowsPerKey"
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table to copy to every executor.
 
-    128 MiB unless set, or nothing at all if the session has switched automatic broadcasts off.
+    Unless set, that is 128 MiB but no more than a sixteenth of the heap in which broadcasts are
+    built, or nothing at all if the session has switched automatic broadcasts off.
     """
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return int(spark.conf.get(BROADCAST_BYTES, str(0 if switched_off else 128 << 20)))
+    affordable = min(128 << 20, spark._jvm.Runtime.getRuntime().maxMemory() // 16)
+    return int(spark.conf.get(BROADCAST_BYTES, str(0 if switched_off else affordable)))
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -37,22 +39,6 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
-@contextmanager
-def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Fill in a setting that the session lacks, for one block. Such blocks may overlap."""

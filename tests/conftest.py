@@ -2,13 +2,12 @@ import os
 
 import pytest
 
-from shelfsight import settings
 from shelfsight.session import build_session
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, overridden
 
 
-# The tests run thousands of tiny jobs, whose time goes into compiling and describing plans.
+# The tests run thousands of tiny jobs, whose time goes into planning them and creating files.
 QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -16,6 +15,8 @@ QUICK_START = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
@@ -55,7 +56,7 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the ways meant for large ones: no broadcasts, and salted keys."""
-    with settings.overridden(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

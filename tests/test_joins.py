@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from shelfsight import settings
 from shelfsight.models.links import Links
 from shelfsight.operators import joins
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, overridden, plan_of
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def test_joins_that_keep_unmatched_partners_are_refused(rows, dictionary):
 
 
 def test_no_task_gets_all_copies_of_a_hot_row(spark, rows, dictionary, as_if_large):
-    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup_join(rows, dictionary, "key", "left")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
@@ -44,7 +44,7 @@ def test_no_task_gets_all_copies_of_a_hot_row(spark, rows, dictionary, as_if_lar
 
 def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
     wordy = dictionary.withColumn("notes", F.array(F.struct(F.repeat(F.lit("x"), 1000))))
-    with settings.overridden(spark, {settings.BROADCAST_BYTES: "100000"}):
+    with overridden(spark, {settings.BROADCAST_BYTES: "100000"}):
         assert "hashpartitioning" not in plan_of(joins.lookup_join(rows, dictionary, "key"))
         assert "BroadcastHashJoin" not in plan_of(joins.lookup_join(rows, wordy, "key"))
 
@@ -52,7 +52,7 @@ def test_a_table_is_broadcast_only_if_its_content_fits(spark, rows, dictionary):
 @pytest.mark.parametrize("condition", ["true", "key <> 'hot'", "false"])
 def test_a_split_dictionary_gives_a_plain_left_join(spark, rows, dictionary, condition):
     entries = dictionary.where(condition)
-    with settings.overridden(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
+    with overridden(spark, {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_KEY: "500"}):
         joined = joins.dictionary_join(rows, entries, "key")
     assert_rows(joined, rows.join(entries, "key", "left").collect())
 
@@ -66,7 +66,7 @@ def test_tokens_are_computed_once_and_a_long_hot_one_is_split(spark, rows, dicti
         return "h" * 100 if key == "hot" else key
 
     tokens = rows.dropna().withColumn("key", lengthened("key"))
-    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.dictionary_join(tokens, dictionary, "key").where(F.length("key") == 100)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert n_computed.value == 5000

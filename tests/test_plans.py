@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from shelfsight import settings
 from shelfsight.plans.catalogue import QUERIES
-from tests.support import plan_of
+from tests.support import overridden, plan_of
 
 
 @pytest.mark.parametrize(
@@ -21,7 +20,7 @@ from tests.support import plan_of
     ],
 )
 def test_only_needed_columns_are_read(spark, odd_dir, as_if_large, name, columns):
-    with settings.overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         schemas = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES[name](spark, odd_dir)))
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
@@ -41,7 +40,7 @@ def test_ratings_are_added_up_before_they_are_joined(spark, odd_dir, as_if_large
 
 
 def test_the_choice_of_reviews_reaches_the_scan(spark, odd_dir):
-    with settings.overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(split,test)" in plan_of(QUERIES["nb_predict"](spark, odd_dir))
 
 

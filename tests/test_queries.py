@@ -5,10 +5,9 @@ from itertools import product
 
 import pytest
 
-from shelfsight import settings
 from shelfsight.models.scoring import UntrainableError
 from shelfsight.plans.catalogue import QUERIES
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, overridden, plan_of, sql_of
 
 WITH_SQL = [query for query in QUERIES.values() if sql_of(query)]
 
@@ -47,7 +46,7 @@ def on_sample_tables(spark, query, folders):
 
 
 def on_odd_rows_as_if_large(spark, query, folders):
-    with settings.overridden(spark, AS_IF_LARGE | WITH_SUMMER_TIME):
+    with overridden(spark, AS_IF_LARGE | WITH_SUMMER_TIME):
         assert_matches_sql(query(spark, folders["odd"]), sql_of(query), folders["odd"])
 
 

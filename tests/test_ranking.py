@@ -3,9 +3,8 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from shelfsight import settings
 from shelfsight.operators import ranking
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, overridden, plan_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -13,7 +12,7 @@ UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def test_running_totals_carry_over_from_range_to_range(spark):
     amounts = random.Random(2).choices([0, 1, 5, 2**33], k=500)
     rows = frame(spark, [(-i, n) for i, n in enumerate(amounts)], "key INT, n BIGINT")
-    with settings.overridden(spark, UNMERGED_PARTITIONS):
+    with overridden(spark, UNMERGED_PARTITIONS):
         totals = ranking.running_totals(rows, [F.desc("key")], "n")
     running = zip(amounts, accumulate(amounts))
     assert_rows(totals, [(-i, n, so_far, sum(amounts)) for i, (n, so_far) in enumerate(running)])
@@ -23,7 +22,7 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 def test_running_totals_of_groups_that_span_several_ranges(spark):
     sizes = {None: 150, "a": 1, "b": 3, "hot": 400, "y": 60, "z": 2}
     rows = [(group, -n, n) for group, size in sizes.items() for n in range(1, size + 1)]
-    with settings.overridden(spark, UNMERGED_PARTITIONS):
+    with overridden(spark, UNMERGED_PARTITIONS):
         table = frame(spark, rows, "name STRING, key INT, n BIGINT")
         totals = ranking.running_totals_per_group(table, "name", [F.desc("key")], "n")
     expected = [(g, key, n, sum(range(n + 1)), sum(range(sizes[g] + 1))) for g, key, n in rows]
@@ -40,7 +39,7 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark):
 
 def test_ids_rise_along_the_order(spark):
     rows = spark.range(1000).select(F.xxhash64("id").alias("key"))
-    with settings.overridden(spark, UNMERGED_PARTITIONS):
+    with overridden(spark, UNMERGED_PARTITIONS):
         numbered = ranking.with_ordered_ids(rows, ["key"], "number")
     ids = [row.number for row in sorted(numbered.collect())]
     assert ids == sorted(set(ids)) and len(ids) == 1000

@@ -5,7 +5,7 @@ import pytest
 from shelfsight import settings
 from shelfsight.operators import breakdowns, integrity
 from shelfsight.sources.tables import RATINGS, USERS
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, overridden, plan_of
 
 
 @pytest.mark.parametrize("rows_per_key", ["1", "100"])
@@ -13,7 +13,7 @@ def test_medians_of_odd_even_and_empty_groups(spark, rows_per_key):
     given = {"odd": [1, 2, 9, 0], "even": [1, 2, 9, 9], "flat": [7, 7], "implicit": [0], "none": []}
     ratings = [("u", isbn, float(value)) for isbn, values in given.items() for value in values]
     books = frame(spark, [(isbn,) for isbn in [*given, "odd", None]], "isbn STRING")
-    with settings.overridden(spark, {settings.ROWS_PER_KEY: rows_per_key}):
+    with overridden(spark, {settings.ROWS_PER_KEY: rows_per_key}):
         summary = breakdowns.by_book(frame(spark, ratings, RATINGS), books)
     expected = [
         ("odd", 4, 1, 3, 4.0, 2.0),

@@ -10,7 +10,7 @@ from shelfsight import settings
 from shelfsight.operators.joins import Salting
 from shelfsight.operators.similarity import similar_books
 from shelfsight.sources.tables import RATINGS
-from tests.support import assert_rows, counting_moved_rows, frame
+from tests.support import assert_rows, counting_moved_rows, frame, overridden
 
 
 def by_brute_force(ratings, k, min_common):
@@ -77,6 +77,6 @@ def test_the_pairs_of_a_bestseller_are_spread_over_tasks(spark, as_if_large, mon
 
     monkeypatch.setattr(Salting, "deal", deal_and_measure)
     ratings = [(f"u{n}", isbn, 5.0) for n in range(3000) for isbn in ("hit", f"b{n // 3}")]
-    with settings.overridden(spark, {settings.ROWS_PER_KEY: "100"}):
+    with overridden(spark, {settings.ROWS_PER_KEY: "100"}):
         assert similar_books(frame(spark, ratings, RATINGS)).count() == 1010
     assert {"a", "b", "entry"} <= largest.keys() and max(largest.values()) < 200

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfsight import settings
 from shelfsight.jobs.classify import load_classifier
 from shelfsight.models.count_model import CountModel
 from shelfsight.plans import streams_sql
@@ -23,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     frame,
+    overridden,
     stopping_before_commit,
     write_files,
 )
@@ -111,7 +111,7 @@ JOBS = {
 
 @pytest.fixture
 def arrivals(spark, odd_dir, tmp_path):
-    with settings.overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield Arrivals(spark, odd_dir, tmp_path)
 
 

@@ -2,10 +2,9 @@ import gzip
 
 import pytest
 
-from shelfsight import settings
 from shelfsight.sources import text_files
 from shelfsight.sources.tables import LINES
-from tests.support import assert_rows, frame, write_files
+from tests.support import assert_rows, frame, overridden, write_files
 
 
 @pytest.mark.parametrize("n_parts", [1, 7])
@@ -21,7 +20,7 @@ def test_lines_survive_a_trip_through_text_files(spark, output, n_parts):
 
 def test_the_order_of_lines_survives_even_where_files_alternate(spark, output):
     rows = [(3 * n - 500, "zay"[n // 40 % 3], str(n)) for n in range(1, 400)]
-    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         text_files.write_lines(frame(spark, rows[::-1], LINES), output, in_order=True)
     expected = [(int(line), name, line) for _, name, line in rows]
     assert_rows(text_files.read_numbered_lines(spark, output), expected)
@@ -44,6 +43,6 @@ def test_encodings(spark, tmp_path):
 
 def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     files = {"a.txt": range(1, 301), "b.txt": range(301, 303), "c.txt": range(303, 2001)}
-    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = text_files.read_numbered_lines(spark, write_files(tmp_path, files))
     assert_rows(numbered, [(n, name, str(n)) for name, numbers in files.items() for n in numbers])
