@@ -5,11 +5,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from shelfsight import settings
 from shelfsight.llm import pseudonyms, queries
 from shelfsight.llm.feistel import Permutation
 from tests.llm.corpus import texts_in
-from tests.support import assert_rows
+from tests.support import assert_rows, overridden
 
 KEY = b"a key for tests only"
 FORWARDS, BACKWARDS = Permutation(KEY), Permutation(KEY, inverse=True)
@@ -97,7 +96,7 @@ def fails_luhn(value):
 
 def test_no_valid_value_of_the_sample_survives_and_nothing_else_changes(spark, data_dir):
     personal = re.compile(r"\S+@\S+|\+1 \(\d+\) [\d-]+|\b\d{16}\b|(?:\d+\.){3}\d+")
-    with settings.overridden(spark, {queries.PSEUDONYM_SECRET: KEY.decode()}):
+    with overridden(spark, {queries.PSEUDONYM_SECRET: KEY.decode()}):
         result = queries.pseudonymized_texts(spark, data_dir)
     rewritten = dict(result.select("doc_id", "text").collect())
     for i, text in texts_in(data_dir):

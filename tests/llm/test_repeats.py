@@ -10,7 +10,7 @@ from shelfsight import settings
 from shelfsight.llm import queries, repeats
 from shelfsight.operators.joins import Salting
 from tests.llm.corpus import TEXTS, prose, texts_in
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, overridden
 
 
 def by_brute_force(rows, window):
@@ -44,7 +44,7 @@ def test_split_and_cut_anchors_lose_no_repeat(spark, window, rows_per_key, snipp
     phrases = ["a", "b", "é", "ab" * 15, "a common line of text"]
     texts = ["".join(rng.choices(phrases, [9, 9, 2, 1, 1], k=i % 60)) for i in range(200)]
     rows = list(enumerate([*texts, *[prose(1, 12)] * 100]))[::-1]
-    with settings.overridden(spark, {settings.ROWS_PER_KEY: str(rows_per_key)}):
+    with overridden(spark, {settings.ROWS_PER_KEY: str(rows_per_key)}):
         result = repeats.remove_repeats(frame(spark, rows, TEXTS), window, 2, snippets_per_sort)
     found = {row.doc_id: (row.removed, row.kept_bytes) for row in result.collect()}
     assert found == {i: (runs, kept) for i, _, runs, kept in by_brute_force(rows, window)}
@@ -73,7 +73,7 @@ def test_the_anchors_of_a_much_copied_text_are_split(spark, monkeypatch):
 
     monkeypatch.setattr(Salting, "deal", deal_and_count)
     copies = spark.range(6000).select("id", F.lit(prose(1, 30))).toDF("doc_id", "text")
-    with settings.overridden(spark, {settings.ROWS_PER_KEY: "500"}):
+    with overridden(spark, {settings.ROWS_PER_KEY: "500"}):
         result = repeats.remove_repeats(copies, n_waves=1)
     assert_rows(result.where(F.length("kept_bytes") > 0).select("doc_id"), [(0,)])
     assert max(salts) < 750
