@@ -30,6 +30,7 @@ _CUES = (
 ).split("|")
 # Between two such, up to this many others of up to this length belong to it as well.
 _BRIDGE_UNITS, _BRIDGE_CHARACTERS = 3, 100
+_PAGE_BREAK = "\f"
 _FILLER_WORDS = ("a", "an", "the")
 
 
@@ -111,9 +112,9 @@ def _notices(whole: Column) -> Column:
             before = reduce(operator.or_, (F.get(cued, i - step) for step in steps))
             after = reduce(operator.or_, (F.get(cued, i + step) for step in steps))
             bridges = before & after & (F.length(unit) <= _BRIDGE_CHARACTERS)
-            return F.when(cued[i] | bridges, unit).otherwise("\n")
+            return F.when(cued[i] | bridges, unit).otherwise(_PAGE_BREAK)
 
-        runs = F.split(F.array_join(F.transform(units, keep_or_break), " "), "\n")
+        runs = F.split(F.array_join(F.transform(units, keep_or_break), " "), _PAGE_BREAK)
         return F.array_remove(F.transform(runs, lambda run: F.trim(run)), "")
 
     return evaluate_once(
