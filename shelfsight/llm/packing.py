@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfsight.llm import arrays, tokenizing
 from shelfsight.llm.documents import blocks, doc_id, map_batches, text
+from shelfsight.sources.scratch import materialize_as_table
 
 DOCUMENTS_PER_GROUP = 10_000
 
@@ -41,7 +42,11 @@ def pack_documents(
     end id alone. Other columns are ignored, and an empty table gives no pieces.
     """
     pieces = cut_pieces(documents, tokenizer_file, end_id, capacity, with_ids)
-    return pack_pieces(pieces, capacity, -(-documents.count() // documents_per_group) or 1)
+    pieces = materialize_as_table(pieces.withColumn("row", F.monotonically_increasing_id()))
+    n_groups = -(-pieces.where(F.col("piece") == 0).count() // documents_per_group) or 1
+    # The packer needs only lengths, so the bulky ids wait in the table.
+    placed = pack_pieces(pieces.drop("ids"), capacity, n_groups)
+    return (placed.join(pieces.select("row", "ids"), "row") if with_ids else placed).drop("row")
 
 
 def cut_pieces(

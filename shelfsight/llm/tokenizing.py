@@ -24,9 +24,11 @@ from tokenizers import Tokenizer
 from shelfsight.llm import arrays
 
 # Larger blocks than usual, because each one is looked up against the whole memory of words.
-BLOCK_BYTES = 4 << 20
-_MEMORY_BYTES = 64 << 20
+BLOCK_BYTES = 2 << 20
+_MEMORY_BYTES = 36 << 20
 _PIECES_PER_CALL = 512
+# No piece can hold this, since it would have been cut before the space.
+_DIVIDER = "^ ~"
 
 # The splitting rules of byte-level and of word-level BPE, as vocabulary files state them.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -73,10 +75,10 @@ class Encoder:
             is_cut[_word_ends(data, self._cut_marks)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.cut_at(data, cuts).dictionary_encode()
-        slots = self._remember(pieces.dictionary)
+        slots = self._remember(pieces.dictionary.cast(pa.binary()))
         starts, which = self._offsets[slots], pieces.indices.to_numpy()
         lengths = (self._offsets[slots + 1] - starts)[which]
-        ids = self._ids[arrays.ranges(starts[which], lengths)]
+        ids = self._ids[arrays.ranges(starts[which], lengths)].astype(np.int32)
         offsets = arrays.offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
@@ -84,11 +86,14 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        if self._cut_marks is not None:
+            tokenizer.add_special_tokens([_DIVIDER])
+        return tokenizer
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._pieces = pa.chunked_array([], pa.binary())
+        self._ids, self._offsets = np.zeros(0, np.uint8), np.zeros(1, np.int32)
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The slots of distinct pieces in the memory, after encoding those that it lacks."""
@@ -99,17 +104,32 @@ class Encoder:
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = pieces.filter(slots < 0)
         slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        if len(new):
+            self._learn(new)
+        return slots
 
-        ids, lengths = [self._ids], []
+    def _learn(self, new: pa.Array) -> None:
+        ids, offsets = [self._ids], [self._offsets]
         for start in range(0, len(new), _PIECES_PER_CALL):
-            some = new[start : start + _PIECES_PER_CALL].cast(pa.large_string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            lengths += map(len, encoded)
-        self._offsets = np.append(self._offsets[:-1], len(self._ids) + arrays.offsets_of(lengths))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate(ids)
-        return slots
+            some = new[start : start + _PIECES_PER_CALL].cast(pa.string()).to_pylist()
+            some_ids, ends = self._encode_pieces(some)
+            ids.append(some_ids.astype(np.min_scalar_type(some_ids.max(initial=0))))
+            offsets.append(offsets[-1][-1] + ends)
+        self._pieces = pa.chunked_array([*self._pieces.chunks, new])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets, dtype=np.int32)
+        pa.default_memory_pool().release_unused()
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Their ids, and where each piece's end. One long input costs less than many short ones."""
+        if self._cut_marks is None:
+            encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            ids = chain.from_iterable(encoding.ids for encoding in encodings)
+            return np.fromiter(ids, np.int32), np.cumsum(list(map(len, encodings)))
+        joined = _DIVIDER.join([*pieces, ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        is_divider = ids == self._tokenizer.token_to_id(_DIVIDER)
+        return ids[~is_divider], np.flatnonzero(is_divider) - np.arange(len(pieces))
 
 
 def _cut_marks(definition: dict) -> bytes | None:
@@ -138,12 +158,13 @@ def _word_ends(data: np.ndarray, marks: bytes) -> np.ndarray:
         table = bytes(byte in members for byte in range(256))
         return np.frombuffer(values.tobytes().translate(table), bool)
 
-    gaps = np.flatnonzero(among(data[3:], b" \n")) + 3
+    gaps = np.flatnonzero(among(data, b" \n"))
+    last, second_last, third_last = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
     # No character whose UTF-8 starts with one of these bytes is white space.
     after_visible = (
-        among(data[gaps - 1], arrays.byte_set((0x21, 0x7E)))
-        | among(data[gaps - 2], arrays.byte_set((0xC3, 0xDF)))
-        | among(data[gaps - 3], arrays.byte_set((0xE0, 0xE0), (0xE4, 0xEE)))
+        among(last, arrays.byte_set((0x21, 0x7E)))
+        | among(second_last, arrays.byte_set((0xC3, 0xDF)))
+        | among(third_last, arrays.byte_set((0xE0, 0xE0), (0xE4, 0xEE)))
     )
     stops = np.flatnonzero(among(data[1:], marks)) + 1
     after_letter = among(data[stops - 1], string.ascii_letters.encode())
