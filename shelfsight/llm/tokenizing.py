@@ -120,7 +120,7 @@ class Encoder:
         pa.default_memory_pool().release_unused()
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Their ids, and where each piece's end. One long input costs less than many short ones."""
+        """The ids and the end of each piece. One long input costs less than many short ones."""
         if self._cut_marks is None:
             encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
             ids = chain.from_iterable(encoding.ids for encoding in encodings)

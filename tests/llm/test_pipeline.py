@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfsight.concurrency import run_together
 from shelfsight.llm import licenses, pseudonyms, quality, queries, repeats, tokenizing
 from shelfsight.llm.token_files import write_token_files
 from shelfsight.sources.scratch import materialize_as_table
-from tests.llm.corpus import INSULTS, prose, token
-from tests.support import assert_rows
+from tests.llm.corpus import INSULTS, prose, token, write_corpus
+from tests.support import assert_rows, overridden
 from tests.test_lost_executors import losing_executor_data
 
 CLASHING = [
@@ -75,3 +76,20 @@ def test_other_operators_keep_or_ignore_extra_columns(documents, output):
     assert licenses.scan_licenses(documents.withColumn("path", F.col("source"))).count() == n_rows
     vocabulary = tokenizing.vocabulary_file("word_bpe_49k.json")
     assert write_token_files(documents, output, vocabulary, 2).read().count() == n_rows
+
+
+@pytest.mark.parametrize("text", [None, "é0f" * 500_000], ids=["null", "one long word"])
+def test_a_lone_row_of_nulls_passes_every_query(spark, tmp_path, text):
+    nothing = [(None, None)]
+    folder = write_corpus(tmp_path, [(None, text, None, None, None)], nothing, nothing)
+    reports = [
+        queries.token_files,
+        queries.quality_verdicts,
+        queries.pseudonymized_texts,
+        queries.repeated_bytes,
+        lambda *place: corpus_pipeline.run(*place).where("piece = 0"),
+    ]
+    with overridden(spark, {queries.PSEUDONYM_SECRET: "made up for the test"}):
+        steps = (lambda report=report: report(spark, folder).collect() for report in reports)
+        results = run_together(spark, *steps)
+    assert [[row.doc_id for row in rows] for rows in results] == [[None]] * len(reports)
