@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfsight.llm import arrays
-from shelfsight.operators.joins import salted_join
+from shelfsight.operators.joins import lookup_join
 from shelfsight.session import share_library_path
 
 # Working arrays are many times the size of their text, so a batch is taken in blocks of this size.
@@ -99,13 +99,14 @@ def _record_batch(columns: Sequence[Values], schema: pa.Schema) -> pa.RecordBatc
 def attach(
     documents: DataFrame, key: Column, facts: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join facts with one row per ``key``. Each document comes back as the struct ``row``.
+    """Left-join stored facts, one row per ``key``. Each document comes back as the struct ``row``.
 
-    Where the documents are costly to compute, hot keys are looked for in ``keys_like``.
+    The documents are shuffled only if the facts are too large to broadcast. Where the documents are
+    costly to compute, hot keys are looked for in ``keys_like``.
     """
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     keys = (documents if keys_like is None else keys_like).select(key.alias("key"))
-    return salted_join(keyed, facts, "key", "left", keys)
+    return lookup_join(keyed, facts, "key", "left", keys)
 
 
 def add_facts(
