@@ -26,13 +26,14 @@ from shelfsight.sources.scratch import Workspace, materialize_as_table
 
 SNIPPETS_PER_SORT = 8192
 
+_SNIPPETS_PER_SALT = 2048
 _WINDOWS_PER_SNIPPET = 128
 _WINDOWS_PER_STEP = 1 << 16
 _DIGIT_BYTES = 4
 _LAST_ID = np.iinfo(np.int64).max
 
 _PLACE = "doc_id BIGINT, content BIGINT, start INT"
-_RESULT = "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_bytes BINARY"
+_SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
 def remove_repeats(
@@ -62,19 +63,16 @@ def remove_repeats(
     with Workspace(documents.sparkSession) as workspace:
         while not repeats or not stretches.isEmpty():
             cut = partial(_snippets, window=window, anchor_bytes=anchor_bytes)
-            salting = Salting.measure(stretches, "anchor", cut)
+            salting = Salting.measure(stretches, "anchor", cut, _SNIPPETS_PER_SALT)
             waves = (cut(stretches, wave=wave, n_waves=n_waves) for wave in range(n_waves))
             outcome = _union([workspace.store(sort(snippets, salting)) for snippets in waves])
             repeats.append(outcome.where(F.col("bytes").isNull()))
             stretches = outcome.where(F.col("bytes").isNotNull()).drop("end")
             anchor_bytes, n_waves = min(2 * anchor_bytes, window), 1
-        spans = materialize_as_table(
-            _union(repeats)
-            .groupBy(F.struct("doc_id", "content").alias("key"))
-            .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
-        )
+        spans = materialize_as_table(_merge_spans(_union(repeats)))
     marked = add_facts(documents, identity(), spans)
-    return add_computed(marked, _cut_out, _RESULT, F.col("removed"))
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
+    return add_computed(marked, _cut_out, "kept_bytes BINARY", F.col("removed"))
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -97,7 +95,8 @@ def _snippets(
                 is_first[bounds[(bounds >= 0) & (bounds < len(anchors))]] = True
                 starts = _limit_runs(np.flatnonzero(is_first), len(anchors))
                 rows = arrays.owners(bounds, starts)
-                ends = np.minimum(np.append(starts[1:], len(anchors)) + window - 1, bounds[rows + 1])
+                ends = np.append(starts[1:], len(anchors)) + window - 1
+                ends = np.minimum(ends, bounds[rows + 1])
                 keep = (ends - starts >= window) & (anchors[starts] % n_waves == wave)
                 starts, ends, rows = starts[keep], ends[keep], rows[keep]
                 yield [
@@ -137,15 +136,15 @@ def _sort_snippets(snippets: DataFrame, salting: Salting, window: int, max_rows:
         .select(*snippets.columns, is_split.alias("is_split"))
     )
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows, is_cut in arrays.whole_groups(batches, "anchor", max_rows):
             is_partial = is_cut | rows["is_split"].to_numpy(zero_copy_only=False)
-            yield from _judge_windows(rows, is_partial, window)
+            yield from _find_repeats(rows, is_partial, window)
 
-    return map_batches(ordered, judge, f"{_PLACE}, end INT, bytes BINARY")
+    return map_batches(ordered, sort, f"{_PLACE}, end INT, bytes BINARY")
 
 
-def _judge_windows(snippets: pa.RecordBatch, is_partial: np.ndarray, window: int) -> Iterator[list]:
+def _find_repeats(snippets: pa.RecordBatch, is_partial: np.ndarray, window: int) -> Iterator[list]:
     data, offsets = arrays.flatten(snippets["bytes"])
     shifts = snippets["start"].to_numpy() - offsets[:-1]
     n_windows = np.diff(offsets) - window + 1
@@ -160,13 +159,14 @@ def _judge_windows(snippets: pa.RecordBatch, is_partial: np.ndarray, window: int
     is_repeat[tied[places > earliest[groups]]] = True
     is_undecided[suffixes[np.repeat(is_partial, n_windows)]] = True
 
+    whole = data.tobytes()
     for mask in (is_repeat, is_undecided & ~is_repeat):
         starts, ends = arrays.runs(mask)
         if len(starts):
             ends, rows = ends + window - 1, arrays.owners(offsets, starts)
-            kept = None if mask is is_repeat else arrays.slices(data.tobytes(), starts, ends)
+            kept = [None] * len(rows) if mask is is_repeat else arrays.slices(whole, starts, ends)
             origins = snippets.select(["doc_id", "content"]).take(rows).columns
-            yield [*origins, starts + shifts[rows], ends + shifts[rows], kept or pa.nulls(len(rows))]
+            yield [*origins, starts + shifts[rows], ends + shifts[rows], kept]
 
 
 def tied_suffixes(
@@ -192,28 +192,40 @@ def tied_suffixes(
 
 def _document_ranks(snippets: pa.RecordBatch) -> np.ndarray:
     """Numbers that order the snippets' documents from earliest to latest."""
-    ids, contents = snippets["doc_id"].fill_null(_LAST_ID).to_numpy(), snippets["content"].to_numpy()
+    ids = snippets["doc_id"].fill_null(_LAST_ID).to_numpy()
+    contents = snippets["content"].to_numpy()
     order = np.lexsort([contents, ids])
     ranks = np.empty(len(snippets), np.int64)
     ranks[order] = np.cumsum(arrays.changes(ids[order]) | arrays.changes(contents[order]))
     return ranks
 
 
-def _cut_out(texts: pa.Array, spans: pa.ListArray) -> list:
-    """Merge each text's overlapping or touching spans, and join the bytes between them."""
+def _merge_spans(repeats: DataFrame) -> DataFrame:
+    """Each document's ``key``, and as ``removed`` its spans with those that meet made one."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            rows, starts, ends = _unnest(batch["spans"])
+            reach = np.maximum.accumulate(rows << 32 | ends)
+            firsts = np.flatnonzero(np.append(True, (rows << 32 | starts)[1:] > reach[:-1]))
+            merged = arrays.structs(start=starts[firsts], end=np.maximum.reduceat(ends, firsts))
+            yield [*batch.columns[:2], arrays.lists(rows[firsts], len(batch), merged)]
+
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    gathered = repeats.groupBy("doc_id", "content").agg(in_order)
+    merged = map_batches(gathered, merge, f"doc_id BIGINT, content BIGINT, removed {_SPANS}")
+    return merged.select(F.struct("doc_id", "content").alias("key"), "removed")
+
+
+def _cut_out(texts: pa.Array, removed: pa.ListArray) -> list:
     data, offsets = arrays.flatten(texts)
-    rows = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0))
-    # Counting one more position between texts keeps the runs of neighbours apart.
-    spaced = offsets + np.arange(len(offsets))
-    starts, ends = (spaced[rows] + bound.to_numpy() for bound in spans.flatten().flatten())
-    depth = np.zeros(spaced[-1], np.int32)
-    np.add.at(depth, starts, np.int32(1))
-    np.add.at(depth, ends, np.int32(-1))
-    is_removed = np.cumsum(depth, dtype=np.int32) > 0
-
-    starts, ends = arrays.runs(is_removed)
-    rows = arrays.owners(spaced, starts)
-    merged = arrays.structs(start=starts - spaced[rows], end=ends - spaced[rows])
-    removed_before = arrays.offsets_of(ends - starts)[np.searchsorted(starts, spaced)]
-    kept = data[~np.delete(is_removed, spaced[1:] - 1)]
-    return [arrays.lists(rows, len(texts), merged), arrays.cut_at(kept, offsets - removed_before)]
+    rows, starts, ends = _unnest(removed)
+    kept = np.delete(data, arrays.ranges(offsets[rows] + starts, ends - starts))
+    n_removed = np.bincount(rows, ends - starts, len(texts))
+    return [arrays.cut_at(kept, offsets - arrays.offsets_of(n_removed))]
+
+
+def _unnest(spans: pa.ListArray) -> list[np.ndarray]:
+    """The row, start and end of every span."""
+    rows = np.repeat(np.arange(len(spans)), spans.value_lengths())
+    return [rows, *(bound.to_numpy() for bound in spans.flatten().flatten())]
