@@ -5,14 +5,14 @@ are removed, and a document that consisted mostly of them is rejected. Only hash
 shuffled to count them. Everything here is a built-in Spark function.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import evaluate_once
-from shelfsight.llm.documents import add_facts, add_fields, identity, text
+from shelfsight.llm.documents import add_facts, add_fields, identity, text, unwrapped
 from shelfsight.operators.joins import salted_join
 from shelfsight.sources.scratch import Workspace, materialize_as_table
 
@@ -29,41 +29,42 @@ class LineLimits:
 
     A line may stand in ``max_share`` of its host's documents. But on a small host it may always
     stand in ``always_allowed`` of them, and on a large one never in more than ``max_documents``.
+    What is left is measured in characters other than white space.
     """
 
     max_share: float = 0.01
     always_allowed: int = 4
     max_documents: int = 100
-    min_words_left: int = 25
+    min_chars_left: int = 120
     min_share_left: float = 0.3
 
 
 def apply_quality_rules(
     documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """Add the :func:`measures`, the result of removing frequent lines, and a verdict.
+    """Remove frequent lines, and add a verdict to the columns of :func:`add_measures`.
 
-    ``removed_lines`` lists the ``position`` and ``n_words`` of each line that goes, and
-    ``cleaned_text`` holds the others. A document is ``depleted`` if it lost words and keeps too
-    few. It is ``kept`` unless it is depleted or ``base_failed``. For web pages, fill the ``host``
-    column with ``parse_url(url, 'HOST')``.
+    ``removed_lines`` lists the ``position`` and ``word_chars`` of each line that goes, and
+    ``cleaned_text`` holds the others. A document is ``depleted`` if it lost lines and keeps too
+    little. It is ``kept`` unless it is depleted or ``base_failed``. For web pages, fill the
+    ``host`` column with ``parse_url(url, 'HOST')``.
 
-    Lines are compared without regard to case, spacing and the values of digits. Wordless lines
+    Lines are compared without regard to case, white space and the values of digits. Wordless lines
     stay. Copies of one text count as one document, so repeated rows change nothing and each gets
     the same result. A null text is empty, null is a host like any other, and ids do not matter.
     """
     site = F.xxhash64(F.col(host).isNull(), host)
     key = identity(site)
     removals = _frequent_lines(documents, key, site, limits)
-    rows = add_facts(add_fields(documents, measures(text())), key, removals, keys_like=documents)
+    rows = add_facts(add_measures(documents), key, removals, keys_like=documents)
 
     removed = F.coalesce("removed_lines", F.array().cast(removals.schema["removed_lines"].dataType))
-    n_removed = F.aggregate(removed["n_words"], F.lit(0).cast("long"), lambda a, b: a + b)
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("n_words"))
-    depleted = (n_removed > 0) & (F.col("n_words") - n_removed < needed)
+    n_removed = F.aggregate(removed["word_chars"], F.lit(0).cast("long"), lambda a, b: a + b)
+    needed = F.greatest(F.lit(limits.min_chars_left), limits.min_share_left * F.col("word_chars"))
+    depleted = (n_removed > 0) & (F.col("word_chars") - n_removed < needed)
     outcome = F.struct(
         removed.alias("removed_lines"),
-        n_removed.alias("n_words_removed"),
+        n_removed.alias("word_chars_removed"),
         depleted.alias("depleted"),
         (~depleted & ~F.col("base_failed")).alias("kept"),
     )
@@ -71,94 +72,85 @@ def apply_quality_rules(
     return add_fields(rows, outcome).withColumn("cleaned_text", cleaned)
 
 
-def measures(content: Column) -> Column:
-    """A struct of counts for a text, whose words are split at ASCII white space.
+def add_measures(documents: DataFrame) -> DataFrame:
+    """Add ``n_words`` and further counts for each text, whose words end at ASCII white space.
 
     ``word_chars`` counts code points in words, ``n_symbols`` the :data:`SYMBOLS`, ``n_dup_lines``
     the lines with a word that equal an earlier one, and ``n_repeat_words`` the words in any
     three-word window that occurs twice. ``base_failed`` marks short and repetitive texts.
     """
-
-    def judge(counts: Column) -> Column:
-        n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
-        failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
-        return counts.withField("base_failed", failed)
-
-    def count(whole: Column, words: Column) -> Column:
-        lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(_WHITESPACE)) != "")
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.octet_length(whole) - F.octet_length(_replace(whole, SYMBOLS, "")),
-            "n_dup_lines": evaluate_once(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))),
-            "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
-
-    counted = evaluate_once(
-        content, lambda whole: evaluate_once(_words(whole), lambda words: count(whole, words))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITESPACE)) != "")
+    words = F.array_remove(F.split("text", f"[{_WHITESPACE}]"), "")
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("hashes")),
+    }
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
+    measured = (
+        documents.select(F.struct("*").alias("row"), text().alias("text"))
+        .withColumns({"lines": lines, "words": words})
+        .withColumn("hashes", F.sort_array(_hashed_windows(F.col("words"))))
+        .withColumns({name: count.cast("long") for name, count in counts.items()})
     )
-    return evaluate_once(counted, judge)
+    return unwrapped(measured, *counts).withColumn("base_failed", failed)
+
 
+def _hashed_windows(words: Column) -> Column:
+    """Each window's hash and position in the two halves of one integer, which sorts fast."""
 
-def _replace(content: Column, characters: str, by: str) -> Column:
-    """Byte-wise replacements, which are faster than one ``translate`` or pattern."""
-    return reduce(lambda done, old: F.replace(done, F.lit(old), F.lit(by)), characters, content)
+    def packed(word: Column, position: Column) -> Column:
+        hashed = F.hash(word, F.get(words, position + 1), F.get(words, position + 2))
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(position)
 
+    return F.transform(words, packed)
 
-def _words(content: Column) -> Column:
-    return F.array_remove(F.split(_replace(content, _WHITESPACE[1:], " "), " "), "")
 
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """Sorted hashes put equal windows side by side. Those few are then compared by their words."""
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side. A leading hash keeps that cheap."""
-    n_windows = F.size(words) - 2
+    def twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
 
-    def window(position: Column) -> Column:
-        joined = F.concat_ws(" ", words[position], words[position + 1], words[position + 2])
-        return evaluate_once(
-            joined,
-            lambda w: F.struct(F.hash(w).alias("hash"), w.alias("words"), position.alias("at")),
-        )
+        return F.filter(ordered, has_twin)
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), n_windows - 1),
-            lambda i: ordered[i]["words"] == ordered[i - 1]["words"],
-        )
-        positions = F.transform(
-            twins, lambda i: F.array(*(ordered[j]["at"] + k for j in (i - 1, i) for k in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def window(packed: Column) -> Column:
+        first = packed.bitwiseAND(0xFFFFFFFF).cast("int") + 1
+        spelled = F.concat_ws(" ", F.slice(words, first, 3))
+        return F.struct(spelled.alias("words"), F.sequence(first, first + 2).alias("positions"))
 
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window)
-    return evaluate_once(F.sort_array(windows), covered)
+    suspects = F.transform(twins(hashes, lambda packed: F.shiftright(packed, 32)), window)
+    repeated = evaluate_once(F.sort_array(suspects), lambda s: twins(s, lambda w: w["words"]))
+    return F.size(F.array_distinct(F.flatten(repeated["positions"])))
 
 
-def _frequent_lines(documents: DataFrame, key: Column, site: Column, limits: LineLimits) -> DataFrame:
+def _frequent_lines(
+    documents: DataFrame, key: Column, site: Column, limits: LineLimits
+) -> DataFrame:
     """``key`` and ``removed_lines`` of the documents that lose any."""
-    plain = _replace(F.lower(text()), "123456789", "0")
+    squeezed = F.regexp_replace(text(), f"[{_WHITESPACE}&&[^\n]]", "")
+    normalized = F.regexp_replace(F.lower("line"), "[1-9]", "0")
     lines = (
-        documents.select(key.alias("key"), site.alias("site"), plain.alias("plain"))
-        .select("key", "site", F.posexplode(F.split("plain", "\n")).alias("position", "line"))
-        .select("key", "site", "position", F.explode(F.array(_words(F.col("line")))).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumns({"line": F.xxhash64("site", "words"), "n_words": F.size("words")})
-        .drop("words")
+        documents.select(key.alias("key"), site.alias("site"), squeezed.alias("text"))
+        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .where(F.col("line") != "")
+        .withColumns({"word_chars": F.length("line"), "line": F.xxhash64("site", normalized)})
     )
     n_documents = F.count_distinct("key.content")
     share = F.least(limits.max_share * n_documents, F.lit(limits.max_documents))
+    removed = F.sort_array(F.collect_set(F.struct("position", "word_chars")))
     with Workspace(documents.sparkSession) as workspace:
         lines = workspace.store(lines)
         counts = lines.groupBy("site", "line").agg(n_documents.alias("n_documents"))
         recurring = workspace.store(counts.where(F.col("n_documents") > limits.always_allowed))
         allowances = lines.groupBy("site").agg(share.alias("allowed"))
         frequent = salted_join(recurring, allowances, "site").where("n_documents > allowed")
-        return materialize_as_table(
-            salted_join(lines, frequent.select("line"), "line", "semi")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "n_words"))).alias("removed_lines"))
-        )
+        going = salted_join(lines, frequent.select("line"), "line", "semi")
+        return materialize_as_table(going.groupBy("key").agg(removed.alias("removed_lines")))
 
 
 def _without_lines(content: Column, positions: Column) -> Column:

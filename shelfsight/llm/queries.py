@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         _size("removed_lines").alias("n_lines_removed"),
-        "n_words_removed",
+        "word_chars_removed",
         "depleted",
     )
 
@@ -120,7 +120,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages. The labels of a fifth are ``held_out``."""
     documents = read_table(spark, data_dir, "documents")
     scored = fit_toxicity(documents, data_dir).score(documents)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "passages")
+    held_out = _is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "passages")
 
 
 def fit_toxicity(documents: DataFrame, data_dir: str) -> ToxicityModel:
@@ -130,7 +131,7 @@ def fit_toxicity(documents: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to earlier occurrences of 100-byte strings, and a digest of the rest."""
+    """What each document loses to earlier copies of 100-byte strings, and a digest of the rest."""
     n_bytes = F.octet_length(text()).cast("long")
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
