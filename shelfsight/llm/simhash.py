@@ -5,15 +5,19 @@ is a segment from which every chain of ``l`` consecutive segments holds at most
 differences (Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search", VLDB
 2018). Such a chain begins with several equal segments in one of a few arrangements. Those are the
 keys that bring candidates together; the rest of the chain prunes them before the full comparison.
+
+A large family of near copies crowds a few buckets. Those are split by further bits, as often as it
+takes and without losing a link, so the work does not grow with the square of the family.
 """
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product, repeat
+from itertools import count, product, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -73,6 +77,15 @@ class Ring:
         ways = product(range(self.n_segments), arrangements((), 0))
         return [(start, self.mask(start, equal)) for start, equal in ways]
 
+    def stripes(self, depth: int) -> list[int]:
+        """Disjoint masks, one more than a link has differences, so that it spares one of them.
+
+        Each takes its share of every segment, and the bits are dealt anew at each depth.
+        """
+        rng, n = random.Random(depth), self.max_distance + 1
+        owners = [stripe for _ in range(0, _BITS, n) for stripe in rng.sample(range(n), n)]
+        return [sum(1 << b for b in range(_BITS) if owners[b] == stripe) for stripe in range(n)]
+
 
 def add_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the 64-bit ``fingerprint``: the bits set in over half of the shingles' XXH64 hashes.
@@ -165,29 +178,11 @@ def link_fingerprints(
 
     Each task reports a spanning forest of the links that it finds, never the links themselves.
     """
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.lit(np.uint64(mask).view(np.int64)).alias("mask"))
-        for start, mask in ring.keys()
-    ]
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        keyed = rows.select("fingerprint", F.inline(F.array(*keys)))
-        return keyed.select("fingerprint", "start", bucket.alias("bucket"))
-
-    # The sample only decides into how many tiles a bucket is cut. All its pairs meet either way.
-    per_tile = min(_SAMPLED_PER_TILE, tile_size)
-    large_buckets = materialize_as_table(
-        in_buckets(fingerprints.sample(per_tile / tile_size, seed=0))
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / per_tile).alias("n_tiles"))
-        .where(F.col("n_tiles") > 1)
-    )
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     tile = F.pmod(F.xxhash64("fingerprint"), n_tiles)
     cell = F.xxhash64("bucket", F.least(tile, "other_tile"), F.greatest(tile, "other_tile"))
     cells = (
-        lookup_join(in_buckets(fingerprints), large_buckets, "bucket", "left")
+        _in_buckets(fingerprints, ring, tile_size)
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .select(cell.alias("cell"), "start", "fingerprint")
         .repartition(settings.fixed_partitions(fingerprints.sparkSession), "cell")
@@ -197,6 +192,46 @@ def link_fingerprints(
     return map_batches(cells, lambda batches: _spanning_edges(batches, ring), "a BIGINT, b BIGINT")
 
 
+def _in_buckets(fingerprints: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
+    """Each ``fingerprint`` once per ``bucket``, with the ``start`` of that bucket's chain.
+
+    ``n_tiles`` is null for a bucket that fits one tile. A sample decides which buckets are split
+    and tiled, but not the result: linked fingerprints meet either way.
+    """
+    keys = [F.struct(F.lit(s).alias("start"), _long(m).alias("mask")) for s, m in ring.keys()]
+    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+
+    def named(rows: DataFrame, parent: str) -> DataFrame:
+        bucket = F.xxhash64(parent, "mask", masked).alias("bucket")
+        return rows.select("fingerprint", "start", bucket)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return named(rows.select("fingerprint", F.inline(F.array(*keys))), "start")
+
+    def split(rows: DataFrame, crowded: DataFrame, depth: int) -> DataFrame:
+        stripes = F.array(*map(_long, ring.stripes(depth)))
+        masks = F.when(F.col("n_tiles").isNull(), F.array(_long(0))).otherwise(stripes)
+        marked = lookup_join(rows, crowded, "bucket", "left")
+        return named(marked.withColumn("mask", F.explode(masks)), "bucket")
+
+    per_tile = min(_SAMPLED_PER_TILE, tile_size)
+    n_tiles = F.ceil(F.count("*") / per_tile).alias("n_tiles")
+    entries = keyed(fingerprints)
+    # No bits tell repeated fingerprints apart, so they must not make a bucket look crowded.
+    sample = keyed(fingerprints.sample(per_tile / tile_size, seed=0).distinct())
+    for depth in count():
+        large = materialize_as_table(sample.groupBy("bucket").agg(n_tiles).where("n_tiles > 1"))
+        # A row is copied once per stripe or once per tile. Well beyond that many, splitting wins.
+        crowded = large.where(F.col("n_tiles") > 2 * (ring.max_distance + 1))
+        if crowded.isEmpty():
+            return lookup_join(entries, large, "bucket", "left")
+        entries, sample = split(entries, crowded, depth), split(sample, crowded, depth)
+
+
+def _long(bits: int) -> Column:
+    return F.lit(np.uint64(bits).view(np.int64))
+
+
 def _spanning_edges(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[list]:
     segments = range(ring.n_segments)
     # Of the chains with the same budget, only the longest needs checking.

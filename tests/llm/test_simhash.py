@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from shelfsight.llm import queries, simhash
 from tests.llm.corpus import TEXTS, lower_ascii, prose, texts_in
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, counting_moved_rows, frame
 
 
 def fingerprint(text):
@@ -71,6 +71,34 @@ def test_tiled_buckets_connect_exactly_what_all_pairs_would(spark, as_if_large,
     assert groups_of(signed, edges) == groups_of(signed, near_pairs(signed, ring.max_distance))
 
 
+@pytest.mark.parametrize("ring", RINGS)
+def test_stripes_outnumber_the_differences_and_share_no_bit(ring):
+    for stripes in map(ring.stripes, range(10)):
+        assert len(set(stripes) - {0}) == ring.max_distance + 1
+        assert sum(stripes) == 2**64 - 1 and sum(map(int.bit_count, stripes)) == 64
+
+
+def test_a_crowded_bucket_is_split_and_loses_no_link(spark):
+    """All of these share a key. In tiles alone, that bucket would move twelve million rows."""
+    values = np.unique(np.random.default_rng(5).integers(-(1 << 28), 0, 20_000))
+    links = [
+        (value, other)
+        for place, value in enumerate(values)
+        for other in values[:place][np.bitwise_count(values[:place] ^ value) <= 3]
+    ]
+    table = frame(spark, [(value,) for value in values.tolist()], "fingerprint BIGINT")
+    with counting_moved_rows(spark) as moved:
+        edges = simhash.link_fingerprints(table, tile_size=32).collect()
+    assert len(links) > 1000 and groups_of(values, edges) == groups_of(values, links)
+    assert sum(moved) < 6_000_000
+
+
+def test_repeated_fingerprints_are_not_split_for_ever(spark):
+    table = frame(spark, [(0,), (7,)] * 100, "fingerprint BIGINT")
+    edges = simhash.link_fingerprints(table, tile_size=4).distinct().collect()
+    assert groups_of([0, 7], edges)[0] == {0, 7}
+
+
 def test_a_dense_cluster_yields_far_fewer_edges_than_links(spark):
     """Each of these fingerprints has 377 partners."""
     cluster = spark.range(1 << 13).toDF("fingerprint")
