@@ -4,11 +4,12 @@ import importlib
 import itertools
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,8 +72,13 @@ def counting_moved_rows(spark):
         context._jsc.clearJobGroup()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    jobs, stages = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))), []
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session soon forgets the stages that it skipped. None that ran may be missing.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage_id))
+    n_completed = sum(store.job(job.jobId).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) >= n_completed
     moved += [stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages]
 
 
