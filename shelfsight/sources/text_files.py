@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfsight.concurrency import run_together
 from shelfsight.operators.joins import broadcast_if_small
+from shelfsight.operators.ranking import running_totals
 from shelfsight.sources import filesystem
 from shelfsight.sources.scratch import Workspace, materialize
 from shelfsight.sources.tables import FILES_PER_BATCH, read_table
@@ -55,8 +56,8 @@ def read_numbered_lines(
 ) -> DataFrame:
     """Like :func:`read_lines`, with a ``line_id`` that counts from 1 through the sorted files.
 
-    Each task numbers the lines of its own file splits. Only one row per split, which Spark has
-    already listed to plan the scan, is brought together to work out where each split starts.
+    Each task numbers the lines of its own file splits. A running total of their sizes, taken range
+    by range, then tells where each split starts.
     """
     scanned = _scan(spark, spark.read, location, encoding)
     positioned = scanned.withColumn("position", F.monotonically_increasing_id())
@@ -64,8 +65,8 @@ def read_numbered_lines(
     split = ["file_path", "file_block_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last"))
     stretch = F.regexp_extract("file_path", r"/stretch=(-?\d+)/[^/]*$", 1).try_cast("long")
-    lines_so_far = F.sum("n").over(Window.orderBy(stretch, *split))
-    shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    in_order = running_totals(sizes.withColumn("stretch", stretch), ["stretch", *split], "n")
+    shifts = in_order.select(*split, (F.col("running_n") - F.col("last")).alias("shift"))
     return lines.join(broadcast_if_small(materialize(shifts)), split).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line"
     )
