@@ -23,9 +23,11 @@ MAX_EXAMPLES = 2000
 # Natural logarithms: a format must make a candidate about 22,000 times likelier than words do.
 MIN_SCORE = 10.0
 
-Span = tuple[str, int, int, float | None]
+Span = tuple[str, int, int, float | None, int]
 
-_SECRETS = "secrets ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
+_SECRETS = (
+    "secrets ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE, value_start: INT>>"
+)
 _MIN_CANDIDATE, _MAX_EXAMPLE = 16, 200
 _CANDIDATE = rf"[\w+/-][\w+/.-]{{{_MIN_CANDIDATE - 2},}}[\w+/-]={{0,2}}"
 _CANDIDATES = re.compile(rf"(?<![\w+/-]){_CANDIDATE}", re.ASCII)
@@ -39,14 +41,14 @@ class _Rule:
     pattern: str
     min_length: int
 
-    def spans(self, texts: pa.Array, strings: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The row, start and end of each secret. Arrow's faster matcher picks the rows to read."""
+    def spans(self, texts: pa.Array, strings: list[str]) -> Iterator[tuple[int, Span]]:
+        """The row and span of each whole match. Arrow's faster matcher picks the rows to read."""
         pattern = re.compile(self.pattern, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self.pattern)).to_pylist():
             for match in pattern.finditer(strings[row]):
-                start, end = match.span(pattern.groups)
-                if end - start >= self.min_length:
-                    yield row, start, end
+                value_start, end = match.span(pattern.groups)
+                if end - value_start >= self.min_length:
+                    yield row, (self.kind, match.start(), end, None, value_start)
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
@@ -72,7 +74,8 @@ def learn_formats(
             strings = block["text"].to_pylist()
             pair_counts += count_class_pairs(" ".join(["", *strings]).encode())
             for rule in _CREDENTIAL_RULES:
-                values = {strings[row][a:b] for row, a, b in rule.spans(block["text"], strings)}
+                spans = rule.spans(block["text"], strings)
+                values = {strings[row][start:end] for row, (_, _, end, _, start) in spans}
                 yield [[rule.kind] * len(values), list(values), [None] * len(values)]
         yield [[None], [None], [pair_counts]]
 
@@ -102,11 +105,14 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: spans in code points, by start and then by kind in this order.
 
-    ``assign``  12 or more characters assigned to a password, secret, token or API key
+    ``assign``  the assignment of 12 or more characters to a password, secret, token or API key
     ``access``  an access key id: ``AKIA`` and 14 or more capitals and digits
     ``hex``     16 or more lower-case hexadecimal digits
     ``format``  a token of 16 or more characters whose ``score`` under the model is high enough
 
+    An ``assign`` span starts at the name, and the secret itself at ``value_start``. For the other
+    kinds, that is the same as ``start``.
+
     Spans of different kinds may overlap. Each row is scanned on its own, so null and repeated ids
     and rows are kept as they are. A null text holds no secrets.
     """
@@ -118,7 +124,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Like :func:`find_secrets`, and add ``redacted_text``, which is null if there is no secret.
 
-    Each run of overlapping or touching spans is replaced by one :data:`REDACTED`.
+    Each run of overlapping or touching secrets is replaced by one :data:`REDACTED`. The name in
+    an assignment stays.
     """
 
     def redact(texts: pa.Array) -> list:
@@ -132,19 +139,19 @@ def _scan(texts: pa.Array, model: FormatModel, min_score: float) -> list[list[Sp
     strings = texts.to_pylist()
     found = [[] for _ in strings]
     for rule in _RULES:
-        for row, start, end in rule.spans(texts, strings):
-            found[row].append((rule.kind, start, end, None))
+        for row, span in rule.spans(texts, strings):
+            found[row].append(span)
     for content, spans in zip(strings, found):
         for candidate in _CANDIDATES.finditer(content):
             if (score := model.score(candidate[0])) >= min_score:
-                spans.append((LEARNED_KIND, *candidate.span(), score))
+                spans.append((LEARNED_KIND, *candidate.span(), score, candidate.start()))
         spans.sort(key=lambda span: span[1])
     return found
 
 
 def _redact(content: str, spans: list[Span]) -> str:
     parts, covered = [], 0
-    for _, start, end, _ in spans:
+    for start, end in sorted((value_start, end) for _, _, end, _, value_start in spans):
         if start > covered or not parts:
             parts += [content[covered:start], REDACTED]
         covered = max(covered, end)

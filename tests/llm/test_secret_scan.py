@@ -10,7 +10,7 @@ import pytest
 
 from shelfsight.llm import queries, secret_scan
 from shelfsight.llm.automata import Automaton
-from tests.llm.corpus import TEXTS, prose, texts_in, token
+from tests.llm.corpus import TEXTS, prose, texts_in, token, write_corpus
 from tests.support import assert_rows, frame
 
 NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
@@ -24,7 +24,7 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 
 def by_the_rules(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -41,6 +41,18 @@ def test_the_spans_of_the_rules_are_all_reported(spark, any_corpus):
     assert_rows(by_rules, [(i, *by_the_rules(text)) for i, text in texts_in(any_corpus)])
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_redacted(spark, tmp_path):
+    text = f'é😀 Token = "{token(1)}" end'
+    folder = write_corpus(tmp_path, [(1, text, None, None, None)])
+    spans = "assign:3:52,hex:12:52"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert_rows(queries.secret_spans(spark, folder), [(1, 1, 0, 1, digest, spans, 0)])
+
+    documents = queries.read_table(spark, folder, "documents")
+    redacted = secret_scan.redact_secrets(documents, secret_scan.learn_formats(documents))
+    assert_rows(redacted.select("redacted_text"), [('é😀 Token = "[REDACTED]" end',)])
+
+
 def test_merging_recovers_the_automaton_behind_its_examples():
     rng = random.Random(0)
 
