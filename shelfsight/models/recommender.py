@@ -9,13 +9,15 @@ that ranking, and no user is ever scored against the whole catalogue.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.functions.numbers import total
-from shelfsight.models.links import Links
+from shelfsight.models.reading_blocks import ReadingBlocks
 from shelfsight.operators.joins import lookup_join, salted_join
 from shelfsight.operators.ranking import running_totals, top, top_per_group
 from shelfsight.sources.scratch import Workspace, materialize
@@ -54,25 +56,33 @@ class TasteModel:
         history = materialize(reading_history(ratings))
         # One row per group, so it is safe to broadcast.
         seeds = top(history.groupBy("isbn").count(), [F.desc("count"), "isbn"], n_groups)
-        members = (
-            history.join(F.broadcast(seeds), "isbn", "left")
+        seeded = (
+            history.join(F.broadcast(seeds), "isbn")
             .groupBy("user_id")
             .agg((F.max("place") - 1).alias("taste"))
         )
         groups = range(n_groups)
-        with Links(history) as links, Workspace(ratings.sparkSession) as workspace:
-            readers = workspace.store(_count_readers(links.with_users(members), groups))
-            evidence, information = _evidence(readers, groups), -math.inf
+        with (
+            Workspace(ratings.sparkSession) as workspace,
+            ReadingBlocks(history, workspace.store(seeded), n_groups, workspace) as blocks,
+        ):
+            counts = blocks.first_counts()
+            shares, information = _shares(blocks.unnamed_readers(counts), groups), -math.inf
             while True:
-                members = _best_groups(links.with_books(evidence.drop("readers")), groups)
-                regrouped = workspace.store(_count_readers(links.with_users(members), groups))
-                evidence, before = _evidence(regrouped, groups), information
-                information = _information(evidence)
+                tastes = blocks.regroup(counts, partial(_evidence_in_block, shares=shares))
+                # Only a bounded number of accounts is ever split, so they are safe to collect.
+                split = _best_groups(blocks.split_evidence(tastes), groups)
+                split_tastes = dict(split.select("user_id", "taste").collect())
+                workspace.release(counts)
+                counts = blocks.count(tastes, split_tastes)
+                readers = blocks.unnamed_readers(counts)
+                shares, before = _shares(readers, groups), information
+                information = _information(_evidence(readers, groups, shares))
                 if information - before <= tolerance * abs(information):
                     break
-                workspace.release(readers)
-                readers = regrouped
-            members, readers = materialize(members), materialize(regrouped)
+                workspace.release(tastes)
+            members = materialize(blocks.members(tastes, split_tastes))
+            readers = materialize(blocks.readers(counts))
         return cls(history, members, readers, n_groups)
 
     def pooled(self) -> "TasteModel":
@@ -173,23 +183,30 @@ class TasteModel:
         return picks.select("user_id", "place", "isbn", "score")
 
 
-def _count_readers(grouped_history: DataFrame, groups: Sequence[int]) -> DataFrame:
-    by_group = F.array(*(F.count_if(F.col("taste") == group) for group in groups))
-    counts = F.count("taste").alias("n_readers"), by_group.alias("readers")
-    return grouped_history.groupBy("isbn").agg(*counts)
+def _shares(readers: DataFrame, groups: Sequence[int]) -> list[float]:
+    """Each group's smoothed share of all reading."""
+    volumes = readers.agg(*(total(F.col("readers")[group]) for group in groups)).first()
+    return [(volume + 1) / (sum(volumes) + len(groups)) for volume in volumes]
 
 
-def _evidence(readers: DataFrame, groups: Sequence[int]) -> DataFrame:
+def _evidence(
+    readers: DataFrame, groups: Sequence[int], shares: list[float] | None = None
+) -> DataFrame:
     """Per book and group, the log of how much likelier that group is to read it than anyone."""
-    volumes = readers.agg(*(total(F.col("readers")[group]) for group in groups)).first()
-    shares = F.lit([(volume + 1) / (sum(volumes) + len(groups)) for volume in volumes])
 
     def log_lift(in_group: Column, share: Column) -> Column:
         lift = (in_group / share + _PRIOR_READERS) / (F.col("n_readers") + _PRIOR_READERS)
         return (F.ln(lift) * _EVIDENCE_SCALE).cast("int")
 
-    evidence = F.zip_with("readers", shares, log_lift).alias("evidence")
-    return readers.select("isbn", "readers", evidence)
+    evidence = F.zip_with("readers", F.lit(shares or _shares(readers, groups)), log_lift)
+    return readers.withColumn("evidence", evidence)
+
+
+def _evidence_in_block(readers: np.ndarray, shares: list[float]) -> np.ndarray:
+    """:func:`_evidence` for a matrix of counts, which are far smaller to shuffle than evidence."""
+    lift = readers / shares + _PRIOR_READERS
+    lift /= readers.sum(axis=1, keepdims=True) + _PRIOR_READERS
+    return (np.log(lift, out=lift) * _EVIDENCE_SCALE).astype(np.int32)
 
 
 def _information(evidence: DataFrame) -> float:

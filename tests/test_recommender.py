@@ -1,11 +1,15 @@
+import math
+import random
 from collections import Counter, defaultdict
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfsight import settings
 from shelfsight.models import recommender
-from shelfsight.sources.tables import read_table, read_tables
-from tests.support import assert_rows
+from shelfsight.sources.tables import RATINGS, read_table, read_tables
+from tests.support import assert_rows, counting_moved_rows, frame, overridden
 
 
 def books_by_user(rows):
@@ -57,3 +61,57 @@ def test_regrouping_goes_on_until_hardly_anyone_would_move(spark, data_dir):
     with_evidence = model.history.join(recommender._evidence(model.readers, range(4)), "isbn")
     regrouped = recommender._best_groups(with_evidence, range(4))
     assert regrouped.exceptAll(model.members).count() < 0.01 * model.members.count()
+
+
+def tastes_by_brute_force(read, n_groups, tolerance):
+    groups, popularity = range(n_groups), Counter(b for books in read.values() for b in books)
+    seeds = sorted(popularity, key=lambda isbn: (-popularity[isbn], isbn))[:n_groups]
+
+    def weigh(taste):
+        counts = {isbn: [0] * n_groups for isbn in popularity}
+        for user, group in taste.items():
+            for isbn in read[user]:
+                counts[isbn][group] += 1
+        volumes = list(map(sum, zip(*counts.values())))
+        shares = [(volume + 1) / (sum(volumes) + n_groups) for volume in volumes]
+        return counts, {
+            isbn: [int(math.log((n / s + 50) / (sum(row) + 50)) * 1e6) for n, s in zip(row, shares)]
+            for isbn, row in counts.items()
+        }
+
+    _, evidence = weigh({u: g for g in groups for u in read if seeds[g] in read[u]})
+    information = -math.inf
+    while True:
+        taste = {u: max(groups, key=lambda g: sum(evidence[b][g] for b in read[u])) for u in read}
+        (counts, evidence), before = weigh(taste), information
+        information = sum(counts[b][g] * evidence[b][g] for b in counts for g in groups)
+        if information - before <= tolerance * abs(information):
+            return taste, counts
+
+
+def test_groups_are_those_of_brute_force_with_a_bestseller_and_split_accounts(spark):
+    rng = random.Random(0)
+    rows = [(f"u{u}", "bestseller", 0.0) for u in range(1200)]
+    rows += [(f"u{u % 1500}", f"b{u % 3 + 3 * rng.randrange(200)}", 5.0) for u in range(6000)]
+    rows += [(f"bulk{u}", f"b{b}", 0.0) for u in range(4) for b in rng.sample(range(700), 400)]
+    ratings = frame(spark, rows, RATINGS)
+    with overridden(spark, {settings.ROWS_PER_KEY: "20"}):
+        model = recommender.TasteModel.fit(ratings, n_groups=3, tolerance=0.1)
+    read = books_by_user(ratings)
+    taste, counts = tastes_by_brute_force(read, 3, 0.1)
+    assert max(counts["bestseller"]) > 255
+    assert_rows(model.members, [(user, len(read[user]), taste[user]) for user in read])
+    assert_rows(model.readers, [(isbn, sum(row), row) for isbn, row in counts.items()])
+
+
+def many_ratings(spark, n_rows):
+    user_id, isbn = F.col("id") % (n_rows // 10), F.pmod(F.xxhash64("id"), F.lit(2000))
+    columns = user_id.cast("string"), isbn.cast("string"), F.lit(0.0)
+    return spark.range(n_rows).select(*columns).toDF("user_id", "isbn", "book_rating")
+
+
+def test_passes_do_not_shuffle_the_history_when_books_are_too_many_to_broadcast(spark):
+    n_rows = 200_000
+    with overridden(spark, {settings.BROADCAST_BYTES: "0"}), counting_moved_rows(spark) as moved:
+        recommender.TasteModel.fit(many_ratings(spark, n_rows), n_groups=4, tolerance=1.0)
+    assert sum(moved) < 3 * n_rows
