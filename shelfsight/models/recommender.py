@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfsight import settings
 from shelfsight.functions.numbers import total
 from shelfsight.models.reading_blocks import ReadingBlocks
-from shelfsight.operators.joins import lookup_join, salted_join
+from shelfsight.operators.joins import Salting, lookup_join, salted_join
 from shelfsight.operators.ranking import running_totals, top, top_per_group
 from shelfsight.sources.scratch import Workspace, materialize
 
@@ -129,11 +129,14 @@ class TasteModel:
         for known, key in ((self.members, "user_id"), (self.readers, "isbn")):
             new_reading = lookup_join(new_reading, known.select(key), key, "semi", later_events)
         new_reading = materialize(new_reading)
+        by_user = Salting.measure(new_reading, "user_id")
 
         def measure(method: str, model: TasteModel) -> DataFrame:
             n_users = F.count_distinct("user_id")
-            n_hits = F.count_distinct(F.when(F.col("place").isNotNull(), F.col("user_id")))
-            return new_reading.join(model.recommend(k), pair, "left").agg(
+            n_hits = F.count_distinct(F.when(F.col("pick") == F.col("isbn"), F.col("user_id")))
+            # Joined by user alone, a user's picks stay together and compress well in the shuffle.
+            picks = model.recommend(k).select("user_id", F.col("isbn").alias("pick"))
+            return by_user.join(new_reading, picks.hint("merge"), "left").agg(
                 F.lit(method).alias("method"),
                 n_users.alias("n_users"),
                 n_hits.alias("n_hits"),

@@ -61,9 +61,18 @@ def overridden(spark, values):
                 spark.conf.set(key, value)
 
 
-@contextmanager
 def counting_moved_rows(spark):
     """Yield a list that afterwards holds the rows shuffled or written by each stage."""
+    return _counting(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def counting_moved_bytes(spark):
+    """Like :func:`counting_moved_rows`, in bytes."""
+    return _counting(spark, lambda stage: stage.shuffleWriteBytes() + stage.outputBytes())
+
+
+@contextmanager
+def _counting(spark, amount_of):
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "counted")
     try:
@@ -79,7 +88,7 @@ def counting_moved_rows(spark):
             stages.append(store.lastStageAttempt(stage_id))
     n_completed = sum(store.job(job.jobId).numCompletedStages() for job in jobs)
     assert sum(stage.status().name() == "COMPLETE" for stage in stages) >= n_completed
-    moved += [stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages]
+    moved += map(amount_of, stages)
 
 
 def sql_of(query):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfsight import settings
 from shelfsight.models import recommender
 from shelfsight.sources.tables import RATINGS, read_table, read_tables
-from tests.support import assert_rows, counting_moved_rows, frame, overridden
+from tests.support import assert_rows, counting_moved_bytes, counting_moved_rows, frame, overridden
 
 
 def books_by_user(rows):
@@ -115,3 +115,15 @@ def test_passes_do_not_shuffle_the_history_when_books_are_too_many_to_broadcast(
     with overridden(spark, {settings.BROADCAST_BYTES: "0"}), counting_moved_rows(spark) as moved:
         recommender.TasteModel.fit(many_ratings(spark, n_rows), n_groups=4, tolerance=1.0)
     assert sum(moved) < 3 * n_rows
+
+
+def test_hit_rates_shuffle_few_bytes_per_pick(spark):
+    n_users, k = 10_000, 40
+    ratings = many_ratings(spark, 10 * n_users)
+    model = recommender.TasteModel.fit(ratings, n_groups=2, tolerance=math.inf)
+    later = ratings.withColumn("isbn", ((F.col("isbn").cast("int") + 1) % 2000).cast("string"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hit_rates = model.hit_rates(later, k)
+        with counting_moved_bytes(spark) as moved:
+            assert [row.n_users for row in hit_rates.collect()] == [n_users, n_users]
+    assert max(moved) < 9 * n_users * k
