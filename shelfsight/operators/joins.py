similar_books: stop rereading the stored pairs

Symptom: similar_books read ten rows for each rating, although it scans the ratings themselves only once.
Evidence: On 3.5 million ratings, the 3.4 million book pairs were stored twice and scanned five times, and the numbered ratings were scanned six times, because each join measured them anew and the bulk-account step read them whole for a few rows.
Fix: Pairs are stored once, one sample and one size measurement serve all lookups, and tiled pairs and bulk accounts' ratings lie in folders of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 934 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3814 -> 3589 s, shuffle 26.28 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 13.56 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 816 -> 778 s, shuffle 2.52 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.54 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -93,6 +93,11 @@ class Salting:
         )
         return cls(key, spark.createDataFrame(hot_keys) if hot_keys.num_rows else None)
 
+    @classmethod
+    def from_sample(cls, sample: DataFrame, key: str) -> "Salting":
+        """Like :meth:`measure`, in rows that :func:`key_sample` has drawn already."""
+        return cls.measure(sample, key, max_rows=_SAMPLED_ROWS_PER_HOT_KEY)
+
     @property
     def join_columns(self) -> list[str]:
         return [self.key] if self.hot_keys is None else [self.key, "_salt"]
@@ -127,6 +132,11 @@ class Salting:
         )
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell their hot keys. Stored, it serves several joins for one scan."""
+    return rows.sample(_sampled_fraction(settings.rows_per_key(rows.sparkSession)), seed=0)
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -153,11 +163,22 @@ def lookup_join(
     key: str,
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    *,
+    fits: bool | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
-    """Like :func:`salted_join`, but a stored ``lookup`` that is measured to fit is broadcast."""
+    """Like :func:`salted_join`, but a stored ``lookup`` that is measured to fit is broadcast.
+
+    Measuring costs a scan of each side. A caller who knows whether the lookup ``fits``, or has a
+    ``salting`` of the rows at hand, saves that scan by passing it on.
+    """
     _require_one_sided(how)
-    if fits_broadcast(lookup):
+    if fits is None:
+        fits = fits_broadcast(lookup)
+    if fits:
         return rows.join(F.broadcast(lookup), key, how)
+    if salting:
+        return salting.join(rows, lookup.hint("merge"), how)
     return salted_join(rows, lookup.hint("merge"), key, how, keys_like)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfsight import settings
 from shelfsight.functions.numbers import at_precision
 from shelfsight.operators.bulk_similarity import COSINE_DECIMALS, best_partners
-from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.joins import Salting, fits_broadcast, key_sample, lookup_join
 from shelfsight.operators.ranking import running_totals, top_per_group, with_ordered_ids
 from shelfsight.operators.ratings import opinions
 from shelfsight.sources.scratch import Workspace, materialize
@@ -43,9 +43,10 @@ def similar_books(
     with Workspace(ratings.sparkSession) as workspace:
         values = _reader_values(ratings, max_shelf, workspace)
         books = _numbered_books(values, min_common)
-        entries = workspace.store(lookup_join(values, books.drop("held_back"), "isbn").drop("isbn"))
+        numbered = lookup_join(values, books.drop("held_back"), "isbn").drop("isbn")
+        entries = workspace.store_split(numbered, "is_bulk")
         is_paired = (F.col("reader") <= F.col("last_paired")) & ~F.col("is_bulk")
-        pairs = workspace.store(_pair_up(entries.where(is_paired)))
+        pairs = workspace.store_split(_pair_up(entries.where(is_paired)), "is_tiled")
         loose = pairs.where(~F.col("is_tiled"))
         scored = _score_pairs(loose, books, entries, min_common, workspace)
         if not books.where("is_tiled").isEmpty():
@@ -117,12 +118,16 @@ def _score_pairs(
     """Look up ``a``'s held-back readers in ``b``, dropping pairs as soon as they cannot qualify."""
     held_back = books.select(F.col("book").alias("a"), "held_back")
     of_b = entries.select(F.struct("reader", F.col("book").alias("b")).alias("entry"), "value")
-    candidates = pairs = workspace.store(lookup_join(pairs, held_back, "a"))
+    books_fit, entries_fit = fits_broadcast(held_back), fits_broadcast(of_b)
+    by_book = by_entry = None
+    if not (books_fit and entries_fit):
+        by_book, by_entry = _saltings(pairs, held_back, workspace)
+    pairs = lookup_join(pairs, held_back, "a", fits=books_fit, salting=by_book)
     for looked_up in range(1, min_common):
         of_a = F.get("held_back", looked_up - 1)
-        entry = F.struct(of_a["reader"].alias("reader"), "b").alias("entry")
+        wanted = pairs.withColumn("entry", F.struct(of_a["reader"].alias("reader"), "b"))
         pairs = (
-            lookup_join(pairs.select("*", entry), of_b, "entry", "left", candidates.select(entry))
+            lookup_join(wanted, of_b, "entry", "left", fits=entries_fit, salting=by_entry)
             .withColumn("n_common", F.col("n_common") + F.col("value").isNotNull().cast("long"))
             .withColumn("dot", F.col("dot") + of_a["value"] * F.coalesce("value", F.lit(0.0)))
             .drop("entry", "value")
@@ -136,12 +141,23 @@ def _score_pairs(
     return _with_cosines(qualified, books, "isbn").select(F.inline(both_ways), "n_common", "cosine")
 
 
+def _saltings(
+    pairs: DataFrame, held_back: DataFrame, workspace: Workspace
+) -> tuple[Salting, Salting]:
+    """The hot books ``a`` and the hot entries of all lookups, from one scan of the pairs."""
+    sample = workspace.store(key_sample(pairs.select("a", "b")))
+    readers = sample.join(held_back, "a").select(F.explode("held_back.reader").alias("reader"), "b")
+    wanted = readers.select(F.struct("reader", "b").alias("entry"))
+    return Salting.from_sample(sample, "a"), Salting.from_sample(wanted, "entry")
+
+
 def _with_cosines(pairs: DataFrame, books: DataFrame, column: str) -> DataFrame:
     """Add the ``cosine``, and one more column of each pair's books with the suffix of its side."""
-    joined = pairs
+    joined, details = pairs, books.select("book", "norm", column)
+    fits = fits_broadcast(details)
     for side in "ab":
-        named = books.select("book", "norm", column).toDF(side, f"norm_{side}", f"{column}_{side}")
-        joined = lookup_join(joined, named, side, keys_like=pairs)
+        named = details.toDF(side, f"norm_{side}", f"{column}_{side}")
+        joined = lookup_join(joined, named, side, keys_like=pairs, fits=fits)
     return joined.withColumn("cosine", F.col("dot") / (F.col("norm_a") * F.col("norm_b")))
 
 

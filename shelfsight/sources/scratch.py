@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight import settings
 from shelfsight.sources import filesystem
+from shelfsight.sources.tables import write_table
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +78,17 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def store_split(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Store the rows in a folder per value of a flag, so that a filter on it reads only one.
+
+        Tasks write to the folders side by side instead of sorting. The table goes with the rest.
+        """
+        with (
+            settings.by_default(self._spark, _DROP_SHUFFLE_FILES, "true"),
+            settings.by_default(self._spark, _OPEN_FILES_PER_TASK, "8"),
+        ):
+            return write_table(rows, self.new_folder("table"), flag)
+
     def release(self, *tables: DataFrame | str) -> None:
         """Remove tables or folders that this workspace returned. They cannot be read afterwards."""
         for table in tables:

@@ -71,6 +71,11 @@ def counting_moved_bytes(spark):
     return _counting(spark, lambda stage: stage.shuffleWriteBytes() + stage.outputBytes())
 
 
+def counting_read_rows(spark):
+    """Yield a list that afterwards holds the rows that each stage read from its sources."""
+    return _counting(spark, lambda stage: stage.inputRecords())
+
+
 @contextmanager
 def _counting(spark, amount_of):
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, []

@@ -10,7 +10,7 @@ from shelfsight import settings
 from shelfsight.operators.joins import Salting
 from shelfsight.operators.similarity import similar_books
 from shelfsight.sources.tables import RATINGS
-from tests.support import assert_rows, counting_moved_rows, frame, overridden
+from tests.support import assert_rows, counting_moved_rows, counting_read_rows, frame, overridden
 
 
 def by_brute_force(ratings, k, min_common):
@@ -80,3 +80,42 @@ def test_the_pairs_of_a_bestseller_are_spread_over_tasks(spark, as_if_large, mon
     with overridden(spark, {settings.ROWS_PER_KEY: "100"}):
         assert similar_books(frame(spark, ratings, RATINGS)).count() == 1010
     assert {"a", "b", "entry"} <= largest.keys() and max(largest.values()) < 200
+
+
+def test_a_rating_that_many_pairs_look_up_is_spread_over_tasks(spark, as_if_large, monkeypatch):
+    """Each pair looks up both bulk accounts' ratings of the bestseller."""
+    largest, deal = [], Salting.deal
+
+    def deal_and_measure(salting, rows):
+        dealt = deal(salting, rows)
+        if salting.key == "entry":
+            sizes = dealt.groupBy(*salting.join_columns).count()
+            largest.append(sizes.agg(F.max("count")).first()[0])
+        return dealt
+
+    monkeypatch.setattr(Salting, "deal", deal_and_measure)
+    books = [f"b{n}" for n in range(1000)]
+    ratings = [(f"fan of {book}", isbn, 5.0) for book in books for isbn in (book, "hit")]
+    ratings += [(user, isbn, 5.0) for user in ("shop", "library") for isbn in [*books, "hit"]]
+    with overridden(spark, {settings.ROWS_PER_KEY: "100"}):
+        assert similar_books(frame(spark, ratings, RATINGS)).count() == 1010
+    assert len(largest) == 2 and max(largest) < 200
+
+
+@pytest.mark.parametrize("broadcast_bytes, n_scans", [("100000000", 2), ("0", 5)])
+def test_each_step_reads_the_pairs_once(spark, broadcast_bytes, n_scans):
+    """They are scored, then named. Without broadcasts, scoring takes one sample and naming two."""
+    shelves = {"abc": range(60), "wxyz": range(100, 170)}
+    ratings = [
+        (user, f"b{book}", 1.0 + ord(user) * book % 9)
+        for users, shelf in shelves.items()
+        for user in users
+        for book in shelf
+    ]
+    ratings += [(None, "b1", 5.0), ("a", None, 5.0), ("a", "b1", None), ("", "", 3.0)]
+    ratings += [("a", "b2", 7.5)] * 2
+    with overridden(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        with counting_read_rows(spark) as read:
+            result = similar_books(frame(spark, ratings, RATINGS), max_shelf=64)
+    assert_rows(result, list(by_brute_force(ratings, 10, 3)))
+    assert sum(rows >= math.comb(60, 2) for rows in read) == n_scans
