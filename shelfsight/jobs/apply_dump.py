@@ -116,8 +116,10 @@ def _compare(ratings: DataFrame, listings: DataFrame, key: str, item: str) -> Da
         F.sum("book_rating").alias("sum_all"),
     )
     n_before, n_after = total("n_old", ~is_new), total("n_all", is_new)
+    # A merge keeps a key's rows or leaves it one, so the old keys, taken twice, show the hot ones.
+    old_keys = listings.where(~is_new).select(F.explode(F.array(key, key)).alias(key))
     return (
-        salted_join(listings.select(key, item, "is_new"), totals, key)
+        salted_join(listings.select(key, item, "is_new"), totals, key, keys_like=old_keys)
         .groupBy(F.col(item).alias("item"))
         .agg(
             n_before.alias("n_before"),

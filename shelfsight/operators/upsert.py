@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import lookup_join
+from shelfsight.sources.scratch import materialize
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -12,11 +13,13 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, sequence: str) -> Da
     A change replaces all stored rows of its key. ``action`` tells what happened to each row:
     ``updated``, ``inserted`` or ``kept``. Kept rows include null and repeated keys.
     """
+    # Distinct by the key alone, so that Spark drops this join and its scan if ``action`` is unused.
+    known = stored.select(key).distinct().withColumn("action", F.lit("updated"))
     latest = (
         changes.groupBy(key)
         .agg(F.max_by(F.struct(*stored.columns), sequence).alias("row"))
-        .join(stored.select(key, F.lit("updated").alias("action")).distinct(), key, "left")
+        .join(known, key, "left")
         .select("row.*", F.coalesce("action", F.lit("inserted")).alias("action"))
     )
-    kept = lookup_join(stored, changes.select(key).distinct(), key, "anti")
+    kept = lookup_join(stored, materialize(changes.select(key).distinct()), key, "anti")
     return latest.unionByName(kept.withColumn("action", F.lit("kept")))

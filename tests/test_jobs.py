@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfsight import settings
 from shelfsight.jobs import (
     apply_dump,
     classify,
@@ -16,6 +17,7 @@ from shelfsight.jobs import (
 )
 from shelfsight.models.count_model import CountModel
 from shelfsight.models.scoring import UntrainableError
+from shelfsight.operators.joins import Salting
 from shelfsight.plans.loading import load_labeled_corpus
 from shelfsight.plans.loading_sql import LABELED_CORPUS_WITHOUT_IDS
 from shelfsight.sources import dumps, tables, versions
@@ -25,7 +27,9 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    counting_read_rows,
     frame,
+    overridden,
     stopping_before_commit,
     write_files,
 )
@@ -157,6 +161,55 @@ def test_a_dump_changes_all_tables_or_none_and_counts_once(spark, dump_files, tm
     assert_rows(rejected.select("line_id", "reason"), [(12, "bad_number")])
 
 
+def target_of(spark, folder, **standing):
+    stored = {kind: frame(spark, rows, tables.SCHEMAS[kind]) for kind, rows in standing.items()}
+    apply_dump.create_target(stored, str(folder))
+    return str(folder)
+
+
+@pytest.mark.parametrize("broadcast_bytes, n_scans", [("100000000", 4), ("0", 5)])
+def test_applying_a_dump_spares_scans_of_the_users(
+    spark, dump_files, tmp_path, output, broadcast_bytes, n_scans
+):
+    """They are merged, sampled and reported on twice. A shuffled merge takes one more sample."""
+    idle = [(f"idle {n}", "faro", None) for n in range(2000)]
+    odd = [(None, "nowhere", 1), ("8", None, 2), *[("9", "braga", 3)] * 2, *[("1", "old", 4)] * 2]
+    ratings = [(None, "x", 1.0), ("8", None, 2.0), ("9", "x", None), *[("1", "x", 3.0)] * 2]
+    target = target_of(spark, tmp_path / "tables", ratings=ratings, users=idle + odd, books=[])
+    with overridden(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        with counting_read_rows(spark) as read:
+            report = apply_dump.run(spark, dict(zip(dumps.LAYOUTS, dump_files)), target, output)
+    assert sum(read) // len(idle) == n_scans
+    expected = [
+        (None, 1, 1, 2.0, 2.0),
+        ("old", 4, 0, 3.0, None),
+        ("braga", 0, 2, None, 4.0),
+        ("porto", 0, 6, None, 5.0),
+        ("austin", 0, 4, None, 3.0),
+        ("a coru&ntilde;a", 0, 1, None, 9.0),
+    ]
+    assert_rows(report.where("section = 'location'").drop("section"), expected)
+
+
+def test_a_user_listed_very_often_is_reported_on_by_many_tasks(
+    spark, dump_files, tmp_path, output, monkeypatch
+):
+    largest, deal = [], Salting.deal
+
+    def deal_and_measure(salting, rows):
+        dealt = deal(salting, rows)
+        largest.append(max(n for *_, n in dealt.groupBy(*salting.join_columns).count().collect()))
+        return dealt
+
+    monkeypatch.setattr(Salting, "deal", deal_and_measure)
+    users = [("9", f"town {n}", None) for n in range(1000)]
+    target = target_of(spark, tmp_path / "tables", ratings=[], users=users, books=[])
+    with overridden(spark, {settings.ROWS_PER_KEY: "250"}):
+        report = apply_dump.run(spark, dict(zip(dumps.LAYOUTS, dump_files)), target, output)
+    assert report.where("item LIKE 'town %' AND n_after = 1").count() == 1000
+    assert max(largest) < 375
+
+
 def test_user_totals_resume_without_reading_the_ratings_again(spark, output):
     ratings = frame(spark, [("a", "x", 4.0), ("a", "x", 4.0), (None, "x", 0.0)], tables.RATINGS)
     february, march = datetime(2024, 2, 29, 23, 59, 59, 999999), datetime(2024, 3, 1)
