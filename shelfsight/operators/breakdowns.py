top_authors_per_location: shuffle ids, not names

Symptom: top_authors_per_location shuffled 185 MB for 45 MB of input.
Evidence: On 3.5 million ratings, 83 MB were ratings carrying an author's name to the join with users, and 78 MB were partial counts keyed by both the location and the name.
Fix: Authors and locations get ids that sort like their names, and only the winners get the names back; no broadcast is added, and Spark is kept from merging the smaller partitions into larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 500 s, shuffle 2.37 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 554 -> 114 MB; at 6 GB of input CPU 1739 -> 1715 s, shuffle 14.65 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 487 -> 243 MB; with hot keys, at 1 GB of input CPU 382 -> 448 s, shuffle 1.91 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.73 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 621 -> 121 MB.

@@ -6,16 +6,19 @@ The matching rules are those of :mod:`shelfsight.operators.ratings`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight import settings
 from shelfsight.functions.attributes import age_band, decade, is_explicit, location_parts
 from shelfsight.functions.numbers import add_up
-from shelfsight.operators.joins import lookup_join
+from shelfsight.operators.joins import fits_broadcast, lookup_join, salted_join
 from shelfsight.operators.ranking import (
     running_totals,
     running_totals_per_group,
     top,
     top_per_group,
+    with_ordered_ids,
 )
 from shelfsight.operators.ratings import avg_explicit, avg_rating, rated, with_totals
+from shelfsight.sources.scratch import materialize
 
 
 def by_place(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -110,15 +113,32 @@ def best_rated_authors(
 def favourite_authors_by_location(
     ratings: DataFrame, users: DataFrame, books: DataFrame, k: int = 3
 ) -> DataFrame:
-    """The ``k`` most-rated authors in each known location."""
+    """The ``k`` most-rated authors in each known location.
+
+    Ratings are shuffled with ids in place of both names, which only the winners get back.
+    """
+    books, users = _known(books, "isbn", "book_author"), _known(users, "user_id", "location")
+    author_ids, authors = _replace_names(books, "book_author", "author_id")
+    location_ids, locations = _replace_names(users, "location", "location_id")
     pairs = rated(ratings).select("user_id", "isbn")
-    authored = lookup_join(pairs, _known(books, "isbn", "book_author"), "isbn").drop("isbn")
+    # Measuring the listings with ids would repeat their joins. Those with names are larger.
+    authored = lookup_join(pairs, author_ids, "isbn", fits=fits_broadcast(books)).drop("isbn")
     counts = (
-        lookup_join(authored, _known(users, "user_id", "location"), "user_id", keys_like=pairs)
-        .groupBy("location", "book_author")
+        lookup_join(authored, location_ids, "user_id", keys_like=pairs, fits=fits_broadcast(users))
+        .groupBy("location_id", "author_id")
         .agg(F.count("*").alias("n_ratings"))
     )
-    return top_per_group(counts, "location", [F.desc("n_ratings"), "book_author"], k)
+    order = [F.desc("n_ratings"), "author_id"]
+    with settings.keeping_partitions(ratings.sparkSession):
+        best = materialize(top_per_group(counts, "location_id", order, k))
+    named = salted_join(best, authors, "author_id").join(locations, "location_id")
+    return named.select("location", "place", "book_author", "n_ratings")
+
+
+def _replace_names(listing: DataFrame, name: str, id_name: str) -> tuple[DataFrame, DataFrame]:
+    """The listing with ids that sort like the names they replace, and the name of each id."""
+    names = with_ordered_ids(listing.select(name).distinct(), [name], id_name)
+    return salted_join(listing, names, name).drop(name), names
 
 
 def _known(listing: DataFrame, key: str, attribute: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tuning settings, read from the Spark session so that ``--conf`` can set them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +50,12 @@ def by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if is_missing:
             spark.conf.unset(key)
+
+
+def keeping_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, keep Spark from merging any but tiny shuffle partitions.
+
+    It merges them by compressed size, which gives a task too many rows if they compress well.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return by_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", partitions)

@@ -76,6 +76,11 @@ def counting_read_rows(spark):
     return _counting(spark, lambda stage: stage.inputRecords())
 
 
+def counting_tasks(spark):
+    """Yield a list that afterwards holds the tasks that each stage ran."""
+    return _counting(spark, lambda stage: stage.numCompleteTasks())
+
+
 @contextmanager
 def _counting(spark, amount_of):
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, []

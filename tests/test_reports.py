@@ -1,11 +1,19 @@
 """Rating reports on rows whose results are worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsight import settings
 from shelfsight.operators import breakdowns, integrity
 from shelfsight.sources.tables import RATINGS, USERS
-from tests.support import assert_rows, frame, overridden, plan_of
+from tests.support import (
+    assert_rows,
+    counting_moved_bytes,
+    counting_tasks,
+    frame,
+    overridden,
+    plan_of,
+)
 
 
 @pytest.mark.parametrize("rows_per_key", ["1", "100"])
@@ -39,6 +47,58 @@ def test_a_user_listed_in_two_cities_is_one_rater_of_their_region(spark, as_if_l
     assert_rows(places, expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
+def test_favourite_authors_with_ties_nulls_and_repeated_keys(spark, as_if_large, broadcast_bytes):
+    homes = [("u", "porto"), ("v", "Porto"), ("v", "Porto"), ("v", ""), ("w", None), (None, "faro")]
+    titles = [("1", "😀"), ("2", "\uff5e"), ("3", "a"), ("3", "Z"), ("4", ""), ("5", None)]
+    ratings = [("u", isbn, 0.0) for isbn in ("1", "2", "3", "5", "unlisted", None)]
+    ratings += [("u", "4", None), ("w", "1", 1.0), (None, "1", 1.0), ("v", "4", 1.0)]
+    ratings += [("v", "1", 1.0)] * 30
+    users = frame(spark, homes, "user_id STRING, location STRING")
+    books = frame(spark, [*titles, (None, "B")], "isbn STRING, book_author STRING")
+    with overridden(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        top = breakdowns.favourite_authors_by_location(frame(spark, ratings, RATINGS), users, books)
+    expected = [
+        ("porto", 1, "Z", 1),
+        ("porto", 2, "a", 1),
+        ("porto", 3, "\uff5e", 1),
+        ("Porto", 1, "😀", 60),
+        ("Porto", 2, "", 2),
+        ("", 1, "😀", 30),
+        ("", 2, "", 1),
+    ]
+    assert_rows(top, expected)
+
+
+def rank_authors_of_200_locations(spark, name_length):
+    keys = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(200)).cast("string") for seed in (1, 2))
+    ratings = spark.range(100_000).select(*keys, F.lit(5.0)).toDF("user_id", "isbn", "book_rating")
+    key = F.col("id").cast("string")
+    listing = spark.range(200).select(key, F.sha2(key, 512).substr(1, name_length))
+    users, books = listing.toDF("user_id", "location"), listing.toDF("isbn", "book_author")
+    with overridden(spark, {settings.BROADCAST_BYTES: "0"}):
+        assert len(breakdowns.favourite_authors_by_location(ratings, users, books).collect()) == 600
+
+
+def test_long_names_are_not_shuffled_with_every_rating(spark):
+    with counting_moved_bytes(spark) as with_short_names:
+        rank_authors_of_200_locations(spark, name_length=8)
+    with counting_moved_bytes(spark) as with_long_names:
+        rank_authors_of_200_locations(spark, name_length=128)
+    assert sum(with_long_names) < 1.1 * sum(with_short_names)
+
+
+def test_ratings_with_ids_are_not_gathered_in_fewer_tasks(spark):
+    n_partitions = 6 * spark.sparkContext.defaultParallelism
+    none_is_tiny = {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with overridden(spark, none_is_tiny), counting_tasks(spark) as tasks:
+        rank_authors_of_200_locations(spark, name_length=8)
+    assert max(tasks) > n_partitions / 2
+
+
 def test_mistyped_isbns_are_repaired_only_where_that_is_unambiguous(spark):
     listed = ["012345678X", "012345678X", "111111111X", "111111111x", None]
     repairable = ["0-123-45678-X", " 012345678x", "12345678X", "ISBN012345678X"]
